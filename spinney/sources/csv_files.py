@@ -35,15 +35,11 @@ def read_csv(
     Args:
         multi_line: Allow line breaks in quoted fields. Turn it off to let several tasks share one file.
     """
-    rows = spark.read.options(**QUOTING).csv(
-        path, header=True, multiLine=multi_line, inferSchema=schema is None, enforceSchema=False, mode="FAILFAST"
-    )
+    options = {**QUOTING, "header": True, "multiLine": multi_line, "enforceSchema": False, "mode": "FAILFAST"}
+    rows = spark.read.csv(path, inferSchema=schema is None, **options)
     if rows.columns[:1] == [_BLANK_FIRST_HEADER]:
-        blank_first = StructType().add("", rows.schema[0].dataType)
-        rows = spark.read.options(**QUOTING).csv(
-            path, StructType([*blank_first, *rows.schema[1:]]), header=True, multiLine=multi_line, mode="FAILFAST"
-        )
-        rows = rows.toDF(schema.names[0] if schema else "id", *rows.columns[1:])
+        as_written = rows.toDF("", *rows.columns[1:]).schema
+        rows = spark.read.csv(path, as_written, **options).toDF(schema.names[0] if schema else "id", *rows.columns[1:])
     if schema is None:
         return rows
 

@@ -42,8 +42,9 @@ class CsvLayout:
 def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Every line but the headers, with its typed fields and the ``reason`` to reject it, if any."""
     schema = layout.schema
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    record = F.when(_is_record(len(schema)), F.from_csv("line", as_text.simpleString(), QUOTING))
+    # An empty field goes in front, because the reader would swallow a byte order mark at the start.
+    as_text = ", ".join(f"{name} string" for name in ["_padding", *schema.names])
+    record = F.when(_is_record(len(schema)), F.from_csv(F.concat(F.lit(","), "line"), as_text, QUOTING))
     texts = (
         lines.where(F.col("line_no") != HEADER_LINE)
         .withColumns({"_record": record, "_tokens": F.lit(["", *layout.null_tokens])})

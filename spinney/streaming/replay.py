@@ -35,7 +35,13 @@ def drain(stream: DataFrame, output: Output, store: Callable[[DataFrame, int], o
     """Hands each batch that has arrived to ``store``, then stops; a later call goes on from there.
 
     After a stop in mid-batch Spark repeats that batch under the same number, so ``store`` must do
-    nothing new for a number it has seen. Then no row is lost or counted twice.
+    nothing new for a number it has seen. Then no row is lost or counted twice. If ``store`` skips a
+    batch it returns False, and the batch is computed anyway so that the stream's state moves on.
     """
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        if store(rows, batch) is False:
+            rows.write.format("noop").mode("append").save()
+
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", output.path("progress"))
-    writer.foreachBatch(store).trigger(availableNow=True).start().awaitTermination()
+    writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()

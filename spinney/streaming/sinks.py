@@ -51,9 +51,9 @@ def upsert_tracks(responses: DataFrame, output: Output) -> DataFrame:
         newest = F.max(F.struct(*RECENCY, *TRACKS.names[1:])).alias("newest")
         return records.groupBy("uri").agg(newest, F.sum("n_responses").alias("n_responses")).select("uri", "newest.*", "n_responses")
 
-    def store(new_responses: DataFrame, batch: int) -> None:
+    def store(new_responses: DataFrame, batch: int) -> bool:
         records = latest_per_key(keyed_records(new_responses), ["response_id", "uri"], ["element_no"])
-        tracks.merge(batch, records.withColumn("n_responses", F.lit(1)))
+        return tracks.merge(batch, records.withColumn("n_responses", F.lit(1)))
 
     tracks = MergeTable(output.spark, output.path("tracks"), combine)
     drain(responses.drop("requested").dropDuplicates(["response_id"]), output, store)
