@@ -6,17 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def split_gain(criterion: str, left: str, left_ones: str, total: str, total_ones: str) -> Column:
-    """Rows times impurity before the split, less the same for both sides; arguments name count columns.
+def split_gain(criterion: str) -> Column:
+    """Rows times impurity before a split, less the same for both of its sides.
 
-    The gain is exactly 0, and not rounding noise, when both sides have the same share of ones.
+    It reads the columns ``n_rows``, ``positives``, ``left_rows`` and ``left_positives``. The gain is
+    exactly 0, and not floating-point noise, when both sides have the same share of positives.
     """
-    right, right_ones = f"({total} - {left})", f"({total_ones} - {left_ones})"
-    contrast = f"(double({left_ones}) * {total} - double({total_ones}) * {left})"
+    contrast = "(double(left_positives) * n_rows - double(positives) * left_rows)"
     if criterion == "gini":
-        gain = f"2 * {contrast} * {contrast} / (double({left}) * {right} * {total})"
+        gain = f"2 * {contrast} * {contrast} / (double(left_rows) * (n_rows - left_rows) * n_rows)"
     else:
-        gain = f"{_bits(total, total_ones)} - ({_bits(left, left_ones)} + {_bits(right, right_ones)})"
+        right = _bits("(n_rows - left_rows)", "(positives - left_positives)")
+        gain = f"{_bits('n_rows', 'positives')} - ({_bits('left_rows', 'left_positives')} + {right})"
     return F.expr(f"if({contrast} = 0, 0D, {gain})")
 
 

@@ -60,6 +60,12 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     )
 
 
+def complete_rows(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows with neither null nor NaN in any of the named columns."""
+    require_columns(rows, names)
+    return rows.dropna(subset=[quoted(name) for name in names])
+
+
 def melt(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell of the named columns: ``keep``, ``column_name`` and ``value``."""
     return select_features(rows, names, *keep).unpivot(list(keep), None, "column_name", "value")
@@ -70,9 +76,9 @@ def melt_numbers(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()
     return melt(rows, names, keep).withColumn("value", F.expr("nanvl(double(value), double(NULL))"))
 
 
-def literal_table(spark: SparkSession, records: Iterable[Sequence | Mapping], schema: str) -> DataFrame:
+def literal_table(spark: SparkSession, records: Iterable[Sequence | Mapping], schema: str | StructType) -> DataFrame:
     """A table of a few settings or model parameters, held in the plan so that no task has to build it."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     named = [record if isinstance(record, Mapping) else dict(zip(struct.names, record)) for record in records]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spinney.storage import checkpoint
 
 SLICE = "slice_no"
 # A group that is known to be no larger than this goes through an ordinary window.
-WINDOW_ROWS = 200_000
+WINDOW_ROWS = 500_000
 
 
 def running_totals(
@@ -20,50 +20,54 @@ def running_totals(
     order: Sequence[str | Column],
     counts: Sequence[str],
     largest_group: int | None = None,
+    lagged: Sequence[str] = (),
 ) -> DataFrame:
     """Adds ``<count>_so_far``, own row included, and ``<count>_total`` within each group.
 
-    The rows are cut into range slices of even size. Each slice learns the totals of the slices
-    before it from one carry row, so a window only ever spans one slice of one group. The result
+    The rows are cut into range slices of even size. Each slice learns about the others from one
+    carry row that sorts in front of it, so a window only ever spans one slice of one group. The result
     keeps the slice number, which later windows can partition by without another shuffle.
 
     Args:
         order: Must not tie within a group; sum up equal values first.
         largest_group: A proven bound on the rows of a group, if the caller has one.
+        lagged: Columns that rise with the order, for which to add the previous row's as ``<name>_before``.
     """
-    if largest_group is not None and largest_group <= WINDOW_ROWS and by:
-        whole = Window.partitionBy(*by)
-        return rows.withColumns(
-            {SLICE: F.lit(0), **_sums(counts, "so_far", whole.orderBy(*order), 0), **_sums(counts, "total", whole)}
-        )
+    if by and largest_group is not None and largest_group <= WINDOW_ROWS:
+        return _accumulate(rows.withColumn(SLICE, F.lit(0)), Window.partitionBy(*by).orderBy(*order), counts, lagged)
 
     # Range bounds come from a sample, so they are pinned before the slices are read twice.
-    sliced = checkpoint(
-        rows.repartitionByRange(*by, *order).withColumns({SLICE: F.spark_partition_id(), "_is_row": F.lit(True)})
+    marks = {SLICE: F.spark_partition_id(), "_is_row": F.lit(True)}
+    sliced = checkpoint(rows.repartitionByRange(*by, *order).withColumns(marks))
+    in_slice = Window.partitionBy(*by, SLICE).orderBy("_is_row", *order)
+    if sliced.rdd.getNumPartitions() <= 1:
+        return _accumulate(sliced, in_slice, counts, lagged).drop("_is_row")
+
+    summaries = sliced.groupBy("_is_row", *by, SLICE).agg(
+        *(F.sum(name).alias(name) for name in counts), *(F.max(name).alias(name) for name in lagged)
     )
-    slices = Window.partitionBy("_is_row", *by)
-    carries = (
-        sliced.groupBy("_is_row", *by, SLICE)
-        .agg(*(F.sum(count).alias(count) for count in counts))
-        .withColumns({**_sums(counts, "before", slices.orderBy(SLICE), -1), **_sums(counts, "total", slices)})
-        .drop(*counts)
-        .withColumnsRenamed({f"{count}_before": count for count in counts})
-        .withColumn("_is_row", F.lit(False))
-    )
-    within = Window.partitionBy(*by, SLICE).orderBy("_is_row", *order)
-    from_carry = within.rowsBetween(Window.unboundedPreceding, 0)
-    totals = {f"{count}_total": F.first(f"{count}_total").over(from_carry) for count in counts}
-    return (
-        sliced.unionByName(carries, allowMissingColumns=True)
-        .withColumns({**_sums(counts, "so_far", within, 0), **totals})
-        .where("_is_row")
-        .drop("_is_row")
+    carries = _accumulate(summaries, Window.partitionBy("_is_row", *by).orderBy(SLICE), counts, lagged).selectExpr(
+        *by,
+        SLICE,
+        "false AS _is_row",
+        *(f"{name}_so_far - {name} AS {name}" for name in counts),
+        *(f"{name}_total" for name in counts),
+        *(f"{name}_before AS {name}" for name in lagged),
     )
+    with_carries = sliced.unionByName(carries, allowMissingColumns=True)
+    return _accumulate(with_carries, in_slice, counts, lagged, carried=True).where("_is_row").drop("_is_row")
 
 
-def _sums(counts: Sequence[str], suffix: str, window, last_row: int | None = None) -> dict[str, Column]:
-    frame = window if last_row is None else window.rowsBetween(Window.unboundedPreceding, last_row)
-    return {f"{count}_{suffix}": F.sum(count).over(frame) for count in counts}
+def _accumulate(
+    rows: DataFrame, window: WindowSpec, counts: Sequence[str], lagged: Sequence[str], carried: bool = False
+) -> DataFrame:
+    so_far, whole = (window.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
+    added = {f"{name}_before": F.lag(name).over(window) for name in lagged}
+    for name in counts:
+        total = F.sum(name)
+        added[f"{name}_so_far"] = total.over(so_far)
+        added[f"{name}_total"] = F.first(f"{name}_total").over(so_far) if carried else total.over(whole)
+    return rows.withColumns(added)
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[str | Column], by: Sequence[str] = ()) -> DataFrame:
@@ -77,7 +81,7 @@ def top_k(rows: DataFrame, order: Sequence[str | Column], k: int, by: Sequence[s
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     if not by:
         return rows.orderBy(*order).limit(k).withColumn("place", place)
-    return rows.withColumn("place", place).where(F.col("place") <= k)
+    return rows.withColumn("place", place).where(f"place <= {k}")
 
 
 def head(rows: DataFrame, id_column: str, n: int = 5) -> DataFrame:

@@ -20,7 +20,7 @@ SKETCH_ACCURACY = 2_000
 
 def box_stats(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Exact median, Tukey hinges, whiskers and outlier count per column."""
-    counts = _value_counts(rows, names)
+    counts = _ranked_counts(rows, names)
     return _with_whiskers(counts, _tukey_boxes(counts), names)
 
 
@@ -35,7 +35,7 @@ def approximate_box_stats(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def outliers(rows: DataFrame, names: Sequence[str], id_column: str) -> DataFrame:
     """One row per cell beyond a fence of its column's exact box plot."""
-    cells = _beside_fences(_values(rows, names, [id_column]), _tukey_boxes(_value_counts(rows, names)))
+    cells = _beside_fences(_values(rows, names, [id_column]), _tukey_boxes(_ranked_counts(rows, names)))
     return cells.where("NOT inside").selectExpr(
         id_column,
         "column_name",
@@ -63,8 +63,9 @@ def _values(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) ->
     return melt_numbers(rows, names, keep).where("value IS NOT NULL")
 
 
-def _value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    return _values(rows, names).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+def _ranked_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    counts = _values(rows, names).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    return running_totals(counts, ["column_name"], ["value"], ["n"])
 
 
 def _tukey_boxes(counts: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def _tukey_boxes(counts: DataFrame) -> DataFrame:
     for name, position in positions.items():
         below, above = (f"min(if(n_so_far >= {side}({position}), value, NULL))" for side in ("floor", "ceil"))
         picks.append(F.expr(f"{below} / 2 + {above} / 2 AS {name}"))
-    return running_totals(counts, ["column_name"], ["value"], ["n"]).groupBy("column_name").agg(*picks)
+    return counts.groupBy("column_name").agg(*picks)
 
 
 def _beside_fences(values: DataFrame, boxes: DataFrame) -> DataFrame:

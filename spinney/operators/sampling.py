@@ -6,8 +6,9 @@ has to be found; after that a draw is a comparison per row, and the table is nev
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
+import itertools
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -22,21 +23,17 @@ _BITS_PER_PASS = 10
 
 @dataclass
 class _Draw:
-    """The search for the ticket below which exactly ``wanted`` more rows lie.
+    """The search for the ticket up to which exactly ``wanted`` more rows lie.
 
     The answer is among the ``2 ** bits`` tickets from ``low`` on, which ``inside`` rows hold.
     """
 
     ticket: str
-    wanted: int
-    inside: int
+    wanted: int = -1
+    inside: float = math.inf
     low: int = _LOWEST_TICKET
     bits: int = 64
 
-    @property
-    def settled(self) -> bool:
-        return self.wanted in (0, self.inside)
-
     @property
     def next_bits(self) -> int:
         return 0 if self.inside <= 2**_BITS_PER_PASS else max(self.bits - _BITS_PER_PASS, 0)
@@ -48,62 +45,85 @@ class _Draw:
 
     @property
     def condition(self) -> str:
-        return f"{self.ticket} <= {self.low + 2**self.bits - 1}L" if self.wanted else f"{self.ticket} < {self.low}L"
+        return f"{self.ticket} <= {self.low + 2**self.bits - 1}L" if self.wanted else "false"
 
-    def narrow(self, bucket_sizes: list[tuple[int, int]]) -> None:
+    def narrow(self, bucket_sizes: Mapping[int, int]) -> None:
         if self.bits == 0:
             raise ValueError("a draw of an exact size needs unique ids")
         self.bits = self.next_bits
-        for bucket, size in sorted(bucket_sizes):
+        for bucket, size in sorted(bucket_sizes.items()):
             if self.wanted <= size:
                 self.low, self.inside = bucket << self.bits, size
                 return
             self.wanted -= size
 
 
-def _draw_conditions(ids: DataFrame, n_rows: int, draws: Sequence[tuple[Sequence[int], int]]) -> list[str]:
-    """For each (salt, size), a SQL condition that holds for exactly that many of the ``n_rows`` ids.
+def _draw_conditions(ids: DataFrame, draws: Sequence[tuple[Sequence[int], Callable[[int], int]]]) -> tuple[list[str], int]:
+    """A SQL condition per draw that holds for exactly as many ids as it asks for, and the number of ids.
 
-    All draws share each pass over the ids. A pass counts tickets in 1,024 buckets and keeps the one
-    that holds the cut, so a trillion rows take four or five passes and only counts are collected.
+    A draw is a salt and a function from that number to its size. All draws share each pass over the
+    ids. A pass counts tickets in 1,024 buckets and keeps the one that holds the cut, so a trillion
+    rows take four passes and only counts are collected.
     """
     name = quoted(ids.columns[0])
-    searches = [_Draw(f"xxhash64({', '.join(map(str, salt))}, {name})", size, n_rows) for salt, size in draws]
-    while pending := [search for search in searches if not search.settled]:
-        buckets = ids.selectExpr(f"posexplode(array({', '.join(search.bucket for search in pending)}))")
-        counts = buckets.where("col IS NOT NULL").groupBy("pos", "col").count().toArrow().to_pydict()
-        sizes = defaultdict(list)
-        for position, bucket, size in zip(*counts.values()):
-            sizes[position].append((bucket, size))
-        for position, search in enumerate(pending):
-            search.narrow(sizes[position])
-    return [search.condition for search in searches]
+    pending = searches = [_Draw(f"xxhash64({', '.join(map(str, salt))}, {name})") for salt, _ in draws]
+    n_ids = None
+    while pending:
+        sizes = _bucket_sizes(ids, {search.bucket for search in pending})
+        if n_ids is None:
+            n_ids = sum(sizes[pending[0].bucket].values())
+            for search, (_, size) in zip(searches, draws):
+                search.wanted = size(n_ids)
+        for search in pending:
+            search.narrow(sizes[search.bucket])
+        pending = [search for search in pending if search.wanted not in (0, search.inside)]
+    return [search.condition for search in searches], n_ids
+
+
+def _bucket_sizes(ids: DataFrame, expressions: set[str]) -> dict[str, dict[int, int]]:
+    listed = sorted(expressions)
+    buckets = ids.selectExpr(f"posexplode(array({', '.join(listed)}))").where("col IS NOT NULL")
+    sizes = {expression: {} for expression in listed}
+    for position, bucket, size in zip(*buckets.groupBy("pos", "col").count().toArrow().to_pydict().values()):
+        sizes[listed[position]][bucket] = size
+    return sizes
+
+
+def _exact(share: float) -> Fraction:
+    if not 0 <= share <= 1:
+        raise ValueError(f"a share must lie between 0 and 1, not {share}")
+    return Fraction(str(share))
 
 
 def split_by_fraction(
     rows: DataFrame, id_column: str, seed: int, train: float = 0.7, validation_of_rest: float = 0.5
 ) -> DataFrame:
     """Adds ``split``: 'train' and 'validation' get their shares, rounded down, and 'test' the remainder."""
-    ids = rows.select(id_column)
-    n_rows = ids.count()
-    n_train = int(n_rows * Fraction(str(train)))
-    n_known = n_train + int((n_rows - n_train) * Fraction(str(validation_of_rest)))
-    in_train, known = _draw_conditions(ids, n_rows, [([seed], n_train), ([seed], n_known)])
-    return rows.withColumn("split", F.expr(f"CASE WHEN {in_train} THEN 'train' WHEN {known} THEN 'validation' ELSE 'test' END"))
+
+    def n_train(n: int) -> int:
+        return math.floor(n * _exact(train))
+
+    def n_known(n: int) -> int:
+        return n_train(n) + math.floor((n - n_train(n)) * _exact(validation_of_rest))
+
+    (in_train, known), _ = _draw_conditions(rows.select(id_column), [([seed], n_train), ([seed], n_known)])
+    split = F.when(F.expr(in_train), "train").when(F.expr(known), "validation").otherwise("test")
+    return rows.withColumn("split", split)
 
 
 def split_by_count(
-    rows: DataFrame, id_column: str, seeds: dict[str, int], rest: str = "train", share: float = 0.1
+    rows: DataFrame, id_column: str, seeds: Mapping[str, int], rest: str = "train", share: float = 0.1
 ) -> DataFrame:
     """Adds ``split``: each name in ``seeds`` in turn draws ``share`` of all rows, rounded up, from those left."""
-    left = rows.select(id_column)
-    n_left = left.count()
-    size = -(-n_left * Fraction(str(share)) // 1)
-    choices = []
+
+    def size(n_left: int) -> int:
+        return min(n_left, math.ceil(max(n_rows, n_left) * _exact(share)))
+
+    left, n_rows, choices = rows.select(id_column), 0, []
     for name, seed in seeds.items():
-        [drawn] = _draw_conditions(left, n_left, [([seed], min(size, n_left))])
+        [drawn], n_left = _draw_conditions(left, [([seed], size)])
         choices.append(F.when(F.expr(drawn), name))
-        left, n_left = left.where(f"NOT ({drawn})"), max(n_left - size, 0)
+        left, n_rows = left.where(f"NOT ({drawn})"), max(n_rows, n_left)
     return rows.withColumn("split", F.coalesce(*choices, F.lit(rest)))
 
 
@@ -121,15 +141,11 @@ def inject_missing(
     whether a cell is already missing. ``blanked`` lists the features chosen in a row.
     """
     require_columns(rows, features)
-    ids = rows.select(id_column)
-    n_rows = ids.count()
-    cells = [(percent, position) for percent in percents for position in range(len(features))]
-    draws = [([seed, percent, position], round(Fraction(n_rows * percent, 100))) for percent, position in cells]
-    drawn = dict(zip(cells, _draw_conditions(ids, n_rows, draws)))
-    chosen = [
-        "CASE missing_pct " + " ".join(f"WHEN {percent} THEN {drawn[percent, position]}" for percent in percents) + " END"
-        for position in range(len(features))
-    ]
+    cells = list(itertools.product(percents, range(len(features))))
+    sizes = {percent: lambda n, share=_exact(percent / 100): round(n * share) for percent in percents}
+    conditions, _ = _draw_conditions(rows.select(id_column), [([seed, *cell], sizes[cell[0]]) for cell in cells])
+    cases = [f"WHEN {percent} THEN {condition}" for (percent, _), condition in zip(cells, conditions)]
+    chosen = [f"CASE missing_pct {' '.join(cases[position :: len(features)])} END" for position in range(len(features))]
     copies = nan_to_null(rows).select(F.explode(F.lit(list(percents))).alias("missing_pct"), "*")
     blanks = {name: F.expr(f"if(_chosen[{position}], NULL, {quoted(name)})") for position, name in enumerate(features)}
     return (

@@ -141,8 +141,7 @@ def firm_ensemble_study(
 
     Writes ``left_out``, ``variables``, ``trials``, ``best_settings``, ``test_scores`` and ``forest_importance``.
     """
-    delivered, usable = checkpoint(all_firms(spark, data_dir)), F.col("status") == LABELLED
-    firms = with_three_splits(delivered.where(usable))
+    firms = with_three_splits(checkpoint(labelled_firms(spark, data_dir)))
     fit, test = rows_of(firms, "train", "validation"), rows_of(firms, "test")
     bins = fit_binning(fit, FIRM_FORMULA, ENSEMBLE_BINS)
 
@@ -162,8 +161,8 @@ def firm_ensemble_study(
     scored = checkpoint(stack(scores, "model"))
 
     Output(spark, output_dir, "firm_ensemble_study").tables(
-        left_out=delivered.where(~usable).select("firm_id", "status"),
-        variables=describe_columns(firms.drop("status", "split")),
+        left_out=all_firms(spark, data_dir).where(F.col("status") != LABELLED).select("firm_id", "status"),
+        variables=describe_columns(firms.drop("split")),
         trials=search.trials,
         best_settings=settings_table(spark, search.best),
         test_scores=rows_of(scored, "test").groupBy("firm_id", LABEL).pivot("model", list(models)).agg(F.first("probability")),

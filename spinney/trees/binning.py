@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -40,10 +41,10 @@ class Binning:
         self.edges = {name: np.asarray(values, float) for name, values in edges.items()}
         self.levels = {name: list(values) for name, values in levels.items()}
         self.is_nominal = np.array([name in levels for name in features], bool)
-        n_level_codes = max((FIRST_LEVEL + len(values) for values in levels.values()), default=0)
-        self.n_codes = max([n_level_codes, *(len(values) + 2 for values in edges.values())])
+        self.n_level_codes = max((FIRST_LEVEL + len(values) for values in levels.values()), default=0)
+        self.n_codes = max([self.n_level_codes, *(len(values) + 2 for values in edges.values())])
         self.code_type = np.min_scalar_type(max(self.n_codes - 1, 0))
-        self.mask_bytes = -(-n_level_codes // 8)
+        self.mask_bytes = math.ceil(self.n_level_codes / 8)
         self.thresholds = self._by_code(self.edges)
         self.centres = self._by_code(centres or {})
 
@@ -62,7 +63,8 @@ class Binning:
         ]
 
     def encode(self, batch: pa.RecordBatch) -> np.ndarray:
-        codes = np.empty((batch.num_rows, len(self.features)), self.code_type)
+        """The code matrix of a batch, with a line per feature and a column per row."""
+        codes = np.empty((len(self.features), batch.num_rows), self.code_type)
         for position, name in enumerate(self.features):
             column = batch.column(position)
             if name in self.levels:
@@ -72,7 +74,7 @@ class Binning:
             else:
                 values = column.to_numpy(zero_copy_only=False)
                 code, absent = 1 + np.searchsorted(self.edges[name], values, side="right"), np.isnan(values)
-            codes[:, position] = np.where(absent, MISSING, code)
+            codes[position] = np.where(absent, MISSING, code)
         return codes
 
 

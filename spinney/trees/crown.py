@@ -1,4 +1,4 @@
-"""The top of a group of trees, and the packets that carry rows from it to the subtrees below.
+"""The top of a stand of trees, and the routing of blocks of rows through it.
 
 The crown holds the nodes that are too large for one task. Each of its buds is the root of a subtree
 that lives in a parcel: a bundle of subtrees with a bounded number of training rows, which is grown,
@@ -8,17 +8,16 @@ stored and scored as one row of a Spark table.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from spinney.trees.routing import Router
+from spinney.trees.recipe import mix
+from spinney.trees.routing import PAIRS, Router
 
 NO_PARCEL = -1
-PACKET_SCHEMA = "address int, packet binary"
-# Pairs of a row and a tree that a task routes at a time.
-PAIRS = 2**17
 
 
 class Crown(NamedTuple):
@@ -32,23 +31,45 @@ class Crown(NamedTuple):
     def trees(self) -> np.ndarray:
         return self.nodes["tree"][self.nodes["node"] == 1]
 
+    def grafted(self, parcels: dict[int, bytes]) -> Crown:
+        """The whole trees, as a crown without buds."""
+        parts = [np.frombuffer(parcels[number], self.nodes.dtype).copy() for number in range(len(parcels))]
+        starts = np.cumsum([len(self.nodes), *map(len, parts)])
+        for part, start in zip(parts, starts):
+            part["left"][part["left"] > 0] += start
+        nodes, buds = np.concatenate([self.nodes, *parts]), np.flatnonzero(self.parcel != NO_PARCEL)
+        nodes[buds] = nodes[starts[self.parcel[buds]] + self.root[buds]]
+        return Crown(nodes, np.full(len(nodes), NO_PARCEL, np.int8), self.root)
 
-class Block(NamedTuple):
-    """One Arrow batch of binned rows."""
 
-    codes: np.ndarray
-    id: np.ndarray
-    part: np.ndarray
-    label: np.ndarray
+class Block:
+    """A batch of binned rows: the code matrix, and each row's ``id``, ``part``, ``label`` and random ``ticket``."""
 
-    @classmethod
-    def of(cls, batch: pa.RecordBatch, codes: np.ndarray) -> Block:
-        return cls(codes, *(batch[name].to_numpy(zero_copy_only=False) for name in cls._fields[1:]))
+    def __init__(self, batch: pa.RecordBatch, codes: np.ndarray):
+        self.codes = np.ascontiguousarray(codes)
+        self.id, self.part, self.label = (batch[name].to_numpy(zero_copy_only=False) for name in ("id", "part", "label"))
+        self.ticket = mix(self.id)
 
+    @cached_property
+    def codes_by_row(self) -> np.ndarray:
+        return np.ascontiguousarray(self.codes.T)
 
-def root_chunks(roots: np.ndarray, block: Block) -> Iterator[np.ndarray]:
-    step = max(1, PAIRS // max(1, len(block.id)))
-    return (roots[first : first + step] for first in range(0, len(roots), step))
+
+def larger_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Joins Spark's small batches, so that fewer partial counts and packets leave a task."""
+    waiting, n_rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (n_rows := n_rows + batch.num_rows) >= PAIRS:
+            yield pa.concat_batches(waiting)
+            waiting, n_rows = [], 0
+    if n_rows:
+        yield pa.concat_batches(waiting)
+
+
+def tree_chunks(trees: np.ndarray, block: Block) -> Iterator[np.ndarray]:
+    step = max(1, PAIRS // len(block.id))
+    return (trees[first : first + step] for first in range(0, len(trees), step))
 
 
 def route_pairs(
@@ -59,30 +80,3 @@ def route_pairs(
     tree = pairs // len(block.id)
     rows = pairs - tree * len(block.id)
     return rows, router.descend(block.codes, rows, roots.take(tree)), weights.take(pairs)
-
-
-def pack(address: np.ndarray, entries: np.ndarray) -> pa.RecordBatch:
-    """One packet per address, so that the shuffle moves a few long rows instead of many short ones."""
-    order = np.argsort((address - address.min()).astype(np.min_scalar_type(np.ptp(address))), kind="stable")
-    address = address.take(order)
-    starts = np.flatnonzero(np.r_[True, address[1:] != address[:-1]])
-    packets = to_binary(entries.take(order), np.r_[starts, len(order)])
-    return pa.record_batch({"address": address[starts].astype(np.int32), "packet": packets})
-
-
-def to_binary(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The stretches of ``records`` between neighbouring ``bounds``, as binary values."""
-    offsets = (bounds * records.strides[0]).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.view(np.uint8))]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
-def from_binary(values: pa.Array | pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
-    """The records of all the binary values, one after the other."""
-    if isinstance(values, pa.ChunkedArray):
-        values = values.combine_chunks()
-    if not len(values):
-        return np.empty(0, layout)
-    _, offsets, content = values.cast(pa.binary()).buffers()
-    first, last = np.frombuffer(offsets, np.int32)[[values.offset, values.offset + len(values)]]
-    return np.frombuffer(content[first:last], layout)

@@ -7,12 +7,14 @@ collected, so this suits trees whose size a depth, gain or complexity limit keep
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spinney.formula import Formula
-from spinney.operators.columns import literal_table
+from spinney.functions.impurity import split_gain
+from spinney.operators.columns import complete_rows, literal_table
 from spinney.operators.ordering import top_k
 from spinney.storage import checkpoint
 from spinney.trees import splits
@@ -20,10 +22,9 @@ from spinney.trees.node_tables import depth
 from spinney.trees.pruning import split_price, surviving_splits
 from spinney.trees.spec import TreeSpec
 
-MAX_OPEN_NODES = 2**14
-_NODE_SCHEMA = (
-    "node bigint, feature string, threshold double, left_levels array<string>, gain double, n_rows bigint, positives bigint"
-)
+# Bounds all that a level collects or broadcasts: a few values per open node and feature.
+MAX_OPEN_NODES = 2**13
+_RULE = "threshold double, left_levels array<string>"
 
 
 @dataclass
@@ -31,7 +32,7 @@ class _Node:
     node: int
     n_rows: int
     positives: int
-    feature: str | None = None
+    feature_no: int | None = None
     threshold: float | None = None
     left_levels: list[str] | None = None
     gain: float | None = None
@@ -40,6 +41,12 @@ class _Node:
     def errors(self) -> int:
         return min(self.positives, self.n_rows - self.positives)
 
+    def split(self, cut: Row) -> tuple[_Node, _Node]:
+        self.feature_no, self.gain = cut.feature_no, cut.gain
+        self.threshold, self.left_levels = cut.threshold, cut.asDict().get("left_levels")
+        left = _Node(2 * self.node, cut.left_rows, cut.left_positives)
+        return left, _Node(2 * self.node + 1, self.n_rows - left.n_rows, self.positives - left.positives)
+
 
 def grow_exact_tree(rows: DataFrame, formula: Formula, spec: TreeSpec, tolerance: float = 1e-15) -> DataFrame:
     """The node table of a tree on the rows that have a label and every feature; no rows give no nodes.
@@ -47,89 +54,83 @@ def grow_exact_tree(rows: DataFrame, formula: Formula, spec: TreeSpec, tolerance
     ``gain`` is a split's drop in impurity times its node's share of the rows. Gains within
     ``tolerance`` tie, and the earlier feature wins, then the earlier cut.
     """
-    spark = rows.sparkSession
-    outcome = (F.col(formula.label).cast("int") == 1).alias("outcome")
-    complete = rows.dropna(subset=[*formula.features, formula.label])
-    rows = checkpoint(splits.pack_features(complete, formula, F.lit(1).cast("bigint").alias("node"), outcome))
+    complete = complete_rows(rows, [*formula.features, formula.label])
+    rows = checkpoint(splits.pack_features(complete, formula, F.expr("1L AS node"), splits.label_outcome(formula)))
     root = _Node(1, *rows.selectExpr("count(*)", "count_if(outcome)").first())
     price = split_price(spec.complexity, root.errors)
-    tree, level, found = {1: root}, [root], []
 
+    tree, level, parents = {1: root}, [root], []
     while level := _open_nodes(tree, level, spec, price):
         if len(level) > MAX_OPEN_NODES:
             raise ValueError(f"over {MAX_OPEN_NODES} nodes are open at once; grow trees of this size with grow_forest")
-        if found:
-            rows = checkpoint(_descend(rows, found, {node.node for node in level}))
+        if parents:
+            rows = checkpoint(_descend(rows, parents, {node.node for node in level}))
         if spec.splitter == "best":
             cuts = _best_cuts(rows, spec, root.n_rows, tolerance, max(node.n_rows for node in level))
         else:
             cuts = _random_cuts(rows, spec, root.n_rows)
-        found, level = cuts.where(f"gain > 0 AND gain >= {spec.min_gain}D").collect(), []
-        for cut in found:
-            parent = tree[cut.node]
-            parent.feature, parent.gain = formula.features[cut.feature_no], cut.gain
-            parent.threshold, parent.left_levels = cut.threshold, cut.left_levels
-            level.append(_Node(2 * cut.node, cut.n_so_far, cut.ones_so_far))
-            level.append(_Node(2 * cut.node + 1, cut.n_total - cut.n_so_far, cut.ones_total - cut.ones_so_far))
+        parents = [tree[cut.node] for cut in cuts]
+        level = [child for cut in cuts for child in tree[cut.node].split(cut)]
         tree.update((node.node, node) for node in level)
 
-    kept = surviving_splits(_savings(tree), price) if spec.complexity else set(tree)
-    nodes = [
-        asdict(node if number in kept else _Node(number, node.n_rows, node.positives))
-        for number, node in tree.items()
-        if node.n_rows and (number == 1 or number // 2 in kept)
-    ]
-    table = literal_table(spark, nodes, _NODE_SCHEMA)
+    kept = surviving_splits(_savings(tree), price) if spec.complexity else set(_savings(tree))
+    nodes = [asdict(tree[number]) | {"feature": formula.features[tree[number].feature_no]} for number in kept]
+    leaves = [tree[number] for number in tree.keys() - kept if number == 1 or number // 2 in kept]
+    nodes += [asdict(_Node(leaf.node, leaf.n_rows, leaf.positives)) for leaf in leaves if leaf.n_rows]
+    schema = f"node bigint, feature string, {_RULE}, gain double, n_rows bigint, positives bigint"
+    table = literal_table(rows.sparkSession, nodes, schema)
     return table.select("node", depth().alias("depth"), *table.columns[1:])
 
 
 def _savings(tree: dict[int, _Node]) -> dict[int, int]:
-    return {k: node.errors - tree[2 * k].errors - tree[2 * k + 1].errors for k, node in tree.items() if node.feature}
+    return {k: tree[k].errors - tree[2 * k].errors - tree[2 * k + 1].errors for k in tree if 2 * k in tree}
 
 
-def _open_nodes(tree: dict[int, _Node], level: list[_Node], spec: TreeSpec, price) -> list[_Node]:
+def _open_nodes(tree: dict[int, _Node], level: list[_Node], spec: TreeSpec, price: Fraction) -> list[_Node]:
     """The nodes that may split, and would survive pruning if one split each made them all pure."""
     least_rows = max(spec.min_split, 2 * spec.min_leaf)
-    level = [node for node in level if node.node < 2**spec.max_depth and node.n_rows >= least_rows and node.errors]
-    hopeful = surviving_splits({**_savings(tree), **{node.node: node.errors for node in level}}, price)
+    level = [node for node in level if node.node < 2**spec.max_depth and node.n_rows >= least_rows]
+    hopeful = surviving_splits(_savings(tree) | {node.node: node.errors for node in level}, price)
     return [node for node in level if node.node in hopeful]
 
 
-def _descend(rows: DataFrame, cuts: list[Row], open_nodes: set[int]) -> DataFrame:
+def _descend(rows: DataFrame, parents: list[_Node], open_nodes: set[int]) -> DataFrame:
     """Moves rows to their child nodes, and drops those that arrive in a leaf."""
-    rules = [
-        (cut.node, cut.feature_no, cut.threshold, cut.left_levels, *(k if k in open_nodes else None for k in children))
-        for cut in cuts
-        for children in [(2 * cut.node, 2 * cut.node + 1)]
-    ]
-    schema = "node bigint, feature_no int, threshold double, left_levels array<string>, left_node bigint, right_node bigint"
+    rules = [asdict(node) | {"open_children": open_nodes & {2 * node.node, 2 * node.node + 1}} for node in parents]
+    rules = literal_table(rows.sparkSession, rules, f"node bigint, feature_no int, {_RULE}, open_children array<bigint>")
     goes_left = "coalesce(numbers[feature_no] < threshold, array_contains(left_levels, get(texts, feature_no)))"
-    moved = rows.join(F.broadcast(literal_table(rows.sparkSession, rules, schema)), "node")
-    return moved.withColumn("node", F.expr(f"if({goes_left}, left_node, right_node)")).select(*rows.columns).where("node IS NOT NULL")
+    moved = rows.join(F.broadcast(rules), "node").withColumn("node", F.expr(f"2 * node + if({goes_left}, 0, 1)"))
+    return moved.where("array_contains(open_children, node)").selectExpr(*rows.columns)
+
+
+def _allowed_cuts(cuts: DataFrame, spec: TreeSpec, all_rows: int) -> DataFrame:
+    roomy = cuts.where(f"least(left_rows, n_rows - left_rows) >= {spec.min_leaf}")
+    return roomy.withColumn("gain", split_gain(spec.criterion) / all_rows).where(f"gain > 0 AND gain >= {spec.min_gain}D")
 
 
-def _best_cuts(rows: DataFrame, spec: TreeSpec, n_rows: int, tolerance: float, largest_node: int) -> DataFrame:
-    counts = splits.count_values(splits.cells_of(rows), ["node"])
-    cuts = splits.sweep(counts, ["node"], spec.min_leaf, largest_node)
-    best = splits.first_best(cuts.withColumn("gain", splits.gain_of_cut(spec.criterion) / n_rows), ["node"], tolerance)
-    return splits.describe_cuts(best, counts, ["node"], ["gain"])
+def _best_cuts(rows: DataFrame, spec: TreeSpec, all_rows: int, tolerance: float, largest_node: int) -> list[Row]:
+    cells = splits.cells_of(rows)
+    swept = splits.sweep(splits.count_values(cells, ["node"]), ["node"], largest_node)
+    best = splits.first_best(_allowed_cuts(swept, spec, all_rows), ["node"], tolerance)
+    cuts = best.collect()
+    if all(cut.level is None for cut in cuts):
+        return cuts
+    return splits.with_left_levels(literal_table(rows.sparkSession, cuts, best.schema), cells, ["node"]).collect()
 
 
-def _random_cuts(rows: DataFrame, spec: TreeSpec, n_rows: int) -> DataFrame:
+def _random_cuts(rows: DataFrame, spec: TreeSpec, all_rows: int) -> list[Row]:
     """The best of one threshold per numeric feature, drawn between its extremes in the node."""
     cells = splits.cells_of(rows).where("value IS NOT NULL")
     uniform = f"(shiftrightunsigned(xxhash64({spec.seed}, node, feature_no), 11) + 1) / {2**53}D"
-    drawn = cells.groupBy("node", "feature_no").agg(F.expr(f"min(value) + {uniform} * (max(value) - min(value)) AS threshold"))
+    threshold = F.expr(f"min(value) + {uniform} * (max(value) - min(value)) AS threshold")
     cuts = (
-        cells.join(F.broadcast(drawn), ["node", "feature_no"])
+        cells.join(F.broadcast(cells.groupBy("node", "feature_no").agg(threshold)), ["node", "feature_no"])
         .groupBy("node", "feature_no", "threshold")
         .agg(
-            F.expr("count_if(value < threshold) AS n_so_far"),
-            F.expr("count_if(value < threshold AND outcome) AS ones_so_far"),
-            F.expr("count(*) AS n_total"),
-            F.expr("count_if(outcome) AS ones_total"),
+            F.expr("count_if(value < threshold) AS left_rows"),
+            F.expr("count_if(value < threshold AND outcome) AS left_positives"),
+            F.expr("count(*) AS n_rows"),
+            F.expr("count_if(outcome) AS positives"),
         )
-        .where(f"least(n_so_far, n_total - n_so_far) >= {spec.min_leaf}")
-        .withColumns({"gain": splits.gain_of_cut(spec.criterion) / n_rows, "left_levels": F.lit(None)})
     )
-    return top_k(cuts, [F.desc("gain"), "feature_no"], 1, ["node"])
+    return top_k(_allowed_cuts(cuts, spec, all_rows), [F.desc("gain"), "feature_no"], 1, ["node"]).collect()

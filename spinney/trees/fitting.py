@@ -16,7 +16,7 @@ from spinney.trees.spec import DEFAULT_TREE, SURROGATES, TreeSpec
 
 N_TREES = 500
 # Averaging over many trees hides the coarser thresholds.
-ENSEMBLE_BINS = 64
+ENSEMBLE_BINS = 63
 
 
 def fit_tree(

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field, replace
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.formula import Formula
@@ -18,53 +17,50 @@ from spinney.operators.columns import literal_table, quoted
 from spinney.operators.joins import union_rows
 from spinney.parallel import share
 from spinney.trees.binning import FIRST_LEVEL, Binning
-from spinney.trees.crown import NO_PARCEL, PACKET_SCHEMA, Block, Crown, from_binary, pack, root_chunks, route_pairs
+from spinney.trees.crown import NO_PARCEL
 from spinney.trees.node_tables import keep_splits, truncate
 from spinney.trees.pruning import paying_splits
-from spinney.trees.recipe import Recipe, mix
-from spinney.trees.routing import NO_FEATURE, Router
+from spinney.trees.recipe import Recipe
+from spinney.trees.routing import NO_FEATURE
+from spinney.trees.scoring import Cut, Trip
 from spinney.trees.spec import MAX_DEPTH
 
-PARCEL_SCHEMA = "parcel int, nodes binary"
 # Subtrees that measure less than this in all are broadcast with the crown, and scoring needs no shuffle.
 BROADCAST_BYTES = 32 * 2**20
-ADDRESSES_PER_TASK = 16
+SHARD_ROWS = 2**18
 # Votes are summed as multiples of 2 ** -40, so that their mean does not depend on the order of addition.
 VOTE_SCALE = 2**40
 
-_LEAF_COLUMNS = {
-    "id": "bigint",
-    "part": "int",
-    "label": "boolean",
-    "tree_id": "int",
-    "node": "int",
-    "probability": "double",
-}
-_RULE_TYPE = "struct<feature: string, threshold: double, left_levels: array<string>, flip: boolean, gain: double>"
+_RULE = "struct<feature: string, threshold: double, left_levels: array<string>, flip: boolean, gain: double>"
+_DECODED = f"tree_id bigint, node bigint, n_rows bigint, positives bigint, side boolean, rules array<{_RULE}>"
 
 
-class Stand(NamedTuple):
+@dataclass(frozen=True)
+class Stand:
     """Trees that were grown together: a broadcast ``Crown`` and the table of parcels below it."""
 
     trees: np.ndarray
     crown: Broadcast
     parcels: DataFrame
 
+    @cached_property
+    def parcel_bytes(self) -> int:
+        return self.parcels.selectExpr("coalesce(sum(length(nodes)), 0)").first()[0]
 
-class Cut(NamedTuple):
-    """One tree of a forest, stopped early by limits or, after pruning, at all but the listed ``splits``."""
+    @cached_property
+    def whole_trees(self) -> Broadcast:
+        return share(self.parcels.sparkSession, self.crown.value.grafted(dict(self.parcels.collect())))
 
-    tree_id: int
-    max_depth: int
-    min_split: int
-    splits: tuple[int, ...] | None = None
+    def node_records(self) -> DataFrame:
+        """The parcels' node records and, as one more row, those of the crown."""
+        crown = self.crown
 
+        def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _ in batches:
+                yield pa.record_batch({"nodes": [crown.value.nodes[crown.value.parcel == NO_PARCEL].tobytes()]})
 
-def by_address(rows: DataFrame, n_addresses: int) -> GroupedData:
-    """Deals addresses out to tasks in turn; their work is even, and far heavier than their bytes suggest."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(n_addresses / ADDRESSES_PER_TASK / cores)
-    return rows.repartitionById(max(1, min(n_addresses, waves * cores)), "address").groupBy("address")
+        top = self.parcels.sparkSession.range(1, numPartitions=1).mapInArrow(emit, "nodes binary")
+        return top.union(self.parcels.select("nodes"))
 
 
 @dataclass(frozen=True)
@@ -77,8 +73,7 @@ class Forest:
     stands: list[Stand]
     cut: Cut | None = None
     broadcast_bytes: int = BROADCAST_BYTES
-    shard_rows: int = 2**18
-    _grafted: dict[tuple[int, int], Broadcast | None] = field(default_factory=dict, repr=False)
+    shard_rows: int = SHARD_ROWS
 
     def tree(self, tree_id: int, max_depth: int = MAX_DEPTH, min_split: int = 1) -> Forest:
         """One tree, as it would have grown under tighter limits; these never change which split wins."""
@@ -89,13 +84,8 @@ class Forest:
         """A single tree after cost-complexity pruning, which leaves fewer than 1 / ``complexity`` splits."""
         if not self.cut or complexity <= 0:
             raise ValueError("choose one tree first, and a positive complexity")
-        splits = paying_splits(self.nodes(), complexity).toArrow()["node"].to_pylist()
-        return replace(self, cut=self.cut._replace(splits=tuple(splits)))
-
-    def predict_leaf(self, rows: DataFrame) -> DataFrame:
-        """For a single tree, each row's id with its ``leaf`` and that leaf's ``probability``."""
-        leaves = self.leaves(rows, ["id", "node", "probability"])
-        return leaves.selectExpr(f"id AS {quoted(self.formula.id)}", "bigint(node) AS leaf", "probability")
+        splits = tuple(split.node for split in paying_splits(self.nodes(), complexity).collect())
+        return replace(self, cut=self.cut._replace(splits=splits))
 
     def nodes(self) -> DataFrame:
         """The node table, with training counts; ``gain`` is the drop in impurity times rows."""
@@ -103,14 +93,13 @@ class Forest:
 
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for parcel in batch["nodes"]:
-                    nodes = np.frombuffer(parcel.as_buffer(), layout)
+                for records in batch["nodes"]:
+                    nodes = np.frombuffer(records.as_buffer(), layout)
                     yield _decode(nodes[nodes["tree"] == cut.tree_id] if cut else nodes, binning)
 
-        packed = union_rows(part for stand in self.stands for part in (self._crown_rows(stand), stand.parcels))
-        schema = f"tree_id bigint, node bigint, n_rows bigint, positives bigint, side boolean, rules array<{_RULE_TYPE}>"
-        nodes = packed.select("nodes").mapInArrow(decode, schema)
-        nodes = nodes.selectExpr("*", "get(rules, 0) AS rule").selectExpr(
+        decoded = union_rows(stand.node_records() for stand in self.stands).mapInArrow(decode, _DECODED)
+        nodes = decoded.where("n_rows > 0").withColumn("rule", F.get("rules", 0))
+        nodes = nodes.selectExpr(
             "tree_id",
             "node",
             "length(bin(node)) - 1 AS depth",
@@ -124,11 +113,12 @@ class Forest:
             "positives",
             "try_divide(positives, n_rows) AS probability",
         )
-        nodes = nodes.where("n_rows > 0")
-        if cut and cut.splits is not None:
-            kept = [(cut.tree_id, node) for node in cut.splits]
-            return keep_splits(nodes, literal_table(self.spark, kept, "tree_id bigint, node bigint"))
-        return truncate(nodes, cut.max_depth, cut.min_split) if cut else nodes
+        if not cut or cut == Cut(cut.tree_id, MAX_DEPTH, 1):
+            return nodes
+        if cut.splits is None:
+            return truncate(nodes, cut.max_depth, cut.min_split)
+        kept = [(cut.tree_id, node) for node in cut.splits]
+        return keep_splits(nodes, literal_table(self.spark, kept, "tree_id bigint, node bigint"))
 
     def leaves(
         self, rows: DataFrame, columns: Sequence[str], part_column: str | None = None, out_of_bag: bool = False
@@ -136,9 +126,9 @@ class Forest:
         """One row per row and tree, with the chosen ``columns``.
 
         These may be the row's ``id``, ``part`` and ``label``, and the leaf's ``tree_id``, ``node`` and
-        ``probability``. With ``part_column`` a row visits only the trees of its own part. With
-        ``out_of_bag`` it visits only the trees that did not sample it, which for a row of a part
-        that no tree learnt from means all of them.
+        ``probability``. Asking for the label leaves out the rows without one. With ``part_column`` a row
+        visits only the trees of its own part. With ``out_of_bag`` it visits only the trees that did not
+        sample it, which for a row of a part that no tree learnt from means all of them.
         """
         label = f"boolean({quoted(self.formula.label)})" if "label" in columns else "false"
         inputs = rows.selectExpr(
@@ -147,154 +137,35 @@ class Forest:
             f"int({quoted(part_column) if part_column else 0}) AS part",
             f"{label} AS label",
         ).where("label IS NOT NULL")
-        found = []
-        for stand in self.stands:
-            whole = self._whole_stand(stand)
-            trip = _Trip(whole or stand.crown, self.recipe, self.cut, tuple(columns), bool(part_column), out_of_bag)
-            found += [inputs.mapInArrow(trip.crown_leaves, trip.schema)] if whole else self._via_parcels(inputs, stand, trip)
-        return union_rows(found)
+
+        def visit(stand: Stand) -> DataFrame:
+            trip = Trip(stand.crown, self.recipe, self.cut, tuple(columns), bool(part_column), out_of_bag)
+            if stand.parcel_bytes < self.broadcast_bytes:
+                return trip._replace(crown=stand.whole_trees).within_crown(inputs)
+            return trip.via_parcels(inputs, stand.parcels, self.shard_rows)
+
+        return union_rows(map(visit, self.stands))
 
     def predict_proba(self, rows: DataFrame, part_column: str | None = None, out_of_bag: bool = False) -> DataFrame:
         """Per row that visits any tree: its id and part, ``n_trees``, and their mean ``probability``."""
-        votes = self.leaves(rows, ["part", "id", "probability"], part_column, out_of_bag)
-        mean = F.expr(f"sum(bigint(probability * {VOTE_SCALE}L)) / (count(*) * {VOTE_SCALE}L)")
-        scores = votes.groupBy("part", "id").agg(F.expr("int(count(*))").alias("n_trees"), mean.alias("probability"))
-        scores = scores.withColumnRenamed("id", self.formula.id)
-        return scores.withColumnRenamed("part", part_column) if part_column else scores.drop("part")
+        names = {"part": part_column, "id": self.formula.id} if part_column else {"id": self.formula.id}
+        votes = self.leaves(rows, [*names, "probability"], part_column, out_of_bag)
+        return votes.groupBy(*(F.col(field).alias(name) for field, name in names.items())).agg(
+            F.expr("int(count(*)) AS n_trees"),
+            F.expr(f"sum(bigint(probability * {VOTE_SCALE}L)) / (count(*) * {VOTE_SCALE}L) AS probability"),
+        )
+
+    def predict_leaf(self, rows: DataFrame) -> DataFrame:
+        """For a single tree, each row's id with its ``leaf`` and that leaf's ``probability``."""
+        leaves = self.leaves(rows, ["id", "node", "probability"])
+        return leaves.selectExpr(f"id AS {quoted(self.formula.id)}", "bigint(node) AS leaf", "probability")
 
     def leaf_counts(self, rows: DataFrame, part_column: str | None = None) -> DataFrame:
         """The labelled rows and the positives that end in each leaf."""
-        leaves = self.leaves(rows, ["tree_id", "node", "label"], part_column)
-        counts = leaves.groupBy("tree_id", "node").agg(F.count("*").alias("n_rows"), F.count_if("label").alias("positives"))
+        leaves = self.leaves(rows, ["tree_id", "node", "label"], part_column).groupBy("tree_id", "node")
+        counts = leaves.agg(F.count("*").alias("n_rows"), F.count_if("label").alias("positives"))
         return counts.selectExpr("bigint(tree_id)", "bigint(node)", "n_rows", "positives")
 
-    def _crown_rows(self, stand: Stand) -> DataFrame:
-        shared = stand.crown
-
-        def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _ in batches:
-                yield pa.record_batch({"nodes": [shared.value.nodes[shared.value.parcel == NO_PARCEL].tobytes()]})
-
-        return self.spark.range(1, numPartitions=1).mapInArrow(emit, "nodes binary")
-
-    def _whole_stand(self, stand: Stand) -> Broadcast | None:
-        """The crown with all its subtrees grafted on, if they are small enough to broadcast."""
-        key = (int(stand.trees[0]), self.broadcast_bytes)
-        if key not in self._grafted:
-            size = stand.parcels.selectExpr("coalesce(sum(length(nodes)), 0)").first()[0]
-            whole = _graft(stand.crown.value, dict(stand.parcels.collect())) if size < self.broadcast_bytes else None
-            self._grafted[key] = whole and share(self.spark, whole)
-        return self._grafted[key]
-
-    def _via_parcels(self, inputs: DataFrame, stand: Stand, trip: _Trip) -> list[DataFrame]:
-        """Sends rows to the parcels that hold their subtrees; a busy parcel is copied into shards."""
-        traffic = inputs.mapInArrow(trip.traffic, "parcel int, n bigint").groupBy("parcel").sum("n").toArrow()
-        parcel, n_rows = (column.to_numpy() for column in traffic.columns)
-        found = [inputs.mapInArrow(trip.crown_leaves, trip.schema)] if NO_PARCEL in parcel else []
-        shards = np.zeros(parcel.max(initial=0) + 1, np.int64)
-        shards[parcel[parcel != NO_PARCEL]] = -(-n_rows[parcel != NO_PARCEL] // self.shard_rows)
-        shared = share(self.spark, shards)
-
-        addresses = enumerate(np.arange(len(shards)).repeat(shards).tolist())
-        copies = stand.parcels.join(literal_table(self.spark, addresses, "address int, parcel int"), "parcel")
-        packets = inputs.mapInArrow(lambda batches: trip.ship(batches, shared.value), PACKET_SCHEMA)
-        n_addresses = int(shards.sum())
-        pairs = by_address(packets, n_addresses).cogroup(by_address(copies, n_addresses))
-        return [*found, pairs.applyInArrow(lambda packets, parcel: trip.parcel_leaves(packets, parcel), trip.schema)]
-
-
-class _Trip(NamedTuple):
-    """The task side of ``Forest.leaves`` for one stand."""
-
-    crown: Broadcast
-    recipe: Recipe
-    cut: Cut | None
-    columns: tuple[str, ...]
-    own_part_only: bool
-    out_of_bag: bool
-
-    @property
-    def schema(self) -> str:
-        return ", ".join(f"{name} {_LEAF_COLUMNS[name]}" for name in self.columns)
-
-    @property
-    def entry_layout(self) -> np.dtype:
-        carried = [(name, kind) for name, kind in (("id", "i8"), ("part", "i4"), ("label", "?")) if name in self.columns]
-        return np.dtype([*carried, ("root", "i4"), ("codes", "u1", (self.recipe.n_features,))])
-
-    def crown_leaves(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaf = _leaf_columns(self.crown.value.nodes)
-        for block, rows, at, parcel in self._through_crown(batches):
-            ended = np.flatnonzero(parcel == NO_PARCEL)
-            yield self._result(block._asdict(), rows.take(ended), leaf, at.take(ended))
-
-    def traffic(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(self.crown.value.parcel.max() + 1 - NO_PARCEL, np.int64)
-        for *_, parcel in self._through_crown(batches):
-            np.add.at(counts, parcel - NO_PARCEL, 1)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"parcel": (used + NO_PARCEL).astype(np.int32), "n": counts[used]})
-
-    def ship(self, batches: Iterator[pa.RecordBatch], shards: np.ndarray) -> Iterator[pa.RecordBatch]:
-        first_address = shards.cumsum() - shards
-        for block, rows, at, parcel in self._through_crown(batches):
-            if (sent := np.flatnonzero(parcel != NO_PARCEL)).size:
-                entries, rows, parcel = np.empty(len(sent), self.entry_layout), rows.take(sent), parcel.take(sent)
-                entries["root"] = self.crown.value.root.take(at.take(sent))
-                for name in set(entries.dtype.names) - {"root"}:
-                    entries[name] = getattr(block, name).take(rows, axis=0)
-                salt = (mix(block.id) >> 1).view(np.int64).take(rows)
-                yield pack(first_address.take(parcel) + salt % shards.take(parcel), entries)
-
-    def parcel_leaves(self, packets: pa.Table, parcel: pa.Table) -> pa.Table:
-        entries, nodes = from_binary(packets["packet"], self.entry_layout), from_binary(parcel["nodes"], self.recipe.layout)
-        rows = np.arange(len(entries))
-        at = self._router(nodes).descend(np.ascontiguousarray(entries["codes"]), rows, entries["root"])
-        return pa.Table.from_batches([self._result(entries, rows, _leaf_columns(nodes), at)])
-
-    def _through_crown(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        crown, recipe = self.crown.value, self.recipe
-        router, first_tree = self._router(crown.nodes), crown.nodes["tree"][0]
-        trees = np.array([self.cut.tree_id]) if self.cut else crown.trees
-        for batch in batches:
-            block = Block.of(batch, recipe.binning.encode(batch))
-            for chunk in root_chunks(trees, block):
-                if self.out_of_bag:
-                    visits = recipe.weights(chunk, block.id, block.part) == 0
-                else:
-                    visits = (recipe.part[chunk, None] == block.part) | (not self.own_part_only)
-                rows, at, _ = route_pairs(router, block, chunk - first_tree, visits)
-                yield block, rows, at, crown.parcel.take(at)
-
-    def _router(self, nodes: np.ndarray) -> Router:
-        router = Router(nodes)
-        if self.cut:
-            router.left[(nodes["node"] >> self.cut.max_depth > 0) | (nodes["n_rows"] < self.cut.min_split)] = 0
-            if self.cut.splits is not None:
-                router.left[~np.isin(nodes["node"], self.cut.splits)] = 0
-        return router
-
-    def _result(self, carried, rows: np.ndarray, leaf: dict[str, np.ndarray], at: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch(
-            {name: leaf[name].take(at) if name in leaf else carried[name].take(rows) for name in self.columns}
-        )
-
-
-def _leaf_columns(nodes: np.ndarray) -> dict[str, np.ndarray]:
-    probability = nodes["positives"] / np.maximum(nodes["n_rows"], 1)
-    return {"tree_id": nodes["tree"].copy(), "node": nodes["node"].copy(), "probability": probability}
-
-
-def _graft(crown: Crown, parcels: dict[int, bytes]) -> Crown:
-    parts = [np.frombuffer(parcels[number], crown.nodes.dtype).copy() for number in range(len(parcels))]
-    starts = np.cumsum([len(crown.nodes), *map(len, parts)])
-    for part, start in zip(parts, starts):
-        part["left"][part["left"] > 0] += start
-    nodes = np.concatenate([crown.nodes, *parts])
-    buds = np.flatnonzero(crown.parcel != NO_PARCEL)
-    nodes[buds] = nodes[starts[crown.parcel[buds]] + crown.root[buds]]
-    return Crown(nodes, np.full(len(nodes), NO_PARCEL, np.int32), crown.root)
-
 
 def _decode(nodes: np.ndarray, binning: Binning) -> pa.RecordBatch:
     """Turns node records back into feature names, thresholds and category names."""

@@ -2,11 +2,12 @@
 
 1. Rows are binned once and checkpointed, at one byte per feature.
 2. Roots, and all nodes with more than ``task_rows`` rows, are split level by level. Partitions count
-   their bins, Spark sums the counts by key, and each node's rule is read off its sums.
+   their bins, the counts are shuffled by node and added up, and
+   each node's rule is read off its sums.
 3. The rows of smaller nodes are shuffled once, into parcels of even size, and each parcel's
    subtrees are finished where it lands. Deep levels thus cost no further passes over the table.
 
-No task holds more than twice ``task_rows`` rows, however skewed the values are, and the bulk of the
+No group holds more than twice ``task_rows`` rows, however skewed the values are, and the bulk of the
 model stays in a Spark table.
 """
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,29 +28,22 @@ from spinney.operators.columns import quoted
 from spinney.parallel import share
 from spinney.storage import checkpoint
 from spinney.trees.binning import MAX_BINS, Binning, fit_binning
-from spinney.trees.crown import (
-    NO_PARCEL,
-    PACKET_SCHEMA,
-    Block,
-    Crown,
-    from_binary,
-    pack,
-    root_chunks,
-    route_pairs,
-    to_binary,
-)
-from spinney.trees.forest import PARCEL_SCHEMA, Forest, Stand, by_address
-from spinney.trees.histograms import Cells, choose_splits, choose_surrogates, count_cells, node_totals
+from spinney.trees.crown import NO_PARCEL, Crown
+from spinney.trees.forest import Forest, Stand
+from spinney.trees.histograms import tally
+from spinney.trees.levels import find_splits, find_surrogates, sampled_rows
+from spinney.trees.packets import PACKET_SCHEMA, by_address, from_binary, pack_rows, to_binary
 from spinney.trees.recipe import Recipe
 from spinney.trees.routing import Router, children_of, has_split, new_leaves
 from spinney.trees.spec import TreeSpec
+from spinney.trees.subtrees import finish_subtrees
 
-TASK_ROWS = 2**16
+TASK_ROWS = 2**18
+# Smaller nodes are bundled into parcels of about this many rows.
+PARCEL_ROWS = 2**16
 PARTITION_ROWS = 2**20
 # The most that the crown of a stand may measure, since it is broadcast.
 CROWN_BYTES = 128 * 2**20
-# Summed bins per group when rules are chosen for large nodes.
-GROUP_CELLS = 2**16
 
 
 def grow_forest(
@@ -75,41 +70,37 @@ def grow_forest(
         part_column: Tells apart the data sets that ``TreeSpec.part`` refers to.
         task_rows: Nodes up to this size are finished in one task. It is raised only if the crown of
             a single tree could otherwise exceed ``crown_bytes``.
+        crown_bytes: Trees are grown in stands, each of as many as are sure to keep their crown within this.
     """
     if not specs or not formula.features:
         raise ValueError("a forest needs at least one tree and one feature")
-    rows = rows.where(f"{quoted(formula.label)} IS NOT NULL")
-    part = f"int({quoted(part_column) if part_column else 0}) AS part"
-    labels = rows.selectExpr(part, f"boolean({quoted(formula.label)}) AS label")
-    totals = labels.groupBy("part").agg(F.count("*"), F.count_if("label")).collect()
+    label, part = f"boolean({quoted(formula.label)})", f"int({quoted(part_column) if part_column else 0})"
+    rows = rows.where(f"{label} IS NOT NULL")
+    totals = rows.groupBy(F.expr(part)).agg(F.count("*"), F.count_if(F.expr(label))).collect()
     part_rows = {number: n for number, n, _ in totals}
     part_errors = {number: min(positives, n - positives) for number, n, positives in totals}
     n_rows = sum(part_rows.values())
     binning = bins if isinstance(bins, Binning) else fit_binning(rows, formula, bins, n_rows)
     recipe = Recipe(specs, binning, part_rows, part_errors, bootstrap, features_per_node, surrogates)
-    binned = _bin_rows(rows, formula, binning, part, n_rows)
+    carried = [f"bigint({quoted(formula.id)}) AS id", f"{part} AS part", f"{label} AS label"]
+    binned = _bin_rows(rows.selectExpr(*binning.inputs(rows), *carried), binning, n_rows)
 
     # A level of a tree holds at most n / task_rows large nodes, and each adds two nodes to the crown.
     crown_nodes = crown_bytes // recipe.layout.itemsize
     reach = 2 * int(recipe.max_depth.max()) * max(part_rows.values(), default=0)
     task_rows = max(task_rows, math.ceil(reach / crown_nodes))
     stand_size = max(1, crown_nodes // (3 + reach // task_rows))
-    stands = []
-    for first in range(0, len(specs), stand_size):
-        trees = np.arange(first, min(first + stand_size, len(specs)))
-        stands.append(_grow_stand(binned, trees, recipe, task_rows))
-    return Forest(rows.sparkSession, formula, recipe, stands)
+    stands = np.array_split(np.arange(len(specs)), math.ceil(len(specs) / stand_size))
+    return Forest(rows.sparkSession, formula, recipe, [_grow_stand(binned, trees, recipe, task_rows) for trees in stands])
 
 
-def _bin_rows(rows: DataFrame, formula: Formula, binning: Binning, part: str, n_rows: int) -> DataFrame:
+def _bin_rows(inputs: DataFrame, binning: Binning, n_rows: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = to_binary(binning.encode(batch), np.arange(batch.num_rows + 1))
+            codes = to_binary(np.ascontiguousarray(binning.encode(batch).T), np.arange(batch.num_rows + 1))
             yield batch.select(["id", "part", "label"]).append_column("codes", codes)
 
-    partitions = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / PARTITION_ROWS))
-    carried = [f"bigint({quoted(formula.id)}) AS id", part, f"boolean({quoted(formula.label)}) AS label"]
-    inputs = rows.selectExpr(*binning.inputs(rows), *carried)
+    partitions = max(inputs.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / PARTITION_ROWS))
     coded = inputs.mapInArrow(encode, "id bigint, part int, label boolean, codes binary")
     return checkpoint(coded.repartition(partitions, "id"))
 
@@ -117,14 +108,17 @@ def _bin_rows(rows: DataFrame, formula: Formula, binning: Binning, part: str, n_
 def _grow_stand(binned: DataFrame, trees: np.ndarray, recipe: Recipe, task_rows: int) -> Stand:
     spark = binned.sparkSession
     nodes, buds = _grow_crown(binned, trees, recipe, task_rows)
-    sizes = nodes["n_rows"][buds]
-    parcel_rows = max(1, min(task_rows, math.ceil(sizes.sum() / spark.sparkContext.defaultParallelism)))
-    parcel_of_bud = np.unique((sizes.cumsum() - sizes) // parcel_rows, return_inverse=True)[1]
+    sizes = nodes["n_rows"][buds].astype(np.int64)
+    parcel_rows = max(1, min(task_rows, PARCEL_ROWS, sizes.sum() // (2 * spark.sparkContext.defaultParallelism)))
+    parcels, parcel_of_bud = np.unique((sizes.cumsum() - sizes) // parcel_rows, return_inverse=True)
     crown = Crown(nodes, np.full(len(nodes), NO_PARCEL, np.int32), np.zeros(len(nodes), np.int32))
     crown.parcel[buds] = parcel_of_bud
     crown.root[buds] = np.arange(len(buds)) - np.searchsorted(parcel_of_bud, parcel_of_bud)
-    shared = share(spark, crown)
-    return Stand(trees, shared, checkpoint(_grow_parcels(binned, shared, int(crown.parcel.max()) + 1, recipe)))
+
+    shipment = _Shipment(share(spark, crown), recipe)
+    packets = by_address(binned.mapInArrow(shipment.send, PACKET_SCHEMA), len(parcels))
+    grown = packets.applyInArrow(lambda parcel: shipment.finish(parcel), "parcel int, nodes binary")
+    return Stand(trees, shipment.crown, checkpoint(grown))
 
 
 def _grow_crown(binned: DataFrame, trees: np.ndarray, recipe: Recipe, task_rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,18 +126,18 @@ def _grow_crown(binned: DataFrame, trees: np.ndarray, recipe: Recipe, task_rows:
     nodes = new_leaves(recipe.layout, trees, 1)
     frontier, draws, buds = np.arange(len(trees)), np.zeros(len(trees), np.intp), []
     while frontier.size:
-        nodes[frontier], ceilings = _choose_on_cluster(binned, nodes, frontier, draws, recipe)
+        nodes[frontier], ceilings = find_splits(binned, nodes, frontier, draws, recipe)
         splits = has_split(nodes[frontier])
         again = ~splits & recipe.may_split(nodes[frontier]) & (draws + 1 < recipe.max_draws)
         parents = frontier[splits]
         if recipe.surrogates and parents.size:
-            nodes[parents], _ = _choose_on_cluster(binned, nodes, parents, None, recipe)
+            nodes[parents] = find_surrogates(binned, nodes, parents, recipe)
+
         children = children_of(nodes[parents])
         children["n_rows"] = ceilings[splits].ravel()
-        positions = len(nodes) + np.arange(len(children))
+        positions, large = len(nodes) + np.arange(len(children)), children["n_rows"] > task_rows
         nodes["left"][parents] = positions[::2]
         nodes = np.concatenate([nodes, children])
-        large = children["n_rows"] > task_rows
         buds.append(positions[~large])
         frontier = np.r_[frontier[again], positions[large]]
         draws = np.r_[draws[again] + 1, np.zeros(large.sum(), np.intp)]
@@ -151,135 +145,26 @@ def _grow_crown(binned: DataFrame, trees: np.ndarray, recipe: Recipe, task_rows:
     return nodes, buds[np.argsort(nodes["tree"][buds], kind="stable")]
 
 
-def _sampled_rows(
-    batches: Iterator[pa.RecordBatch], router: Router, trees: np.ndarray, first_tree: int, recipe: Recipe
-) -> Iterator[tuple[Block, np.ndarray, np.ndarray, np.ndarray]]:
-    """Routes each tree's sample through the crown, yielding block, row, node position and weight."""
-    for batch in batches:
-        block = Block.of(batch, from_binary(batch["codes"], np.uint8).reshape(-1, recipe.n_features))
-        for chunk in root_chunks(trees, block):
-            yield block, *route_pairs(router, block, chunk - first_tree, recipe.weights(chunk, block.id, block.part))
-
-
-def _choose_on_cluster(
-    binned: DataFrame, nodes: np.ndarray, frontier: np.ndarray, draws: np.ndarray | None, recipe: Recipe
-) -> tuple[np.ndarray, np.ndarray]:
-    """One pass over all rows that finds the frontier's splits or, without ``draws``, its surrogates."""
-    for_splits = draws is not None
-    shared = share(binned.sparkSession, (nodes, frontier, draws))
-    width = recipe.width if for_splits else recipe.n_features
-    group_size = max(1, GROUP_CELLS // (width * recipe.binning.n_codes))
-    found_layout = np.dtype([("node", recipe.layout), ("ceilings", "i8", (2,))])
-
-    def features_of(slots: np.ndarray) -> np.ndarray:
-        nodes, frontier, draws = shared.value
-        return recipe.candidates(nodes[frontier[slots]], draws[slots]) if for_splits else recipe.all_features(slots)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, frontier, _ = shared.value
-        router, slot_at = Router(nodes), np.full(len(nodes), -1)
-        slot_at[frontier] = np.arange(len(frontier))
-        trees = np.unique(nodes["tree"][frontier])
-        for block, rows, at, weight in _sampled_rows(batches, router, trees, nodes["tree"][0], recipe):
-            ones, counted = (block.label.take(rows), True) if for_splits else router.ask(0, block.codes, rows, at)
-            if (kept := np.flatnonzero(counted & (slot_at.take(at) >= 0))).size:
-                slot = slot_at.take(at.take(kept))
-                slots = np.unique(slot)
-                local = np.searchsorted(slots, slot)
-                key, n, ones = count_cells(block.codes, rows[kept], local, weight[kept], ones[kept], features_of(slots))
-                candidate, local = np.divmod(key >> 8, len(slots))
-                yield pa.record_batch({"cell": (slots[local] * width + candidate) << 8 | key & 255, "n": n, "ones": ones})
-
-    def choose(group: tuple[pa.Scalar], sums: pa.Table) -> pa.Table:
-        nodes, frontier, _ = shared.value
-        first = group[0].as_py() * group_size
-        slots = np.arange(first, min(first + group_size, len(frontier)))
-        cell, n, ones = (sums[name].to_numpy() for name in ("cell", "n", "ones"))
-        slot, candidate = np.divmod(cell >> 8, width)
-        key = (candidate * len(slots) + slot - first) << 8 | cell & 255
-        order = np.argsort(key)
-        cells, found = Cells(key[order], n[order], ones[order]), np.zeros(len(slots), found_layout)
-        level = nodes[frontier[slots]]
-        if for_splits:
-            level["n_rows"], level["positives"] = node_totals(cells, len(level))
-            found["ceilings"] = choose_splits(level, features_of(slots), cells, recipe)
-        else:
-            choose_surrogates(level, cells, recipe)
-        found["node"] = level
-        return pa.table({"first": [first], "found": [found.tobytes()]})
+class _Shipment(NamedTuple):
+    """The task side of the shuffle that brings the rows of each parcel together."""
 
-    sums = (
-        binned.mapInArrow(count, "cell bigint, n bigint, ones bigint")
-        .groupBy("cell")
-        .agg(F.sum("n").alias("n"), F.sum("ones").alias("ones"))
-        .selectExpr("*", f"cell DIV {group_size * width << 8} AS node_group")
-    )
-    found = np.zeros(len(frontier), found_layout)
-    found["node"] = nodes[frontier]
-    for first, records in sums.groupBy("node_group").applyInArrow(choose, "first bigint, found binary").collect():
-        found[first : first + group_size] = np.frombuffer(records, found_layout)
-    shared.destroy()
-    return found["node"], found["ceilings"]
+    crown: Broadcast
+    recipe: Recipe
 
+    @property
+    def entry_layout(self) -> np.dtype:
+        return np.dtype([("bud", "i4"), ("weight", "u1"), ("label", "?"), ("codes", "u1", (self.recipe.n_features,))])
 
-def _grow_parcels(binned: DataFrame, shared: Broadcast, n_parcels: int, recipe: Recipe) -> DataFrame:
-    entry_layout = np.dtype([("bud", "i4"), ("weight", "u1"), ("label", "?"), ("codes", "u1", (recipe.n_features,))])
+    def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        crown = self.crown.value
+        for block, rows, at, weight in sampled_rows(batches, crown.nodes, crown.trees, self.recipe):
+            yield from pack_rows(crown.parcel.take(at), self.entry_layout, block, rows, bud=at, weight=weight)
 
-    def ship(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        crown = shared.value
-        for block, rows, at, weight in _sampled_rows(batches, Router(crown.nodes), crown.trees, crown.trees[0], recipe):
-            if (kept := np.flatnonzero(crown.parcel.take(at) != NO_PARCEL)).size:
-                entries, rows = np.empty(len(kept), entry_layout), rows.take(kept)
-                entries["bud"], entries["weight"] = at.take(kept), weight.take(kept)
-                entries["label"], entries["codes"] = block.label.take(rows), block.codes.take(rows, axis=0)
-                yield pack(crown.parcel.take(at.take(kept)), entries)
-
-    def finish(address: tuple[pa.Scalar], packets: pa.Table) -> pa.Table:
-        crown, entries = shared.value, from_binary(packets["packet"], entry_layout)
+    def finish(self, packets: pa.Table) -> pa.Table:
+        crown, entries = self.crown.value, from_binary(packets["packet"], self.entry_layout)
         slot = crown.root.take(entries["bud"]).astype(np.intp)
         buds = np.zeros(slot.max() + 1, np.intp)
         buds[slot] = entries["bud"]
-        columns = (np.ascontiguousarray(entries[name]) for name in ("codes", "weight", "label"))
-        nodes = _finish_subtrees(crown.nodes[buds], slot, *columns, recipe)
-        return pa.table({"parcel": pa.array(address, pa.int32()), "nodes": to_binary(nodes, np.r_[0, len(nodes)])})
-
-    return by_address(binned.mapInArrow(ship, PACKET_SCHEMA), n_parcels).applyInArrow(finish, PARCEL_SCHEMA)
-
-
-def _finish_subtrees(
-    roots: np.ndarray, slot: np.ndarray, codes: np.ndarray, weight: np.ndarray, label: np.ndarray, recipe: Recipe
-) -> np.ndarray:
-    """Splits the nodes of one parcel until none can split; row i starts in ``roots[slot[i]]``."""
-    nodes = np.empty(len(roots) + 2 * len(slot), roots.dtype)
-    nodes[: len(roots)], size = roots, len(roots)
-    rows, frontier, draws = np.arange(len(slot)), np.arange(size), np.zeros(size, np.intp)
-    while True:
-        counts = np.bincount(2 * slot + label, weight, 2 * len(frontier)).reshape(-1, 2)
-        nodes["n_rows"][frontier], nodes["positives"][frontier] = counts[:, 0] + counts[:, 1], counts[:, 1]
-        is_open = recipe.may_split(nodes.take(frontier)) & (draws < recipe.max_draws)
-        if not is_open.any():
-            return nodes[:size]
-        kept = np.flatnonzero(is_open.take(slot))
-        rows, weight, label = rows.take(kept), weight.take(kept), label.take(kept)
-        slot, frontier, draws = (is_open.cumsum() - 1).take(slot.take(kept)), frontier[is_open], draws[is_open]
-
-        level = nodes.take(frontier)
-        features = recipe.candidates(level, draws)
-        choose_splits(level, features, count_cells(codes, rows, slot, weight, label, features), recipe)
-        splits = has_split(level)
-        if recipe.surrogates and splits.any():
-            left, known = Router(level).ask(0, codes, rows, slot)
-            known = np.flatnonzero(known & splits.take(slot))
-            sides = count_cells(codes, rows[known], slot[known], weight[known], left[known], recipe.all_features(level))
-            choose_surrogates(level, sides, recipe)
-
-        # A split hands its place in the frontier to its two children; any other node tries again.
-        children, places = children_of(level[splits]), 1 + splits
-        level["left"][splits] = np.arange(size, size + len(children), 2)
-        nodes[frontier], nodes[size : size + len(children)] = level, children
-        size += len(children)
-        first_place = places.cumsum() - places
-        slot = first_place.take(slot) + (splits.take(slot) & ~Router(level).turn(codes, rows, slot).left)
-        frontier = np.where(splits, level["left"], frontier).repeat(places)
-        frontier[first_place[splits] + 1] += 1
-        draws = np.where(splits, 0, draws + 1).repeat(places)
+        codes, tallies = np.ascontiguousarray(entries["codes"].T), tally(entries["weight"], entries["label"])
+        nodes = finish_subtrees(crown.nodes[buds], codes, slot, tallies, self.recipe)
+        return pa.table({"parcel": packets["address"][:1], "nodes": to_binary(nodes, np.r_[0, len(nodes)])})

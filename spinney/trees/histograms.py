@@ -1,6 +1,6 @@
 """Label counts per (node, feature, bin), and the rules that are read off them.
 
-The same functions serve large nodes, whose counts Spark sums over all partitions, and small nodes,
+The same functions serve large nodes, whose counts come from all partitions, and small nodes,
 whose rows sit in one task. A tree is therefore the same wherever its nodes were split.
 """
 
@@ -14,87 +14,88 @@ from spinney.trees.binning import MISSING, OTHER_LEVEL
 from spinney.trees.recipe import Recipe
 
 # Values handled at a time, so that temporary arrays stay in the processor's cache.
-CHUNK = 2**17
+CHUNK = 2**15
 
 
 class Cells(NamedTuple):
-    """The occupied bins in ascending order of ``key``, with their rows and their ones.
+    """The occupied bins in order of series and code, with their rows and their ones.
 
-    A key is ``series * 256 + code``. A series is one candidate feature of one node, numbered
-    ``candidate * len(nodes) + node``.
+    A series is one candidate feature of one node, numbered ``candidate * len(nodes) + node``.
     """
 
-    key: np.ndarray
+    series: np.ndarray
+    code: np.ndarray
     n: np.ndarray
     ones: np.ndarray
 
 
+def tally(weight: np.ndarray, outcome: np.ndarray) -> np.ndarray:
+    """Each row's weight, and in the upper 32 bits its weight if its outcome is true, so that one sum counts both."""
+    return weight * (outcome * 2**32 + 1)
+
+
+def untally(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return sums & (2**32 - 1), sums >> 32
+
+
 def count_cells(
-    codes: np.ndarray, rows: np.ndarray, slot: np.ndarray, weight: np.ndarray, ones: np.ndarray, features: np.ndarray
+    codes: np.ndarray, rows: np.ndarray, slot: np.ndarray, tallies: np.ndarray, features: np.ndarray, recipe: Recipe
 ) -> Cells:
-    """Counts ``rows``, each in node ``slot``, by the bins of that node's ``features``.
-
-    Node, bin, outcome and weight (below 16) are packed into one integer, so that a plain sort
-    brings every cell's rows together.
-    """
+    """Counts ``rows``, each in node ``slot``, by the bins of that node's candidate ``features``."""
     n_nodes, width = features.shape
-    word = np.uint32 if n_nodes < 2**19 else np.int64
-    tags = slot.astype(word) << 13 | (ones.view(np.uint8) << 4 | weight)
-    both_counts = np.r_[np.arange(16), np.arange(16) * (2**32 + 1)]
-    offsets, step, parts = rows * codes.shape[1], max(1, CHUNK // len(rows)), []
+    bits, step = (recipe.binning.n_codes - 1).bit_length(), min(width, max(1, CHUNK // len(rows)))
+    starts, tallies = (np.arange(step)[:, None] * n_nodes + slot) << bits, np.tile(tallies, step)
+    in_order, lines = (features == np.arange(width)).all(), np.ascontiguousarray(features.T) * codes.shape[1]
+    parts = []
     for first in range(0, width, step):
-        places = features[:, first : first + step].T.take(slot, axis=1)
-        places += offsets
-        packed = codes.take(places).astype(word)
-        packed <<= 5
-        packed |= tags
-        packed.sort(axis=1)
-        cell = packed >> 5
-        closes = np.ones(cell.shape, bool)
-        np.not_equal(cell[:, 1:], cell[:, :-1], out=closes[:, :-1])
-        ends = np.flatnonzero(closes)
-        sums = np.diff(both_counts.take(packed & 31).cumsum().take(ends), prepend=0)
-        parts.append(((first + ends // len(rows)) * (n_nodes << 8) + cell.take(ends), sums))
-    key, sums = map(np.concatenate, zip(*parts))
-    return Cells(key, sums & 0xFFFFFFFF, sums >> 32)
-
-
-class _Scan:
-    """The cells with a value, in the order in which cuts sweep them, with running counts per series."""
+        if in_order:
+            code = codes[first : first + step].take(rows, axis=1)
+        else:
+            code = codes.take(lines[first : first + step].take(slot, axis=1) + rows)
+        sums = np.zeros(len(code) * n_nodes << bits, np.int64)
+        np.add.at(sums, (starts[: len(code)] + code).ravel(), tallies[: code.size])
+        occupied = np.flatnonzero(sums > 0)
+        parts.append((first * n_nodes + (occupied >> bits), occupied & 2**bits - 1, *untally(sums.take(occupied))))
+    return Cells(*map(np.concatenate, zip(*parts)))
+
+
+class _Sweep:
+    """Running counts along each series, in the order in which cuts pass its cells; missing values count 0."""
 
     def __init__(self, cells: Cells, features: np.ndarray, recipe: Recipe):
-        self.feature = features.T.ravel()
+        self.feature, self.layout = features.T.ravel(), recipe.layout["rules"].base
         self.nominal = recipe.binning.is_nominal[self.feature]
-        order = np.flatnonzero(cells.key & 255 != MISSING)
+        self.series, self.code, n, ones = cells
+        self.first = np.flatnonzero(np.r_[True, self.series[1:] != self.series[:-1]])
+        self.sizes = np.diff(self.first, append=len(n))
+        gaps = self.first[self.code[self.first] == MISSING]
         if self.nominal.any():
             # Sorting levels by their rate makes the best subset a prefix (Breiman et al., 1984).
-            places = np.flatnonzero(self.nominal[cells.key[order] >> 8])
-            key, n, ones = (column[order[places]] for column in cells)
-            order[places] = order[places][np.lexsort((np.where(key & 255 == OTHER_LEVEL, -1, ones / n) * -1, key >> 8))]
-        key = cells.key.take(order)
-        self.series, self.code = key >> 8, key & 255
-        self.last = np.bincount(self.series, minlength=features.size).cumsum() - 1
-        self.first = np.r_[0, self.last[:-1] + 1]
-        self.n, self.total_n = self._running(cells.n.take(order))
-        self.ones, self.total_ones = self._running(cells.ones.take(order))
+            levels = np.flatnonzero(self.per_cell(self.nominal) & (self.code != MISSING))
+            rate = np.where(self.code[levels] == OTHER_LEVEL, -1, ones[levels] / n[levels])
+            by_rate = levels[np.lexsort((-rate, self.series[levels]))]
+            self.code[levels], n[levels], ones[levels] = self.code[by_rate], n[by_rate], ones[by_rate]
+        n[gaps] = ones[gaps] = 0
+        (self.n, self.total_n), (self.ones, self.total_ones) = self._running(n), self._running(ones)
 
     def _running(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sums = np.zeros(len(counts) + 1)
-        sums[1:] = counts.cumsum()
-        before = sums.take(self.first)
-        return sums[1:] - before.take(self.series), (sums.take(self.last + 1) - before).take(self.series)
+        totals = np.add.reduceat(counts, self.first)
+        counts[self.first[1:]] -= totals[:-1]
+        return counts.cumsum().astype(float), self.per_cell(totals.astype(float))
+
+    def per_cell(self, per_series: np.ndarray) -> np.ndarray:
+        return per_series.take(self.series)
 
-    def rules(self, chosen: np.ndarray, layout: np.dtype) -> np.ndarray:
+    def rules(self, chosen: np.ndarray) -> np.ndarray:
         """The rules that send left a series' cells up to and including the chosen one."""
-        series = self.series[chosen]
-        rules = np.zeros(len(chosen), layout["rules"].base)
-        rules["feature"] = self.feature[series]
-        middle = (self.code[chosen] + self.code.take(chosen + 1, mode="clip") - 1) // 2
-        rules["cut"] = np.where(self.nominal[series], MISSING, middle)
+        series, rules = self.series[chosen], np.zeros(len(chosen), self.layout)
+        across_empty_bins = (self.code[chosen] + self.code.take(chosen + 1, mode="clip") - 1) // 2
+        rules["feature"], rules["cut"] = self.feature[series], np.where(self.nominal[series], MISSING, across_empty_bins)
         if (subsets := np.flatnonzero(self.nominal[series])).size:
-            sizes = chosen[subsets] - self.first[series[subsets]] + 1
+            sizes = chosen[subsets] + 1 - self.first[series[subsets]]
             members = self.code[np.arange(sizes.sum()) + (chosen[subsets] + 1 - sizes.cumsum()).repeat(sizes)]
-            np.bitwise_or.at(rules["levels"], (subsets.repeat(sizes), members >> 3), (1 << (members & 7)).astype("u1"))
+            bits = ((members != MISSING) << (members & 7)).astype("u1")
+            np.bitwise_or.at(rules["levels"], (subsets.repeat(sizes), members >> 3), bits)
         return rules
 
 
@@ -103,31 +104,31 @@ def choose_splits(nodes: np.ndarray, features: np.ndarray, cells: Cells, recipe:
 
     Returns, per node, the most rows that its left and its right child can receive.
     """
-    scan = _Scan(cells, features, recipe)
-    series_node = np.tile(np.arange(len(nodes)), features.shape[1])
-    series_tree = nodes["tree"][series_node]
-    allowed = np.minimum(scan.n, scan.total_n - scan.n) >= recipe.min_leaf[series_tree].take(scan.series)
-    if (drawn := recipe.random_cut[series_tree]).any():
-        allowed &= ~drawn[scan.series] | _random_cuts(scan, recipe.uniform(nodes, features).T.ravel(), recipe)
-    cuts = np.flatnonzero(allowed)
-    n, ones, total_n, total_ones = (column.take(cuts) for column in (scan.n, scan.ones, scan.total_n, scan.total_ones))
-    slot = series_node.take(scan.series.take(cuts))
-
-    gain = 2 * (ones * total_n - total_ones * n) ** 2 / (n * (total_n - n) * total_n)
-    if (by_entropy := recipe.entropy[nodes["tree"]]).any():
-        at = np.flatnonzero(by_entropy[slot] & (gain > 0))
-        sides = _entropy(n[at], ones[at]) + _entropy((total_n - n)[at], (total_ones - ones)[at])
-        gain[at] = _entropy(total_n[at], total_ones[at]) - sides
-
-    split, best = _first_greatest(gain, slot, len(nodes))
-    wanted = recipe.may_split(nodes)[split] & (gain[best].astype("f4") >= recipe.min_gain[nodes["tree"][split]])
-    split, best = split[wanted], best[wanted]
-    rules = scan.rules(cuts[best], nodes.dtype)
-    rules["gain"] = gain[best]
-    nodes["rules"][split, 0] = rules
-    nodes["missing_left"][split] = 2 * n[best] >= total_n[best]
+    sweep, tree, width = _Sweep(cells, features, recipe), nodes["tree"], features.shape[1]
+    slot = sweep.per_cell(np.tile(np.arange(len(nodes)), width))
+    left, right = sweep.n, sweep.total_n - sweep.n
+    gain = sweep.ones * sweep.total_n
+    gain -= sweep.total_ones * left
+    gain *= 2 * gain
+    gain /= np.maximum(left * right * sweep.total_n, 1)
+    if recipe.min_leaf.max() > 1:
+        gain *= np.minimum(left, right) >= recipe.min_leaf[tree].take(slot)
+    if recipe.random_cut[tree].any():
+        gain *= ~recipe.random_cut[tree].take(slot) | _random_cuts(sweep, recipe.uniform(nodes, features).T.ravel(), recipe)
+    if recipe.entropy[tree].any():
+        cuts = np.flatnonzero(recipe.entropy[tree].take(slot) & (gain > 0))
+        n, ones, total_n, total_ones = (counts.take(cuts) for counts in (left, sweep.ones, sweep.total_n, sweep.total_ones))
+        gain[cuts] = _entropy(total_n, total_ones) - (_entropy(n, ones) + _entropy(total_n - n, total_ones - ones))
+    if recipe.random_ties:
+        gain *= sweep.per_cell(1 + 1e-12 * recipe.uniform(nodes, features).T.ravel())
+
+    node, cut = _first_greatest(gain, slot, len(nodes))
+    wanted = recipe.may_split(nodes)[node] & (gain[cut].astype("f4") >= recipe.min_gain[tree[node]])
+    node, cut = node[wanted], cut[wanted]
+    nodes["rules"][node, 0] = sweep.rules(cut)
+    nodes["rules"]["gain"][node, 0], nodes["missing_left"][node] = gain[cut], left[cut] >= right[cut]
     ceilings = np.zeros((len(nodes), 2), np.int64)
-    ceilings[split] = nodes["n_rows"][split, None] - np.c_[total_n[best] - n[best], n[best]]
+    ceilings[node, 0], ceilings[node, 1] = nodes["n_rows"][node] - (right[cut], left[cut])
     return ceilings
 
 
@@ -137,43 +138,38 @@ def choose_surrogates(nodes: np.ndarray, cells: Cells, recipe: Recipe) -> None:
     ``cells`` counts, over all features, the rows that have the split's feature; a one goes left.
     A surrogate's gain is the split's, times the share of the larger side's mistakes that it avoids.
     """
-    features = recipe.all_features(nodes)
     n, lefts = node_totals(cells, len(nodes))
-    majority = np.maximum(lefts, n - lefts)
-    scan = _Scan(cells, features, recipe)
-    slot, nominal = scan.series % len(nodes), scan.nominal[scan.series]
-
-    straight = 2 * scan.ones - scan.n + scan.total_n - scan.total_ones
-    flipped = np.where(nominal, 0, scan.total_n - straight)
-    agree = np.maximum(straight, flipped)
-    usable = np.where(nominal, scan.code != OTHER_LEVEL, scan.n < scan.total_n)
-    other_feature = scan.feature[scan.series] != nodes["rules"]["feature"][:, 0][slot]
-    cuts = np.flatnonzero(usable & other_feature & (agree > majority[slot]))
-
-    chosen = cuts[_first_greatest(agree[cuts], scan.series[cuts], features.size)[1]]
-    chosen = chosen[np.lexsort((-agree[chosen], slot[chosen]))]
-    place = 1 + np.arange(len(chosen)) - np.searchsorted(slot[chosen], slot[chosen])
-    chosen, place = chosen[place <= recipe.surrogates], place[place <= recipe.surrogates]
-    at = slot[chosen]
-    rules = scan.rules(chosen, nodes.dtype)
-    rules["flip"] = flipped[chosen] > straight[chosen]
-    rules["gain"] = nodes["rules"]["gain"][at, 0] * (agree[chosen] - majority[at]) / (n - majority)[at]
-    nodes["rules"][at, place] = rules
+    larger = np.maximum(lefts, n - lefts)
+    sweep = _Sweep(cells, recipe.all_features(nodes), recipe)
+    slot, nominal = sweep.series % len(nodes), sweep.per_cell(sweep.nominal)
+
+    straight = 2 * sweep.ones - sweep.n + sweep.total_n - sweep.total_ones
+    agree = np.maximum(straight, ~nominal * sweep.total_n - straight)
+    own_feature = sweep.per_cell(sweep.feature) == nodes["rules"]["feature"][:, 0].take(slot)
+    agree *= (agree > larger.take(slot)) & ~own_feature & ~(nominal & (sweep.code == OTHER_LEVEL))
+
+    _, cut = _first_greatest(agree, sweep.series, len(sweep.feature))
+    cut = cut[np.lexsort((-agree[cut], slot[cut]))]
+    place = 1 + np.arange(len(cut)) - np.searchsorted(slot[cut], slot[cut])
+    cut, place = cut[place <= recipe.surrogates], place[place <= recipe.surrogates]
+    node, rules = slot[cut], sweep.rules(cut)
+    rules["flip"] = agree[cut] > straight[cut]
+    rules["gain"] = nodes["rules"]["gain"][node, 0] * (agree[cut] - larger[node]) / (n - larger)[node]
+    nodes["rules"][node, place] = rules
 
 
 def node_totals(cells: Cells, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and ones per node, read from the bins of its first candidate feature."""
-    first = slice(np.searchsorted(cells.key, n_nodes << 8))
-    slot = cells.key[first] >> 8
-    return np.bincount(slot, cells.n[first], n_nodes), np.bincount(slot, cells.ones[first], n_nodes)
+    series, _, n, ones = (column[: np.searchsorted(cells.series, n_nodes)] for column in cells)
+    return np.bincount(series, n, n_nodes), np.bincount(series, ones, n_nodes)
 
 
-def _random_cuts(scan: _Scan, draws: np.ndarray, recipe: Recipe) -> np.ndarray:
-    """Marks, per series, the last cell below a uniform draw between its least and greatest value."""
-    value = recipe.binning.centres[scan.feature[scan.series], scan.code]
-    value = np.where(scan.nominal[scan.series], np.arange(len(value)), value)
-    low, high = value[scan.first[scan.series]], value[scan.last[scan.series]]
-    threshold = low + draws[scan.series] * (high - low)
+def _random_cuts(sweep: _Sweep, draws: np.ndarray, recipe: Recipe) -> np.ndarray:
+    """Marks, per series, the last cell below a uniform draw between its least and its greatest value."""
+    centre = recipe.binning.centres[sweep.per_cell(sweep.feature), sweep.code]
+    value = np.where(sweep.per_cell(sweep.nominal), np.arange(len(centre)), centre)
+    low = value.take(sweep.first + (sweep.code[sweep.first] == MISSING), mode="clip")
+    threshold = sweep.per_cell(low + draws * (value[sweep.first + sweep.sizes - 1] - low))
     return (value <= threshold) & (threshold < np.roll(value, -1))
 
 

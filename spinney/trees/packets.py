@@ -1,0 +1,65 @@
+"""Records packed by destination, so that a shuffle moves a few long rows instead of many short ones."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+
+from spinney.trees.crown import Block
+
+PACKET_SCHEMA = "address int, packet binary"
+ADDRESSES_PER_TASK = 48
+
+
+def by_address(rows: DataFrame, n_addresses: int) -> GroupedData:
+    """Deals addresses out to tasks evenly; Spark would go by their bytes, which understate their work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(n_addresses / ADDRESSES_PER_TASK / cores)
+    return rows.repartitionById(max(1, min(n_addresses, waves * cores)), "address").groupBy("address")
+
+
+def pack(address: np.ndarray, layout: np.dtype, field: Callable[[str, np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """One packet of entries per address that is not negative; ``field`` gives a field's values at positions."""
+    sent = np.flatnonzero(address >= 0)
+    if not sent.size:
+        return
+    offsets = address.take(sent) - address.take(sent).min()
+    sent = sent.take(offsets.astype(np.min_scalar_type(offsets.max())).argsort(kind="stable"))
+    address, entries = address.take(sent), np.empty(len(sent), layout)
+    for name in layout.names:
+        entries[name] = field(name, sent)
+    starts = np.flatnonzero(np.r_[True, address[1:] != address[:-1]])
+    packets = to_binary(entries, np.r_[starts, len(entries)])
+    yield pa.record_batch({"address": address[starts].astype(np.int32), "packet": packets})
+
+
+def pack_rows(
+    address: np.ndarray, layout: np.dtype, block: Block, rows: np.ndarray, **given: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """``pack`` for entries whose fields are ``given`` or else those of a block's ``rows``."""
+
+    def field(name: str, sent: np.ndarray) -> np.ndarray:
+        if name in given:
+            return given[name].take(sent)
+        return (block.codes_by_row if name == "codes" else getattr(block, name)).take(rows.take(sent), axis=0)
+
+    return pack(address, layout, field)
+
+
+def to_binary(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The stretches of ``records`` between neighbouring ``bounds``, as binary values."""
+    offsets = (bounds * (records.nbytes // max(1, len(records)))).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def from_binary(values: pa.Array | pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
+    """The records of all the binary values, one after the other."""
+    values = (values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values).cast(pa.binary())
+    _, offsets, content = values.buffers()
+    first, last = np.frombuffer(offsets, np.int32)[[values.offset, values.offset + len(values)]]
+    return np.frombuffer(content[first:last], layout)

@@ -43,15 +43,15 @@ class Recipe:
         self.binning = binning
         self.bootstrap = bootstrap
         self.n_features = len(binning.features)
-        self.random_features = features_per_node is not None
         self.width = min(features_per_node or self.n_features, self.n_features)
+        self.random_ties = features_per_node is not None and self.width == self.n_features
         self.max_draws = math.ceil(self.n_features / self.width)
         self.surrogates = min(surrogates, self.n_features - 1)
-        self.layout = node_layout(binning, self.surrogates)
+        self.layout = node_layout(binning, self.surrogates, "i4" if sum(part_rows.values()) < 2**30 else "i8")
         self.part = np.array([spec.part for spec in specs])
         self.seed = mix(np.array([spec.seed for spec in specs]))
         self.max_depth = np.array([spec.max_depth for spec in specs])
-        self.min_leaf = np.array([spec.min_leaf for spec in specs])
+        self.min_leaf = np.array([spec.min_leaf for spec in specs], float)
         self.min_split = np.array([max(spec.min_split, 2 * spec.min_leaf) for spec in specs])
         self.min_gain = np.array([spec.min_gain * part_rows.get(spec.part, 0) for spec in specs])
         self.split_price = np.array([spec.complexity * part_errors.get(spec.part, 0) for spec in specs])
@@ -59,12 +59,12 @@ class Recipe:
         self.random_cut = np.array([spec.splitter == "random" for spec in specs])
         self._poisson = np.searchsorted(_POISSON_CDF, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
-    def weights(self, trees: np.ndarray, ids: np.ndarray, parts: np.ndarray) -> np.ndarray:
-        """How often each tree sampled each row; a bootstrap draws Poisson counts with mean 1."""
+    def weights(self, trees: np.ndarray, tickets: np.ndarray, parts: np.ndarray) -> np.ndarray:
+        """How often each tree sampled each row, given its mixed id; a bootstrap draws Poisson counts with mean 1."""
         own = (self.part[trees, None] == parts).view(np.uint8)
         if not self.bootstrap:
             return own
-        return own * self._poisson.take((self._draw(_SAMPLE, trees, mix(ids)) >> 48).view(np.intp))
+        return own * self._poisson.take((self._draw(_SAMPLE, trees, tickets) >> 48).view(np.intp))
 
     def may_split(self, nodes: np.ndarray) -> np.ndarray:
         """A node with no more errors than a split costs would be pruned whatever grew below it."""
@@ -79,7 +79,7 @@ class Recipe:
     def candidates(self, nodes: np.ndarray, draws: np.ndarray) -> np.ndarray:
         """The features each node tries after ``draws`` earlier sets of features failed to split it."""
         features = self.all_features(nodes)
-        if not self.random_features:
+        if self.width == self.n_features:
             return features
         tickets = self._node_draw(_FEATURES, nodes, features) >> 48 << 16 | features.astype(np.uint64)
         order = np.sort(tickets.astype(np.uint32), axis=1)

@@ -15,9 +15,11 @@ import numpy as np
 from spinney.trees.binning import MISSING, Binning
 
 NO_FEATURE = -1
+# Pairs of a row and a tree that a task routes at a time.
+PAIRS = 2**16
 
 
-def node_layout(binning: Binning, surrogates: int) -> np.dtype:
+def node_layout(binning: Binning, surrogates: int, count_type: str = "i4") -> np.dtype:
     rule = [
         ("feature", "i2"),
         ("cut", binning.code_type),
@@ -29,8 +31,8 @@ def node_layout(binning: Binning, surrogates: int) -> np.dtype:
         [
             ("tree", "i4"),
             ("node", "i4"),
-            ("n_rows", "i8"),
-            ("positives", "i8"),
+            ("n_rows", count_type),
+            ("positives", count_type),
             ("left", "i4"),
             ("missing_left", "?"),
             ("rules", rule, (1 + surrogates,)),
@@ -75,7 +77,7 @@ class Router:
     def ask(self, place: int, codes: np.ndarray, rows: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether rule number ``place`` sends each row left, and whether it applies to the row at all."""
         feature = self.feature[place].take(at)
-        code = codes.take(rows * codes.shape[1] + feature)
+        code = codes.take(feature * np.intp(codes.shape[1]) + rows)
         left, applies = code <= self.cut[place].take(at), code != MISSING
         if width := self.levels.shape[2]:
             mask = self.levels[place].take(at * width + np.minimum(code >> 3, width - 1))

@@ -22,9 +22,8 @@ from spinney.operators.columns import quoted
 from spinney.operators.joins import union_rows
 from spinney.parallel import share
 from spinney.trees.binning import FIRST_LEVEL, MISSING, Binning
-from spinney.trees.crown import PAIRS
 from spinney.trees.node_tables import NODE_KEY, depth, roll_up
-from spinney.trees.routing import NO_FEATURE, Router, new_leaves, node_layout
+from spinney.trees.routing import NO_FEATURE, PAIRS, Router, new_leaves, node_layout
 
 # Trees are broadcast in bundles of about this many nodes, and each bundle takes one pass over the rows.
 BUNDLE_NODES = 250_000
@@ -116,13 +115,13 @@ class SavedModels:
         """
 
         def measure(router, probability, codes, rows, roots):
-            at, asked = roots.copy(), np.zeros((codes.shape[1], len(rows)), bool)
+            at, asked = roots.copy(), np.zeros((len(codes), len(rows)), bool)
             for moving, turn in router.walk(codes, rows, at):
                 asked[router.feature[0].take(at.take(moving)), moving] = asked[:, moving[turn.lacking]] = True
             found = [probability.take(at)]
             for feature, affected in enumerate(map(np.flatnonzero, asked)):
                 blanked, scores = codes.copy(), found[0].copy()
-                blanked[:, feature] = MISSING
+                blanked[feature] = MISSING
                 scores[affected] = probability.take(router.descend(blanked, rows[affected], roots[affected]))
                 found.append(scores)
             return found
@@ -146,7 +145,7 @@ class SavedModels:
     def split_counts(self, rows: DataFrame) -> DataFrame:
         """Per split and rule ``place`` (0 is the split itself), counts over the labelled rows having its feature.
 
-        ``left_rows``, ``left_ones``, ``n_rows`` and ``positives`` describe the split, and ``agree``
+        ``left_rows``, ``left_positives``, ``n_rows`` and ``positives`` describe the split, and ``agree``
         counts the rows that the rule sends the same way.
         """
 
@@ -163,10 +162,10 @@ class SavedModels:
                         np.add.at(agree[place], here[applies & (side == left)], 1)
             place, node = np.nonzero((with_surrogates.feature != NO_FEATURE) & sides.any(axis=(1, 2)))
             whole, left = sides[node].sum(axis=1), sides[node, 1]
-            counts = {"left_rows": left.sum(axis=1), "left_ones": left[:, 1], "n_rows": whole.sum(axis=1), "positives": whole[:, 1]}
+            counts = {"left_rows": left.sum(axis=1), "left_positives": left[:, 1], "n_rows": whole.sum(axis=1), "positives": whole[:, 1]}
             yield _keyed(bundle, node, place=place, agree=agree[place, node], **counts)
 
-        names = ["agree", "left_rows", "left_ones", "n_rows", "positives"]
+        names = ["agree", "left_rows", "left_positives", "n_rows", "positives"]
         partial = self._count(rows, count, ", ".join(f"{name} bigint" for name in ["place", *names]))
         return partial.groupBy(*NODE_KEY, "place").agg(*(F.sum(name).alias(name) for name in names))
 

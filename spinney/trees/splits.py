@@ -9,18 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinney.formula import Formula
 from spinney.functions.impurity import split_gain
 from spinney.operators.columns import literal_table, quoted
 from spinney.operators.ordering import SLICE, running_totals, top_k
+from spinney.storage import checkpoint
 from spinney.trees.spec import SURROGATES
 
-_CUT_ORDER = ["feature_no", "position", "level"]
-_CUT_COUNTS = ["n_so_far", "ones_so_far", "n_total", "ones_total"]
-
 
 def pack_features(rows: DataFrame, formula: Formula, *keep: str | Column) -> DataFrame:
     """The features as two arrays indexed by feature number, ``numbers`` and ``texts``; NaN becomes null."""
@@ -34,27 +32,40 @@ def pack_features(rows: DataFrame, formula: Formula, *keep: str | Column) -> Dat
     )
 
 
+def label_outcome(formula: Formula) -> Column:
+    return F.expr(f"boolean({quoted(formula.label)}) AS outcome")
+
+
 def cells_of(packed: DataFrame) -> DataFrame:
     """One row per feature that is present, with ``feature_no`` and its ``value`` or its ``level``."""
     cells = packed.selectExpr("*", "posexplode_outer(numbers) AS (feature_no, value)")
-    cells = cells.withColumn("level", F.expr("get(texts, feature_no)")).drop("numbers", "texts")
+    cells = cells.selectExpr("* EXCEPT (numbers, texts)", "get(texts, feature_no) AS level")
     return cells.where("value IS NOT NULL OR level IS NOT NULL")
 
 
 def count_values(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """Rows and true ``outcome``s per distinct value, with the ``position`` at which a sweep meets it."""
-    counts = cells.groupBy(*by, "feature_no", "value", "level").agg(F.expr("count(*) AS n"), F.expr("count_if(outcome) AS ones"))
-    return counts.withColumn("position", F.expr("coalesce(value, ones / n)"))
-
-
-def sweep(counts: DataFrame, by: Sequence[str], min_leaf: int = 1, largest_group: int | None = None) -> DataFrame:
-    """Every cut that leaves ``min_leaf`` rows per side, named by the last value that it sends left."""
-    swept = running_totals(counts, [*by, "feature_no"], _CUT_ORDER[1:], ["n", "ones"], largest_group)
-    return swept.where(f"least(n_so_far, n_total - n_so_far) >= {min_leaf}")
+    counts = cells.groupBy(*by, "feature_no", "value", "level")
+    return counts.agg(*map(F.expr, ["count(*) AS n", "count_if(outcome) AS ones"])).selectExpr(
+        "*", "coalesce(value, ones / n) AS position"
+    )
 
 
-def gain_of_cut(criterion: str) -> Column:
-    return split_gain(criterion, *_CUT_COUNTS)
+def sweep(counts: DataFrame, by: Sequence[str], largest_group: int | None = None) -> DataFrame:
+    """The cut in front of each value, with the counts on its left; the first cut has nothing there."""
+    group = [*by, "feature_no"]
+    swept = running_totals(counts, group, ["position", "level"], ["n", "ones"], largest_group, lagged=["value"])
+    return swept.selectExpr(
+        *group,
+        SLICE,
+        "position",
+        "level",
+        "if(value_before / 2 + value / 2 <= value_before, value, value_before / 2 + value / 2) AS threshold",
+        "n_so_far - n AS left_rows",
+        "ones_so_far - ones AS left_positives",
+        "n_total AS n_rows",
+        "ones_total AS positives",
+    )
 
 
 def first_best(cuts: DataFrame, by: Sequence[str], tolerance: float) -> DataFrame:
@@ -63,36 +74,31 @@ def first_best(cuts: DataFrame, by: Sequence[str], tolerance: float) -> DataFram
     That cut beats all before it in its slice and is near the slice's best, so each slice forwards
     only the few cuts of that kind, even when millions of cuts tie.
     """
-    in_slice = Window.partitionBy(*dict.fromkeys([*by, "feature_no", SLICE])).orderBy(*_CUT_ORDER[1:])
-    rivals = {
-        "_earlier": F.max("gain").over(in_slice.rowsBetween(Window.unboundedPreceding, -1)),
-        "_greatest": F.max("gain").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-    }
-    near_best = f"gain >= _greatest - {tolerance}D"
-    finalists = cuts.withColumns(rivals).where(f"(_earlier IS NULL OR gain > _earlier) AND {near_best}")
-    tied = finalists.withColumn("_greatest", F.max("gain").over(Window.partitionBy(*by))).where(near_best)
-    return top_k(tied, _CUT_ORDER, 1, by).drop("place", *rivals)
-
-
-def describe_cuts(chosen: DataFrame, counts: DataFrame, by: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Turns chosen cuts, a few per group and feature at most, into ``threshold`` or ``left_levels``."""
-    kept = [*by, "feature_no", *keep, *_CUT_COUNTS]
-    last_left = F.struct("position", "level")
-    values = counts.join(F.broadcast(chosen.select(*kept, last_left.alias("_cut"))), [*by, "feature_no"])
-    sides = values.withColumn("_left", last_left <= F.col("_cut")).groupBy(*kept)
-    return sides.agg(
-        F.expr("max(if(_left, value, NULL)) AS below"),
-        F.expr("min(if(_left, NULL, value)) AS above"),
-        F.expr("array_sort(collect_list(if(_left, level, NULL))) AS levels"),
-    ).selectExpr(
-        *kept,
-        "if(below / 2 + above / 2 > below, below / 2 + above / 2, above) AS threshold",
-        "if(below IS NULL, levels, NULL) AS left_levels",
-    )
+    for group, order in (([*by, "feature_no", SLICE], "left_rows"), (by, "feature_no, left_rows")):
+        rivals = f"PARTITION BY {', '.join(dict.fromkeys(group))} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+        cuts = cuts.selectExpr(
+            *(name for name in cuts.columns if name not in ("earlier", "bar")),
+            f"coalesce(max(gain) OVER ({rivals} 1 PRECEDING), double('-Infinity')) AS earlier",
+            f"max(gain) OVER ({rivals} UNBOUNDED FOLLOWING) - {tolerance}D AS bar",
+        ).where("gain > earlier AND gain >= bar")
+    return cuts.where("earlier < bar").drop("earlier", "bar")
+
+
+def with_left_levels(chosen: DataFrame, cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Adds to chosen cuts, a few per group and feature at most, the sorted levels that a text cut sends left."""
+    group = [*by, "feature_no"]
+    cuts = F.broadcast(chosen.where("level IS NOT NULL").selectExpr(*group, "left_rows", "(position, level) AS cut"))
+    left = count_values(cells.where("level IS NOT NULL"), by).join(cuts, group).where("(position, level) < cut")
+    levels = left.groupBy(*group, "left_rows").agg(F.array_sort(F.collect_set("level")).alias("left_levels"))
+    return chosen.join(levels, [*group, "left_rows"], "left")
 
 
 def best_splits(
-    rows: DataFrame, formula: Formula, criteria: Sequence[str] = ("gini",), per_row: bool = False, tolerance: float = 1e-9
+    rows: DataFrame,
+    formula: Formula,
+    criteria: Sequence[str] = ("gini",),
+    per_row: bool = False,
+    tolerance: float = 1e-9,
 ) -> DataFrame:
     """Each feature's best single split under each criterion, over the labelled rows that have the feature.
 
@@ -100,28 +106,23 @@ def best_splits(
         per_row: Report the drop in mean impurity instead of that drop times the number of rows.
         tolerance: Gains this close tie, and the earliest cut wins.
     """
-    packed = pack_features(rows.dropna(subset=formula.label), formula, (F.col(formula.label).cast("int") == 1).alias("outcome"))
-    counts = count_values(cells_of(packed), [])
-    divisor = F.col("n_total") if per_row else 1
-    gains = [F.struct(F.lit(name).alias("criterion"), (gain_of_cut(name) / divisor).alias("gain")) for name in criteria]
-    cuts = sweep(counts, []).select("*", F.inline(F.array(*gains)))
-    best = describe_cuts(first_best(cuts, ["feature_no", "criterion"], tolerance), counts, [], ["criterion", "gain"])
+    cells = cells_of(pack_features(rows, formula, label_outcome(formula)).where("outcome IS NOT NULL"))
+    is_cut = F.col("left_rows") > 0
+    gains = [F.when(is_cut, split_gain(name) / (F.col("n_rows") if per_row else 1)).otherwise(-1) for name in criteria]
+    by_criterion = F.explode(F.map_from_arrays(F.lit(list(criteria)), F.array(*gains))).alias("criterion", "gain")
+    best = first_best(sweep(count_values(cells, []), []).select("*", by_criterion), ["feature_no", "criterion"], tolerance)
+    if formula.nominal(rows):
+        best = with_left_levels(checkpoint(best), cells, [])
+    else:
+        best = best.withColumn("left_levels", F.lit(None).cast("array<string>"))
 
     listed = [(number, name, criterion) for number, name in enumerate(formula.features) for criterion in criteria]
+    details = ("threshold", "left_levels", "left_rows", "left_positives", "gain")
     return (
         literal_table(rows.sparkSession, listed, "feature_no int, feature string, criterion string")
-        .join(counts.groupBy("feature_no").agg(F.sum("n").alias("n_rows")), "feature_no", "left")
         .join(best, ["feature_no", "criterion"], "left")
-        .selectExpr(
-            "feature",
-            "criterion",
-            "coalesce(n_rows, 0) AS n_rows",
-            "threshold",
-            "left_levels",
-            "n_so_far AS left_rows",
-            "ones_so_far AS left_positives",
-            "gain",
-        )
+        .fillna(0, ["n_rows"])
+        .select("feature", "criterion", "n_rows", *(F.when(is_cut, F.col(name)).alias(name) for name in details))
     )
 
 
@@ -136,25 +137,25 @@ def surrogate_splits(routed: DataFrame, formula: Formula, most: int = SURROGATES
         ``agree`` counts the rows that a rule sends the same way; a missing value never agrees.
         ``adjusted`` is the share of the larger side's mistakes that the rule avoids.
     """
-    names = F.lit(list(formula.features))
     known = routed.where("goes_left IS NOT NULL")
-    larger = F.expr("greatest(count_if(goes_left), count_if(NOT goes_left))")
-    nodes = known.groupBy("node", "split_feature").agg(F.count("*").alias("node_rows"), larger.alias("larger_side"))
-
-    counts = count_values(cells_of(pack_features(known, formula, "node", F.expr("NOT goes_left AS outcome"))), ["node"])
+    nodes = known.groupBy("node", "split_feature").agg(
+        F.expr("greatest(count_if(goes_left), count_if(NOT goes_left)) AS larger_side"),
+        F.expr("least(count_if(goes_left), count_if(NOT goes_left)) AS smaller_side"),
+    )
+    cells = cells_of(pack_features(known, formula, "node", F.expr("NOT goes_left AS outcome")))
     cuts = (
-        sweep(counts, ["node"])
-        .withColumn("straight", F.expr("n_so_far - ones_so_far + ones_total - ones_so_far"))
-        .withColumn("flip", F.expr("level IS NULL AND n_total - straight > straight"))
-        .withColumn("gain", F.expr("if(flip, n_total - straight, straight)"))
+        sweep(count_values(cells, ["node"]), ["node"])
+        .where("left_rows > 0")
+        .selectExpr("*", "(left_rows - left_positives) + (positives - left_positives) AS straight")
+        .selectExpr("*", "level IS NULL AND n_rows - straight > straight AS flip")
+        .selectExpr("*", "if(flip, n_rows - straight, straight) AS gain")
     )
     rules = (
-        describe_cuts(first_best(cuts, ["node", "feature_no"], 0.0), counts, ["node"], ["flip", "gain"])
-        .withColumns({"feature": F.get(names, "feature_no"), "agree": F.col("gain")})
+        first_best(cuts, ["node", "feature_no"], 0.0)
+        .withColumns({"feature": F.get(F.lit(list(formula.features)), "feature_no"), "agree": F.col("gain")})
         .join(nodes, "node")
         .where("feature != split_feature AND agree > larger_side")
     )
-    return top_k(rules, [F.desc("agree"), "feature_no"], most, ["node"]).selectExpr(
-        *["node", "place", "feature", "threshold", "left_levels", "flip", "agree"],
-        "(agree - larger_side) / (node_rows - larger_side) AS adjusted",
-    )
+    kept = with_left_levels(checkpoint(top_k(rules, [F.desc("agree"), "feature_no"], most, ["node"])), cells, ["node"])
+    adjusted = "(agree - larger_side) / smaller_side AS adjusted"
+    return kept.selectExpr("node", "place", "feature", "threshold", "left_levels", "flip", "agree", adjusted)

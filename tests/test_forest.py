@@ -11,6 +11,7 @@ from spinney.trees.binning import fit_binning
 from spinney.trees.fitting import fit_bagging, fit_forest, fit_tree, oob_scores
 from spinney.trees.growth import grow_forest
 from spinney.trees.importance import forest_importance
+from spinney.trees.recipe import mix
 from spinney.trees.spec import TreeSpec
 from tests import brute_force
 from tests.helpers import assert_same_rows, collected
@@ -90,10 +91,11 @@ def test_surrogates_are_the_best_rules_that_beat_the_larger_side(forest):
     assert any(rule["flip"] for rule in seen) and any(rule["left_levels"] for rule in seen)
 
 
-def test_trees_do_not_depend_on_where_nodes_are_split_or_how_rows_are_partitioned(table):
+def test_trees_do_not_depend_on_where_nodes_are_split_or_how_rows_are_partitioned(table, monkeypatch):
     specs = [TreeSpec(max_depth=5, seed=seed, splitter=splitter) for seed in (1, 2) for splitter in ("best", "random")]
     options = {"bootstrap": True, "features_per_node": 3, "surrogates": 1}
     in_tasks = grow_forest(table, FORMULA, specs, **options)
+    monkeypatch.setattr("spinney.trees.levels.FAN_IN", 3)
     on_cluster = grow_forest(table.repartition(3), FORMULA, specs, task_rows=90, crown_bytes=12_000, **options)
     assert len(on_cluster.stands) > 1
     assert_same_rows(collected(on_cluster.nodes()), collected(in_tasks.nodes()))
@@ -132,7 +134,7 @@ def test_stopping_early_for_complexity_equals_pruning_the_whole_tree(table, fore
 def test_bootstrap_trees_oob_votes_and_importance(table):
     forest = fit_forest(table, FORMULA, seed=3, n_trees=12)
     trees, ids = trees_of(forest), np.array([row["id"] for row in ROWS])
-    weights = forest.recipe.weights(np.arange(12), ids, np.zeros(len(ids)))
+    weights = forest.recipe.weights(np.arange(12), mix(ids), np.zeros(len(ids)))
     assert weights.mean() == pytest.approx(1, abs=0.04) and (weights == 0).mean() == pytest.approx(np.exp(-1), abs=0.02)
 
     for tree, nodes in trees.items():
