@@ -16,11 +16,13 @@ def split_gain(criterion: str) -> Column:
     if criterion == "gini":
         gain = f"2 * {contrast} * {contrast} / (double(left_rows) * (n_rows - left_rows) * n_rows)"
     else:
-        right = _bits("(n_rows - left_rows)", "(positives - left_positives)")
-        gain = f"{_bits('n_rows', 'positives')} - ({_bits('left_rows', 'left_positives')} + {right})"
+        sides = [("left_rows", "left_positives"), ("n_rows - left_rows", "positives - left_positives")]
+        gain = f"({' + '.join(_information(*side) for side in sides)}) / ln(2)"
     return F.expr(f"if({contrast} = 0, 0D, {gain})")
 
 
-def _bits(n: str, ones: str) -> str:
-    whole, positive, negative = (f"{count} * log2(greatest({count}, 1))" for count in (n, ones, f"({n} - {ones})"))
-    return f"({whole} - ({positive} + {negative}))"
+def _information(rows: str, ones: str) -> str:
+    """One side's rows times the divergence of its labels from those of the whole node."""
+    classes = [(f"({ones})", "positives"), (f"({rows} - ({ones}))", "(n_rows - positives)")]
+    terms = (f"if({n} = 0, 0D, {n} * ln(double({n}) * n_rows / (double({rows}) * {total})))" for n, total in classes)
+    return f"({' + '.join(terms)})"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -83,10 +84,11 @@ def literal_table(spark: SparkSession, records: Iterable[Sequence | Mapping], sc
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
-def for_each_name(summary: DataFrame, key: str, names: Iterable[str], counts: Sequence[str] = ()) -> DataFrame:
-    """Completes a summary with a row for each name that had no data, in which ``counts`` are 0."""
-    listed = literal_table(summary.sparkSession, [(name,) for name in names], f"{key} string")
-    return listed.join(summary, key, "left").fillna(0, list(counts))
+def for_each(summary: DataFrame, keys: Mapping[str, Iterable], zero: Sequence[str] = ()) -> DataFrame:
+    """Gives a summary a row for each combination of a few known keys; where it had none, ``zero`` columns are 0."""
+    schema = StructType([summary.schema[name] for name in keys])
+    listed = literal_table(summary.sparkSession, itertools.product(*keys.values()), schema)
+    return listed.join(summary, list(keys), "left").fillna(0, list(zero))
 
 
 def spread(rows: DataFrame) -> DataFrame:

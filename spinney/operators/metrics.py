@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinney.operators.columns import for_each_name
+from spinney.operators.columns import for_each
 from spinney.operators.ordering import running_totals
 
 CONFUSION = ("tp", "fp", "tn", "fn")
@@ -52,10 +52,16 @@ def hard_label_auc() -> Column:
     return F.expr("try_divide(double(tp) * (tn + fp) + double(tn) * (tp + fn), 2D * (tp + fn) * (tn + fp))")
 
 
-def classification_report(scored: DataFrame, label: str, predicted: str = "predicted", by: Sequence[str] = ()) -> DataFrame:
-    """The confusion counts with every measure that follows from them."""
-    measures = {measure.__name__: measure() for measure in (accuracy, precision, recall, f1, hard_label_auc)}
-    return confusion_counts(scored, label, predicted, by).withColumns(measures)
+def with_measures(counts: DataFrame) -> DataFrame:
+    """Adds every measure that follows from confusion counts."""
+    measures = (accuracy, precision, recall, f1, hard_label_auc)
+    return counts.withColumns({measure.__name__: measure() for measure in measures})
+
+
+def classification_report(
+    scored: DataFrame, label: str, predicted: str = "predicted", by: Sequence[str] = ()
+) -> DataFrame:
+    return with_measures(confusion_counts(scored, label, predicted, by))
 
 
 def score_counts(scored: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -109,7 +115,7 @@ def approximate_roc_auc(scored: DataFrame, label: str, score: str, by: Sequence[
 
 def compare_models(scored: DataFrame, models: Iterable[str], label: str) -> DataFrame:
     """``roc_auc`` for each of the named models, from their stacked scores."""
-    return for_each_name(roc_auc(scored, label, by=["model"]), "model", models, ["positives", "negatives"])
+    return for_each(roc_auc(scored, label, by=["model"]), {"model": models}, ["positives", "negatives"])
 
 
 def roc_curve(scored: DataFrame, label: str, score: str = "probability", by: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from spinney.operators.columns import for_each_name, literal_table, melt, melt_numbers, nan_to_null, quoted
+from spinney.operators.columns import for_each, literal_table, melt, melt_numbers, nan_to_null, quoted
 from spinney.operators.ordering import running_totals
 
 
@@ -53,7 +53,7 @@ def numeric_summary(rows: DataFrame, names: Sequence[str], by: Sequence[str] = (
         )
         .withColumn("stddev", F.sqrt("variance"))
     )
-    return summary if by else for_each_name(summary, "column_name", names, ["n", "n_missing"])
+    return summary if by else for_each(summary, {"column_name": names}, ["n", "n_missing"])
 
 
 def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -95,7 +95,7 @@ def text_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
             F.expr("max(if(value IS NULL, 0, n_rows)) AS top_rows"),
         )
     )
-    profile = for_each_name(profile, "column_name", names, ["n_rows", "n_null", "n_distinct", "top_rows"])
+    profile = for_each(profile, {"column_name": names}, ["n_rows", "n_null", "n_distinct", "top_rows"])
     return profile.withColumn("is_constant", F.col("n_distinct") <= 1)
 
 

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinney.operators.columns import for_each_name, melt_numbers
+from spinney.operators.columns import for_each, melt_numbers
 from spinney.operators.ordering import running_totals
+from spinney.storage import checkpoint
 
 WHISKER_REACH = 1.5
 # A sketched quantile is off by at most 1 / SKETCH_ACCURACY of the rows.
@@ -47,16 +48,25 @@ def outliers(rows: DataFrame, names: Sequence[str], id_column: str) -> DataFrame
 
 def quantile_cuts(rows: DataFrame, names: Sequence[str], n_bins: int) -> DataFrame:
     """Sketched cuts between ``n_bins`` equally full bins, each with the exact count of values up to it."""
-    values, cut_numbers = _values(rows, names), range(1, n_bins)
-    shares = ", ".join(f"{number / n_bins}D" for number in cut_numbers)
-    cuts = values.groupBy("column_name").agg(F.expr(f"percentile_approx(value, array({shares}), {SKETCH_ACCURACY}) AS cuts"))
-    entries = ", ".join(
-        f"named_struct('cut_no', {number}, 'cut', first(cuts[{number - 1}]), 'rows_up_to', count_if(value <= cuts[{number - 1}]))"
-        for number in cut_numbers
+    values, shares = _values(rows, names), ", ".join(f"{number / n_bins}D" for number in range(1, n_bins))
+    sketch = F.expr(f"percentile_approx(value, array({shares}), {SKETCH_ACCURACY})")
+    cuts = checkpoint(values.groupBy("column_name").agg(F.count("*").alias("n"), sketch.alias("cuts")))
+
+    # A binary search, one projection per step, finds how many cuts lie below each value.
+    binned = values.join(F.broadcast(cuts), "column_name").withColumn("below", F.lit(0))
+    for step in (2**power for power in reversed(range((n_bins - 1).bit_length()))):
+        binned = binned.withColumn("below", F.expr(f"below + if(get(cuts, below + {step - 1}) < value, {step}, 0)"))
+    return (
+        cuts.selectExpr("column_name", "n", "posexplode(cuts) AS (below, cut)")
+        .join(binned.groupBy("column_name", "below").count(), ["column_name", "below"], "left")
+        .selectExpr(
+            "column_name",
+            "below + 1 AS cut_no",
+            "n",
+            "cut",
+            "sum(count) OVER (PARTITION BY column_name ORDER BY below) AS rows_up_to",
+        )
     )
-    counted = values.join(F.broadcast(cuts), "column_name").groupBy("column_name")
-    counted = counted.agg(F.count("*").alias("n"), F.expr(f"array({entries})").alias("entries"))
-    return counted.selectExpr("column_name", "n", "inline(entries)").select("column_name", "cut_no", "n", "cut", "rows_up_to")
 
 
 def _values(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -96,4 +106,4 @@ def _with_whiskers(counts: DataFrame, boxes: DataFrame, names: Sequence[str]) ->
             F.expr("sum(if(inside, 0, n)) AS outliers"),
         )
     )
-    return for_each_name(stats, "column_name", names, ["n", "outliers"])
+    return for_each(stats, {"column_name": names}, ["n", "outliers"])

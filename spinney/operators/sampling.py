@@ -1,37 +1,41 @@
 """Random draws of an exact size that depend only on a seed and the set of ids.
 
-A draw orders rows by a seeded hash of their id and takes the first k. Only the hash at which to cut
+A draw gives each id a ticket, a seeded hash, and takes the k lowest. Only the ticket at which to cut
 has to be found; after that a draw is a comparison per row, and the table is never shuffled.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinney.operators.columns import nan_to_null, quoted, require_columns
 
-_LOWEST_TICKET = -(2**63)
 _BITS_PER_PASS = 10
+# Each blanked copy has this many streams of tickets to itself, one per feature.
+_STREAMS_PER_COPY = 2**20
 
 
 @dataclass
 class _Draw:
-    """The search for the ticket up to which exactly ``wanted`` more rows lie.
+    """The search for the ticket up to which ``size(number of ids)`` ids lie.
 
-    The answer is among the ``2 ** bits`` tickets from ``low`` on, which ``inside`` rows hold.
+    It is among the ``2 ** bits`` tickets from ``low`` on. They are held by ``inside`` ids, of which
+    ``wanted`` are still to be drawn.
     """
 
-    ticket: str
+    seed: int
+    stream: int
+    size: Callable[[int], int]
     wanted: int = -1
     inside: float = math.inf
-    low: int = _LOWEST_TICKET
+    low: int = -(2**63)
     bits: int = 64
 
     @property
@@ -39,13 +43,11 @@ class _Draw:
         return 0 if self.inside <= 2**_BITS_PER_PASS else max(self.bits - _BITS_PER_PASS, 0)
 
     @property
-    def bucket(self) -> str:
-        inside = f"{self.ticket} BETWEEN {self.low}L AND {self.low + 2**self.bits - 1}L"
-        return f"if({inside}, shiftright({self.ticket}, {self.next_bits}), NULL)"
+    def cut(self) -> str:
+        return f"{self.low + 2**self.bits - 1}L" if self.wanted else "bigint(NULL)"
 
-    @property
-    def condition(self) -> str:
-        return f"{self.ticket} <= {self.low + 2**self.bits - 1}L" if self.wanted else "false"
+    def condition(self, id_column: str) -> str:
+        return _is_drawn(self.seed, self.stream, id_column, self.cut)
 
     def narrow(self, bucket_sizes: Mapping[int, int]) -> None:
         if self.bits == 0:
@@ -58,43 +60,6 @@ class _Draw:
             self.wanted -= size
 
 
-def _draw_conditions(ids: DataFrame, draws: Sequence[tuple[Sequence[int], Callable[[int], int]]]) -> tuple[list[str], int]:
-    """A SQL condition per draw that holds for exactly as many ids as it asks for, and the number of ids.
-
-    A draw is a salt and a function from that number to its size. All draws share each pass over the
-    ids. A pass counts tickets in 1,024 buckets and keeps the one that holds the cut, so a trillion
-    rows take four passes and only counts are collected.
-    """
-    name = quoted(ids.columns[0])
-    pending = searches = [_Draw(f"xxhash64({', '.join(map(str, salt))}, {name})") for salt, _ in draws]
-    n_ids = None
-    while pending:
-        sizes = _bucket_sizes(ids, {search.bucket for search in pending})
-        if n_ids is None:
-            n_ids = sum(sizes[pending[0].bucket].values())
-            for search, (_, size) in zip(searches, draws):
-                search.wanted = size(n_ids)
-        for search in pending:
-            search.narrow(sizes[search.bucket])
-        pending = [search for search in pending if search.wanted not in (0, search.inside)]
-    return [search.condition for search in searches], n_ids
-
-
-def _bucket_sizes(ids: DataFrame, expressions: set[str]) -> dict[str, dict[int, int]]:
-    listed = sorted(expressions)
-    buckets = ids.selectExpr(f"posexplode(array({', '.join(listed)}))").where("col IS NOT NULL")
-    sizes = {expression: {} for expression in listed}
-    for position, bucket, size in zip(*buckets.groupBy("pos", "col").count().toArrow().to_pydict().values()):
-        sizes[listed[position]][bucket] = size
-    return sizes
-
-
-def _exact(share: float) -> Fraction:
-    if not 0 <= share <= 1:
-        raise ValueError(f"a share must lie between 0 and 1, not {share}")
-    return Fraction(str(share))
-
-
 def split_by_fraction(
     rows: DataFrame, id_column: str, seed: int, train: float = 0.7, validation_of_rest: float = 0.5
 ) -> DataFrame:
@@ -106,9 +71,10 @@ def split_by_fraction(
     def n_known(n: int) -> int:
         return n_train(n) + math.floor((n - n_train(n)) * _exact(validation_of_rest))
 
-    (in_train, known), _ = _draw_conditions(rows.select(id_column), [([seed], n_train), ([seed], n_known)])
-    split = F.when(F.expr(in_train), "train").when(F.expr(known), "validation").otherwise("test")
-    return rows.withColumn("split", split)
+    draws = [_Draw(seed, 0, n_train), _Draw(seed, 0, n_known)]
+    _find_cuts(rows, id_column, draws)
+    in_train, known = (F.expr(draw.condition(id_column)) for draw in draws)
+    return rows.withColumn("split", F.when(in_train, "train").when(known, "validation").otherwise("test"))
 
 
 def split_by_count(
@@ -119,11 +85,13 @@ def split_by_count(
     def size(n_left: int) -> int:
         return min(n_left, math.ceil(max(n_rows, n_left) * _exact(share)))
 
-    left, n_rows, choices = rows.select(id_column), 0, []
+    left, n_rows, choices = rows, 0, []
     for name, seed in seeds.items():
-        [drawn], n_left = _draw_conditions(left, [([seed], size)])
-        choices.append(F.when(F.expr(drawn), name))
-        left, n_rows = left.where(f"NOT ({drawn})"), max(n_rows, n_left)
+        draw = _Draw(seed, 0, size)
+        n_rows = max(n_rows, _find_cuts(left, id_column, [draw]))
+        drawn = F.expr(draw.condition(id_column))
+        choices.append(F.when(drawn, name))
+        left = left.where(~drawn)
     return rows.withColumn("split", F.coalesce(*choices, F.lit(rest)))
 
 
@@ -137,19 +105,70 @@ def inject_missing(
 ) -> DataFrame:
     """One copy of the rows per ``missing_pct``, with exactly that share of each feature set to null.
 
-    Sizes round halves to even. Draws are independent across features and copies, and blind to
-    whether a cell is already missing. ``blanked`` lists the features chosen in a row.
+    A size of a half goes to the even number. Draws are independent across features and copies, and
+    blind to whether a cell is already missing. ``blanked`` lists the features chosen in a row.
     """
+
+    def size(percent: int, n: int) -> int:
+        return round(n * _exact(percent / 100))
+
     require_columns(rows, features)
-    cells = list(itertools.product(percents, range(len(features))))
-    sizes = {percent: lambda n, share=_exact(percent / 100): round(n * share) for percent in percents}
-    conditions, _ = _draw_conditions(rows.select(id_column), [([seed, *cell], sizes[cell[0]]) for cell in cells])
-    cases = [f"WHEN {percent} THEN {condition}" for (percent, _), condition in zip(cells, conditions)]
-    chosen = [f"CASE missing_pct {' '.join(cases[position :: len(features)])} END" for position in range(len(features))]
-    copies = nan_to_null(rows).select(F.explode(F.lit(list(percents))).alias("missing_pct"), "*")
-    blanks = {name: F.expr(f"if(_chosen[{position}], NULL, {quoted(name)})") for position, name in enumerate(features)}
+    places = range(len(features))
+    draws = {p: [_Draw(seed, p * _STREAMS_PER_COPY + place, partial(size, p)) for place in places] for p in percents}
+    _find_cuts(rows, id_column, sum(draws.values(), []))
+
+    copies = (f"({percent}, array({', '.join(draw.cut for draw in draws[percent])}))" for percent in percents)
+    chosen = (_is_drawn(seed, f"missing_pct * {_STREAMS_PER_COPY} + {k}", id_column, f"_cuts[{k}]") for k in places)
+    blanks = {name: F.expr(f"if(_chosen[{place}], NULL, {quoted(name)})") for place, name in enumerate(features)}
     return (
-        copies.withColumns({"_chosen": F.expr(f"array({', '.join(chosen)})"), "_names": F.lit(list(features))})
-        .withColumns({"blanked": F.expr("filter(_names, (name, position) -> _chosen[position])"), **blanks})
+        nan_to_null(rows)
+        .selectExpr("*", f"inline(array({', '.join(copies)})) AS (missing_pct, _cuts)")
+        .withColumns({"_chosen": F.expr(f"array({', '.join(chosen)})"), "_names": F.lit(list(features))})
+        .withColumns({"blanked": F.expr("filter(_names, (name, place) -> _chosen[place])"), **blanks})
         .selectExpr("missing_pct", quoted(id_column), "blanked", *map(quoted, rows.drop(id_column).columns))
     )
+
+
+def _find_cuts(rows: DataFrame, id_column: str, draws: list[_Draw]) -> int:
+    """Settles the draws, and returns the number of ids.
+
+    All draws share each pass over the ids. A pass counts tickets in 1,024 buckets and keeps the one
+    that holds the cut, so a trillion rows take four passes and only counts are collected.
+    """
+    n_ids = None
+    while draws:
+        ranges = (f"({k}, {d.seed}L, {d.stream}L, {d.low}L, {d.cut}, {d.next_bits})" for k, d in enumerate(draws))
+        counts = (
+            rows.selectExpr(
+                f"{quoted(id_column)} AS id", f"inline(array({', '.join(ranges)})) AS (draw, seed, stream, low, high, bits)"
+            )
+            .selectExpr("*", f"{_ticket('seed', 'stream', 'id')} AS ticket")
+            .where("ticket BETWEEN low AND high")
+            .groupBy("draw", F.expr("shiftright(ticket, bits)"))
+            .count()
+        )
+        bucket_sizes = [{} for _ in draws]
+        for number, bucket, size in zip(*counts.toArrow().to_pydict().values()):
+            bucket_sizes[number][bucket] = size
+        if n_ids is None:
+            n_ids = sum(bucket_sizes[0].values())
+            for draw in draws:
+                draw.wanted = draw.size(n_ids)
+        for draw, sizes in zip(draws, bucket_sizes):
+            draw.narrow(sizes)
+        draws = [draw for draw in draws if draw.wanted not in (0, draw.inside)]
+    return n_ids
+
+
+def _ticket(seed: int | str, stream: int | str, id_column: str) -> str:
+    return f"xxhash64(bigint({seed}), bigint({stream}), {quoted(id_column)})"
+
+
+def _is_drawn(seed: int, stream: int | str, id_column: str, cut: str) -> str:
+    return f"({_ticket(seed, stream, id_column)} <= {cut}) IS TRUE"
+
+
+def _exact(share: float) -> Fraction:
+    if not 0 <= share <= 1:
+        raise ValueError(f"a share must lie between 0 and 1, not {share}")
+    return Fraction(str(share))

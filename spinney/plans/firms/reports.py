@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.jobs import job
-from spinney.operators.columns import for_each_name, melt_numbers
+from spinney.operators.columns import for_each, melt_numbers
 from spinney.operators.metrics import approximate_roc_auc, roc_auc
 from spinney.operators.profiling import describe_columns, numeric_summary
 from spinney.operators.quantiles import quantile_cuts
@@ -63,4 +63,4 @@ def firm_feature_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _screen(firms: DataFrame, measure) -> DataFrame:
     aucs = measure(melt_numbers(firms, FEATURES, [LABEL]), LABEL, "value", ["column_name"])
-    return for_each_name(aucs.withColumnRenamed("column_name", "feature"), "feature", FEATURES, ["positives", "negatives"])
+    return for_each(aucs.withColumnRenamed("column_name", "feature"), {"feature": FEATURES}, ["positives", "negatives"])

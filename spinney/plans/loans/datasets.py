@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spinney.jobs import job
+from spinney.operators.columns import spread
 from spinney.operators.joins import stack, subset_by_ids
 from spinney.operators.sampling import inject_missing, rows_of, split_by_fraction
 from spinney.schemas import LOAN_FORMULA, LOANS
@@ -53,7 +54,7 @@ def loan_split_by_fraction(spark: SparkSession, data_dir: str, output_dir: str |
 def loan_inject_missing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Three copies of the loans with exactly 20, 50 and 75% of every feature blanked at random.
 
-    Writes them as ``copies``, each divided by one and the same split of the ids.
+    Writes them as ``copies``, with a ``split`` column that divides every copy in the same way.
     """
-    copies = blanked_copies(with_split(read_loans(spark, data_dir)))
-    return Output(spark, output_dir, "loan_inject_missing").table("copies", copies, ["missing_pct", "split"]).drop("split")
+    copies = blanked_copies(spread(with_split(read_loans(spark, data_dir))))
+    return Output(spark, output_dir, "loan_inject_missing").table("copies", copies).drop("split")

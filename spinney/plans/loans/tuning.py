@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spinney.functions.probabilities import predict_class
 from spinney.jobs import job
-from spinney.operators.columns import literal_table
+from spinney.operators.columns import literal_table, spread
 from spinney.operators.joins import stack
 from spinney.operators.metrics import CONFUSION, classification_report, confusion_counts, hard_label_auc
 from spinney.operators.profiling import label_balance
@@ -55,7 +55,7 @@ class MissingnessExperiment:
         self.percents = (0, *MISSING_PERCENTS)
         self.copies, bins = side_by_side(
             loans.sparkSession,
-            lambda: checkpoint(blanked_copies(loans, self.percents).drop("blanked")),
+            lambda: checkpoint(blanked_copies(spread(loans), self.percents).drop("blanked")),
             partial(fit_binning, rows_of(loans, "train"), LOAN_FORMULA),
         )
         train, validation = rows_of(self.copies, "train"), rows_of(self.copies, "validation")
@@ -171,7 +171,7 @@ def loan_tree_study(spark: SparkSession, data_dir: str, output_dir: str | None =
         "pruned": Candidate(tuned.tree.pruned(PRUNING_COMPLEXITY), tuned.limits, tuned.test),
         **{f"missing_{percent}": experiment.winner(percent) for percent in MISSING_PERCENTS},
     }
-    all_nodes = checkpoint(stack({model: entry.tree.nodes() for model, entry in candidates.items()}, "model"))
+    all_nodes = checkpoint(stack({model: entry.tree.nodes() for model, entry in candidates.items()}, "model").hint("rebalance"))
     nodes = {model: all_nodes.where(F.col("model") == model).drop("model") for model in ("base", "tuned", "pruned")}
     output.tables(
         trials=experiment.trials,

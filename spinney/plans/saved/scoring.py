@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.functions.probabilities import class_probabilities, predict_class
 from spinney.jobs import job
 from spinney.operators import metrics
-from spinney.operators.columns import spread
+from spinney.operators.columns import for_each, spread
 from spinney.plans.loans.datasets import read_loans
 from spinney.plans.loans.tuning import PRUNING_COMPLEXITY
 from spinney.schemas import LOAN_FORMULA
@@ -19,7 +21,7 @@ from spinney.trees import importance
 from spinney.trees.grid_search import Grid
 from spinney.trees.node_tables import node_summary
 from spinney.trees.pruning import complexity_table, prune
-from spinney.trees.saved import SavedModels, pack_trees
+from spinney.trees.saved import NOTHING_BLANKED, SavedModels, pack_trees
 
 LABEL = LOAN_FORMULA.label
 
@@ -36,8 +38,11 @@ def _labelled_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_loans(spark, data_dir).where(F.isnotnull(LABEL)))
 
 
-def _labelled_scores(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    return read_models(spark, data_dir).scores(_labelled_loans(spark, data_dir), [LABEL, *keep])
+def _confusion_counts(scored: DataFrame, cases: Mapping[str, Iterable], **others: Column) -> DataFrame:
+    """Confusion counts and any others for every case, even if there are no loans."""
+    aggregates = [*metrics.confusion_aggregates(LABEL), *(count.alias(name) for name, count in others.items())]
+    counts = scored.withColumn("predicted", predict_class()).groupBy(*cases).agg(*aggregates)
+    return for_each(counts, cases, [*metrics.CONFUSION, *others])
 
 
 def _node_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,36 +101,40 @@ def saved_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def saved_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion matrix, accuracy, precision, recall, F1 and AUC of predicted classes of each saved model."""
-    scored = _labelled_scores(spark, data_dir).withColumn("predicted", predict_class())
-    return metrics.classification_report(scored, LABEL, by=["model"])
+    models = read_models(spark, data_dir)
+    scored = models.scores(_labelled_loans(spark, data_dir), [LABEL])
+    return metrics.with_measures(_confusion_counts(scored, {"model": models.names}))
 
 
 @job
 def saved_model_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC AUC of each saved model, overall and for each loan purpose."""
+    scored = read_models(spark, data_dir).scores(_labelled_loans(spark, data_dir), [LABEL, "loan_intent"])
     segments = F.expr("explode(array('all', coalesce(concat('intent:', loan_intent), 'no intent')))")
-    scored = _labelled_scores(spark, data_dir, "loan_intent").withColumn("segment", segments)
-    return metrics.roc_auc(scored, LABEL, by=["model", "segment"])
+    return metrics.roc_auc(scored.withColumn("segment", segments), LABEL, by=["model", "segment"])
 
 
 @job
 def saved_model_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC curve of each saved model, with precision at every cut-off."""
-    return metrics.roc_curve(_labelled_scores(spark, data_dir), LABEL, by=["model"])
+    scored = read_models(spark, data_dir).scores(_labelled_loans(spark, data_dir), [LABEL])
+    return metrics.roc_curve(scored, LABEL, by=["model"])
 
 
 @job
 def saved_model_depth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluates each saved model cut off at every depth from 1 to 25, and marks the best depth."""
-    scored = read_models(spark, data_dir).scores_by_depth(_labelled_loans(spark, data_dir), Grid.max_depth, [LABEL])
-    counts = metrics.confusion_counts(scored.withColumn("predicted", predict_class()), LABEL, by=["model", "max_depth"])
+    models = read_models(spark, data_dir)
+    scored = models.scores_by_depth(_labelled_loans(spark, data_dir), Grid.max_depth, [LABEL])
+    counts = _confusion_counts(scored, {"model": models.names, "max_depth": range(1, Grid.max_depth + 1)})
     return metrics.mark_best(counts.withColumn("auc", metrics.hard_label_auc()), "max_depth", ["model"])
 
 
 @job
 def saved_model_missing_feature_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each saved model loses when one feature stops being delivered and surrogates must stand in."""
-    scored = read_models(spark, data_dir).scores_without_each_feature(_labelled_loans(spark, data_dir), [LABEL])
-    changed = F.count_if(F.col("predicted") != predict_class("full_probability")).alias("changed")
-    counts = scored.withColumn("predicted", predict_class()).groupBy("model", "blanked").agg(*metrics.confusion_aggregates(LABEL), changed)
-    return counts.select("model", "blanked", *metrics.CONFUSION, metrics.hard_label_auc().alias("auc"), "changed")
+    models = read_models(spark, data_dir)
+    scored = models.scores_without_each_feature(_labelled_loans(spark, data_dir), [LABEL])
+    cases = {"model": models.names, "blanked": [NOTHING_BLANKED, *LOAN_FORMULA.features]}
+    counts = _confusion_counts(scored, cases, changed=F.count_if(predict_class() != predict_class("full_probability")))
+    return counts.select(*cases, *metrics.CONFUSION, metrics.hard_label_auc().alias("auc"), "changed")

@@ -34,7 +34,7 @@ def _walk(surrogates: bool = False, blanked: tuple[str, ...] = ("none",)) -> str
             FROM walk JOIN nodes AS n USING (tree_id, node) JOIN loans USING (loan_id) WHERE n.feature IS NOT NULL
         )
     ),
-    visits AS (FROM walk JOIN nodes USING (tree_id, node) JOIN loans USING (loan_id)),
+    visits AS MATERIALIZED (FROM walk JOIN nodes USING (tree_id, node) JOIN loans USING (loan_id)),
     scores AS (
         SELECT loan_id, model, blanked, loan_status, loan_intent, avg(probability) AS score,
                (avg(probability) > 0.5)::INT AS predicted, sum(by_surrogate)::BIGINT AS surrogate_steps,

@@ -13,6 +13,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

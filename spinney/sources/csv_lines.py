@@ -7,8 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from spinney.operators.columns import quoted
 from spinney.sources.csv_files import QUOTING
 
 HEADER_LINE = 1
@@ -41,25 +42,35 @@ class CsvLayout:
 
 def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Every line but the headers, with its typed fields and the ``reason`` to reject it, if any."""
-    schema = layout.schema
+    text = {name: f"_text_{number}" for number, name in enumerate(layout.schema.names)}
+    pattern = {name: rule.pattern for rule in layout.rules for name in rule.fields}
+
+    def typed(field: StructField) -> str:
+        source = text[field.name]
+        checked = f"if({source} RLIKE r'{pattern[field.name]}', {source}, NULL)" if field.name in pattern else source
+        return f"try_cast({checked} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+
+    def fault(rule: FieldRule, field: StructField) -> str:
+        name, was_given = quoted(field.name), f"{text[field.name]} IS NOT NULL" if rule.allows_null else "true"
+        overflowed = f"abs({name}) = double('Infinity')" if field.dataType == DoubleType() else "false"
+        return f"{name} IS NULL AND {was_given} OR {overflowed}"
+
+    reason = F.when(F.isnull("_record"), "malformed")
+    for rule in layout.rules:
+        reason = reason.when(F.expr(" OR ".join(fault(rule, layout.schema[name]) for name in rule.fields)), rule.reason)
+
     # An empty field goes in front, because the reader would swallow a byte order mark at the start.
-    as_text = ", ".join(f"{name} string" for name in ["_padding", *schema.names])
-    record = F.when(_is_record(len(schema)), F.from_csv(F.concat(F.lit(","), "line"), as_text, QUOTING))
-    texts = (
+    as_text = ", ".join(f"{name} string" for name in ["_padding", *text.values()])
+    record = F.when(_is_record(len(text)), F.from_csv(F.concat(F.lit(","), "line"), as_text, QUOTING))
+    texts = (f"if(array_contains(_nulls, _record.{name}), NULL, _record.{name}) AS {name}" for name in text.values())
+    return (
         lines.where(F.col("line_no") != HEADER_LINE)
-        .withColumns({"_record": record, "_tokens": F.lit(["", *layout.null_tokens])})
-        .selectExpr("*", *(f"if(array_contains(_tokens, _record.{name}), NULL, _record.{name}) AS {name}" for name in schema.names))
+        .withColumns({"_record": record, "_nulls": F.lit(["", *layout.null_tokens])})
+        .selectExpr("*", *texts)
+        .selectExpr("*", *map(typed, layout.schema))
+        .withColumn("reason", reason)
+        .drop("_record", "_nulls", *text.values())
     )
-    typed = {field.name: _typed(field) for field in schema if field.dataType != StringType()}
-    reason = F.when(F.col("_record").isNull(), "malformed")
-    for rule in layout.rules:
-        fits = (
-            f"if({name} IS NULL, {rule.allows_null}, {name} RLIKE r'{rule.pattern}' AND {typed[name]} IS NOT NULL)"
-            for name in rule.fields
-        )
-        reason = reason.when(~F.expr(" AND ".join(fits)), rule.reason)
-    parsed = texts.withColumns({"reason": reason, **{name: F.expr(value) for name, value in typed.items()}})
-    return parsed.drop("_record", "_tokens")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -76,37 +87,33 @@ def infer_types(lines: DataFrame, files: Sequence[str], null_tokens: Sequence[st
     Fields are summed up per file and line width before they meet the header, so a huge file is
     spread over all tasks. Lines that are malformed or not as wide as their header do not count.
     """
-    fields = lines.where(_is_record()).select(*files, "line_no", _split_record().alias("fields"))
-    fields = fields.selectExpr(*files, "line_no", "size(fields) AS width", "posexplode_outer(fields) AS (position, text)")
-    key = [*files, "width", "position"]
-    text = F.col("text")
+    fields = (
+        lines.where(_is_record())
+        .select(*files, "line_no", _split_record().alias("fields"))
+        .selectExpr("*", "size(fields) AS width")
+        .selectExpr("* EXCEPT (fields)", "posexplode_outer(fields) AS (position, text)")
+    )
+    key, text, is_header = [*files, "width", "position"], F.col("text"), F.col("line_no") == HEADER_LINE
     is_null = text.isin("", *null_tokens)
     fits = {
+        "empty": F.lit(False),
         "boolean": text.rlike(BOOLEAN),
         "bigint": F.when(text.rlike(INTEGER), text.try_cast("bigint")).isNotNull(),
         "double": text.rlike(DECIMAL),
+        "string": F.lit(True),
     }
-    narrowest = F.coalesce(
-        F.when(F.bool_and(is_null), "empty"),
-        *(F.when(F.bool_and(is_null | fit), name) for name, fit in fits.items()),
-        F.lit("string"),
-    )
-    found = (
-        fields.where(F.col("line_no") != HEADER_LINE)
-        .groupBy(*key)
-        .agg(narrowest.alias("inferred_type"), F.count_if(~is_null).alias("n_values"), F.count_if(is_null).alias("n_null"))
-    )
-    described = fields.where(F.col("line_no") == HEADER_LINE).join(found, key, "left")
-    return described.fillna({"inferred_type": "empty", "n_values": 0, "n_null": 0}).selectExpr(
-        *files, "position + 1 AS field_no", "if(text = '', 'id', text) AS column_name", "inferred_type", "n_values", "n_null"
+    narrowest = F.coalesce(*(F.when(F.bool_and(is_null | fit), name) for name, fit in fits.items()))
+    counts = [F.count_if(~is_null).alias("n_values"), F.count_if(is_null).alias("n_null")]
+    found = fields.where(~is_header).groupBy(*key).agg(narrowest.alias("inferred_type"), *counts)
+    without_lines = {"inferred_type": "empty", "n_values": 0, "n_null": 0}
+    return (
+        fields.where(is_header)
+        .join(found, key, "left")
+        .fillna(without_lines)
+        .selectExpr(*files, "position + 1 AS field_no", "if(text = '', 'id', text) AS column_name", *without_lines)
     )
 
 
-def _typed(field: StructField) -> str:
-    value = f"try_cast({field.name} AS {field.dataType.simpleString()})"
-    return f"if(abs({value}) < double('Infinity'), {value}, NULL)" if field.dataType == DoubleType() else value
-
-
 def _is_record(width: int | None = None) -> Column:
     further = "*+" if width is None else f"{{{width - 1}}}"
     return F.col("line").rlike(rf"\A{_FIELD}(?:,{_FIELD}){further}\z")

@@ -31,13 +31,12 @@ class Crown(NamedTuple):
     def trees(self) -> np.ndarray:
         return self.nodes["tree"][self.nodes["node"] == 1]
 
-    def grafted(self, parcels: dict[int, bytes]) -> Crown:
+    def grafted(self, parcels: list[np.ndarray]) -> Crown:
         """The whole trees, as a crown without buds."""
-        parts = [np.frombuffer(parcels[number], self.nodes.dtype).copy() for number in range(len(parcels))]
-        starts = np.cumsum([len(self.nodes), *map(len, parts)])
-        for part, start in zip(parts, starts):
-            part["left"][part["left"] > 0] += start
-        nodes, buds = np.concatenate([self.nodes, *parts]), np.flatnonzero(self.parcel != NO_PARCEL)
+        starts = np.cumsum([len(self.nodes), *map(len, parcels)])
+        for nodes, start in zip(parcels, starts):
+            nodes["left"][nodes["left"] > 0] += start
+        nodes, buds = np.concatenate([self.nodes, *parcels]), np.flatnonzero(self.parcel != NO_PARCEL)
         nodes[buds] = nodes[starts[self.parcel[buds]] + self.root[buds]]
         return Crown(nodes, np.full(len(nodes), NO_PARCEL, np.int8), self.root)
 

@@ -20,10 +20,13 @@ from spinney.storage import checkpoint
 from spinney.trees import splits
 from spinney.trees.node_tables import depth
 from spinney.trees.pruning import split_price, surviving_splits
+from spinney.trees.screening import count_promising_values
 from spinney.trees.spec import TreeSpec
 
 # Bounds all that a level collects or broadcasts: a few values per open node and feature.
 MAX_OPEN_NODES = 2**13
+# With this many numbers in a node, a second scan that rules out most cuts beats shuffling them all.
+SCREENED_VALUES = 5_000_000
 _RULE = "threshold double, left_levels array<string>"
 
 
@@ -57,7 +60,7 @@ def grow_exact_tree(rows: DataFrame, formula: Formula, spec: TreeSpec, tolerance
     complete = complete_rows(rows, [*formula.features, formula.label])
     rows = checkpoint(splits.pack_features(complete, formula, F.expr("1L AS node"), splits.label_outcome(formula)))
     root = _Node(1, *rows.selectExpr("count(*)", "count_if(outcome)").first())
-    price = split_price(spec.complexity, root.errors)
+    price, n_numeric = split_price(spec.complexity, root.errors), len(formula.numeric(complete))
 
     tree, level, parents = {1: root}, [root], []
     while level := _open_nodes(tree, level, spec, price):
@@ -66,9 +69,11 @@ def grow_exact_tree(rows: DataFrame, formula: Formula, spec: TreeSpec, tolerance
         if parents:
             rows = checkpoint(_descend(rows, parents, {node.node for node in level}))
         if spec.splitter == "best":
-            cuts = _best_cuts(rows, spec, root.n_rows, tolerance, max(node.n_rows for node in level))
+            largest = max(node.n_rows for node in level)
+            cuts = _best_cuts(rows, spec, root.n_rows, tolerance, largest, largest * n_numeric > SCREENED_VALUES)
         else:
             cuts = _random_cuts(rows, spec, root.n_rows)
+        cuts = [cut for cut in cuts if cut.gain > 0 and cut.gain >= spec.min_gain]
         parents = [tree[cut.node] for cut in cuts]
         level = [child for cut in cuts for child in tree[cut.node].split(cut)]
         tree.update((node.node, node) for node in level)
@@ -105,12 +110,18 @@ def _descend(rows: DataFrame, parents: list[_Node], open_nodes: set[int]) -> Dat
 
 def _allowed_cuts(cuts: DataFrame, spec: TreeSpec, all_rows: int) -> DataFrame:
     roomy = cuts.where(f"least(left_rows, n_rows - left_rows) >= {spec.min_leaf}")
-    return roomy.withColumn("gain", split_gain(spec.criterion) / all_rows).where(f"gain > 0 AND gain >= {spec.min_gain}D")
+    return roomy.withColumn("gain", split_gain(spec.criterion) / all_rows)
 
 
-def _best_cuts(rows: DataFrame, spec: TreeSpec, all_rows: int, tolerance: float, largest_node: int) -> list[Row]:
+def _best_cuts(
+    rows: DataFrame, spec: TreeSpec, all_rows: int, tolerance: float, largest_node: int, screen: bool
+) -> list[Row]:
     cells = splits.cells_of(rows)
-    swept = splits.sweep(splits.count_values(cells, ["node"]), ["node"], largest_node)
+    if screen:
+        counts = count_promising_values(cells, spec, (tolerance + 1e-12) * all_rows, largest_node)
+    else:
+        counts = splits.count_values(cells, ["node"])
+    swept = splits.sweep(counts, ["node"], largest_node)
     best = splits.first_best(_allowed_cuts(swept, spec, all_rows), ["node"], tolerance)
     cuts = best.collect()
     if all(cut.level is None for cut in cuts):

@@ -19,6 +19,7 @@ from spinney.parallel import share
 from spinney.trees.binning import FIRST_LEVEL, Binning
 from spinney.trees.crown import NO_PARCEL
 from spinney.trees.node_tables import keep_splits, truncate
+from spinney.trees.packets import compress, decompress
 from spinney.trees.pruning import paying_splits
 from spinney.trees.recipe import Recipe
 from spinney.trees.routing import NO_FEATURE
@@ -44,23 +45,21 @@ class Stand:
     parcels: DataFrame
 
     @cached_property
-    def parcel_bytes(self) -> int:
-        return self.parcels.selectExpr("coalesce(sum(length(nodes)), 0)").first()[0]
+    def parcel_nodes(self) -> int:
+        return self.parcels.selectExpr("coalesce(sum(n_nodes), 0)").first()[0]
 
     @cached_property
     def whole_trees(self) -> Broadcast:
-        return share(self.parcels.sparkSession, self.crown.value.grafted(dict(self.parcels.collect())))
+        crown = self.crown.value
+        parcels = decompress(self.parcels.toArrow().sort_by("parcel"), crown.nodes.dtype)
+        return share(self.parcels.sparkSession, crown.grafted(list(parcels)))
 
     def node_records(self) -> DataFrame:
         """The parcels' node records and, as one more row, those of the crown."""
-        crown = self.crown
-
-        def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _ in batches:
-                yield pa.record_batch({"nodes": [crown.value.nodes[crown.value.parcel == NO_PARCEL].tobytes()]})
-
-        top = self.parcels.sparkSession.range(1, numPartitions=1).mapInArrow(emit, "nodes binary")
-        return top.union(self.parcels.select("nodes"))
+        crown = self.crown.value
+        top = crown.nodes[crown.parcel == NO_PARCEL]
+        row = literal_table(self.parcels.sparkSession, [(NO_PARCEL, len(top), compress(top))], self.parcels.schema)
+        return self.parcels.union(row)
 
 
 @dataclass(frozen=True)
@@ -93,8 +92,7 @@ class Forest:
 
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for records in batch["nodes"]:
-                    nodes = np.frombuffer(records.as_buffer(), layout)
+                for nodes in decompress(batch, layout):
                     yield _decode(nodes[nodes["tree"] == cut.tree_id] if cut else nodes, binning)
 
         decoded = union_rows(stand.node_records() for stand in self.stands).mapInArrow(decode, _DECODED)
@@ -140,7 +138,7 @@ class Forest:
 
         def visit(stand: Stand) -> DataFrame:
             trip = Trip(stand.crown, self.recipe, self.cut, tuple(columns), bool(part_column), out_of_bag)
-            if stand.parcel_bytes < self.broadcast_bytes:
+            if stand.parcel_nodes * self.recipe.layout.itemsize < self.broadcast_bytes:
                 return trip._replace(crown=stand.whole_trees).within_crown(inputs)
             return trip.via_parcels(inputs, stand.parcels, self.shard_rows)
 

@@ -32,9 +32,9 @@ from spinney.trees.crown import NO_PARCEL, Crown
 from spinney.trees.forest import Forest, Stand
 from spinney.trees.histograms import tally
 from spinney.trees.levels import find_splits, find_surrogates, sampled_rows
-from spinney.trees.packets import PACKET_SCHEMA, by_address, from_binary, pack_rows, to_binary
+from spinney.trees.packets import PACKET_SCHEMA, by_address, compress, from_binary, pack_rows, to_binary
 from spinney.trees.recipe import Recipe
-from spinney.trees.routing import Router, children_of, has_split, new_leaves
+from spinney.trees.routing import children_of, has_split, new_leaves
 from spinney.trees.spec import TreeSpec
 from spinney.trees.subtrees import finish_subtrees
 
@@ -76,18 +76,17 @@ def grow_forest(
         raise ValueError("a forest needs at least one tree and one feature")
     label, part = f"boolean({quoted(formula.label)})", f"int({quoted(part_column) if part_column else 0})"
     rows = rows.where(f"{label} IS NOT NULL")
-    totals = rows.groupBy(F.expr(part)).agg(F.count("*"), F.count_if(F.expr(label))).collect()
-    part_rows = {number: n for number, n, _ in totals}
-    part_errors = {number: min(positives, n - positives) for number, n, positives in totals}
-    n_rows = sum(part_rows.values())
+    counts = rows.groupBy(F.expr(part)).agg(F.count("*"), F.count_if(F.expr(label)))
+    totals = {number: (n, positives) for number, n, positives in counts.collect()}
+    n_rows = sum(n for n, _ in totals.values())
     binning = bins if isinstance(bins, Binning) else fit_binning(rows, formula, bins, n_rows)
-    recipe = Recipe(specs, binning, part_rows, part_errors, bootstrap, features_per_node, surrogates)
+    recipe = Recipe(specs, binning, totals, bootstrap, features_per_node, surrogates)
     carried = [f"bigint({quoted(formula.id)}) AS id", f"{part} AS part", f"{label} AS label"]
     binned = _bin_rows(rows.selectExpr(*binning.inputs(rows), *carried), binning, n_rows)
 
     # A level of a tree holds at most n / task_rows large nodes, and each adds two nodes to the crown.
     crown_nodes = crown_bytes // recipe.layout.itemsize
-    reach = 2 * int(recipe.max_depth.max()) * max(part_rows.values(), default=0)
+    reach = 2 * int(recipe.max_depth.max()) * int(recipe.n_rows.max())
     task_rows = max(task_rows, math.ceil(reach / crown_nodes))
     stand_size = max(1, crown_nodes // (3 + reach // task_rows))
     stands = np.array_split(np.arange(len(specs)), math.ceil(len(specs) / stand_size))
@@ -116,14 +115,16 @@ def _grow_stand(binned: DataFrame, trees: np.ndarray, recipe: Recipe, task_rows:
     crown.root[buds] = np.arange(len(buds)) - np.searchsorted(parcel_of_bud, parcel_of_bud)
 
     shipment = _Shipment(share(spark, crown), recipe)
-    packets = by_address(binned.mapInArrow(shipment.send, PACKET_SCHEMA), len(parcels))
-    grown = packets.applyInArrow(lambda parcel: shipment.finish(parcel), "parcel int, nodes binary")
+    packets = by_address(binned.mapInArrow(shipment.send, PACKET_SCHEMA), len(parcels), least_waves=3)
+    grown = packets.applyInArrow(lambda parcel: shipment.finish(parcel), "parcel int, n_nodes bigint, nodes binary")
     return Stand(trees, shipment.crown, checkpoint(grown))
 
 
 def _grow_crown(binned: DataFrame, trees: np.ndarray, recipe: Recipe, task_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """The crown's nodes and the positions of its buds, whose ``n_rows`` are upper bounds."""
     nodes = new_leaves(recipe.layout, trees, 1)
+    # A tree whose sample turns out empty keeps these counts, and so predicts the overall rate.
+    nodes["n_rows"], nodes["positives"] = recipe.n_rows[trees], recipe.positives[trees]
     frontier, draws, buds = np.arange(len(trees)), np.zeros(len(trees), np.intp), []
     while frontier.size:
         nodes[frontier], ceilings = find_splits(binned, nodes, frontier, draws, recipe)
@@ -167,4 +168,4 @@ class _Shipment(NamedTuple):
         buds[slot] = entries["bud"]
         codes, tallies = np.ascontiguousarray(entries["codes"].T), tally(entries["weight"], entries["label"])
         nodes = finish_subtrees(crown.nodes[buds], codes, slot, tallies, self.recipe)
-        return pa.table({"parcel": packets["address"][:1], "nodes": to_binary(nodes, np.r_[0, len(nodes)])})
+        return pa.table({"parcel": packets["address"][:1], "n_nodes": [len(nodes)], "nodes": [compress(nodes)]})

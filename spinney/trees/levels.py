@@ -72,12 +72,12 @@ class _Level(NamedTuple):
             counts = neighbours.applyInArrow(lambda packets: self._merge(packets), counts.schema)
             n_sources = math.ceil(n_sources / FAN_IN)
         groups = by_address(counts, math.ceil(len(frontier) / group_size))
-        chosen = groups.applyInArrow(lambda packets: self._choose(packets), "first bigint, found binary")
+        chosen = groups.applyInArrow(lambda packets: self._choose(packets), "found binary")
 
         found = np.zeros(len(frontier), self._found_layout)
         found["node"] = nodes[frontier]
-        for first, records in chosen.collect():
-            found[first : first + group_size] = np.frombuffer(records, found.dtype)
+        with_rows = np.frombuffer(b"".join(group.found for group in chosen.collect()), found.dtype)
+        found[with_rows["slot"]] = with_rows
         self.frontier.destroy()
         return found
 
@@ -88,7 +88,7 @@ class _Level(NamedTuple):
 
     @property
     def _found_layout(self) -> np.dtype:
-        return np.dtype([("node", self.recipe.layout), ("ceilings", "i8", (2,))])
+        return np.dtype([("slot", "i8"), ("node", self.recipe.layout), ("ceilings", "i8", (2,))])
 
     def _count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (nodes, frontier, _), (_, group_size, n_codes) = self.frontier.value, self._shape
@@ -118,11 +118,11 @@ class _Level(NamedTuple):
 
     def _choose(self, packets: pa.Table) -> pa.Table:
         (nodes, frontier, _), group_size = self.frontier.value, self._shape[1]
-        first = packets["address"][0].as_py() * group_size
-        slots = np.arange(first, min(first + group_size, len(frontier)))
         occupied, n, ones = self._add_up(packets)
         candidate, member, code = np.unravel_index(occupied, self._shape)
-        cells = Cells(candidate * len(slots) + member, code, n, ones)
+        members, place = np.unique(member, return_inverse=True)
+        slots = packets["address"][0].as_py() * group_size + members
+        cells = Cells(candidate * len(slots) + place, code, n, ones)
 
         level, found = nodes[frontier[slots]], np.zeros(len(slots), self._found_layout)
         if self.for_splits:
@@ -130,8 +130,8 @@ class _Level(NamedTuple):
             found["ceilings"] = choose_splits(level, self._features(slots), cells, self.recipe)
         else:
             choose_surrogates(level, cells, self.recipe)
-        found["node"] = level
-        return pa.table({"first": [first], "found": [found.tobytes()]})
+        found["slot"], found["node"] = slots, level
+        return pa.table({"found": [found.tobytes()]})
 
     def _features(self, slots: np.ndarray) -> np.ndarray:
         nodes, frontier, draws = self.frontier.value

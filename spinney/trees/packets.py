@@ -15,10 +15,10 @@ PACKET_SCHEMA = "address int, packet binary"
 ADDRESSES_PER_TASK = 48
 
 
-def by_address(rows: DataFrame, n_addresses: int) -> GroupedData:
+def by_address(rows: DataFrame, n_addresses: int, least_waves: int = 1) -> GroupedData:
     """Deals addresses out to tasks evenly; Spark would go by their bytes, which understate their work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(n_addresses / ADDRESSES_PER_TASK / cores)
+    waves = max(least_waves, math.ceil(n_addresses / ADDRESSES_PER_TASK / cores))
     return rows.repartitionById(max(1, min(n_addresses, waves * cores)), "address").groupBy("address")
 
 
@@ -63,3 +63,16 @@ def from_binary(values: pa.Array | pa.ChunkedArray, layout: np.dtype) -> np.ndar
     _, offsets, content = values.buffers()
     first, last = np.frombuffer(offsets, np.int32)[[values.offset, values.offset + len(values)]]
     return np.frombuffer(content[first:last], layout)
+
+
+def compress(records: np.ndarray) -> bytes:
+    """Node records shrink to about a third when like bytes of all records are put next to each other."""
+    planes = np.ascontiguousarray(records.view(np.uint8).reshape(-1, records.itemsize).T)
+    return pa.compress(planes.ravel(), "zstd", asbytes=True)
+
+
+def decompress(parcels: pa.Table | pa.RecordBatch, layout: np.dtype) -> Iterator[np.ndarray]:
+    """The node records of each row of a parcel table."""
+    for n_nodes, packed in zip(parcels["n_nodes"].to_pylist(), parcels["nodes"]):
+        planes = np.frombuffer(pa.decompress(packed.as_buffer(), n_nodes * layout.itemsize, "zstd"), np.uint8)
+        yield planes.reshape(layout.itemsize, n_nodes).T.copy().view(layout).ravel()

@@ -28,14 +28,16 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class Recipe:
-    """Per-tree settings as arrays indexed by tree number, with the options that all trees share."""
+    """Per-tree settings as arrays indexed by tree number, with the options that all trees share.
+
+    ``totals`` gives the rows and the positives of each part of the training table.
+    """
 
     def __init__(
         self,
         specs: Sequence[TreeSpec],
         binning: Binning,
-        part_rows: Mapping[int, int],
-        part_errors: Mapping[int, int],
+        totals: Mapping[int, Sequence[int]],
         bootstrap: bool,
         features_per_node: int | None,
         surrogates: int,
@@ -47,14 +49,16 @@ class Recipe:
         self.random_ties = features_per_node is not None and self.width == self.n_features
         self.max_draws = math.ceil(self.n_features / self.width)
         self.surrogates = min(surrogates, self.n_features - 1)
-        self.layout = node_layout(binning, self.surrogates, "i4" if sum(part_rows.values()) < 2**30 else "i8")
+        self.n_rows, self.positives = np.array([totals.get(spec.part, (0, 0)) for spec in specs]).T
+        self.layout = node_layout(binning, self.surrogates, "i4" if self.n_rows.max() < 2**30 else "i8")
+        root_errors = np.minimum(self.positives, self.n_rows - self.positives)
         self.part = np.array([spec.part for spec in specs])
         self.seed = mix(np.array([spec.seed for spec in specs]))
         self.max_depth = np.array([spec.max_depth for spec in specs])
         self.min_leaf = np.array([spec.min_leaf for spec in specs], float)
         self.min_split = np.array([max(spec.min_split, 2 * spec.min_leaf) for spec in specs])
-        self.min_gain = np.array([spec.min_gain * part_rows.get(spec.part, 0) for spec in specs])
-        self.split_price = np.array([spec.complexity * part_errors.get(spec.part, 0) for spec in specs])
+        self.min_gain = np.array([spec.min_gain for spec in specs]) * self.n_rows
+        self.split_price = np.array([spec.complexity for spec in specs]) * root_errors
         self.entropy = np.array([spec.criterion != "gini" for spec in specs])
         self.random_cut = np.array([spec.splitter == "random" for spec in specs])
         self._poisson = np.searchsorted(_POISSON_CDF, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)

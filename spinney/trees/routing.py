@@ -67,8 +67,8 @@ class Turn(NamedTuple):
 class Router:
     """Routes rows of a code matrix; ``rows`` and ``at`` pair each row with a node's position."""
 
-    def __init__(self, nodes: np.ndarray):
-        rules = nodes["rules"].T
+    def __init__(self, nodes: np.ndarray, surrogates: bool = True):
+        rules = nodes["rules"].T[: None if surrogates else 1]
         self.left = nodes["left"].astype(np.intp)
         self.missing_left = nodes["missing_left"].copy()
         self.feature, self.cut = rules["feature"].copy(), rules["cut"].copy()

@@ -8,25 +8,27 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import StructType
 
 from spinney.formula import Formula
 from spinney.operators.columns import quoted
 from spinney.operators.joins import union_rows
 from spinney.parallel import share
-from spinney.trees.binning import FIRST_LEVEL, MISSING, Binning
+from spinney.trees.binning import Binning
+from spinney.trees.bundles import Bundle
 from spinney.trees.node_tables import NODE_KEY, depth, roll_up
-from spinney.trees.routing import NO_FEATURE, PAIRS, Router, new_leaves, node_layout
 
 # Trees are broadcast in bundles of about this many nodes, and each bundle takes one pass over the rows.
 BUNDLE_NODES = 250_000
+NOTHING_BLANKED = "none"
+_SPLIT_COUNTS = ["agree", "left_rows", "left_positives", "n_rows", "positives"]
 
 
 def pack_trees(nodes: DataFrame) -> DataFrame:
@@ -40,34 +42,6 @@ def unpack_trees(trees: DataFrame) -> DataFrame:
     return trees.selectExpr("tree_id", "model", "inline(nodes)").withColumn("depth", depth())
 
 
-class _Bundle(NamedTuple):
-    """Node records of some trees, roots first, with each root's ``tree_ids`` and ``models`` entry."""
-
-    binning: Binning
-    nodes: np.ndarray
-    tree_ids: np.ndarray
-    models: list[str]
-
-    def router(self, surrogates: bool) -> Router:
-        nodes = self.nodes.copy()
-        if not surrogates:
-            nodes["rules"]["feature"][:, 1:] = NO_FEATURE
-        return Router(nodes)
-
-    def pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-        """Pieces of the input with their codes, and the row and root of every (tree, row) pair."""
-        step = max(1, PAIRS // max(1, len(self.tree_ids)))
-        for batch in batches:
-            for first in range(0, batch.num_rows if self.models else 0, step):
-                piece = batch.slice(first, step)
-                roots, rows = np.indices((len(self.tree_ids), piece.num_rows)).reshape(2, -1)
-                yield piece, self.binning.encode(piece), rows, roots
-
-
-# Given a router, the nodes' probabilities, codes, rows and roots: some numbers for each (tree, row) pair.
-_Measure = Callable[[Router, np.ndarray, np.ndarray, np.ndarray, np.ndarray], list[np.ndarray]]
-
-
 class SavedModels:
     """Scores rows with stored trees as they stream past, without a shuffle.
 
@@ -77,70 +51,48 @@ class SavedModels:
 
     def __init__(self, trees: DataFrame, formula: Formula, bundle_nodes: int = BUNDLE_NODES):
         self.trees, self.formula = trees, formula
-        listed = trees.selectExpr("model", "tree_id", "size(nodes) AS size").collect()
-        self.tree_counts = Counter(tree.model for tree in listed)
+        sizes = sorted(trees.selectExpr("model", "tree_id", "size(nodes)").collect())
+        self.tree_counts = Counter(model for model, _, _ in sizes)
+        self.names = list(self.tree_counts)
+
         members, n_nodes = defaultdict(list, {0: []}), 0
-        for _, tree_id, size in sorted(listed):
+        for _, tree_id, size in sizes:
             members[n_nodes // bundle_nodes].append(tree_id)
             n_nodes += size
-        self._bundles = [share(trees.sparkSession, _compile(trees.where(F.col("tree_id").isin(ids)), formula)) for ids in members.values()]
+        self._bundles = []
+        for tree_ids in members.values():
+            bundle = Bundle(trees.where(F.col("tree_id").isin(tree_ids)).toArrow().to_pylist(), formula.features)
+            self._bundles.append((bundle.binning, share(trees.sparkSession, bundle)))
 
     def scores(self, rows: DataFrame, keep: Sequence[str] = (), surrogates: bool = False) -> DataFrame:
         """Per row and ``model``: ``probability``, and the moves that a surrogate or the fallback decided."""
-
-        def measure(router, probability, codes, rows, at):
-            lacking, by_majority = np.zeros(len(at)), np.zeros(len(at))
-            for moving, turn in router.walk(codes, rows, at):
-                lacking[moving[turn.lacking]] += 1
-                by_majority[moving[turn.by_majority]] += 1
-            return [probability.take(at), lacking - by_majority, by_majority]
-
-        found = ["sums[0] / n_trees AS probability", "bigint(sums[1]) AS surrogate_steps", "bigint(sums[2]) AS majority_steps"]
-        return self._sum_over_trees(rows, keep, surrogates, measure).selectExpr("* EXCEPT (sums, n_trees)", *found)
+        return self._sum_over_trees(rows, keep, partial(Bundle.measure_leaves, surrogates=surrogates)).selectExpr(
+            "* EXCEPT (sums, n_trees)",
+            "sums[0] / n_trees AS probability",
+            "bigint(sums[1]) AS surrogate_steps",
+            "bigint(sums[2]) AS majority_steps",
+        )
 
     def scores_by_depth(self, rows: DataFrame, deepest: int, keep: Sequence[str] = ()) -> DataFrame:
         """Per row, ``model`` and ``max_depth`` from 1: the ``probability`` if trees stopped at that depth."""
-
-        def measure(router, probability, codes, rows, at):
-            by_depth = [probability.take(at) for _ in router.walk(codes, rows, at)][1:]
-            return (by_depth + [probability.take(at)] * deepest)[:deepest]
-
-        variants = self._variants(rows, keep, False, measure)
-        return variants.withColumn("max_depth", F.col("variant") + 1).drop("variant")
+        sums = self._sum_over_trees(rows, keep, partial(Bundle.measure_depths, deepest=deepest))
+        return _one_row_per_mean(sums).selectExpr("* EXCEPT (place)", "place + 1 AS max_depth")
 
     def scores_without_each_feature(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Per row, ``model`` and ``blanked`` feature or 'none': the ``probability`` when surrogates stand in.
 
         ``full_probability`` repeats the score with nothing blanked.
         """
-
-        def measure(router, probability, codes, rows, roots):
-            at, asked = roots.copy(), np.zeros((len(codes), len(rows)), bool)
-            for moving, turn in router.walk(codes, rows, at):
-                asked[router.feature[0].take(at.take(moving)), moving] = asked[:, moving[turn.lacking]] = True
-            found = [probability.take(at)]
-            for feature, affected in enumerate(map(np.flatnonzero, asked)):
-                blanked, scores = codes.copy(), found[0].copy()
-                blanked[feature] = MISSING
-                scores[affected] = probability.take(router.descend(blanked, rows[affected], roots[affected]))
-                found.append(scores)
-            return found
-
-        variants = self._variants(rows, keep, True, measure, "sums[0] / n_trees AS full_probability")
-        return variants.withColumn("blanked", F.get(F.lit(["none", *self.formula.features]), "variant")).drop("variant")
+        sums = self._sum_over_trees(rows, keep, Bundle.measure_blanks)
+        means = _one_row_per_mean(sums.selectExpr("*", "sums[0] / n_trees AS full_probability"))
+        blanked = F.get(F.lit([NOTHING_BLANKED, *self.formula.features]), "place")
+        return means.withColumn("blanked", blanked).drop("place")
 
     def node_counts(self, rows: DataFrame) -> DataFrame:
         """The node table, with the ``n_rows`` and ``positives`` that labelled rows bring to each node."""
-
-        def count(bundle: _Bundle, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            router, counts = bundle.router(False), np.zeros((len(bundle.nodes), 2), np.int64)
-            for piece, codes, rows, roots in bundle.pairs(batches):
-                np.add.at(counts.ravel(), 2 * router.descend(codes, rows, roots) + _labels(piece).take(rows), 1)
-            reached = np.flatnonzero(counts.any(axis=1))
-            yield _keyed(bundle, reached, n_rows=counts[reached].sum(axis=1), positives=counts[reached, 1])
-
-        leaves = self._count(rows, count, "n_rows bigint, positives bigint")
-        return unpack_trees(self.trees).join(roll_up(leaves), NODE_KEY, "left").fillna(0, ["n_rows", "positives"])
+        counts = ["n_rows", "positives"]
+        reached = roll_up(self._count(rows, Bundle.count_leaves, counts))
+        return unpack_trees(self.trees).join(reached, NODE_KEY, "left").fillna(0, counts)
 
     def split_counts(self, rows: DataFrame) -> DataFrame:
         """Per split and rule ``place`` (0 is the split itself), counts over the labelled rows having its feature.
@@ -148,111 +100,41 @@ class SavedModels:
         ``left_rows``, ``left_positives``, ``n_rows`` and ``positives`` describe the split, and ``agree``
         counts the rows that the rule sends the same way.
         """
+        by_partition = self._count(rows, Bundle.count_sides, ["place", *_SPLIT_COUNTS])
+        return by_partition.groupBy(*NODE_KEY, "place").agg(*(F.sum(name).alias(name) for name in _SPLIT_COUNTS))
 
-        def count(bundle: _Bundle, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            router, with_surrogates = bundle.router(False), bundle.router(True)
-            sides, agree = np.zeros((len(bundle.nodes), 2, 2), np.int64), np.zeros(with_surrogates.feature.shape, np.int64)
-            for piece, codes, all_rows, at in bundle.pairs(batches):
-                for moving, turn in router.walk(codes, all_rows, at):
-                    moving, left = np.delete(moving, turn.lacking), np.delete(turn.left, turn.lacking)
-                    rows, here = all_rows.take(moving), at.take(moving)
-                    np.add.at(sides.ravel(), 4 * here + 2 * left + _labels(piece).take(rows), 1)
-                    for place in range(1, len(agree)):
-                        side, applies = with_surrogates.ask(place, codes, rows, here)
-                        np.add.at(agree[place], here[applies & (side == left)], 1)
-            place, node = np.nonzero((with_surrogates.feature != NO_FEATURE) & sides.any(axis=(1, 2)))
-            whole, left = sides[node].sum(axis=1), sides[node, 1]
-            counts = {"left_rows": left.sum(axis=1), "left_positives": left[:, 1], "n_rows": whole.sum(axis=1), "positives": whole[:, 1]}
-            yield _keyed(bundle, node, place=place, agree=agree[place, node], **counts)
-
-        names = ["agree", "left_rows", "left_positives", "n_rows", "positives"]
-        partial = self._count(rows, count, ", ".join(f"{name} bigint" for name in ["place", *names]))
-        return partial.groupBy(*NODE_KEY, "place").agg(*(F.sum(name).alias(name) for name in names))
-
-    def _count(self, rows: DataFrame, count: Callable, schema: str) -> DataFrame:
-        label = quoted(self.formula.label)
-        labelled = rows.where(f"{label} IS NOT NULL")
-        return self._each_bundle(labelled, [f"int({label}) AS label"], count, f"tree_id bigint, node bigint, {schema}")
+    def _count(self, rows: DataFrame, count: Callable, names: Sequence[str]) -> DataFrame:
+        label, schema = quoted(self.formula.label), ", ".join(f"{name} bigint" for name in [*NODE_KEY, *names])
+        return self._each_bundle(rows.where(f"{label} IS NOT NULL"), [f"int({label}) AS label"], count, schema)
 
-    def _variants(self, rows: DataFrame, keep: Sequence[str], surrogates: bool, measure: _Measure, *extra: str) -> DataFrame:
-        sums = self._sum_over_trees(rows, keep, surrogates, measure).selectExpr("*", *extra)
-        variants = sums.selectExpr("* EXCEPT (sums)", "posexplode(sums) AS (variant, total)")
-        return variants.selectExpr("* EXCEPT (total, n_trees)", "total / n_trees AS probability")
-
-    def _sum_over_trees(self, rows: DataFrame, keep: Sequence[str], surrogates: bool, measure: _Measure) -> DataFrame:
+    def _sum_over_trees(self, rows: DataFrame, keep: Sequence[str], measure: Callable) -> DataFrame:
         """Per row and model: the id, ``keep``, ``n_trees`` and the ``sums`` of a measure over those trees."""
         carried, tree_counts = [self.formula.id, *keep], self.tree_counts
+        added = StructType.fromDDL("model string, n_trees bigint, sums array<double>")
+        schema = StructType([*(rows.schema[name] for name in carried), *added])
 
-        def total(bundle: _Bundle, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            router, probability = bundle.router(surrogates), bundle.nodes["probability"].copy()
-            for piece, codes, rows, roots in bundle.pairs(batches):
-                measured = [values.reshape(-1, piece.num_rows) for values in measure(router, probability, codes, rows, roots)]
-                bounds = np.arange(piece.num_rows + 1, dtype=np.int32) * len(measured)
-                for model, size in Counter(bundle.models).items():
-                    first = bundle.models.index(model)
-                    sums = np.column_stack([values[first : first + size].sum(axis=0) for values in measured])
-                    found = [pa.repeat(model, len(sums)), pa.repeat(tree_counts[model], len(sums))]
-                    columns = [*piece.select(carried).columns, *found, pa.ListArray.from_arrays(bounds, sums.ravel())]
-                    yield pa.record_batch(columns, [*carried, "model", "n_trees", "sums"])
+        def total(bundle: Bundle, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for piece, *pairs in bundle.pairs(batches):
+                for model, sums in bundle.sums_by_model(measure(bundle, *pairs)):
+                    lists = pa.FixedSizeListArray.from_arrays(sums.ravel(), sums.shape[1]).cast(pa.list_(pa.float64()))
+                    found = [pa.repeat(model, len(sums)), pa.repeat(tree_counts[model], len(sums)), lists]
+                    yield pa.record_batch([*piece.select(carried).columns, *found], schema.names)
 
-        schema = StructType([rows.schema[name] for name in carried])
-        schema = schema.add("model", "string").add("n_trees", "long").add("sums", ArrayType(DoubleType()))
         sums = self._each_bundle(rows, list(map(quoted, carried)), total, schema)
         if len(self._bundles) == 1:
             return sums
-        added = "aggregate(array_sort(collect_list(sums)), array(0D), (a, b) -> zip_with(a, b, (x, y) -> coalesce(x, 0) + y))"
-        return sums.groupBy(*carried, "model", "n_trees").agg(F.expr(f"{added} AS sums"))
+        add = "(so_far, more) -> zip_with(so_far, more, (x, y) -> coalesce(x, 0) + y)"
+        in_fixed_order = F.expr(f"aggregate(array_sort(collect_list(sums)), array(0D), {add}) AS sums")
+        return sums.groupBy(*carried, "model", "n_trees").agg(in_fixed_order)
 
     def _each_bundle(self, rows: DataFrame, carried: list[str], work: Callable, schema: StructType | str) -> DataFrame:
-        def one_pass(shared: Broadcast) -> DataFrame:
-            inputs = rows.selectExpr(*shared.value.binning.inputs(rows), *carried)
-            return inputs.mapInArrow(lambda batches: work(shared.value, batches), schema)
-
-        return union_rows(map(one_pass, self._bundles))
-
-
-def _labels(piece: pa.RecordBatch) -> np.ndarray:
-    return piece["label"].to_numpy()
-
-
-def _keyed(bundle: _Bundle, positions: np.ndarray, **counts: np.ndarray) -> pa.RecordBatch:
-    nodes = bundle.nodes[positions]
-    return pa.record_batch({"tree_id": bundle.tree_ids[nodes["tree"]], "node": nodes["node"].astype(np.int64), **counts})
+        def one_pass(binning: Binning, bundle: Broadcast) -> DataFrame:
+            inputs = rows.selectExpr(*binning.inputs(rows), *carried)
+            return inputs.mapInArrow(lambda batches: work(bundle.value, batches), schema)
 
+        return union_rows(one_pass(*bundle) for bundle in self._bundles)
 
-def _compile(trees: DataFrame, formula: Formula) -> _Bundle:
-    """Bins each feature at exactly the thresholds and levels that the trees ask about."""
-    stored = trees.toArrow().sort_by([("model", "ascending"), ("tree_id", "ascending")]).to_pylist()
-    listed = sorted((node["node"] > 1, tree, node["node"], node) for tree, row in enumerate(stored) for node in row["nodes"])
-    position_of = {(tree, number): position for position, (_, tree, number, _) in enumerate(listed)}
-    rules = [
-        (position, place, rule)
-        for position, (*_, node) in enumerate(listed)
-        if node["feature"] is not None
-        for place, rule in enumerate([node, *(node["surrogates"] or [])])
-    ]
-    edges, levels = defaultdict(set), defaultdict(set)
-    for *_, rule in rules:
-        if rule["feature"] not in formula.features:
-            raise ValueError(f"a stored tree asks about the unknown feature {rule['feature']}")
-        if rule["threshold"] is not None:
-            edges[rule["feature"]].add(rule["threshold"])
-        levels[rule["feature"]].update(rule["left_levels"] or [])
-    edges = {name: sorted(values) for name, values in edges.items()}
-    binning = Binning(formula.features, edges, {name: sorted(levels[name]) for name in formula.features if name not in edges})
-    code_of = {(name, value): code for name, values in edges.items() for code, value in enumerate(values, 1)}
-    code_of |= {(name, level): code for name, values in binning.levels.items() for code, level in enumerate(values, FIRST_LEVEL)}
 
-    layout = node_layout(binning, max((place for _, place, _ in rules), default=0))
-    keys = np.array(list(position_of), int).reshape(-1, 2)
-    nodes = new_leaves(np.dtype([*layout.descr, ("probability", "f8")]), keys[:, 0], keys[:, 1])
-    nodes["probability"] = [node["probability"] for *_, node in listed]
-    nodes["missing_left"] = [bool(node["missing_left"]) for *_, node in listed]
-    nodes["left"] = [position_of[tree, 2 * number] if node["feature"] else 0 for _, tree, number, node in listed]
-    for position, place, rule in rules:
-        coded, name = nodes["rules"][position, place], rule["feature"]
-        coded["feature"], coded["flip"] = formula.features.index(name), bool(rule.get("flip"))
-        coded["cut"] = code_of.get((name, rule["threshold"]), MISSING)
-        for level in [] if name in edges else rule["left_levels"]:
-            coded["levels"][code_of[name, level] >> 3] |= 1 << (code_of[name, level] & 7)
-    return _Bundle(binning, nodes, np.array([row["tree_id"] for row in stored], np.int64), [row["model"] for row in stored])
+def _one_row_per_mean(sums: DataFrame) -> DataFrame:
+    totals = sums.selectExpr("* EXCEPT (sums)", "posexplode(sums) AS (place, total)")
+    return totals.selectExpr("* EXCEPT (total, n_trees)", "total / n_trees AS probability")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spinney.parallel import share
 from spinney.trees.crown import NO_PARCEL, Block, larger_batches, route_pairs, tree_chunks
-from spinney.trees.packets import PACKET_SCHEMA, by_address, from_binary, pack_rows
+from spinney.trees.packets import PACKET_SCHEMA, by_address, decompress, from_binary, pack_rows
 from spinney.trees.recipe import Recipe
 from spinney.trees.routing import Router
 
@@ -64,7 +64,7 @@ class Trip(NamedTuple):
 
         ranges = pa.table({"parcel": np.arange(len(shards)), "first": shards.cumsum() - shards, "shards": shards})
         copies = parcels.join(F.broadcast(spark.createDataFrame(ranges).where("shards > 0")), "parcel")
-        copies = copies.selectExpr("explode(sequence(int(first), int(first + shards - 1))) AS address", "nodes")
+        copies = copies.selectExpr("explode(sequence(int(first), int(first + shards - 1))) AS address", "n_nodes", "nodes")
         packets = inputs.mapInArrow(lambda batches: self._send(batches, shared.value), PACKET_SCHEMA)
         meetings = by_address(packets, n_addresses).cogroup(by_address(copies, n_addresses))
         leaves = meetings.applyInArrow(lambda rows, copy: self._end_in_parcel(rows, copy), self._schema)
@@ -101,7 +101,7 @@ class Trip(NamedTuple):
 
     def _end_in_parcel(self, packets: pa.Table, parcel: pa.Table) -> pa.Table:
         entries = from_binary(packets["packet"], self._entry_layout)
-        nodes, rows = from_binary(parcel["nodes"], self.recipe.layout), np.arange(len(entries))
+        [nodes], rows = decompress(parcel, self.recipe.layout), np.arange(len(entries))
         at = self._router(nodes).descend(np.ascontiguousarray(entries["codes"].T), rows, entries["root"])
         return pa.Table.from_batches([self._report(entries, rows, _leaf_fields(nodes), at)])
 

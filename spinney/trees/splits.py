@@ -45,22 +45,20 @@ def cells_of(packed: DataFrame) -> DataFrame:
 
 def count_values(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """Rows and true ``outcome``s per distinct value, with the ``position`` at which a sweep meets it."""
-    counts = cells.groupBy(*by, "feature_no", "value", "level")
-    return counts.agg(*map(F.expr, ["count(*) AS n", "count_if(outcome) AS ones"])).selectExpr(
-        "*", "coalesce(value, ones / n) AS position"
-    )
+    totals = map(F.expr, ["count(*) AS n", "count_if(outcome) AS ones"])
+    counts = cells.groupBy(*by, "feature_no", "value", "level").agg(*totals)
+    return counts.selectExpr("*", "value AS highest", "coalesce(value, ones / n) AS position")
 
 
 def sweep(counts: DataFrame, by: Sequence[str], largest_group: int | None = None) -> DataFrame:
-    """The cut in front of each value, with the counts on its left; the first cut has nothing there."""
-    group = [*by, "feature_no"]
-    swept = running_totals(counts, group, ["position", "level"], ["n", "ones"], largest_group, lagged=["value"])
-    return swept.selectExpr(
-        *group,
-        SLICE,
-        "position",
-        "level",
-        "if(value_before / 2 + value / 2 <= value_before, value, value_before / 2 + value / 2) AS threshold",
+    """The cut in front of each entry, with the counts on its left; the first cut has nothing there.
+
+    A numeric entry stands for the values from ``value`` to ``highest``.
+    """
+    group, midway = [*by, "feature_no"], "highest_before / 2 + value / 2"
+    return running_totals(counts, group, ["position", "level"], ["n", "ones"], largest_group, ["highest"]).selectExpr(
+        "*",
+        f"if({midway} <= highest_before, value, {midway}) AS threshold",
         "n_so_far - n AS left_rows",
         "ones_so_far - ones AS left_positives",
         "n_total AS n_rows",
@@ -76,11 +74,12 @@ def first_best(cuts: DataFrame, by: Sequence[str], tolerance: float) -> DataFram
     """
     for group, order in (([*by, "feature_no", SLICE], "left_rows"), (by, "feature_no, left_rows")):
         rivals = f"PARTITION BY {', '.join(dict.fromkeys(group))} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-        cuts = cuts.selectExpr(
-            *(name for name in cuts.columns if name not in ("earlier", "bar")),
+        cuts = cuts.drop("earlier", "bar").selectExpr(
+            "*",
             f"coalesce(max(gain) OVER ({rivals} 1 PRECEDING), double('-Infinity')) AS earlier",
             f"max(gain) OVER ({rivals} UNBOUNDED FOLLOWING) - {tolerance}D AS bar",
-        ).where("gain > earlier AND gain >= bar")
+        )
+        cuts = cuts.where("gain > earlier AND gain >= bar")
     return cuts.where("earlier < bar").drop("earlier", "bar")
 
 

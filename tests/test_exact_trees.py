@@ -1,7 +1,6 @@
 import pytest
 
 from spinney.formula import Formula
-from spinney.operators import ordering
 from spinney.plans.firms import models as firm_models
 from spinney.plans.loans.models import loan_default_tree
 from spinney.schemas import FIRM_FORMULA, LOAN_FORMULA
@@ -38,9 +37,11 @@ def test_entropy_tree_equals_brute_force(spark, request, tables):
     assert_same_rows(collected(nodes), only(expected, nodes.columns))
 
 
-def test_nodes_too_large_for_one_window_give_the_same_tree(spark, odd_dir, many_partitions, monkeypatch):
-    monkeypatch.setattr(ordering, "WINDOW_ROWS", 0)
-    spec = TreeSpec(max_depth=3, min_leaf=3)
+@pytest.mark.parametrize("spec", [TreeSpec(max_depth=3, min_leaf=3), TreeSpec(max_depth=2, criterion="entropy")])
+def test_the_way_for_large_nodes_gives_the_same_tree(spark, odd_dir, many_partitions, monkeypatch, spec):
+    monkeypatch.setattr("spinney.operators.ordering.WINDOW_ROWS", 0)
+    monkeypatch.setattr("spinney.trees.exact.SCREENED_VALUES", 0)
+    monkeypatch.setattr("spinney.trees.screening._BAND", "rint(4 * cbrt(value))")
     expected = brute_force.grow(frame(odd_dir, "loans").dropna().to_dict("records"), LOAN_FORMULA, spec)
     nodes = grow_exact_tree(spark.read.parquet(f"{odd_dir}/loans.parquet"), LOAN_FORMULA, spec)
     assert_same_rows(collected(nodes), only(expected, nodes.columns))

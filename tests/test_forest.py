@@ -174,6 +174,11 @@ def test_one_class_gives_trees_without_splits(table):
     assert {(row.importance, row.scaled_importance) for row in forest_importance(forest).collect()} == {(0, None)}
 
 
+def test_a_tree_with_an_empty_sample_predicts_the_overall_rate(spark):
+    row = spark.createDataFrame([ROWS[0] | {"y": 1}], SCHEMA)
+    assert fit_forest(row, FORMULA, seed=1, n_trees=20).predict_proba(row).collect() == [(ROWS[0]["id"], 20, 1.0)]
+
+
 def test_coarse_bins_pool_rare_levels_on_the_right(table):
     binning = fit_binning(table, FORMULA, max_bins=4)
     assert [len(binning.edges[name]) for name in ("a", "constant", "empty")] == [3, 0, 0]
