@@ -19,7 +19,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         about = inspect.getdoc(function).replace("%", "%%")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--input", required=True, help="folder of the input tables, each NAME.parquet or NAME.csv")
-        command.add_argument("--output", required=True, dest="output_dir", help="folder for the result and all else written")
+        command.add_argument("--output", required=True, dest="output_dir", help="folder for all that is written")
         if "strict" in inspect.signature(function).parameters:
             command.add_argument("--strict", action="store_true", help="fail instead of reporting")
     options = vars(parser.parse_args(arguments))

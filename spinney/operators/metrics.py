@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinney.operators.columns import for_each
+from spinney.operators.columns import for_each, quoted
 from spinney.operators.ordering import running_totals
 
 CONFUSION = ("tp", "fp", "tn", "fn")
@@ -27,8 +27,10 @@ def confusion_counts(scored: DataFrame, label: str, predicted: str = "predicted"
 
 
 def confusion_aggregates(label: str, predicted: str = "predicted") -> list[Column]:
-    cells = zip(CONFUSION, [(1, 1), (0, 1), (0, 0), (1, 0)])
-    return [F.expr(f"count_if(int({label}) = {true} AND {predicted} = {said}) AS {name}") for name, (true, said) in cells]
+    return [
+        F.expr(f"count_if(int({quoted(label)}) = {true} AND {quoted(predicted)} = {said}) AS {name}")
+        for name, (true, said) in zip(CONFUSION, [(1, 1), (0, 1), (0, 0), (1, 0)])
+    ]
 
 
 def accuracy() -> Column:
@@ -91,7 +93,9 @@ def roc_auc_of_counts(
     )
 
 
-def approximate_roc_auc(scored: DataFrame, label: str, score: str, by: Sequence[str], error: float = 0.005) -> DataFrame:
+def approximate_roc_auc(
+    scored: DataFrame, label: str, score: str, by: Sequence[str] = (), error: float = 0.005
+) -> DataFrame:
     """``roc_auc`` within ``error``, from one pass that shuffles only a quantile sketch per class.
 
     Each class is replaced by m evenly spaced quantiles. That moves its distribution function by at

@@ -105,7 +105,7 @@ def frequent_values(rows: DataFrame, names: Sequence[str], min_share: float) ->
     A frequent-items sketch names at most 2 / ``min_share`` candidates per column, by their hashes,
     and only those are counted.
     """
-    digests = rows.select(*(F.xxhash64(quoted(name)).alias(f"digest_{position}") for position, name in enumerate(names)))
+    digests = rows.select(*(F.xxhash64(quoted(name)).alias(f"digest_{k}") for k, name in enumerate(names)))
     sketch = digests.freqItems(digests.columns, min_share / 2)
     candidates = sketch.select(F.explode(F.concat(*sketch.columns)).alias("digest"))
     cells = melt(rows, names).dropna().withColumn("digest", F.xxhash64("value"))

@@ -91,7 +91,8 @@ def _tukey_boxes(counts: DataFrame) -> DataFrame:
 def _beside_fences(values: DataFrame, boxes: DataFrame) -> DataFrame:
     reach = f"{WHISKER_REACH}D * (upper_hinge - lower_hinge)"
     fences = boxes.selectExpr("*", f"lower_hinge - {reach} AS lower_fence", f"upper_hinge + {reach} AS upper_fence")
-    return values.join(F.broadcast(fences), "column_name").selectExpr("*", "value BETWEEN lower_fence AND upper_fence AS inside")
+    inside = F.expr("value BETWEEN lower_fence AND upper_fence")
+    return values.join(F.broadcast(fences), "column_name").withColumn("inside", inside)
 
 
 def _with_whiskers(counts: DataFrame, boxes: DataFrame, names: Sequence[str]) -> DataFrame:

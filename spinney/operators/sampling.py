@@ -139,9 +139,8 @@ def _find_cuts(rows: DataFrame, id_column: str, draws: list[_Draw]) -> int:
     while draws:
         ranges = (f"({k}, {d.seed}L, {d.stream}L, {d.low}L, {d.cut}, {d.next_bits})" for k, d in enumerate(draws))
         counts = (
-            rows.selectExpr(
-                f"{quoted(id_column)} AS id", f"inline(array({', '.join(ranges)})) AS (draw, seed, stream, low, high, bits)"
-            )
+            rows.selectExpr(f"{quoted(id_column)} AS id")
+            .selectExpr("*", f"inline(array({', '.join(ranges)})) AS (draw, seed, stream, low, high, bits)")
             .selectExpr("*", f"{_ticket('seed', 'stream', 'id')} AS ticket")
             .where("ticket BETWEEN low AND high")
             .groupBy("draw", F.expr("shiftright(ticket, bits)"))

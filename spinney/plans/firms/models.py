@@ -1,79 +1,75 @@
-"""Trees and ensembles that predict bankruptcy, and the study that compares them."""
+"""Single splits and single trees that predict bankruptcy."""
 
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.jobs import job
-from spinney.operators.joins import stack
-from spinney.operators.metrics import compare_models, roc_auc
-from spinney.operators.profiling import describe_columns
+from spinney.operators.metrics import roc_auc
 from spinney.operators.sampling import rows_of
-from spinney.parallel import side_by_side
-from spinney.plans.firms.datasets import all_firms, labelled_firms, with_test_split, with_three_splits
+from spinney.plans.firms.datasets import LABEL, labelled_firms, with_scores, with_three_splits
 from spinney.schemas import FIRM_FORMULA
 from spinney.sources.output import Output
-from spinney.sources.tables import LABELLED
 from spinney.storage import checkpoint
-from spinney.trees.binning import fit_binning
 from spinney.trees.exact import grow_exact_tree
-from spinney.trees.fitting import ENSEMBLE_BINS, N_TREES, fit_bagging, fit_forest, fit_tree, oob_scores, settings_table
+from spinney.trees.fitting import fit_tree, settings_table
 from spinney.trees.forest import Forest
 from spinney.trees.guided_search import GuidedSearch, budgeted_search
-from spinney.trees.importance import forest_importance
 from spinney.trees.spec import TreeSpec
 from spinney.trees.splits import best_splits
 
-# The seeds of the trial trees, the search, the refitted tree, bagging and the forest.
-TRIAL_SEED, SEARCH_SEED, REFIT_SEED, BAGGING_SEED, FOREST_SEED = 2345, 3456, 4567, 5678, 6789
+# The seeds of the trial trees, of the search and of the refitted tree.
+TRIAL_SEED, SEARCH_SEED, REFIT_SEED = 2345, 3456, 4567
 N_TRIALS = 500
+SEARCH_BINS = 63
 ENTROPY_TREE = TreeSpec(criterion="entropy", max_depth=6, min_split=20, min_leaf=10, min_gain=0.001)
 RANDOM_SPLIT_TREE = TreeSpec(splitter="random", max_depth=10, min_split=20, min_leaf=10, seed=TRIAL_SEED)
 # Gains per firm that are closer than this count as equal.
 GAIN_TOLERANCE = 1e-12
-LABEL = FIRM_FORMULA.label
 
 
 def search_firms(firms: DataFrame, n_trials: int) -> GuidedSearch:
     train, validation = rows_of(firms, "train"), rows_of(firms, "validation")
-    return budgeted_search(train, validation, FIRM_FORMULA, SEARCH_SEED, TRIAL_SEED, n_trials=n_trials, bins=ENSEMBLE_BINS)
+    return budgeted_search(
+        train, validation, FIRM_FORMULA, seed=SEARCH_SEED, tree_seed=TRIAL_SEED, n_trials=n_trials, bins=SEARCH_BINS
+    )
 
 
 def refit_best(firms: DataFrame, search: GuidedSearch) -> Forest:
     """The winning settings, fitted on the training and the validation firms together."""
     spec = replace(search.best, seed=REFIT_SEED)
-    return fit_tree(rows_of(firms, "train", "validation"), FIRM_FORMULA, spec, surrogates=0, bins=ENSEMBLE_BINS)
-
-
-def _with_scores(firms: DataFrame, scores: DataFrame) -> DataFrame:
-    return firms.select("firm_id", LABEL, "split").join(scores.drop("n_trees"), "firm_id")
+    return fit_tree(rows_of(firms, "train", "validation"), FIRM_FORMULA, spec, surrogates=0, bins=SEARCH_BINS)
 
 
 @job
 def firm_best_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best threshold of each feature under Gini and under entropy."""
     firms = labelled_firms(spark, data_dir)
-    return best_splits(firms, FIRM_FORMULA, ("gini", "entropy"), per_row=True, tolerance=GAIN_TOLERANCE).drop("left_levels")
+    splits = best_splits(firms, FIRM_FORMULA, ("gini", "entropy"), per_row=True, tolerance=GAIN_TOLERANCE)
+    return splits.drop("left_levels")
 
 
 @job
 def firm_entropy_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of an exact entropy tree with a minimum weighted gain, on the complete labelled firms."""
-    return grow_exact_tree(labelled_firms(spark, data_dir), FIRM_FORMULA, ENTROPY_TREE, GAIN_TOLERANCE).drop("left_levels")
+    firms = labelled_firms(spark, data_dir)
+    return grow_exact_tree(firms, FIRM_FORMULA, ENTROPY_TREE, GAIN_TOLERANCE).drop("left_levels")
 
 
 @job
 def firm_random_split_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of a tree that tries one random threshold per feature, on the complete labelled firms."""
-    return grow_exact_tree(labelled_firms(spark, data_dir), FIRM_FORMULA, RANDOM_SPLIT_TREE).drop("left_levels", "gain")
+    firms = labelled_firms(spark, data_dir)
+    return grow_exact_tree(firms, FIRM_FORMULA, RANDOM_SPLIT_TREE).drop("left_levels", "gain")
 
 
 @job
-def firm_tree_search(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trials: int = N_TRIALS) -> DataFrame:
+def firm_tree_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trials: int = N_TRIALS
+) -> DataFrame:
     """Searches tree settings in 500 trials, later ones guided by earlier results; writes ``best_settings``."""
     search = search_firms(with_three_splits(checkpoint(labelled_firms(spark, data_dir))), n_trials)
     Output(spark, output_dir, "firm_tree_search").table("best_settings", settings_table(spark, search.best))
@@ -90,83 +86,8 @@ def firm_tuned_tree_scores(
     """
     firms = with_three_splits(checkpoint(labelled_firms(spark, data_dir)))
     search = search_firms(firms, n_trials)
+    scored = checkpoint(with_scores(firms, refit_best(firms, search).predict_leaf(firms)))
+    output = Output(spark, output_dir, "firm_tuned_tree_scores")
+    output.tables(best_settings=settings_table(spark, search.best), test_auc=roc_auc(rows_of(scored, "test"), LABEL))
     limits = {"max_depth": F.lit(search.best.max_depth), "min_leaf": F.lit(search.best.min_leaf)}
-    scored = checkpoint(_with_scores(firms, refit_best(firms, search).predict_leaf(firms)))
-    Output(spark, output_dir, "firm_tuned_tree_scores").tables(
-        best_settings=settings_table(spark, search.best), test_auc=roc_auc(rows_of(scored, "test"), LABEL)
-    )
     return scored.withColumns(limits).select("firm_id", LABEL, "split", *limits, "leaf", "probability")
-
-
-@job
-def firm_bagging_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trees: int = N_TREES) -> DataFrame:
-    """Fits 500 bagged trees, scores the fitted and the withheld firms, and writes ``test_auc``."""
-    fit = partial(fit_bagging, formula=FIRM_FORMULA, seed=BAGGING_SEED, n_trees=n_trees)
-    return _holdout_scores(labelled_firms(spark, data_dir), fit, Output(spark, output_dir, "firm_bagging_scores"))
-
-
-@job
-def firm_forest_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trees: int = N_TREES) -> DataFrame:
-    """Fits a random forest of 500 trees, scores the fitted and the withheld firms, and writes ``test_auc``."""
-    fit = partial(fit_forest, formula=FIRM_FORMULA, seed=FOREST_SEED, n_trees=n_trees)
-    return _holdout_scores(labelled_firms(spark, data_dir), fit, Output(spark, output_dir, "firm_forest_scores"))
-
-
-def _holdout_scores(firms: DataFrame, fit, output: Output) -> DataFrame:
-    firms = with_test_split(checkpoint(firms))
-    scored = checkpoint(_with_scores(firms, fit(rows_of(firms, "fit")).predict_proba(firms)))
-    output.table("test_auc", roc_auc(rows_of(scored, "test"), LABEL))
-    return scored
-
-
-@job
-def firm_forest_oob(spark: SparkSession, data_dir: str, n_trees: int = N_TREES) -> DataFrame:
-    """Judges a random forest without a test set, scoring each firm only by the trees that never saw it."""
-    firms = checkpoint(labelled_firms(spark, data_dir))
-    scored = checkpoint(oob_scores(fit_forest(firms, FIRM_FORMULA, FOREST_SEED, n_trees), firms))
-    return scored.withColumn("auc", F.lit(roc_auc(scored, LABEL).first().auc).cast("double"))
-
-
-@job
-def firm_forest_importance(spark: SparkSession, data_dir: str, n_trees: int = N_TREES) -> DataFrame:
-    """The ten features that matter most to a random forest on the firms, scaled to a maximum of 100."""
-    return forest_importance(fit_forest(checkpoint(labelled_firms(spark, data_dir)), FIRM_FORMULA, FOREST_SEED, n_trees))
-
-
-@job
-def firm_ensemble_study(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trees: int = N_TREES, n_trials: int = N_TRIALS
-) -> DataFrame:
-    """The whole bankruptcy study: a tuned tree, bagging and a random forest, compared by ROC AUC on one split.
-
-    Writes ``left_out``, ``variables``, ``trials``, ``best_settings``, ``test_scores`` and ``forest_importance``.
-    """
-    firms = with_three_splits(checkpoint(labelled_firms(spark, data_dir)))
-    fit, test = rows_of(firms, "train", "validation"), rows_of(firms, "test")
-    bins = fit_binning(fit, FIRM_FORMULA, ENSEMBLE_BINS)
-
-    def tune() -> tuple[GuidedSearch, Forest]:
-        search = search_firms(firms, n_trials)
-        return search, refit_best(firms, search)
-
-    (search, tree), forest, bagging = side_by_side(
-        spark,
-        tune,
-        partial(fit_forest, fit, FIRM_FORMULA, FOREST_SEED, n_trees, bins=bins),
-        partial(fit_bagging, fit, FIRM_FORMULA, BAGGING_SEED, n_trees, bins=bins),
-    )
-    models = {"best_tree": tree, "bagging": bagging, "forest": forest}
-    scores = {name: _with_scores(test, model.predict_proba(test)) for name, model in models.items()}
-    scores["forest_oob"] = _with_scores(fit, forest.predict_proba(fit, out_of_bag=True))
-    scored = checkpoint(stack(scores, "model"))
-
-    Output(spark, output_dir, "firm_ensemble_study").tables(
-        left_out=all_firms(spark, data_dir).where(F.col("status") != LABELLED).select("firm_id", "status"),
-        variables=describe_columns(firms.drop("split")),
-        trials=search.trials,
-        best_settings=settings_table(spark, search.best),
-        test_scores=rows_of(scored, "test").groupBy("firm_id", LABEL).pivot("model", list(models)).agg(F.first("probability")),
-        forest_importance=forest_importance(forest),
-    )
-    compared = compare_models(scored, scores, LABEL).withColumn("fit_rows", F.lit(fit.count()).cast("bigint"))
-    return compared.selectExpr("model", "fit_rows", "positives + negatives AS scored_rows", "positives", "auc")

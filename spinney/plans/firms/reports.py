@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +33,11 @@ def firm_variable_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.expr("declared_type = 'binary' AND NOT is_binary"), "not_binary")
         .otherwise("ok")
     )
-    variables = declared.join(delivered.withColumnRenamed("column_name", "variable_name"), "variable_name", "full")
-    return variables.select("variable_name", "variable_role", "declared_type", "n_rows", "n_missing", finding.alias("finding"))
+    return (
+        declared.join(delivered.withColumnRenamed("column_name", "variable_name"), "variable_name", "full")
+        .withColumn("finding", finding)
+        .select("variable_name", "variable_role", "declared_type", "n_rows", "n_missing", "finding")
+    )
 
 
 @job
@@ -61,6 +66,6 @@ def firm_feature_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return _screen(labelled_firms(spark, data_dir), approximate_roc_auc)
 
 
-def _screen(firms: DataFrame, measure) -> DataFrame:
+def _screen(firms: DataFrame, measure: Callable[..., DataFrame]) -> DataFrame:
     aucs = measure(melt_numbers(firms, FEATURES, [LABEL]), LABEL, "value", ["column_name"])
     return for_each(aucs.withColumnRenamed("column_name", "feature"), {"feature": FEATURES}, ["positives", "negatives"])

@@ -25,5 +25,5 @@ LABEL_BALANCE_SQL = " UNION ALL ".join(
 @job
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How balanced the label is among the plays, the loans and the firms."""
-    balances = {name: profiling.label_balance(read_table(spark, data_dir, name), label) for name, label in LABELS.items()}
-    return stack(balances, "source")
+    tables = {name: read_table(spark, data_dir, name) for name in LABELS}
+    return stack({name: profiling.label_balance(tables[name], label) for name, label in LABELS.items()}, "source")

@@ -32,6 +32,11 @@ def split_labelled_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_split(read_loans(spark, data_dir).dropna(subset=LOAN_FORMULA.label))
 
 
+def split_complete_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loans without any missing value, with a ``split`` of their own."""
+    return with_split(read_loans(spark, data_dir).dropna())
+
+
 def blanked_copies(loans: DataFrame, percents: Sequence[int] = MISSING_PERCENTS) -> DataFrame:
     return inject_missing(loans, LOAN_FORMULA.id, LOAN_FORMULA.features, percents, SEED)
 

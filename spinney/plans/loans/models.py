@@ -13,22 +13,27 @@ from spinney.operators.encoding import OneHot
 from spinney.operators.joins import union_rows
 from spinney.operators.metrics import classification_report, confusion_matrix, roc_auc
 from spinney.operators.sampling import rows_of
-from spinney.plans.loans.datasets import read_loans, split_labelled_loans, with_split
+from spinney.plans.loans.datasets import read_loans, split_complete_loans, split_labelled_loans
 from spinney.schemas import LOAN_FORMULA
 from spinney.sources.output import Output
 from spinney.storage import checkpoint
 from spinney.trees.exact import grow_exact_tree
 from spinney.trees.fitting import fit_tree, settings_table
 from spinney.trees.forest import Forest
-from spinney.trees.saved import pack_trees
 from spinney.trees.spec import DEFAULT_TREE, TreeSpec
 from spinney.trees.splits import best_splits, surrogate_splits
+from spinney.trees.store import save_forest
 
 # The limits that an earlier grid search chose.
 SIZE_LIMITED_TREE = TreeSpec(max_depth=20, min_split=1, min_leaf=10)
 # The second cut of the loan tree, on the loan's amount over the yearly income.
 INCOME_SHARE_CUT = 0.26
 LABEL = LOAN_FORMULA.label
+_RULE = ("feature", "threshold", "left_levels")
+
+
+def fit_default_tree(loans: DataFrame) -> Forest:
+    return fit_tree(rows_of(loans, "train"), LOAN_FORMULA, DEFAULT_TREE)
 
 
 def tree_scores(tree: Forest, loans: DataFrame) -> DataFrame:
@@ -70,19 +75,18 @@ def loan_missing_value_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of the default tree on all labelled loans, with surrogate splits for missing values."""
     nodes = fit_tree(read_loans(spark, data_dir), LOAN_FORMULA).nodes()
     surrogates = F.transform("surrogates", lambda rule: rule.dropFields("gain")).alias("surrogates")
-    return nodes.select("node", "feature", "threshold", "left_levels", "missing_left", surrogates, "n_rows", "positives")
+    return nodes.select("node", *_RULE, "missing_left", surrogates, "n_rows", "positives")
 
 
 @job
 def loan_size_limited_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The nodes of a deep tree on the complete loans, limited only by size.
 
-    Writes it as ``tree``, in the stored form that ``SavedModels`` scores with.
+    Saves it as ``tree``, which ``load_forest`` reads back for scoring.
     """
-    nodes = checkpoint(fit_tree(read_loans(spark, data_dir).dropna(), LOAN_FORMULA, SIZE_LIMITED_TREE).nodes())
-    stored = pack_trees(nodes.withColumn("model", F.lit("size_limited")))
-    Output(spark, output_dir, "loan_size_limited_tree").table("tree", stored)
-    return nodes.select("node", "depth", "feature", "threshold", "left_levels", "n_rows", "positives")
+    tree = fit_tree(read_loans(spark, data_dir).dropna(), LOAN_FORMULA, SIZE_LIMITED_TREE)
+    save_forest(tree, Output(spark, output_dir, "loan_size_limited_tree"), "tree")
+    return tree.nodes().select("node", "depth", *_RULE, "n_rows", "positives")
 
 
 @job
@@ -92,7 +96,7 @@ def loan_baseline_tree_scores(spark: SparkSession, data_dir: str, output_dir: st
     Writes ``settings``, ``nodes``, ``test_confusion_matrix`` and ``test_metrics``.
     """
     loans = split_labelled_loans(spark, data_dir)
-    tree = fit_tree(rows_of(loans, "train"), LOAN_FORMULA)
+    tree = fit_default_tree(loans)
     scored = checkpoint(tree_scores(tree, loans))
     Output(spark, output_dir, "loan_baseline_tree_scores").tables(
         settings=settings_table(spark, DEFAULT_TREE),
@@ -116,7 +120,7 @@ def logistic_scores(loans: DataFrame) -> DataFrame:
 @job
 def loan_logistic_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scores the complete loans with a logistic regression on one-hot features, and writes ``test_metrics``."""
-    scored = checkpoint(logistic_scores(with_split(read_loans(spark, data_dir).dropna())))
+    scored = checkpoint(logistic_scores(split_complete_loans(spark, data_dir)))
     test = rows_of(scored, "test")
     ranking = roc_auc(test, LABEL, by=["split"]).selectExpr("split", "auc AS roc_auc")
     metrics = classification_report(test, LABEL, by=["split"]).join(ranking, "split")

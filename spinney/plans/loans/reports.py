@@ -67,4 +67,5 @@ def loan_default_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of applicants with an earlier default, with printable percentage labels."""
     defaulted = F.col("previous_loan_defaults_on_file") == "Yes"
     counts = profiling.conditional_count(read_loans(spark, data_dir), defaulted, "has defaulted", "Never defaulted")
-    return counts.withColumn("percent", profiling.share_of_total("n_rows")).withColumn("label", percent_label(F.col("percent")))
+    shares = counts.withColumn("percent", profiling.share_of_total("n_rows"))
+    return shares.withColumn("label", percent_label(F.col("percent")))

@@ -62,7 +62,7 @@ LOAN_OUTLIER_ROWS_SQL = f"""
 LOAN_CATEGORY_COUNTS_SQL = f"""
     WITH {_CELLS}
     SELECT column_name,
-           if(level IS NULL, 0, row_number() OVER (PARTITION BY column_name ORDER BY level NULLS LAST))::INT AS level_no,
+           if(level IS NULL, 0, row_number() OVER (PARTITION BY column_name ORDER BY level))::INT AS level_no,
            level AS category, count(*) AS n_rows, 100 * count(*) / (SELECT count(*) FROM loans) AS percent,
            avg(loan_status) AS positive_rate
     FROM cells WHERE kind = 'nominal' GROUP BY column_name, level

@@ -1,198 +1,110 @@
-"""Grid searches for the loan tree, the missing-data experiment, and the study that ties them together."""
+"""The grid search for the loan tree, and what follows from its winner."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spinney.functions.probabilities import predict_class
 from spinney.jobs import job
-from spinney.operators.columns import literal_table, spread
 from spinney.operators.joins import stack
-from spinney.operators.metrics import CONFUSION, classification_report, confusion_counts, hard_label_auc
-from spinney.operators.profiling import label_balance
+from spinney.operators.metrics import classification_report, roc_auc
 from spinney.operators.sampling import rows_of
 from spinney.parallel import side_by_side
-from spinney.plans.loans import reports
-from spinney.plans.loans.datasets import MISSING_PERCENTS, blanked_copies, read_loans, split_labelled_loans
-from spinney.plans.loans.models import LABEL, tree_scores
+from spinney.plans.loans.datasets import split_complete_loans, split_labelled_loans
+from spinney.plans.loans.models import LABEL, fit_default_tree, logistic_scores, tree_scores
 from spinney.schemas import LOAN_FORMULA
 from spinney.sources.output import Output
 from spinney.storage import checkpoint
-from spinney.trees.binning import fit_binning
-from spinney.trees.fitting import fit_tree
 from spinney.trees.forest import Forest
-from spinney.trees.grid_search import LIMITS, Grid, GridSearch, auc_by_parameter, grid_search
+from spinney.trees.grid_search import FULL_GRID, LIMITS, Grid, GridSearch, auc_by_parameter, grid_search
 from spinney.trees.importance import tree_importance
-from spinney.trees.node_tables import node_summary
 from spinney.trees.pruning import complexity_table
-from spinney.trees.spec import DEFAULT_TREE
 
 # The complexity at which the tuned tree is pruned back to a readable size.
 PRUNING_COMPLEXITY = 0.00258133
-# The complexity table stops here, which bounds the splits that one task has to order.
+# The complexity table of a fitted tree stops here, which bounds the splits that one task has to order.
 LOWEST_COMPLEXITY = 1e-5
-_LIMIT_SCHEMA = ", ".join(f"{name} int" for name in LIMITS)
-
-
-@dataclass(frozen=True)
-class Candidate:
-    """A fitted tree, the limits it was grown under, and the loans to test it on."""
-
-    tree: Forest
-    limits: tuple[int, int, int]
-    test: DataFrame
-
-
-class MissingnessExperiment:
-    """One grid search per blanked copy of the loans, the untouched copy 0 included, all on one split."""
-
-    def __init__(self, loans: DataFrame, grid: Grid):
-        self.percents = (0, *MISSING_PERCENTS)
-        self.copies, bins = side_by_side(
-            loans.sparkSession,
-            lambda: checkpoint(blanked_copies(spread(loans), self.percents).drop("blanked")),
-            partial(fit_binning, rows_of(loans, "train"), LOAN_FORMULA),
-        )
-        train, validation = rows_of(self.copies, "train"), rows_of(self.copies, "validation")
-        self.search = grid_search(train, validation, LOAN_FORMULA, grid, "missing_pct", self.percents, bins)
-
-    @property
-    def trials(self) -> DataFrame:
-        return self.search.trials.withColumnRenamed("part", "missing_pct")
-
-    def winner(self, percent: int, refit_on: str = "clean") -> Candidate:
-        """A copy's best limits, fitted on the 'clean' or the 'masked' training loans, with its blanked test loans."""
-        best = self.search.winners[percent]
-        tree = self.search.tree(best, {"clean": 0, "masked": percent}[refit_on])
-        test = rows_of(self.copies, "test").where(F.col("missing_pct") == percent)
-        return Candidate(tree, tuple(best[name] for name in LIMITS), test)
-
-
-def evaluate(spark: SparkSession, candidates: Mapping[tuple, Candidate], key_schema: str) -> DataFrame:
-    """Per candidate: its key, its limits, its test confusion counts and the AUC of its predicted classes."""
-    leaves = {number: entry.tree.leaves(entry.test, ["label", "probability"]) for number, entry in enumerate(candidates.values())}
-    scored = stack(leaves, "number").withColumn("predicted", predict_class())
-    listed = [(number, *key, *entry.limits) for number, (key, entry) in enumerate(candidates.items())]
-    described = literal_table(spark, listed, f"number int, {key_schema}, {_LIMIT_SCHEMA}")
-    return (
-        described.join(confusion_counts(scored, "label", by=["number"]), "number", "left")
-        .fillna(0, list(CONFUSION))
-        .select(*described.columns[1:], F.expr("tp + fp + tn + fn AS test_rows"), *CONFUSION, hard_label_auc().alias("auc"))
-    )
 
 
 def search_loans(loans: DataFrame, grid: Grid) -> GridSearch:
     return grid_search(rows_of(loans, "train"), rows_of(loans, "validation"), LOAN_FORMULA, grid)
 
 
+def fit_tuned_tree(loans: DataFrame, grid: Grid) -> Forest:
+    search = search_loans(loans, grid)
+    return search.tree(search.winners[0])
+
+
 def ranked_importance(nodes: Mapping[str, DataFrame]) -> DataFrame:
     """Per model and feature: its gains, its ``share`` of the model's total and its ``place``."""
-    importance = tree_importance(stack(nodes, "model"), nodes, LOAN_FORMULA.features)
     in_model = Window.partitionBy("model")
-    return importance.withColumns(
-        {
-            "share": F.try_divide("importance", F.sum("importance").over(in_model)),
-            "place": F.row_number().over(in_model.orderBy(F.desc("importance"), "feature")),
-        }
+    return (
+        tree_importance(stack(nodes, "model"), nodes, LOAN_FORMULA.features)
+        .withColumn("share", F.try_divide("importance", F.sum("importance").over(in_model)))
+        .withColumn("place", F.row_number().over(in_model.orderBy(F.desc("importance"), "feature")))
     )
 
 
 @job
-def loan_grid_search(spark: SparkSession, data_dir: str, grid: Grid = Grid()) -> DataFrame:
+def loan_grid_search(spark: SparkSession, data_dir: str, grid: Grid = FULL_GRID) -> DataFrame:
     """Scores all 8,750 combinations of depth, minimum split and leaf size on the validation loans."""
     return search_loans(split_labelled_loans(spark, data_dir), grid).trials.drop("part")
 
 
 @job
-def loan_auc_by_parameter(spark: SparkSession, data_dir: str, grid: Grid = Grid()) -> DataFrame:
+def loan_auc_by_parameter(spark: SparkSession, data_dir: str, grid: Grid = FULL_GRID) -> DataFrame:
     """How validation AUC varies with each tree limit across the whole grid search."""
     return auc_by_parameter(loan_grid_search(spark, data_dir, grid))
 
 
 @job
-def loan_tuned_tree_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = Grid()) -> DataFrame:
+def loan_tuned_tree_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = FULL_GRID
+) -> DataFrame:
     """Scores every labelled loan with the winner of the grid search, and writes its ``metrics`` per split."""
-    loans = split_labelled_loans(spark, data_dir)
+    loans, output = split_labelled_loans(spark, data_dir), Output(spark, output_dir, "loan_tuned_tree_scores")
     search = search_loans(loans, grid)
     best = search.winners[0]
     scored = tree_scores(search.tree(best), loans).withColumns({name: F.lit(best[name]) for name in LIMITS})
     scored = checkpoint(scored.select("loan_id", LABEL, "split", *LIMITS, "leaf", "probability", "predicted"))
-    Output(spark, output_dir, "loan_tuned_tree_scores").table("metrics", classification_report(scored, LABEL, by=["split", *LIMITS]))
+    output.table("metrics", classification_report(scored, LABEL, by=["split", *LIMITS]))
     return scored
 
 
 @job
-def loan_importance_comparison(spark: SparkSession, data_dir: str, grid: Grid = Grid()) -> DataFrame:
+def loan_tuned_tree_complexity(spark: SparkSession, data_dir: str, grid: Grid = FULL_GRID) -> DataFrame:
+    """The nested pruned versions of the tuned tree with their size and training error, to choose how far to prune."""
+    tree = fit_tuned_tree(split_labelled_loans(spark, data_dir), grid)
+    return complexity_table(checkpoint(tree.nodes()), LOWEST_COMPLEXITY).drop("tree_id")
+
+
+@job
+def loan_importance_comparison(spark: SparkSession, data_dir: str, grid: Grid = FULL_GRID) -> DataFrame:
     """Each feature's importance and place in the default and the tuned tree, with credit for surrogates.
 
     ``places_gained`` is positive for a feature that ranks higher in the tuned tree.
     """
     loans = split_labelled_loans(spark, data_dir)
-    base, search = side_by_side(spark, partial(fit_tree, rows_of(loans, "train"), LOAN_FORMULA), partial(search_loans, loans, grid))
-    nodes = {"default": base.nodes(), "tuned": search.tree(search.winners[0]).nodes()}
+    default, tuned = side_by_side(spark, partial(fit_default_tree, loans), partial(fit_tuned_tree, loans, grid))
+    nodes = {"default": default.nodes(), "tuned": tuned.nodes()}
     measures = (F.first(name).alias(name) for name in ("importance", "surrogate_gain", "share", "place"))
     compared = ranked_importance(nodes).groupBy("feature").pivot("model", list(nodes)).agg(*measures)
     return compared.withColumn("places_gained", F.col("default_place") - F.col("tuned_place"))
 
 
 @job
-def loan_missingness_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = Grid()) -> DataFrame:
-    """How a tuned tree degrades when 20, 50 or 75% of every feature is missing; writes all ``trials``."""
-    experiment = MissingnessExperiment(split_labelled_loans(spark, data_dir), grid)
-    Output(spark, output_dir, "loan_missingness_curve").table("trials", experiment.trials)
-    cases = [(percent, refit_on) for percent in experiment.percents for refit_on in ("clean", "masked")]
-    return evaluate(spark, {case: experiment.winner(*case) for case in cases}, "missing_pct int, refit_on string")
-
-
-@job
-def loan_tree_study(spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = Grid()) -> DataFrame:
-    """The whole loan study: profile, default tree, grid search, pruning, importances and missing data.
-
-    Returns the test results of six trees. Writes the profile (``missing_cells``, ``moments``,
-    ``box_stats``, ``category_counts``, ``default_share``, ``label_balance``), ``trials``, ``base_nodes``,
-    ``tuned_nodes``, ``pruned_nodes``, ``base_metrics``, ``complexity_table`` and ``importance``.
-    """
-    loans, output = split_labelled_loans(spark, data_dir), Output(spark, output_dir, "loan_tree_study")
-    experiment, base, _ = side_by_side(
-        spark,
-        partial(MissingnessExperiment, loans, grid),
-        partial(fit_tree, rows_of(loans, "train"), LOAN_FORMULA),
-        partial(_write_profile, spark, data_dir, output),
-    )
-    tuned = experiment.winner(0)
-    candidates = {
-        "base": Candidate(base, (DEFAULT_TREE.max_depth, DEFAULT_TREE.min_split, DEFAULT_TREE.min_leaf), tuned.test),
-        "tuned": tuned,
-        "pruned": Candidate(tuned.tree.pruned(PRUNING_COMPLEXITY), tuned.limits, tuned.test),
-        **{f"missing_{percent}": experiment.winner(percent) for percent in MISSING_PERCENTS},
+def loan_model_comparison(spark: SparkSession, data_dir: str, grid: Grid = FULL_GRID) -> DataFrame:
+    """Compares the default tree, the tuned tree and logistic regression on the same complete test loans."""
+    loans = split_complete_loans(spark, data_dir)
+    test = rows_of(loans, "test")
+    scorers = {
+        "default_tree": lambda: tree_scores(fit_default_tree(loans), test).drop("leaf"),
+        "tuned_tree": lambda: tree_scores(fit_tuned_tree(loans, grid), test).drop("leaf"),
+        "logistic": lambda: rows_of(logistic_scores(loans), "test"),
     }
-    all_nodes = checkpoint(stack({model: entry.tree.nodes() for model, entry in candidates.items()}, "model").hint("rebalance"))
-    nodes = {model: all_nodes.where(F.col("model") == model).drop("model") for model in ("base", "tuned", "pruned")}
-    output.tables(
-        trials=experiment.trials,
-        base_metrics=classification_report(tree_scores(base, tuned.test), LABEL),
-        complexity_table=complexity_table(nodes["tuned"], LOWEST_COMPLEXITY),
-        importance=ranked_importance(nodes),
-        **{f"{model}_nodes": node_summary(table) for model, table in nodes.items()},
-    )
-
-    results = evaluate(spark, {(model,): entry for model, entry in candidates.items()}, "model string")
-    sizes = all_nodes.groupBy("model").agg(F.count_if(F.isnull("feature")).alias("leaves"))
-    results = results.join(sizes, "model", "left").fillna(1, ["leaves"])
-    return results.select("model", *LIMITS, "leaves", "test_rows", *CONFUSION, "auc")
-
-
-def _write_profile(spark: SparkSession, data_dir: str, output: Output) -> None:
-    output.tables(
-        missing_cells=reports.loan_missing_report(spark, data_dir),
-        moments=reports.loan_numeric_summary(spark, data_dir),
-        box_stats=reports.loan_box_stats(spark, data_dir),
-        category_counts=reports.loan_category_counts(spark, data_dir),
-        default_share=reports.loan_default_share(spark, data_dir),
-        label_balance=label_balance(read_loans(spark, data_dir), LABEL),
-    )
+    scored = checkpoint(stack(dict(zip(scorers, side_by_side(spark, *scorers.values()))), "model"))
+    ranking = roc_auc(scored, LABEL, by=["model"]).selectExpr("model", "auc AS roc_auc")
+    return classification_report(scored, LABEL, by=["model"]).join(ranking, "model")

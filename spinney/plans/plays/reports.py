@@ -48,8 +48,9 @@ def play_timestamp_validation(spark: SparkSession, data_dir: str, strict: bool =
 def play_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five cleaned rows of each play table."""
     first = stack({name: head(plays, "id") for name, plays in read_plays(spark, data_dir).items()}, "source")
-    cleaned = fill_missing(inputs.with_numeric_flags(inputs.with_calendar(first)), ["conn_country", "reason_start"])
-    return cleaned.select("source", "id", "row_no", "hour", "weekday", "month", "conn_country", "reason_start", "shuffle", "target")
+    categories = ["conn_country", "reason_start"]
+    cleaned = fill_missing(inputs.with_numeric_flags(inputs.with_calendar(first)), categories)
+    return cleaned.select("source", "id", "row_no", "hour", "weekday", "month", *categories, "shuffle", "target")
 
 
 @job
@@ -62,8 +63,8 @@ def play_calendar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def play_platform_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows how the operating system token and the phone flag, both from free device text, divide the plays."""
-    plays = read_table(spark, data_dir, LABELLED)
-    devices = count_labels(plays, "platform").withColumns({"os": leading_token("platform"), "is_iphone": inputs.is_iphone()})
+    devices = count_labels(read_table(spark, data_dir, LABELLED), "platform")
+    devices = devices.withColumns({"os": leading_token("platform"), "is_iphone": inputs.is_iphone()})
     return (
         fill_missing(devices, ["os"])
         .groupBy("os", "is_iphone")
@@ -111,6 +112,6 @@ def play_distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     sketch = F.hll_sketch_agg(F.when(F.isnotnull("track_uri"), F.xxhash64("track_uri")), DISTINCT_SKETCH_BITS)
     plays = read_all_plays(spark, data_dir).withColumn("period", calendar_period("ts", "month"))
     months = plays.groupBy("period").agg(F.count("*").alias("n_plays"), sketch.alias("sketch"))
-    overall = months.selectExpr("'all' AS period", "coalesce(sum(n_plays), 0) AS n_plays", "hll_union_agg(sketch) AS sketch")
-    estimates = months.unionByName(overall).selectExpr("period", "n_plays", "hll_sketch_estimate(sketch) AS n_keys")
+    overall = months.selectExpr("'all'", "coalesce(sum(n_plays), 0)", "hll_union_agg(sketch)")
+    estimates = months.union(overall).selectExpr("period", "n_plays", "hll_sketch_estimate(sketch) AS n_keys")
     return estimates.withColumn("calls", F.ceil(F.col("n_keys") / KEYS_PER_CALL))

@@ -20,7 +20,10 @@ DERIVED = f"""
         )
     )
 """
-REASONS = "(SELECT list_append(coalesce(list(DISTINCT reason_start ORDER BY reason_start), []), NULL) FROM plays WHERE reason_start NOTNULL)"
+REASONS = """(
+    SELECT list_append(coalesce(list(DISTINCT reason_start ORDER BY reason_start), []), NULL)
+    FROM plays WHERE reason_start IS NOT NULL
+)"""
 REASON_FLAGS = "[(level IS NOT DISTINCT FROM reason_start)::INT FOR level IN levels]"
 
 NAME_COUNTS_SQL = " UNION ALL ".join(
@@ -103,7 +106,11 @@ _VOCABULARY = """
 _CODES = ", ".join(
     f"""(SELECT coalesce(max(if(category = derived.{value}, code, NULL)), count(*))::INT
          FROM vocabulary WHERE source = 'plays' AND column_name = '{column}') AS {name}_code"""
-    for name, column, value in [("platform", "platform", "os"), ("country", "conn_country", "country"), ("reason", "reason_start", "reason")]
+    for name, column, value in [
+        ("platform", "platform", "os"),
+        ("country", "conn_country", "country"),
+        ("reason", "reason_start", "reason"),
+    ]
 )
 
 PLAY_LOGISTIC_FEATURES_SQL = f"""

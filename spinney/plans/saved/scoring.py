@@ -18,7 +18,7 @@ from spinney.sources.output import Output
 from spinney.sources.tables import read_table
 from spinney.storage import checkpoint
 from spinney.trees import importance
-from spinney.trees.grid_search import Grid
+from spinney.trees.grid_search import FULL_GRID
 from spinney.trees.node_tables import node_summary
 from spinney.trees.pruning import complexity_table, prune
 from spinney.trees.saved import NOTHING_BLANKED, SavedModels, pack_trees
@@ -52,18 +52,19 @@ def _node_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def saved_model_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scores every loan with each saved model, and writes one CSV folder per model under ``predictions``."""
-    scored = checkpoint(read_models(spark, data_dir).scores(_all_loans(spark, data_dir)).select("loan_id", "model", "probability"))
-    Output(spark, output_dir, "saved_model_scores").csv("predictions", metrics.prediction_table(scored, "loan_id", "model"), ["model"])
-    return scored.select(
-        "loan_id", "model", class_probabilities().alias("class_probabilities"), "probability", predict_class().alias("predicted")
-    )
+    scored = checkpoint(read_models(spark, data_dir).scores(_all_loans(spark, data_dir)))
+    output = Output(spark, output_dir, "saved_model_scores")
+    output.csv("predictions", metrics.prediction_table(scored, "loan_id", "model"), partition_by=["model"])
+    scored = scored.withColumns({"class_probabilities": class_probabilities(), "predicted": predict_class()})
+    return scored.select("loan_id", "model", "class_probabilities", "probability", "predicted")
 
 
 @job
 def saved_model_surrogate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores every loan using surrogate splits for missing values, and counts the moves that needed them."""
     scored = read_models(spark, data_dir).scores(_all_loans(spark, data_dir), surrogates=True)
-    return scored.select("loan_id", "model", "probability", predict_class().alias("predicted"), "surrogate_steps", "majority_steps")
+    predicted = predict_class().alias("predicted")
+    return scored.select("loan_id", "model", "probability", predicted, "surrogate_steps", "majority_steps")
 
 
 @job
@@ -125,8 +126,8 @@ def saved_model_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_depth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluates each saved model cut off at every depth from 1 to 25, and marks the best depth."""
     models = read_models(spark, data_dir)
-    scored = models.scores_by_depth(_labelled_loans(spark, data_dir), Grid.max_depth, [LABEL])
-    counts = _confusion_counts(scored, {"model": models.names, "max_depth": range(1, Grid.max_depth + 1)})
+    scored = models.scores_by_depth(_labelled_loans(spark, data_dir), FULL_GRID.max_depth, [LABEL])
+    counts = _confusion_counts(scored, {"model": models.names, "max_depth": range(1, FULL_GRID.max_depth + 1)})
     return metrics.mark_best(counts.withColumn("auc", metrics.hard_label_auc()), "max_depth", ["model"])
 
 

@@ -4,16 +4,14 @@ from spinney.schemas import LOAN_FORMULA, LOANS
 
 _NAMES = list(LOAN_FORMULA.features)
 _TEXTS = [name for name in _NAMES if LOANS[name].dataType.simpleString() == "string"]
+_NUMBERS = [name for name in _NAMES if name not in _TEXTS]
 
 
 def _sends_left(rule: str) -> str:
     """Whether a rule sends a loan left; null if the loan lacks the rule's feature or it is blanked."""
-    tests = (
-        f"WHEN '{name}' THEN "
-        + (f"list_contains({rule}.left_levels, {name})" if name in _TEXTS else f"if(isnan({name}), NULL, {name}) < {rule}.threshold")
-        for name in _NAMES
-    )
-    return f"(CASE nullif({rule}.feature, blanked) {' '.join(tests)} END)"
+    by_level = [f"WHEN '{name}' THEN list_contains({rule}.left_levels, {name})" for name in _TEXTS]
+    by_value = [f"WHEN '{name}' THEN if(isnan({name}), NULL, {name} < {rule}.threshold)" for name in _NUMBERS]
+    return f"(CASE nullif({rule}.feature, blanked) {' '.join(by_level + by_value)} END)"
 
 
 def _walk(surrogates: bool = False, blanked: tuple[str, ...] = ("none",)) -> str:
@@ -107,9 +105,9 @@ SAVED_MODEL_DEPTH_CURVE_SQL = f"""
         SELECT loan_id, loan_status, model, max_depth, (avg(probability) > 0.5)::INT AS predicted
         FROM stops WHERE max_depth BETWEEN 1 AND 25 GROUP BY ALL
     )
-    SELECT *, {_MEAN_RECALL} AS auc,
-           row_number() OVER (PARTITION BY model ORDER BY tp * (tn + fp) + tn * (tp + fn) DESC, max_depth) = 1 AS is_best
+    SELECT *, {_MEAN_RECALL} AS auc, row_number() OVER best_first = 1 AS is_best
     FROM (SELECT model, max_depth, {_CONFUSION} FROM cut GROUP BY ALL)
+    WINDOW best_first AS (PARTITION BY model ORDER BY tp * (tn + fp) + tn * (tp + fn) DESC, max_depth)
 """
 
 SAVED_MODEL_MISSING_FEATURE_IMPACT_SQL = f"""

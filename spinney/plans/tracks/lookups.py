@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -84,15 +86,24 @@ def track_dimension_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_deliveries: int = 2
 ) -> DataFrame:
     """Merges the log, in consecutive deliveries, into the stored table ``tracks``, where the newest answer wins."""
-    log = read_table(spark, data_dir, "track_responses")
-    tracks = MergeTable(spark, Output(spark, output_dir, "track_dimension_upsert").path("tracks"), newest_records, max_changes=0)
-    first, last, digest = log.selectExpr("min(response_id)", "max(response_id)", "sum(hash(response_id))").first()
-    bounds = [(first or 0) + ((last or 0) + 1 - (first or 0)) * step // n_deliveries for step in range(n_deliveries + 1)]
-    for start, end in zip(bounds, bounds[1:]):
-        tracks.merge(f"{start}_{end}_{digest}", keyed_records(log.where(F.col("response_id").between(start, end - 1))))
+    log, output = read_table(spark, data_dir, "track_responses"), Output(spark, output_dir, "track_dimension_upsert")
+    tracks = MergeTable(spark, output.path("tracks"), newest_records, max_changes=0)
+    for name, responses in _deliveries(log, n_deliveries).items():
+        tracks.merge(name, keyed_records(responses))
     return tracks.read().select(*TRACKS.names, "response_id")
 
 
+def _deliveries(log: DataFrame, n_deliveries: int) -> dict[str, DataFrame]:
+    """The whole log in order of arrival, cut into parts whose names recur only if their responses do."""
+    first, last, digest = log.selectExpr("min(response_id)", "max(response_id)", "sum(hash(response_id))").first()
+    first, end = (0, 0) if first is None else (first, last + 1)
+    bounds = [first + (end - first) * step // n_deliveries for step in range(n_deliveries + 1)]
+    return {
+        f"{low}_{high}_{digest}": log.where(F.col("response_id").between(low, high - 1))
+        for low, high in itertools.pairwise(bounds)
+    }
+
+
 @job
 def track_lookup_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged calls by month and outcome, with the keys they asked for and the tracks they returned."""

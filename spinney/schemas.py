@@ -65,7 +65,8 @@ FIRM_TARGETS = _struct(firm_id=_LONG, bankrupt=_INT)
 FIRM_VARIABLES = _struct(variable_name=_TEXT, variable_role=_TEXT, declared_type=_TEXT, allows_missing=_FLAG)
 
 _RULE = {"feature": _TEXT, "threshold": _REAL, "left_levels": T.ArrayType(_TEXT)}
-_NODE = _struct(node=_LONG, probability=_REAL, **_RULE, missing_left=_FLAG, surrogates=T.ArrayType(_struct(**_RULE, flip=_FLAG)))
+_SURROGATE = _struct(**_RULE, flip=_FLAG)
+_NODE = _struct(node=_LONG, probability=_REAL, **_RULE, missing_left=_FLAG, surrogates=T.ArrayType(_SURROGATE))
 SAVED_TREES = _struct(tree_id=_LONG, model=_TEXT, nodes=T.ArrayType(_NODE))
 
 TABLES = {

@@ -30,12 +30,11 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), options: dict | None = None) -> DataFrame:
+    def table(self, name: str, rows: DataFrame, **options: int | str) -> DataFrame:
         """Writes a Parquet table and returns it as read back, so that later steps reuse the work."""
-        path = self._replaceable(name, partition_by)
-        rows.write.mode("overwrite").options(**(options or {})).partitionBy(*partition_by).parquet(path)
-        stored = self.spark.read.schema(rows.schema).parquet(path)
-        return stored.select(*rows.columns) if partition_by else stored
+        path = self._replaceable(name)
+        rows.write.mode("overwrite").options(**options).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def tables(self, **named: DataFrame) -> dict[str, DataFrame]:
         """Writes several tables side by side."""
@@ -47,7 +46,7 @@ class Output:
         write_csv(rows, path, "overwrite", partition_by)
         return path
 
-    def _replaceable(self, name: str, partition_by: Sequence[str]) -> str:
+    def _replaceable(self, name: str, partition_by: Sequence[str] = ()) -> str:
         """The path of a result, provided that it holds nothing but an earlier Spark write."""
         own = (*_SPARK_FILE_PREFIXES, *(f"{column}=" for column in partition_by))
         if foreign := [entry for entry in list_folder(self.spark, self.path(name)) if not entry.startswith(own)]:

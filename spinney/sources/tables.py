@@ -37,7 +37,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
         if _family(actual) != _family(declared):
             raise TypeError(f"column {field.name} is {actual.simpleString()}, not {declared.simpleString()}")
         if isinstance(actual, TimestampType) and actual != declared:
-            converted[field.name] = F.expr(f"timestampadd(MICROSECOND, unix_micros({field.name}), TIMESTAMP_NTZ'1970-01-01')")
+            epoch = F.expr("TIMESTAMP_NTZ'1970-01-01'")
+            converted[field.name] = F.timestamp_add("MICROSECOND", F.unix_micros(field.name), epoch)
         elif type(actual) is not type(declared):
             converted[field.name] = F.col(field.name).cast(declared)
     return rows.withColumns(converted) if converted else rows

@@ -26,7 +26,7 @@ def replay(data_dir: str, table: str, output: Output, n_batches: int = REPLAY_BA
     if not is_complete(spark, landing):
         rows = read_table(spark, data_dir, table).select(*TABLES[table].names)
         rows_per_file = math.ceil(rows.count() / n_batches)
-        output.table("landing", rows, options={"maxRecordsPerFile": rows_per_file})
+        output.table("landing", rows, maxRecordsPerFile=rows_per_file)
     n_files = sum(name.endswith(".parquet") for name in list_folder(spark, landing))
     return read_stream(spark, landing, table, max(1, n_files // n_batches))
 

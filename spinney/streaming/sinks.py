@@ -49,7 +49,8 @@ def upsert_tracks(responses: DataFrame, output: Output) -> DataFrame:
 
     def combine(records: DataFrame) -> DataFrame:
         newest = F.max(F.struct(*RECENCY, *TRACKS.names[1:])).alias("newest")
-        return records.groupBy("uri").agg(newest, F.sum("n_responses").alias("n_responses")).select("uri", "newest.*", "n_responses")
+        per_track = records.groupBy("uri").agg(newest, F.sum("n_responses").alias("n_responses"))
+        return per_track.select("uri", "newest.*", "n_responses")
 
     def store(new_responses: DataFrame, batch: int) -> bool:
         records = latest_per_key(keyed_records(new_responses), ["response_id", "uri"], ["element_no"])
@@ -101,7 +102,11 @@ def append_features(plays: DataFrame, features: ForestFeatures, output: Output)
 
 def append_scores(plays: DataFrame, model: PlayLogisticModel, output: Output) -> DataFrame:
     """Appends each batch's ``ID`` and ``TARGET`` to the CSV folder ``predictions``."""
-    drain(plays, output, lambda rows, batch: output.csv(f"predictions/batch={batch}", prediction_table(model.score(rows), "id")))
+
+    def store(rows: DataFrame, batch: int) -> None:
+        output.csv(f"predictions/batch={batch}", prediction_table(model.score(rows), "id"))
+
+    drain(plays, output, store)
     return output.spark.read.csv(output.path("predictions"), "ID bigint, TARGET double", header=True).drop("batch")
 
 

@@ -48,6 +48,13 @@ class Binning:
         self.thresholds = self._by_code(self.edges)
         self.centres = self._by_code(centres or {})
 
+    @property
+    def arguments(self) -> dict:
+        """Plain values from which the same bins can be made again."""
+        edges = {name: values.tolist() for name, values in self.edges.items()}
+        centres = {name: self.centres[self.features.index(name), 1:].tolist() for name in edges}
+        return {"features": self.features, "edges": edges, "levels": self.levels, "centres": centres}
+
     def _by_code(self, values: Mapping[str, Sequence[float]]) -> np.ndarray:
         table = np.full((len(self.features), self.n_codes), np.nan)
         for name, row in values.items():

@@ -46,7 +46,7 @@ class Block:
 
     def __init__(self, batch: pa.RecordBatch, codes: np.ndarray):
         self.codes = np.ascontiguousarray(codes)
-        self.id, self.part, self.label = (batch[name].to_numpy(zero_copy_only=False) for name in ("id", "part", "label"))
+        self.id, self.part, self.label = (np.asarray(batch[name]) for name in ("id", "part", "label"))
         self.ticket = mix(self.id)
 
     @cached_property

@@ -102,7 +102,8 @@ def _open_nodes(tree: dict[int, _Node], level: list[_Node], spec: TreeSpec, pric
 def _descend(rows: DataFrame, parents: list[_Node], open_nodes: set[int]) -> DataFrame:
     """Moves rows to their child nodes, and drops those that arrive in a leaf."""
     rules = [asdict(node) | {"open_children": open_nodes & {2 * node.node, 2 * node.node + 1}} for node in parents]
-    rules = literal_table(rows.sparkSession, rules, f"node bigint, feature_no int, {_RULE}, open_children array<bigint>")
+    schema = f"node bigint, feature_no int, {_RULE}, open_children array<bigint>"
+    rules = literal_table(rows.sparkSession, rules, schema)
     goes_left = "coalesce(numbers[feature_no] < threshold, array_contains(left_levels, get(texts, feature_no)))"
     moved = rows.join(F.broadcast(rules), "node").withColumn("node", F.expr(f"2 * node + if({goes_left}, 0, 1)"))
     return moved.where("array_contains(open_children, node)").selectExpr(*rows.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -17,7 +17,7 @@ from spinney.operators.columns import literal_table, quoted
 from spinney.operators.joins import union_rows
 from spinney.parallel import share
 from spinney.trees.binning import FIRST_LEVEL, Binning
-from spinney.trees.crown import NO_PARCEL
+from spinney.trees.crown import NO_PARCEL, Crown
 from spinney.trees.node_tables import keep_splits, truncate
 from spinney.trees.packets import compress, decompress
 from spinney.trees.pruning import paying_splits
@@ -56,10 +56,19 @@ class Stand:
 
     def node_records(self) -> DataFrame:
         """The parcels' node records and, as one more row, those of the crown."""
-        crown = self.crown.value
-        top = crown.nodes[crown.parcel == NO_PARCEL]
-        row = literal_table(self.parcels.sparkSession, [(NO_PARCEL, len(top), compress(top))], self.parcels.schema)
-        return self.parcels.union(row)
+        return self.parcels.union(self.crown_row(lambda crown: crown.nodes[crown.parcel == NO_PARCEL]))
+
+    def crown_row(self, records_of: Callable[[Crown], np.ndarray]) -> DataFrame:
+        """Records taken from the crown by a task, in the form of a parcel."""
+        crown = self.crown
+
+        def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                records = records_of(crown.value)
+                yield batch.append_column("n_nodes", [len(records)]).append_column("nodes", [compress(records)])
+
+        one_row = self.parcels.sparkSession.range(1, numPartitions=1).select(F.lit(NO_PARCEL).alias("parcel"))
+        return one_row.mapInArrow(emit, self.parcels.schema)
 
 
 @dataclass(frozen=True)

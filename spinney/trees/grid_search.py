@@ -35,6 +35,9 @@ class Grid:
     min_bucket: int = 10
 
 
+FULL_GRID = Grid()
+
+
 @dataclass(frozen=True)
 class GridSearch:
     """``trials`` has a row per ``part`` and ``trial_id``, with validation counts, ``auc`` and ``is_best``."""
@@ -68,7 +71,7 @@ def grid_search(
     train: DataFrame,
     validation: DataFrame,
     formula: Formula,
-    grid: Grid = Grid(),
+    grid: Grid = FULL_GRID,
     part_column: str | None = None,
     parts: Sequence[int] = (0,),
     bins: int | Binning = MAX_BINS,
@@ -125,5 +128,8 @@ def auc_by_parameter(trials: DataFrame, parameters: Sequence[str] = LIMITS) -> D
     """The spread of ``auc`` over the trials that share each ``setting`` of each ``parameter``."""
     settings = trials.unpivot(["auc"], list(parameters), "parameter", "setting")
     return settings.groupBy("parameter", "setting").agg(
-        F.count("*").alias("trials"), F.min("auc").alias("min_auc"), F.avg("auc").alias("mean_auc"), F.max("auc").alias("max_auc")
+        F.count("*").alias("trials"),
+        F.min("auc").alias("min_auc"),
+        F.avg("auc").alias("mean_auc"),
+        F.max("auc").alias("max_auc"),
     )

@@ -89,8 +89,9 @@ def grow_forest(
     reach = 2 * int(recipe.max_depth.max()) * int(recipe.n_rows.max())
     task_rows = max(task_rows, math.ceil(reach / crown_nodes))
     stand_size = max(1, crown_nodes // (3 + reach // task_rows))
-    stands = np.array_split(np.arange(len(specs)), math.ceil(len(specs) / stand_size))
-    return Forest(rows.sparkSession, formula, recipe, [_grow_stand(binned, trees, recipe, task_rows) for trees in stands])
+    groups = np.array_split(np.arange(len(specs)), math.ceil(len(specs) / stand_size))
+    stands = [_grow_stand(binned, trees, recipe, task_rows) for trees in groups]
+    return Forest(rows.sparkSession, formula, recipe, stands)
 
 
 def _bin_rows(inputs: DataFrame, binning: Binning, n_rows: int) -> DataFrame:

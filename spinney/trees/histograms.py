@@ -90,7 +90,8 @@ class _Sweep:
         """The rules that send left a series' cells up to and including the chosen one."""
         series, rules = self.series[chosen], np.zeros(len(chosen), self.layout)
         across_empty_bins = (self.code[chosen] + self.code.take(chosen + 1, mode="clip") - 1) // 2
-        rules["feature"], rules["cut"] = self.feature[series], np.where(self.nominal[series], MISSING, across_empty_bins)
+        rules["feature"] = self.feature[series]
+        rules["cut"] = np.where(self.nominal[series], MISSING, across_empty_bins)
         if (subsets := np.flatnonzero(self.nominal[series])).size:
             sizes = chosen[subsets] + 1 - self.first[series[subsets]]
             members = self.code[np.arange(sizes.sum()) + (chosen[subsets] + 1 - sizes.cumsum()).repeat(sizes)]
@@ -107,6 +108,7 @@ def choose_splits(nodes: np.ndarray, features: np.ndarray, cells: Cells, recipe:
     sweep, tree, width = _Sweep(cells, features, recipe), nodes["tree"], features.shape[1]
     slot = sweep.per_cell(np.tile(np.arange(len(nodes)), width))
     left, right = sweep.n, sweep.total_n - sweep.n
+    # The Gini gain, in the form of ``functions.impurity`` that is exactly 0 for a useless cut.
     gain = sweep.ones * sweep.total_n
     gain -= sweep.total_ones * left
     gain *= 2 * gain
@@ -114,12 +116,14 @@ def choose_splits(nodes: np.ndarray, features: np.ndarray, cells: Cells, recipe:
     if recipe.min_leaf.max() > 1:
         gain *= np.minimum(left, right) >= recipe.min_leaf[tree].take(slot)
     if recipe.random_cut[tree].any():
-        gain *= ~recipe.random_cut[tree].take(slot) | _random_cuts(sweep, recipe.uniform(nodes, features).T.ravel(), recipe)
+        drawn = _random_cuts(sweep, recipe.uniform(nodes, features).T.ravel(), recipe)
+        gain *= drawn | ~recipe.random_cut[tree].take(slot)
     if recipe.entropy[tree].any():
         cuts = np.flatnonzero(recipe.entropy[tree].take(slot) & (gain > 0))
-        n, ones, total_n, total_ones = (counts.take(cuts) for counts in (left, sweep.ones, sweep.total_n, sweep.total_ones))
+        n, ones, total_n, total_ones = left[cuts], sweep.ones[cuts], sweep.total_n[cuts], sweep.total_ones[cuts]
         gain[cuts] = _entropy(total_n, total_ones) - (_entropy(n, ones) + _entropy(total_n - n, total_ones - ones))
     if recipe.random_ties:
+        # Bagged trees would otherwise all favour the earliest of several equally good features.
         gain *= sweep.per_cell(1 + 1e-12 * recipe.uniform(nodes, features).T.ravel())
 
     node, cut = _first_greatest(gain, slot, len(nodes))

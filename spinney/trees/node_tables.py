@@ -38,7 +38,8 @@ def roll_up(leaf_counts: DataFrame) -> DataFrame:
 
 def with_held_out_counts(nodes: DataFrame, leaf_counts: DataFrame) -> DataFrame:
     """Adds ``held_positives`` and ``held_negatives``, the held-out rows that reach each node."""
-    held = roll_up(leaf_counts).selectExpr(*NODE_KEY, "positives AS held_positives", "n_rows - positives AS held_negatives")
+    counts = ["positives AS held_positives", "n_rows - positives AS held_negatives"]
+    held = roll_up(leaf_counts).selectExpr(*NODE_KEY, *counts)
     return nodes.join(held, NODE_KEY, "left").fillna(0, ["held_positives", "held_negatives"])
 
 

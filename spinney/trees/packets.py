@@ -22,7 +22,9 @@ def by_address(rows: DataFrame, n_addresses: int, least_waves: int = 1) -> Group
     return rows.repartitionById(max(1, min(n_addresses, waves * cores)), "address").groupBy("address")
 
 
-def pack(address: np.ndarray, layout: np.dtype, field: Callable[[str, np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+def pack(
+    address: np.ndarray, layout: np.dtype, field: Callable[[str, np.ndarray], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
     """One packet of entries per address that is not negative; ``field`` gives a field's values at positions."""
     sent = np.flatnonzero(address >= 0)
     if not sent.size:

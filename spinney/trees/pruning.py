@@ -58,8 +58,8 @@ def complexity_table(nodes: DataFrame, lowest: float = 0.0) -> DataFrame:
         _, saved, n_splits = zip(*found)
         return pa.table({"tree_id": splits["tree_id"][: len(found)], "saved": saved, "splits": n_splits})
 
-    branches = _savings(nodes, lowest).groupBy("tree_id").applyInArrow(links, "tree_id bigint, saved bigint, splits bigint")
-    roots = _root_errors(nodes)
+    trees, roots = _savings(nodes, lowest).groupBy("tree_id"), _root_errors(nodes)
+    branches = trees.applyInArrow(links, "tree_id bigint, saved bigint, splits bigint")
     worth = F.expr(f"greatest(saved / (splits * root_errors), {lowest}D)")
     steps = (
         branches.join(roots, "tree_id")

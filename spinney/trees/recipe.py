@@ -42,8 +42,8 @@ class Recipe:
         features_per_node: int | None,
         surrogates: int,
     ):
-        self.binning = binning
-        self.bootstrap = bootstrap
+        self.specs, self.binning, self.totals = specs, binning, totals
+        self.bootstrap, self.features_per_node = bootstrap, features_per_node
         self.n_features = len(binning.features)
         self.width = min(features_per_node or self.n_features, self.n_features)
         self.random_ties = features_per_node is not None and self.width == self.n_features

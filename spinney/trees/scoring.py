@@ -21,8 +21,8 @@ from spinney.trees.packets import PACKET_SCHEMA, by_address, decompress, from_bi
 from spinney.trees.recipe import Recipe
 from spinney.trees.routing import Router
 
-_SQL_TYPES = {"id": "bigint", "part": "int", "label": "boolean", "tree_id": "int", "node": "int", "probability": "double"}
 _ROW_FIELDS = {"id": "i8", "part": "i4", "label": "?"}
+_SQL_TYPES = dict(id="bigint", part="int", label="boolean", tree_id="int", node="int", probability="double")
 
 
 class Cut(NamedTuple):
@@ -64,7 +64,7 @@ class Trip(NamedTuple):
 
         ranges = pa.table({"parcel": np.arange(len(shards)), "first": shards.cumsum() - shards, "shards": shards})
         copies = parcels.join(F.broadcast(spark.createDataFrame(ranges).where("shards > 0")), "parcel")
-        copies = copies.selectExpr("explode(sequence(int(first), int(first + shards - 1))) AS address", "n_nodes", "nodes")
+        copies = copies.withColumn("address", F.expr("explode(sequence(int(first), int(first + shards - 1)))"))
         packets = inputs.mapInArrow(lambda batches: self._send(batches, shared.value), PACKET_SCHEMA)
         meetings = by_address(packets, n_addresses).cogroup(by_address(copies, n_addresses))
         leaves = meetings.applyInArrow(lambda rows, copy: self._end_in_parcel(rows, copy), self._schema)
@@ -125,8 +125,8 @@ class Trip(NamedTuple):
         return router
 
     def _report(self, row_fields: Mapping, rows: np.ndarray, leaves: Mapping, at: np.ndarray) -> pa.RecordBatch:
-        columns = (row_fields[name].take(rows) if name in _ROW_FIELDS else leaves[name].take(at) for name in self.columns)
-        return pa.record_batch(dict(zip(self.columns, columns)))
+        values = [leaves[name].take(at) if name in leaves else row_fields[name].take(rows) for name in self.columns]
+        return pa.record_batch(values, self.columns)
 
 
 def _leaf_fields(nodes: np.ndarray) -> dict[str, np.ndarray]:

@@ -17,7 +17,7 @@ from spinney.storage import checkpoint
 from spinney.trees.spec import TreeSpec
 from spinney.trees.splits import count_values, sweep
 
-# Rises with the value and spans about a percent of it; square roots, unlike logarithms, round exactly.
+# Rises with the value and spans about a percent of it; square roots are cheap and never out of order.
 _BAND = "signum(value) * rint(512 * sqrt(sqrt(sqrt(abs(value)))))"
 _BAND_KEY = ["node", "feature_no", "band"]
 

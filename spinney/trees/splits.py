@@ -109,7 +109,8 @@ def best_splits(
     is_cut = F.col("left_rows") > 0
     gains = [F.when(is_cut, split_gain(name) / (F.col("n_rows") if per_row else 1)).otherwise(-1) for name in criteria]
     by_criterion = F.explode(F.map_from_arrays(F.lit(list(criteria)), F.array(*gains))).alias("criterion", "gain")
-    best = first_best(sweep(count_values(cells, []), []).select("*", by_criterion), ["feature_no", "criterion"], tolerance)
+    cuts = sweep(count_values(cells, []), []).select("*", by_criterion)
+    best = first_best(cuts, ["feature_no", "criterion"], tolerance)
     if formula.nominal(rows):
         best = with_left_levels(checkpoint(best), cells, [])
     else:

@@ -6,6 +6,8 @@ from fractions import Fraction
 
 import numpy as np
 
+NO_RULE = dict.fromkeys(["feature", "threshold", "left_levels", "gain"])
+
 
 def missing(value):
     return value is None or value != value
@@ -70,7 +72,9 @@ def cuts(rows, feature, label, min_leaf, criterion):
         if not missing(row[feature]):
             labels[row[feature]].append(int(row[label]))
     is_text = any(isinstance(value, str) for value in labels)
-    values = sorted(labels, key=lambda value: (Fraction(sum(labels[value]), len(labels[value])) if is_text else 0, value))
+    values = sorted(
+        labels, key=lambda value: (Fraction(sum(labels[value]), len(labels[value])) if is_text else 0, value)
+    )
     n, ones, left_n, left_ones = sum(map(len, labels.values())), sum(map(sum, labels.values())), 0, 0
     for place, value in enumerate(values[:-1], 1):
         left_n, left_ones = left_n + len(labels[value]), left_ones + sum(labels[value])
@@ -112,11 +116,9 @@ def grow(rows, formula, spec, tolerance=0, number=1, total=None):
     gain, feature, threshold, levels = next(option for option in options if option[0] >= greatest - tolerance)
     node |= {"gain": float(gain), "feature": feature, "threshold": threshold, "left_levels": levels}
     left, right = ([row for row in rows if sends_left(node, row) == side] for side in (True, False))
-    below = grow(left, formula, spec, tolerance, 2 * number, total) | grow(right, formula, spec, tolerance, 2 * number + 1, total)
-    return {number: node} | below
-
-
-NO_RULE = dict.fromkeys(["feature", "threshold", "left_levels", "gain"])
+    left = grow(left, formula, spec, tolerance, 2 * number, total)
+    right = grow(right, formula, spec, tolerance, 2 * number + 1, total)
+    return {number: node} | left | right
 
 
 def errors(node):
@@ -134,7 +136,8 @@ def prune(nodes, complexity, number=1):
         return leaf
     subtree = {number: nodes[number]} | prune(nodes, complexity, 2 * number) | prune(nodes, complexity, 2 * number + 1)
     n_splits, n_errors = size_and_errors(subtree)
-    return subtree if n_errors + n_splits * Fraction(str(complexity)) * errors(nodes[1]) < errors(nodes[number]) else leaf
+    cost = n_errors + n_splits * Fraction(str(complexity)) * errors(nodes[1])
+    return subtree if cost < errors(nodes[number]) else leaf
 
 
 def logistic(features, labels):
@@ -143,7 +146,8 @@ def logistic(features, labels):
     penalty, weights = np.diag([0.0] + [1.0] * (x.shape[1] - 1)), np.zeros(x.shape[1])
     for _ in range(150):
         chance = sigmoid(x @ weights)
-        weights -= np.linalg.solve((x.T * chance * (1 - chance)) @ x + penalty, x.T @ (chance - y) + penalty @ weights) / 3
+        hessian = (x.T * chance * (1 - chance)) @ x + penalty
+        weights -= np.linalg.solve(hessian, x.T @ (chance - y) + penalty @ weights) / 3
     return weights, np.sum(np.logaddexp(0, x @ weights) - y * (x @ weights)) + weights @ penalty @ weights / 2
 
 

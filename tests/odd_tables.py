@@ -39,7 +39,10 @@ PLAY_LINES = [
     "," * 20_000,
     "",
 ]
-LOAN_NUMBERS = ["27", "27.", ".5", "-2e+04", "+1E3", '"3"', '"NA"', "", "1e999", "NaN", "Infinity", '"1,5"', "0x1F", "1d", " 1"]
+LOAN_NUMBERS = [
+    *["27", "27.", ".5", "-2e+04", "+1E3", '"3"', '"NA"', ""],
+    *["1e999", "NaN", "Infinity", '"1,5"', "0x1F", "1d", " 1"],
+]
 BODIES = [
     '{"tracks": [{"uri": "k1", "popularity": 1}, null, {"uri": "k1", "duration_ms": 2}, {}]}',
     ' {"x": {"tracks": []}, "tracks": [{"album": {"uri": "inner"}, "uri": "\\u006b2", "popularity": null}]}\n',
@@ -68,20 +71,29 @@ def build(data_dir, folder):
         saved_trees=_odd_trees,
         firm_features=_odd_firms,
         firm_targets=lambda rows: [*rows[5:], {"firm_id": -1, "bankrupt": 1}, {**rows[0], "bankrupt": None}],
-        firm_variables=lambda rows: [{"variable_name": "F00"}, *({**row, "declared_type": "binary"} for row in rows[::2])],
+        firm_variables=lambda rows: [
+            {"variable_name": "F00"},
+            *({**row, "declared_type": "binary"} for row in rows[::2]),
+        ],
     )
 
 
 def _odd_plays(rows, texts):
     """One play repeated until it holds a third of the rows, then one row per odd value."""
     names = [name for name, value in rows[0].items() if name not in ("id", "ts", "shuffle", "target")]
-    added = [{**rows[1], "ts": ts, **dict.fromkeys(names, text)} for ts, text in zip(itertools.cycle(TIMESTAMPS), texts)]
+    added = [
+        {**rows[1], "ts": ts, **dict.fromkeys(names, text)} for ts, text in zip(itertools.cycle(TIMESTAMPS), texts)
+    ]
     return rows + [{**row, "id": -number} for number, row in enumerate([rows[0]] * (len(rows) // 2) + added, 1)]
 
 
 def _with_files(rows, lines):
     header = rows[0]["line"]
-    files = {"Odd.csv": [header, *lines, header], "only_header.csv": [header], "types.csv": ["a,b,c,d", "1,1,TRUE,", "+2,1e3,false,NA"]}
+    files = {
+        "Odd.csv": [header, *lines, header],
+        "only_header.csv": [header],
+        "types.csv": ["a,b,c,d", "1,1,TRUE,", "+2,1e3,false,NA"],
+    }
     added = [(name, number, line) for name, content in files.items() for number, line in enumerate(content, 1)]
     return rows + [dict(zip(rows[0], (10**9 + place, *entry))) for place, entry in enumerate(added)]
 
@@ -95,7 +107,9 @@ def _odd_responses(rows):
     at = datetime(2023, 1, 31, 23, 30)
     added = [
         {"response_id": -number, "fetched_at": at, "requested": ["k1", "NA", "NA"], "http_status": status, "body": body}
-        for number, (status, body) in enumerate([*((200, body) for body in BODIES), (500, BODIES[0]), (None, BODIES[0])])
+        for number, (status, body) in enumerate(
+            [*((200, body) for body in BODIES), (500, BODIES[0]), (None, BODIES[0])]
+        )
     ]
     return added[:3] + rows + added + rows[:4]
 
@@ -119,7 +133,11 @@ def _odd_trees(rows):
     rule = {"feature": "person_age", "missing_left": False, "surrogates": []}
     spine = [{"node": 2 ** (d + 1) - 1, "probability": d / 32, "threshold": 15.0 + d, **rule} for d in range(30)]
     leaves = [{"node": node, "probability": 0.75} for node in [*(2 * split["node"] for split in spine), 2**31 - 1]]
-    return [*rows, {"tree_id": -1, "model": "stump", "nodes": stump}, {"tree_id": 2**40, "model": "a/b c", "nodes": leaves + spine}]
+    return [
+        *rows,
+        {"tree_id": -1, "model": "stump", "nodes": stump},
+        {"tree_id": 2**40, "model": "a/b c", "nodes": leaves + spine},
+    ]
 
 
 def _odd_firms(rows):

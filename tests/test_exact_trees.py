@@ -53,10 +53,14 @@ def test_random_split_tree_keeps_its_limits_and_learns(spark, small_dir):
     reached = brute_force.rows_by_node(nodes, firms)
     assert reached.keys() == nodes.keys()
     for number, node in nodes.items():
-        assert (node["n_rows"], node["positives"]) == (len(reached[number]), sum(row["bankrupt"] for row in reached[number]))
+        expected = (len(reached[number]), sum(row["bankrupt"] for row in reached[number]))
+        assert (node["n_rows"], node["positives"]) == expected
         assert node["n_rows"] >= (20 if node["feature"] else 10) and node["depth"] <= 10
     leaves = [nodes[brute_force.path(nodes, firm)[-1]] for firm in firms]
-    assert brute_force.auc([firm["bankrupt"] for firm in firms], [leaf["positives"] / leaf["n_rows"] for leaf in leaves]) > 0.85
+    found = brute_force.auc(
+        [firm["bankrupt"] for firm in firms], [leaf["positives"] / leaf["n_rows"] for leaf in leaves]
+    )
+    assert found > 0.85
 
 
 def test_random_thresholds_follow_the_seed_and_not_the_partitioning(spark):
@@ -64,7 +68,9 @@ def test_random_thresholds_follow_the_seed_and_not_the_partitioning(spark):
     formula = Formula("id", ("x", "twin"), "y")
 
     def grow(table, seed):
-        return collected(grow_exact_tree(table, formula, TreeSpec(splitter="random", max_depth=2, seed=seed)).sort("node"))
+        return collected(
+            grow_exact_tree(table, formula, TreeSpec(splitter="random", max_depth=2, seed=seed)).sort("node")
+        )
 
     assert grow(rows, 1) == grow(rows.repartition(3), 1) != grow(rows, 2)
 
@@ -81,5 +87,7 @@ def test_neighbouring_doubles_are_still_told_apart(spark):
 
 
 def test_no_complete_rows_give_no_nodes(spark):
-    rows = spark.createDataFrame([(1, float("nan"), 1.0, "a", 1), (2, 1.0, 1.0, None, 0), (3, 1.0, 1.0, "a", None)], TOY_SCHEMA)
+    rows = spark.createDataFrame(
+        [(1, float("nan"), 1.0, "a", 1), (2, 1.0, 1.0, None, 0), (3, 1.0, 1.0, "a", None)], TOY_SCHEMA
+    )
     assert grow_exact_tree(rows, TOY, TreeSpec()).count() == 0

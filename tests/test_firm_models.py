@@ -3,7 +3,7 @@ import math
 import pandas as pd
 import pytest
 
-from spinney.plans.firms import models
+from spinney.plans.firms import ensembles, models
 from tests import brute_force
 from tests.helpers import copy_tables, labelled_firms
 
@@ -13,7 +13,7 @@ def auc_of(scored, *splits):
     return brute_force.auc(rows.bankrupt, rows.probability)
 
 
-@pytest.mark.parametrize("job", [models.firm_bagging_scores, models.firm_forest_scores])
+@pytest.mark.parametrize("job", [ensembles.firm_bagging_scores, ensembles.firm_forest_scores])
 def test_ensembles_fit_their_firms_and_rank_withheld_ones(spark, large_dir, tmp_path, job):
     firms = labelled_firms(large_dir)
     scored = job(spark, large_dir, tmp_path, n_trees=60).toPandas()
@@ -25,26 +25,29 @@ def test_ensembles_fit_their_firms_and_rank_withheld_ones(spark, large_dir, tmp_
 
 
 def test_test_labels_and_row_order_affect_no_score(spark, odd_dir, tmp_path):
-    scored = models.firm_forest_scores(spark, odd_dir, n_trees=20).toPandas()
+    scored = ensembles.firm_forest_scores(spark, odd_dir, n_trees=20).toPandas()
     withheld = set(scored.firm_id[scored.split == "test"])
 
     def flip(rows):
         return [row | {"bankrupt": 1 - row["bankrupt"]} if row["firm_id"] in withheld else row for row in rows]
 
     changed = copy_tables(odd_dir, tmp_path, firm_targets=flip, firm_features=lambda rows: rows[::-1])
-    again = models.firm_forest_scores(spark, changed, n_trees=20).select("firm_id", "probability")
+    again = ensembles.firm_forest_scores(spark, changed, n_trees=20).select("firm_id", "probability")
     assert dict(again.collect()) == dict(zip(scored.firm_id, scored.probability))
 
 
 def test_out_of_bag_scores(spark, large_dir):
-    scored = models.firm_forest_oob(spark, large_dir).toPandas()
-    assert len(scored) == len(labelled_firms(large_dir)) and 176 < scored.oob_trees.mean() < 192 and scored.oob_trees.nunique() > 1
+    scored = ensembles.firm_forest_oob(spark, large_dir).toPandas()
+    assert len(scored) == len(labelled_firms(large_dir))
+    assert 176 < scored.oob_trees.mean() < 192
+    assert scored.oob_trees.nunique() > 1
     assert list(scored.auc.unique()) == pytest.approx([brute_force.auc(scored.bankrupt, scored.probability)])
     assert 0.85 < scored.auc[0] < 0.98
 
 
 def test_the_most_important_features_carry_signal_alone(spark, large_dir):
-    firms, leaders = labelled_firms(large_dir), models.firm_forest_importance(spark, large_dir, n_trees=100).sort("place").toPandas()
+    firms = labelled_firms(large_dir)
+    leaders = ensembles.firm_forest_importance(spark, large_dir, n_trees=100).sort("place").toPandas()
     assert list(leaders.place) == list(range(1, 11)) and 0.25 < leaders.importance.sum() <= 1
     for feature in leaders.feature[:5]:
         known = firms.dropna(subset=feature)
@@ -53,7 +56,8 @@ def test_the_most_important_features_carry_signal_alone(spark, large_dir):
 
 def test_search_stays_in_its_space_and_improves(spark, large_dir, tmp_path):
     trials = models.firm_tree_search(spark, large_dir, tmp_path).toPandas().sort_values("trial_id")
-    assert list(trials.trial_id) == list(range(1, 501)) and (trials.criterion.nunique(), trials.splitter.nunique()) == (3, 2)
+    assert list(trials.trial_id) == list(range(1, 501))
+    assert (trials.criterion.nunique(), trials.splitter.nunique()) == (3, 2)
     for name, bounds in {"max_depth": (3, 30), "min_split": (2, 20), "min_leaf": (1, 20), "min_gain": (0, 0.1)}.items():
         assert trials[name].between(*bounds).all()
     assert (trials.leaves <= 2.0**trials.max_depth).all() and (trials.auc[trials.leaves == 1] == 0.5).all()
@@ -70,14 +74,18 @@ def test_tuned_tree_is_refitted_on_all_but_the_test_firms(spark, large_dir):
 
 def test_study_compares_four_models_on_one_split(spark, small_dir, tmp_path):
     firms = labelled_firms(small_dir)
-    study = models.firm_ensemble_study(spark, small_dir, tmp_path, n_trees=50, n_trials=50).toPandas().set_index("model")
+    study = ensembles.firm_ensemble_study(
+        spark, small_dir, tmp_path, n_trees=50, n_trials=50
+    ).toPandas().set_index("model")
     n_test = math.ceil(len(firms) / 10)
-    assert study.scored_rows.to_dict() == {"best_tree": n_test, "bagging": n_test, "forest": n_test, "forest_oob": len(firms) - n_test}
+    expected = {"best_tree": n_test, "bagging": n_test, "forest": n_test, "forest_oob": len(firms) - n_test}
+    assert study.scored_rows.to_dict() == expected
     assert set(study.fit_rows) == {len(firms) - n_test}
     assert study.positives["forest"] + study.positives["forest_oob"] == firms.bankrupt.sum()
 
     written = {path.name: pd.read_parquet(path) for path in tmp_path.iterdir()}
-    assert [len(written[name]) for name in ("trials", "best_settings", "forest_importance", "variables")] == [50, 1, 10, 66]
+    found = [len(written[name]) for name in ("trials", "best_settings", "forest_importance", "variables")]
+    assert found == [50, 1, 10, 66]
     assert len(written["left_out"]) > 0 and not set(written["left_out"].firm_id) & set(firms.firm_id)
     scores = written["test_scores"]
     for model in ("best_tree", "bagging", "forest"):

@@ -7,12 +7,15 @@ import numpy as np
 import pytest
 
 from spinney.formula import Formula
+from spinney.sources.output import Output
 from spinney.trees.binning import fit_binning
 from spinney.trees.fitting import fit_bagging, fit_forest, fit_tree, oob_scores
 from spinney.trees.growth import grow_forest
 from spinney.trees.importance import forest_importance
 from spinney.trees.recipe import mix
+from spinney.trees.saved import SavedModels, pack_trees
 from spinney.trees.spec import TreeSpec
+from spinney.trees.store import load_forest, save_forest
 from tests import brute_force
 from tests.helpers import assert_same_rows, collected
 
@@ -30,16 +33,24 @@ def make_rows(n, seed):
     rng, rows = random.Random(seed), []
     for number in range(n):
         a, kind = rng.randrange(60) / 4, rng.choice("abcdefghijk")
-        row = {"a": a, "echo": float(round(rng.gauss(-a, 2))), "kind": kind, "shade": rng.choice([kind, kind, "z"]).upper()}
+        row = {
+            "a": a,
+            "echo": float(round(rng.gauss(-a, 2))),
+            "kind": kind,
+            "shade": rng.choice([kind, kind, "z"]).upper(),
+        }
         row = {name: None if rng.random() < 0.12 else value for name, value in row.items()}
         row |= {"noise": rng.randrange(9), "constant": 1.0, "empty": float("nan")}
         if number % 3 == 0 and rows:
             row = dict(rows[0])
-        rows.append(row | {"id": 7 * number - 100, "y": int(rng.random() < 0.1 + 0.5 * (a > 9) + 0.3 * (kind in "bek"))})
+        rows.append(
+            row | {"id": 7 * number - 100, "y": int(rng.random() < 0.1 + 0.5 * (a > 9) + 0.3 * (kind in "bek"))}
+        )
     return rows
 
 
-ROWS, FRESH_ROWS = make_rows(900, 1), [row | {"kind": "unseen"} if row["id"] % 5 == 0 else row for row in make_rows(300, 2)]
+ROWS = make_rows(900, 1)
+FRESH_ROWS = [row | {"kind": "unseen"} if row["id"] % 5 == 0 else row for row in make_rows(300, 2)]
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +65,9 @@ def forest(table):
 
 def trees_of(forest):
     nodes = collected(forest.nodes())
-    return {tree: brute_force.by_number(n for n in nodes if n["tree_id"] == tree) for tree in {n["tree_id"] for n in nodes}}
+    return {
+        tree: brute_force.by_number(n for n in nodes if n["tree_id"] == tree) for tree in {n["tree_id"] for n in nodes}
+    }
 
 
 def test_every_node_has_the_best_split_that_its_limits_allow(forest):
@@ -64,13 +77,21 @@ def test_every_node_has_the_best_split_that_its_limits_allow(forest):
         for number, node in nodes.items():
             rows = reached[number]
             assert (node["n_rows"], node["positives"]) == (len(rows), sum(row["y"] for row in rows))
-            gains = [cut[0] for name in FORMULA.features for cut in brute_force.cuts(rows, name, "y", spec.min_leaf, spec.criterion)]
+            gains = [
+                cut[0]
+                for name in FORMULA.features
+                for cut in brute_force.cuts(rows, name, "y", spec.min_leaf, spec.criterion)
+            ]
             best = float(max(gains, default=0))
             allowed = node["depth"] < spec.max_depth and len(rows) >= spec.min_split
             assert (node["feature"] is not None) == (allowed and best > 1e-9 and best >= spec.min_gain * len(ROWS))
             if node["feature"]:
-                sides = [[row["y"] for row in rows if brute_force.sends_left(node, row) is side] for side in (True, False)]
-                whole, left, right = (brute_force.impurity(len(y), sum(y), spec.criterion) for y in (sum(sides, []), *sides))
+                sides = [
+                    [row["y"] for row in rows if brute_force.sends_left(node, row) is side] for side in (True, False)
+                ]
+                whole, left, right = (
+                    brute_force.impurity(len(y), sum(y), spec.criterion) for y in (sum(sides, []), *sides)
+                )
                 assert float(whole - left - right) == pytest.approx(best) == node["gain"]
                 assert node["missing_left"] == (len(sides[0]) >= len(sides[1]))
 
@@ -82,8 +103,13 @@ def test_surrogates_are_the_best_rules_that_beat_the_larger_side(forest):
             rows = [row for row in rows if brute_force.sends_left(node, row) is not None]
             sides = [brute_force.sends_left(node, row) for row in rows]
             larger = max(sum(sides), len(sides) - sum(sides))
-            offers = [brute_force.best_agreement(rows, sides, name) for name in FORMULA.features if name != node["feature"]]
-            agree = [sum(brute_force.sends_left(rule, row) is side for row, side in zip(rows, sides)) for rule in node["surrogates"]]
+            offers = [
+                brute_force.best_agreement(rows, sides, name) for name in FORMULA.features if name != node["feature"]
+            ]
+            agree = [
+                sum(brute_force.sends_left(rule, row) is side for row, side in zip(rows, sides))
+                for rule in node["surrogates"]
+            ]
             assert agree == sorted((offer for offer in offers if offer > larger), reverse=True)[:2]
             credits = [node["gain"] * (count - larger) / (len(rows) - larger) for count in agree]
             assert [rule["gain"] for rule in node["surrogates"]] == pytest.approx(credits)
@@ -106,7 +132,13 @@ def test_trees_do_not_depend_on_where_nodes_are_split_or_how_rows_are_partitione
 def test_rows_reach_the_leaves_that_the_node_table_describes(spark, forest, options):
     fresh, trees, forest = spark.createDataFrame(FRESH_ROWS, SCHEMA), trees_of(forest), replace(forest, **options)
     expected = [
-        {"id": row["id"], "tree_id": tree, "node": leaf, "probability": nodes[leaf]["probability"], "label": bool(row["y"])}
+        {
+            "id": row["id"],
+            "tree_id": tree,
+            "node": leaf,
+            "probability": nodes[leaf]["probability"],
+            "label": bool(row["y"]),
+        }
         for row in FRESH_ROWS
         for tree, nodes in trees.items()
         for leaf in brute_force.path(nodes, row)[-1:]
@@ -120,6 +152,21 @@ def test_rows_reach_the_leaves_that_the_node_table_describes(spark, forest, opti
     assert forest.predict_proba(fresh.where("id IS NULL")).count() == 0
 
 
+def test_a_saved_forest_scores_like_the_fitted_one(spark, table, forest, tmp_path):
+    for fitted in (forest, forest.tree(1).pruned(0.006)):
+        save_forest(fitted, Output(spark, tmp_path, "test"), "model")
+        loaded = load_forest(spark, tmp_path / "model")
+        assert loaded.formula == FORMULA
+        assert_same_rows(collected(loaded.nodes()), collected(fitted.nodes()))
+        assert_same_rows(collected(loaded.predict_proba(table)), collected(fitted.predict_proba(table)))
+
+
+def test_fitted_trees_can_be_exported_in_the_stored_form(table, forest):
+    stored = SavedModels(pack_trees(forest.nodes().selectExpr("*", "'all' AS model")).checkpoint(), FORMULA)
+    exported = stored.scores(table, surrogates=True).select("id", "probability")
+    assert_same_rows(collected(exported), collected(forest.predict_proba(table).drop("n_trees")))
+
+
 def test_cutting_a_deep_tree_equals_fitting_with_tighter_limits(table, forest):
     refit = fit_tree(table, FORMULA, TreeSpec(max_depth=5, min_split=30), surrogates=2)
     assert_same_rows(collected(forest.tree(0, max_depth=5, min_split=30).nodes()), collected(refit.nodes()))
@@ -142,13 +189,19 @@ def test_bootstrap_trees_oob_votes_and_importance(table):
         for number, rows in brute_force.rows_by_node(nodes, sample).items():
             assert (nodes[number]["n_rows"], nodes[number]["positives"]) == (len(rows), sum(row["y"] for row in rows))
             if nodes[number]["feature"] is None:
-                assert not any(cut[0] for name in FORMULA.features for cut in brute_force.cuts(rows, name, "y", 1, "gini"))
+                assert not any(
+                    cut[0] for name in FORMULA.features for cut in brute_force.cuts(rows, name, "y", 1, "gini")
+                )
     assert len({nodes[1]["feature"] for nodes in trees.values()}) > 1
 
     expected = []
     for row, sampled in zip(ROWS, weights.T):
-        votes = [nodes[brute_force.path(nodes, row)[-1]]["probability"] for tree, nodes in trees.items() if not sampled[tree]]
-        expected.append({"id": row["id"], "y": row["y"], "oob_trees": len(votes), "probability": np.mean(votes) if votes else None})
+        votes = [
+            nodes[brute_force.path(nodes, row)[-1]]["probability"] for tree, nodes in trees.items() if not sampled[tree]
+        ]
+        expected.append(
+            {"id": row["id"], "y": row["y"], "oob_trees": len(votes), "probability": np.mean(votes) if votes else None}
+        )
     assert_same_rows(collected(oob_scores(forest, table.dropna(subset="y"))), expected)
 
     shares = dict.fromkeys(FORMULA.features, 0.0)
@@ -184,10 +237,13 @@ def test_coarse_bins_pool_rare_levels_on_the_right(table):
     assert [len(binning.edges[name]) for name in ("a", "constant", "empty")] == [3, 0, 0]
     assert len(binning.levels["kind"]) == 3
     nodes = trees_of(fit_tree(table, FORMULA, TreeSpec(), bins=binning))[0]
-    assert {k: len(rows) for k, rows in brute_force.rows_by_node(nodes, ROWS).items()} == {k: n["n_rows"] for k, n in nodes.items()}
+    found = {k: len(rows) for k, rows in brute_force.rows_by_node(nodes, ROWS).items()}
+    assert found == {k: n["n_rows"] for k, n in nodes.items()}
 
 
-@pytest.mark.parametrize("settings", [{"max_depth": 31}, {"criterion": "mse"}, {"splitter": "any"}, {"min_leaf": 0}, {"min_gain": -1}])
+@pytest.mark.parametrize(
+    "settings", [{"max_depth": 31}, {"criterion": "mse"}, {"splitter": "any"}, {"min_leaf": 0}, {"min_gain": -1}]
+)
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError):
         TreeSpec(**settings)

@@ -3,8 +3,8 @@ import pytest
 
 from spinney.plans.loans import models, tuning
 from spinney.plans.loans.datasets import read_loans
-from spinney.schemas import LOAN_FORMULA
-from spinney.trees.saved import SavedModels
+from spinney.plans.loans.study import loan_missingness_curve, loan_tree_study
+from spinney.trees.store import load_forest
 from tests import brute_force
 from tests.helpers import collected, copy_tables, frame, records
 
@@ -24,7 +24,7 @@ def tuned(spark, small_dir):
 
 @pytest.fixture(scope="module")
 def curve(spark, small_dir):
-    return tuning.loan_missingness_curve(spark, small_dir).toPandas().set_index(["missing_pct", "refit_on"]).sort_index()
+    return loan_missingness_curve(spark, small_dir).toPandas().set_index(["missing_pct", "refit_on"]).sort_index()
 
 
 def counts_of(scored, split):
@@ -49,7 +49,8 @@ def test_baseline_tree(spark, small_dir, tmp_path):
     train, test = scored[scored.split == "train"], scored[scored.split == "test"]
     assert len(scored) == frame(small_dir, "loans").loan_status.count() and len(train) == 7 * len(scored) // 10
     assert_leaves_hold_their_training_rate(scored, 7)
-    assert (train.predicted != train.loan_status).sum() <= (1 - 0.01 * (scored.leaf.nunique() - 1)) * train.loan_status.sum()
+    expected = (1 - 0.01 * (scored.leaf.nunique() - 1)) * train.loan_status.sum()
+    assert (train.predicted != train.loan_status).sum() <= expected
     assert brute_force.auc(test.loan_status, test.probability) > 0.85
     assert pd.read_parquet(tmp_path / "test_metrics")[COUNTS].iloc[0].to_dict() == counts_of(scored, "test")
     assert len(pd.read_parquet(tmp_path / "nodes")) == 2 * scored.leaf.nunique() - 1
@@ -59,20 +60,23 @@ def test_baseline_tree(spark, small_dir, tmp_path):
 def test_missing_value_tree_places_every_labelled_loan(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     nodes = brute_force.by_number(collected(models.loan_missing_value_tree(spark, data_dir)))
-    assert_counts_follow_the_rules(nodes, [loan for loan in records(data_dir, "loans") if loan["loan_status"] is not None])
+    assert_counts_follow_the_rules(
+        nodes, [loan for loan in records(data_dir, "loans") if loan["loan_status"] is not None]
+    )
     assert brute_force.prune(nodes, 0.01).keys() == nodes.keys() and nodes[1]["surrogates"]
 
 
 def test_size_limited_tree_can_be_scored_by_another_job(spark, small_dir, tmp_path):
     nodes = brute_force.by_number(collected(models.loan_size_limited_tree(spark, small_dir, tmp_path)))
-    assert_counts_follow_the_rules(nodes, frame(small_dir, "loans").dropna().to_dict("records"))
-    assert 8 <= max(node["depth"] for node in nodes.values()) <= 20 and min(node["n_rows"] for node in nodes.values()) >= 10
+    loans = frame(small_dir, "loans").dropna().to_dict("records")
+    assert_counts_follow_the_rules(nodes, loans)
+    assert 8 <= max(node["depth"] for node in nodes.values()) <= 20
+    assert min(node["n_rows"] for node in nodes.values()) >= 10
     assert brute_force.size_and_errors(nodes)[1] < 0.6 * brute_force.errors(nodes[1])
 
-    saved = SavedModels(spark.read.parquet(str(tmp_path / "tree")), LOAN_FORMULA)
-    scores = dict(saved.scores(read_loans(spark, small_dir), surrogates=True).select("loan_id", "probability").collect())
-    leaves = {loan["loan_id"]: nodes[brute_force.path(nodes, loan)[-1]] for loan in frame(small_dir, "loans").dropna().to_dict("records")}
-    assert all(scores[loan_id] == leaf["positives"] / leaf["n_rows"] for loan_id, leaf in leaves.items())
+    scored = load_forest(spark, tmp_path / "tree").predict_leaf(read_loans(spark, small_dir).dropna())
+    expected = {loan["loan_id"]: brute_force.path(nodes, loan)[-1] for loan in loans}
+    assert dict(scored.select("loan_id", "leaf").collect()) == expected
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
@@ -82,9 +86,11 @@ def test_logistic_scores_equal_brute_force(spark, request, tables, tmp_path):
     scored = models.loan_logistic_scores(spark, data_dir, tmp_path).toPandas().set_index("loan_id").sort_index()
     features, train = pd.get_dummies(loans.drop(columns="loan_status")).astype(float), scored.split == "train"
     weights, _ = brute_force.logistic(features[train], loans.loan_status[train])
-    assert list(scored.probability) == pytest.approx(list(brute_force.sigmoid(weights[0] + features @ weights[1:])), abs=1e-6)
+    expected = list(brute_force.sigmoid(weights[0] + features @ weights[1:]))
+    assert list(scored.probability) == pytest.approx(expected, abs=1e-6)
     test = scored[scored.split == "test"]
-    assert pd.read_parquet(tmp_path / "test_metrics").roc_auc.item() == pytest.approx(brute_force.auc(test.loan_status, test.probability))
+    expected = brute_force.auc(test.loan_status, test.probability)
+    assert pd.read_parquet(tmp_path / "test_metrics").roc_auc.item() == pytest.approx(expected)
 
 
 def test_grid_search(trials):
@@ -100,7 +106,8 @@ def test_auc_by_parameter_summarises_the_same_trials(spark, small_dir, trials):
     found = tuning.loan_auc_by_parameter(spark, small_dir).collect()
     assert len(found) == 70
     for parameter, setting, *summary in found:
-        assert summary == pytest.approx(list(trials.auc[trials[parameter] == setting].agg(["size", "min", "mean", "max"])))
+        expected = list(trials.auc[trials[parameter] == setting].agg(["size", "min", "mean", "max"]))
+        assert summary == pytest.approx(expected)
 
 
 def test_tuned_tree_is_the_winner_of_the_search(trials, tuned):
@@ -114,7 +121,10 @@ def test_test_labels_and_row_order_affect_no_score(spark, small_dir, tuned, tmp_
     withheld = set(tuned.index[tuned.split == "test"])
 
     def flip(loans):
-        return [loan | {"loan_status": 1 - loan["loan_status"]} if loan["loan_id"] in withheld else loan for loan in loans[::-1]]
+        return [
+            loan | {"loan_status": 1 - loan["loan_status"]} if loan["loan_id"] in withheld else loan
+            for loan in loans[::-1]
+        ]
 
     again = tuning.loan_tuned_tree_scores(spark, copy_tables(small_dir, tmp_path, loans=flip))
     assert dict(again.select("loan_id", "probability").collect()) == tuned.probability.to_dict()
@@ -128,10 +138,11 @@ def test_missing_values_cost_accuracy(curve, tuned):
 
 
 def test_study_agrees_with_its_parts_and_writes_its_reports(spark, small_dir, curve, tmp_path):
-    study = tuning.loan_tree_study(spark, small_dir, tmp_path).toPandas().set_index("model")
+    study = loan_tree_study(spark, small_dir, tmp_path).toPandas().set_index("model")
     for model, percent in {"tuned": 0, "missing_20": 20, "missing_50": 50, "missing_75": 75}.items():
         assert study.loc[model, curve.columns].to_dict() == curve.loc[percent, "clean"].to_dict()
-    assert list(study.loc["base", LIMITS]) == [30, 20, 7] and list(study.loc["pruned", LIMITS]) == list(study.loc["tuned", LIMITS])
+    assert list(study.loc["base", LIMITS]) == [30, 20, 7]
+    assert list(study.loc["pruned", LIMITS]) == list(study.loc["tuned", LIMITS])
     assert min(study.auc["base"], study.auc["tuned"]) > max(0.7, study.auc["missing_75"])
 
     written = {path.name: collected(spark.read.parquet(str(path))) for path in tmp_path.iterdir()}
@@ -144,6 +155,21 @@ def test_study_agrees_with_its_parts_and_writes_its_reports(spark, small_dir, cu
 def test_importance_comparison_credits_surrogates(spark, small_dir):
     compared = tuning.loan_importance_comparison(spark, small_dir).toPandas().set_index("feature")
     for model in ("default", "tuned"):
-        assert sorted(compared[f"{model}_place"]) == list(range(1, 14)) and compared[f"{model}_share"].sum() == pytest.approx(1)
+        assert sorted(compared[f"{model}_place"]) == list(range(1, 14))
+        assert compared[f"{model}_share"].sum() == pytest.approx(1)
         assert compared[f"{model}_importance"].idxmax() == "previous_loan_defaults_on_file"
         assert compared[f"{model}_surrogate_gain"]["credit_score"] > 0
+
+
+def test_complexity_table_runs_from_the_root_to_the_errors_of_the_tuned_tree(spark, small_dir, tuned):
+    steps = tuning.loan_tuned_tree_complexity(spark, small_dir).sort("n_splits").toPandas()
+    train = counts_of(tuned, "train")
+    assert list(steps.errors.iloc[[0, -1]]) == [train["tp"] + train["fn"], train["fp"] + train["fn"]]
+    assert (steps[["cp", "errors"]].diff()[1:] < 0).all(axis=None)
+
+
+def test_model_comparison_tests_all_models_on_the_same_loans(spark, small_dir):
+    compared = tuning.loan_model_comparison(spark, small_dir).toPandas().set_index("model")
+    assert len(compared) == 3 and (compared.tp + compared.fn).nunique() == 1 and (compared.roc_auc > 0.8).all()
+    logistic = models.loan_logistic_scores(spark, small_dir).toPandas()
+    assert compared.loc["logistic", COUNTS].to_dict() == counts_of(logistic, "test")

@@ -21,7 +21,10 @@ def noting_service(folder, refused=None):
             raise TimeoutError("no reply")
         return {"tracks": [None if key.endswith("7") else {"uri": key, "popularity": 5, "extra": {}} for key in keys]}
 
-    return service_fetch(request, connections=3), lambda: sorted(json.loads(path.read_text()) for path in folder.iterdir())
+    def calls():
+        return sorted(json.loads(path.read_text()) for path in folder.iterdir())
+
+    return service_fetch(request, connections=3), calls
 
 
 def test_keys_go_out_once_in_calls_of_fifty_and_a_failed_call_is_skipped(spark, tmp_path):
@@ -32,7 +35,8 @@ def test_keys_go_out_once_in_calls_of_fifty_and_a_failed_call_is_skipped(spark,
     assert answers.where("(status = 'found') != (popularity <=> 5) OR duration_ms IS NOT NULL").isEmpty()
     assert [len(keys) for keys in calls()] == [50, 50, 20]
     assert sum(calls(), []) == [f"k{number:03}" for number in range(120)]
-    assert pd.read_parquet(tmp_path / "failed_calls")[["batch_no", "error"]].values.tolist() == [[2, "TimeoutError: no reply"]]
+    found = pd.read_parquet(tmp_path / "failed_calls")[["batch_no", "error"]].values.tolist()
+    assert found == [[2, "TimeoutError: no reply"]]
 
 
 def test_a_restart_sends_only_the_keys_of_calls_that_did_not_finish(spark, tmp_path):
@@ -40,7 +44,8 @@ def test_a_restart_sends_only_the_keys_of_calls_that_did_not_finish(spark, tmp_p
     flaky, _ = noting_service(tmp_path / "first", refused="k060")
     assert resumable_lookup(keys, flaky, store, calls_per_commit=2).where("status = 'failed'").count() == 50
     steady, calls = noting_service(tmp_path / "second")
-    assert dict(resumable_lookup(keys, steady, store).groupBy("status").count().collect()) == {"found": 108, "not_found": 12}
+    found = dict(resumable_lookup(keys, steady, store).groupBy("status").count().collect())
+    assert found == {"found": 108, "not_found": 12}
     assert calls() == [[f"k{number:03}" for number in range(50, 100)]]
 
 

@@ -27,7 +27,8 @@ def test_text_functions(spark):
     devices = table(spark, ["iOS 15.1 (iPhone)", "IOS", "kiosk", "(web)", "Móvil x", None])
     assert column(devices, contains_flag("x", ["ios", "iOS"])) == [1, 0, 1, 0, 0, 0]
     assert column(devices, leading_token("x")) == ["ios", "ios", "kiosk", None, "móvil", None]
-    assert column(table(spark, [50, 6.25, 100 / 3, 100, None], "double"), percent_label(F.col("x"))) == ["50%", "6.2%", "33.3%", "100%", None]
+    found = column(table(spark, [50, 6.25, 100 / 3, 100, None], "double"), percent_label(F.col("x")))
+    assert found == ["50%", "6.2%", "33.3%", "100%", None]
 
 
 def test_timestamps_are_read_in_utc_and_strictly_on_request(spark):
@@ -40,10 +41,13 @@ def test_timestamps_are_read_in_utc_and_strictly_on_request(spark):
 def test_probability_functions(spark):
     scores = table(spark, [0.25, 0.5, 0.75], "double").withColumn("both", class_probabilities("x"))
     assert column(scores, predict_class("x")) == [0, 0, 1]
-    assert column(scores, class_probability("both")) == column(scores, class_probability("both", 0))[::-1] == [0.25, 0.5, 0.75]
+    found = column(scores, class_probability("both"))
+    assert found == column(scores, class_probability("both", 0))[::-1] == [0.25, 0.5, 0.75]
 
 
-@pytest.mark.parametrize("step", [columns.drop_columns, columns.select_features, columns.fill_missing, columns.bool_to_int, as_nominal])
+@pytest.mark.parametrize(
+    "step", [columns.drop_columns, columns.select_features, columns.fill_missing, columns.bool_to_int, as_nominal]
+)
 def test_naming_an_absent_column_is_an_error(spark, step):
     with pytest.raises(ValueError, match="absent columns: z"):
         step(table(spark, ["a"]), ["x", "z"])
@@ -60,7 +64,9 @@ def test_set_operations_on_ids(spark):
 
 
 def test_a_table_too_large_to_broadcast_is_joined_with_its_hot_keys_spread(spark, monkeypatch, many_partitions):
-    facts = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id % 500) END AS key")
+    facts = spark.range(30_000).selectExpr(
+        "id", "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id % 500) END AS key"
+    )
     lookup = spark.range(400).selectExpr("if(id = 0, 'hot', string(id)) AS key", "id AS value")
     broadcast = joins.enrich(facts, lookup, "key", "id")
     assert "BroadcastHashJoin" in plan_of(broadcast)
@@ -80,7 +86,10 @@ def test_a_table_too_large_to_broadcast_is_joined_with_its_hot_keys_spread(spark
 @pytest.mark.parametrize("largest_group", [None, 1_000])
 def test_running_totals_equal_a_plain_loop(spark, many_partitions, largest_group):
     rng = random.Random(1)
-    rows = [(rng.choice(["hot"] * 6 + ["a", "b", None]), value, rng.randrange(5)) for value in rng.sample(range(5_000), 1_000)]
+    rows = [
+        (rng.choice(["hot"] * 6 + ["a", "b", None]), value, rng.randrange(5))
+        for value in rng.sample(range(5_000), 1_000)
+    ]
     expected = []
     for group in ("hot", "a", "b", None):
         members = sorted((row for row in rows if row[0] == group), key=lambda row: -row[1])
@@ -102,7 +111,8 @@ def test_top_k_is_cut_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("g", F.col("id") % 2)
     best = ordering.top_k(rows, [F.desc("id")], 2, ["g"])
     assert sorted(best.collect()) == [(96, 0, 2), (97, 1, 2), (98, 0, 1), (99, 1, 1)]
-    assert "WindowGroupLimit" in plan_of(best) and "TakeOrderedAndProject" in plan_of(ordering.head(rows.repartition(4), "id"))
+    assert "WindowGroupLimit" in plan_of(best)
+    assert "TakeOrderedAndProject" in plan_of(ordering.head(rows.repartition(4), "id"))
 
 
 def test_one_hot_columns_stay_apart_and_ignore_unseen_values(spark):
@@ -110,27 +120,35 @@ def test_one_hot_columns_stay_apart_and_ignore_unseen_values(spark):
     encoded = encoder.transform(table(spark, ["b", None, "new", "nan"]))
     assert encoder.labels == ["r_B", "r_a b", "r_a.b", "r_b", "r_nan", "r_nan"]
     assert encoded.columns == ["id", "r_B", "r_a_b", "r_a_b_2", "r_b_2", "r_nan", "r_nan_2"]
-    assert ["".join(map(str, row[1:])) for row in encoded.sort("id").collect()] == ["000100", "000001", "000000", "000010"]
+    found = ["".join(map(str, row[1:])) for row in encoded.sort("id").collect()]
+    assert found == ["000100", "000001", "000000", "000010"]
 
 
 def test_label_codes_and_frequencies(spark):
     codes = LabelCodes.fit(columns.fill_missing(table(spark, ["z", None, "a", "B"]), ["x"]), ["x"])
-    assert column(codes.transform(table(spark, ["z", "missing", "a", "B", "new"]), "id", {"x": "code"}), "code") == [3, 2, 1, 0, 4]
+    found = column(codes.transform(table(spark, ["z", "missing", "a", "B", "new"]), "id", {"x": "code"}), "code")
+    assert found == [3, 2, 1, 0, 4]
     shares = Frequencies.fit(table(spark, ["a", "a", "b", None]), ["x"])
-    assert column(shares.transform(table(spark, ["a", "b", None, "new"]), "id", {"x": "p"}), "p") == [0.5, 0.25, None, 0]
+    found = column(shares.transform(table(spark, ["a", "b", None, "new"]), "id", {"x": "p"}), "p")
+    assert found == [0.5, 0.25, None, 0]
 
 
 def test_classification_measures(spark):
-    cells = columns.literal_table(spark, [(0, 0, 5069), (0, 1, 210), (1, 0, 409), (1, 1, 1063), (None, 1, 9)], "y int, predicted int, n int")
+    cells = columns.literal_table(
+        spark, [(0, 0, 5069), (0, 1, 210), (1, 0, 409), (1, 1, 1063), (None, 1, 9)], "y int, predicted int, n int"
+    )
     scored = cells.selectExpr("*", "explode(sequence(1, n))")
     expected = (1063, 210, 5069, 409, 0.908310, 0.835035, 0.722147, 0.774499, 0.841183)
     assert tuple(metrics.classification_report(scored, "y").first()) == pytest.approx(expected, abs=1e-6)
     assert sorted(metrics.confusion_matrix(scored, "y").collect()) == sorted(cells.dropna().collect())
-    assert metrics.classification_report(scored.where("y = 0 AND predicted = 0"), "y").first()[4:] == (1.0, None, None, None, None)
+    found = metrics.classification_report(scored.where("y = 0 AND predicted = 0"), "y").first()[4:]
+    assert found == (1.0, None, None, None, None)
 
 
 def test_roc_auc_counts_ties_as_half_and_needs_both_classes(spark):
-    scored = columns.literal_table(spark, [(0.1, 0), (0.4, 0), (0.4, 1), (0.8, 1), (None, 1), (0.9, None)], "probability double, y int")
+    scored = columns.literal_table(
+        spark, [(0.1, 0), (0.4, 0), (0.4, 1), (0.8, 1), (None, 1), (0.9, None)], "probability double, y int"
+    )
     assert metrics.roc_auc(scored, "y").collect() == [(2, 2, 0.875)]
     assert metrics.roc_auc(scored.where("y = 1"), "y").collect() == [(2, 0, None)]
     assert metrics.roc_auc(scored.where("y = 2"), "y").collect() == [(0, 0, None)]
@@ -140,7 +158,13 @@ def test_sketched_auc_keeps_its_error_bound_under_ties_extremes_and_tiny_classes
     rng = np.random.default_rng(1)
     labels = rng.random(40_000) < 0.2
     smooth = rng.normal(labels * 0.8)
-    cases = {"smooth": smooth, "tied": np.maximum(smooth.round(), 0), "extreme": np.exp(20 * smooth), "constant": 0 * smooth, "few": smooth[:9]}
+    cases = {
+        "smooth": smooth,
+        "tied": np.maximum(smooth.round(), 0),
+        "extreme": np.exp(20 * smooth),
+        "constant": 0 * smooth,
+        "few": smooth[:9],
+    }
     rows = [(name, score, int(label)) for name, scores in cases.items() for score, label in zip(scores, labels)]
     scored = columns.literal_table(spark, rows, "name string, s double, y int").repartition(8)
     for name, positives, negatives, auc in metrics.approximate_roc_auc(scored, "y", "s", ["name"]).collect():
@@ -150,8 +174,11 @@ def test_sketched_auc_keeps_its_error_bound_under_ties_extremes_and_tiny_classes
 
 
 def test_box_stats_use_tukey_hinges(spark):
-    rows = table(spark, [1, 2, 3, 4, 5, 100, None, float("nan")], "double").withColumn("none", F.lit(None).cast("double"))
-    assert sorted(quantiles.box_stats(rows, ["x", "none"]).collect()) == [("none", 0, *[None] * 5, 0), ("x", 6, 1, 2, 3.5, 5, 5, 1)]
+    rows = table(
+        spark, [1, 2, 3, 4, 5, 100, None, float("nan")], "double"
+    ).withColumn("none", F.lit(None).cast("double"))
+    expected = [("none", 0, *[None] * 5, 0), ("x", 6, 1, 2, 3.5, 5, 5, 1)]
+    assert sorted(quantiles.box_stats(rows, ["x", "none"]).collect()) == expected
     assert quantiles.outliers(rows, ["x", "none"], "id").collect() == [(5, "x", 100, "high", 9.5)]
 
 

@@ -20,13 +20,21 @@ def sizes(rows):
 
 
 @pytest.mark.parametrize(
-    "n, expected", [(0, (0, 0, 0)), (1, (0, 0, 1)), (10, (7, 1, 2)), (45_000, (31_500, 6_750, 6_750)), (3_000_001, (2_100_000, 450_000, 450_001))]
+    "n, expected", [
+        (0, (0, 0, 0)),
+        (1, (0, 0, 1)),
+        (10, (7, 1, 2)),
+        (45_000, (31_500, 6_750, 6_750)),
+        (3_000_001, (2_100_000, 450_000, 450_001)),
+    ]
 )
 def test_fractions_are_exact(spark, n, expected):
     assert sizes(split_by_fraction(spark.range(n), "id", 678)) == expected
 
 
-@pytest.mark.parametrize("n, expected", [(0, (0, 0, 0)), (1, (0, 0, 1)), (2, (0, 1, 1)), (30, (24, 3, 3)), (101, (79, 11, 11))])
+@pytest.mark.parametrize(
+    "n, expected", [(0, (0, 0, 0)), (1, (0, 0, 1)), (2, (0, 1, 1)), (30, (24, 3, 3)), (101, (79, 11, 11))]
+)
 def test_counts_are_exact(spark, n, expected):
     assert sizes(split_by_count(spark.range(n), "id", SEEDS)) == expected
 
@@ -64,7 +72,9 @@ def test_blanked_loans_are_exact_independent_and_share_one_split(spark, odd_dir,
         for name in row["blanked"]:
             chosen[row["missing_pct"], name].add(row["loan_id"])
     assert all(len(ids) == round(n * percent / 100) for (percent, _), ids in chosen.items())
-    assert all(abs(len(a & b) - len(a) * len(b) / n) <= 2 * math.sqrt(n) for a, b in itertools.combinations(chosen.values(), 2))
+    assert all(
+        abs(len(a & b) - len(a) * len(b) / n) <= 2 * math.sqrt(n) for a, b in itertools.combinations(chosen.values(), 2)
+    )
     assert spark.read.parquet(str(tmp_path / "copies")).select("loan_id", "split").distinct().count() == n
 
 
@@ -81,6 +91,7 @@ def test_loan_split_delivers_ids_and_whole_loans(spark, odd_dir, tmp_path):
 def test_firm_split_delivers_each_set_and_the_refit_set(spark, odd_dir, tmp_path):
     split = firm_split_by_count(spark, odd_dir, tmp_path).toPandas()
     assert sorted(split.firm_id) == sorted(labelled_firms(odd_dir).firm_id)
-    assert len(pd.read_parquet(tmp_path / "test")) == len(pd.read_parquet(tmp_path / "validation")) == math.ceil(len(split) / 10)
+    found = len(pd.read_parquet(tmp_path / "test"))
+    assert found == len(pd.read_parquet(tmp_path / "validation")) == math.ceil(len(split) / 10)
     refit = pd.read_parquet(tmp_path / "refit")
     assert sorted(refit.firm_id) == sorted(split.firm_id[split.split != "test"]) and len(refit.columns) == 66

@@ -46,9 +46,11 @@ def test_each_complexity_value_is_the_least_that_gives_its_subtree(spark, odd_di
         steps = [step for step in table if step["tree_id"] == tree_id]
         assert (steps[0]["n_splits"], steps[0]["rel_error"], steps[-1]["cp"]) == (0, 1, 0)
         for step, larger in zip(steps, [*steps[1:], None]):
-            assert brute_force.size_and_errors(brute_force.prune(nodes, step["cp"] + 1e-12)) == (step["n_splits"], step["errors"])
+            found = brute_force.size_and_errors(brute_force.prune(nodes, step["cp"] + 1e-12))
+            assert found == (step["n_splits"], step["errors"])
             if larger:
-                assert brute_force.size_and_errors(brute_force.prune(nodes, step["cp"] - 1e-12))[0] == larger["n_splits"]
+                found = brute_force.size_and_errors(brute_force.prune(nodes, step["cp"] - 1e-12))[0]
+                assert found == larger["n_splits"]
 
 
 def test_a_lowest_complexity_only_shortens_the_table(spark, small_dir):
@@ -65,21 +67,31 @@ def test_a_lowest_complexity_only_shortens_the_table(spark, small_dir):
 def test_a_model_that_spans_several_broadcasts_scores_the_same(spark, odd_dir):
     trees, loans = read_table(spark, odd_dir, "saved_trees"), read_table(spark, odd_dir, "loans")
     whole, bundled = SavedModels(trees, LOAN_FORMULA), SavedModels(trees, LOAN_FORMULA, bundle_nodes=1000)
-    for use in (lambda m: m.scores(loans, ["loan_status"], True), lambda m: m.scores_by_depth(loans, 3), lambda m: m.split_counts(loans)):
+    for use in (
+        lambda m: m.scores(loans, ["loan_status"], True),
+        lambda m: m.scores_by_depth(loans, 3),
+        lambda m: m.split_counts(loans),
+    ):
         assert_same_rows(collected(use(bundled)), collected(use(whole)))
 
 
 def test_trees_may_ask_about_hundreds_of_thresholds_and_levels(spark):
     def stump(number, **rule):
         leaves = [{"node": 2, "probability": 1.0}, {"node": 3, "probability": 0.0}]
-        return number, "wide", [{"node": 1, "probability": 0.5, "missing_left": False, "surrogates": [], **rule}, *leaves]
+        return number, "wide", [
+            {"node": 1, "probability": 0.5, "missing_left": False, "surrogates": [], **rule},
+            *leaves,
+        ]
 
     trees = [stump(k, feature="person_age", threshold=float(k)) for k in range(1, 400)]
     trees.append(stump(0, feature="loan_intent", left_levels=[str(k) for k in range(0, 1000, 2)]))
     others = {name: F.lit(None).cast("string") for name in LOAN_FORMULA.features}
-    loans = spark.range(400).toDF("loan_id").withColumns(others | {"person_age": F.col("loan_id"), "loan_intent": F.expr("string(loan_id)")})
+    loans = spark.range(400).toDF("loan_id").withColumns(
+        others | {"person_age": F.col("loan_id"), "loan_intent": F.expr("string(loan_id)")}
+    )
     scores = SavedModels(spark.createDataFrame(trees, SAVED_TREES), LOAN_FORMULA).scores(loans)
-    assert {row.loan_id: row.probability for row in scores.collect()} == {k: (399 - k + (k % 2 == 0)) / 400 for k in range(400)}
+    found = {row.loan_id: row.probability for row in scores.collect()}
+    assert found == {k: (399 - k + (k % 2 == 0)) / 400 for k in range(400)}
 
 
 def test_each_model_gets_its_own_csv_folder(spark, tiny_dir, tmp_path):

@@ -31,7 +31,8 @@ def scores(nodes, rows):
 
 def test_grid_lists_every_combination_with_the_leaf_size_varying_fastest(spark):
     combinations = itertools.product(range(1, 26), range(1, 36), range(1, 11))
-    assert sorted(param_grid(spark, Grid()).collect()) == [(number, *limits) for number, limits in enumerate(combinations, 1)]
+    expected = [(number, *limits) for number, limits in enumerate(combinations, 1)]
+    assert sorted(param_grid(spark, Grid()).collect()) == expected
 
 
 def test_every_grid_trial_of_every_part_equals_a_direct_fit(train, validation):
@@ -64,7 +65,9 @@ def test_every_guided_trial_equals_a_direct_fit_and_later_waves_do_better(train,
     space = SearchSpace(max_depth=(1, 8), min_split=(2, 120), min_leaf=(3, 6))
     search = budgeted_search(train, validation, FORMULA, seed=5, tree_seed=9, space=space, n_trials=90, n_waves=3)
     trials = collected(search.trials.sort("trial_id"))
-    specs = [TreeSpec(seed=9, **{f.name: trial[f.name] for f in fields(TreeSpec) if f.name in trial}) for trial in trials]
+    specs = [
+        TreeSpec(seed=9, **{f.name: trial[f.name] for f in fields(TreeSpec) if f.name in trial}) for trial in trials
+    ]
     refits = trees_of(grow_forest(train, FORMULA, specs))
 
     for number, trial in enumerate(trials):

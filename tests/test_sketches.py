@@ -59,7 +59,8 @@ def test_feature_auc(spark, data_dir):
 
 def test_distinct_keys(spark, data_dir):
     periods = "unnest(['all', coalesce(left(time::VARCHAR, 7), 'unknown')]) AS period"
-    sql = f"WITH {DERIVED} SELECT period, count(*) AS n, count(DISTINCT track_uri) AS k FROM (SELECT *, {periods} FROM derived) GROUP BY 1"
+    counts = "count(*) AS n, count(DISTINCT track_uri) AS k"
+    sql = f"WITH {DERIVED} SELECT period, {counts} FROM (SELECT *, {periods} FROM derived) GROUP BY 1"
     exact = {row["period"]: row for row in run_sql(data_dir, sql).to_pylist()}
     found = play_reports.play_distinct_keys_approx(spark, data_dir).collect()
     assert {row.period: row.n_plays for row in found} == {period: row["n"] for period, row in exact.items()}

@@ -22,7 +22,7 @@ from tests.helpers import collected, frame
 def awkward_rows(n):
     """Made-up text that is built from the characters most likely to upset a CSV reader."""
     rng = random.Random(1)
-    pieces = ["a", '"', ",", " ", "\\", "#", "\t", "é", "\0", "﻿", "'", " ", "NA", "\r", "\n", "\r\n"]
+    pieces = ["a", '"', ",", " ", "\\", "#", "\t", "é", "\0", "\ufeff", "'", "\u2028", "NA", "\r", "\n", "\r\n"]
     return [(number, *("".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(3))) for number in range(n)]
 
 
@@ -30,7 +30,8 @@ def test_written_csv_reads_back_unchanged_here_and_elsewhere(spark, tmp_path):
     rows = awkward_rows(5_000)
     table = literal_table(spark, rows, "id long, a string, b string, c string")
     write_csv(table, str(tmp_path / "out"))
-    assert sorted(read_csv(spark, str(tmp_path / "out"), table.schema).collect()) == [(k, *(v or None for v in texts)) for k, *texts in rows]
+    found = sorted(read_csv(spark, str(tmp_path / "out"), table.schema).collect())
+    assert found == [(k, *(v or None for v in texts)) for k, *texts in rows]
 
     seen = []
     for path in (tmp_path / "out").glob("*.csv"):
@@ -45,11 +46,15 @@ def test_well_formed_lines_are_split_without_loss(spark):
     rng, lines, expected = random.Random(2), [], []
     for number, *texts in awkward_rows(5_000):
         texts = [text.replace("\r", "").replace("\n", "") for text in texts]
-        quoted = ['"' + text.replace('"', '""') + '"' if set(text) & set('",') or rng.random() < 0.3 else text for text in texts]
+        quoted = [
+            '"' + text.replace('"', '""') + '"' if set(text) & set('",') or rng.random() < 0.3 else text
+            for text in texts
+        ]
         lines.append((number + 2, ",".join(quoted)))
         expected.append((number + 2, *(text or None for text in texts), None))
     layout = CsvLayout(StructType([StructField(name, StringType()) for name in "abc"]), [], [])
-    assert sorted(parse_lines(literal_table(spark, lines, "line_no int, line string"), layout).drop("line").collect()) == expected
+    found = sorted(parse_lines(literal_table(spark, lines, "line_no int, line string"), layout).drop("line").collect())
+    assert found == expected
 
 
 def test_csv_header_may_leave_the_id_blank_and_change_letter_case(spark, tmp_path):
@@ -79,7 +84,14 @@ def test_files_without_an_id_are_numbered_in_file_order(spark, tmp_path):
         rows = read_csv(spark, str(tmp_path), StructType.fromDDL("id long, x long"), multi_line=False)
         lines = read_lines(spark, str(tmp_path)).sort("record_id").select("record_id", "line_no", "line")
         assert sorted(rows.collect()) == [(value, value) for value in range(1, 3_000)]
-        assert lines.collect() == [(1, 1, "x"), (2, 2, "1"), (3, 3, "2"), (4, 1, "x"), *((k + 2, k - 1, str(k)) for k in range(3, 3_000))]
+        expected = [
+            (1, 1, "x"),
+            (2, 2, "1"),
+            (3, 3, "2"),
+            (4, 1, "x"),
+            *((k + 2, k - 1, str(k)) for k in range(3, 3_000)),
+        ]
+        assert lines.collect() == expected
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
@@ -89,19 +101,22 @@ def test_every_line_is_accepted_or_quarantined_once_even_after_a_rerun(spark, od
     first = collected(job(spark, odd_dir, tmp_path).sort("record_id"))
     assert collected(job(spark, odd_dir, tmp_path).sort("record_id")) == first
     lines, quarantine = frame(odd_dir, source), pd.read_parquet(tmp_path / "quarantine")
-    assert sorted([*quarantine.record_id, *(row["record_id"] for row in first)]) == sorted(lines.record_id[lines.line_no > 1])
+    found = sorted([*quarantine.record_id, *(row["record_id"] for row in first)])
+    assert found == sorted(lines.record_id[lines.line_no > 1])
     assert quarantine.reason.nunique() == 3
 
 
 def test_tables_are_held_to_their_declared_types(spark):
     rows = spark.createDataFrame([(1, "a", datetime(2024, 1, 31, 23, tzinfo=UTC))], "n int, s string, t timestamp")
-    assert conform(rows, StructType.fromDDL("n double, t timestamp_ntz")).collect() == [(1.0, "a", datetime(2024, 1, 31, 23))]
+    found = conform(rows, StructType.fromDDL("n double, t timestamp_ntz")).collect()
+    assert found == [(1.0, "a", datetime(2024, 1, 31, 23))]
     with pytest.raises(TypeError, match="column s is string"):
         conform(rows, StructType.fromDDL("s double"))
 
 
 def test_labelled_tables_need_numeric_features_and_binary_labels(spark):
-    features, targets = spark.range(3).selectExpr("id", "1.0D AS x", "'a' AS s"), spark.range(3).selectExpr("id", "int(id) AS y")
+    features = spark.range(3).selectExpr("id", "1.0D AS x", "'a' AS s")
+    targets = spark.range(3).selectExpr("id", "int(id) AS y")
     with pytest.raises(TypeError, match="numeric"):
         load_labelled(features, targets, Formula("id", ("s",), "y"))
     with pytest.raises(PySparkException, match="must be 0 or 1, not 2"):
