@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,27 +24,41 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) < BROADCAST_BYTES
 
 
-def enrich(facts: DataFrame, table: DataFrame, key: str, id_column: str, is_small: bool | None = None) -> DataFrame:
-    """Adds the columns of ``table``, which holds each key once, to facts whose keys may be very skewed.
+class Lookup(NamedTuple):
+    """A table that holds each ``key`` once, and whether it is small enough to broadcast."""
 
-    No fact is lost or multiplied; an unknown or null key gives nulls. A small table is broadcast.
-    Otherwise the facts of each frequent key, null included, are salted in proportion to their
-    number, and the key's row is repeated once per salt.
+    table: DataFrame
+    key: str
+    is_small: bool
+
+    @classmethod
+    def measured(cls, table: DataFrame, key: str) -> Lookup:
+        return cls(table, key, fits_broadcast(table))
 
-    Args:
-        is_small: The outcome of an earlier ``fits_broadcast``, for a table that is joined many times.
-    """
-    if fits_broadcast(table) if is_small is None else is_small:
-        joined = facts.join(F.broadcast(table), key, "left")
-    else:
-        joined = _salted_join(facts, table, key, id_column)
-    return joined.selectExpr(*map(quoted, facts.columns + [name for name in table.columns if name != key]))
 
+def enrich(facts: DataFrame, id_column: str, *lookups: Lookup) -> DataFrame:
+    """Adds the columns of the lookup tables to facts whose keys may be very skewed.
 
-def _salted_join(facts: DataFrame, table: DataFrame, key: str, id_column: str) -> DataFrame:
-    digest = F.xxhash64(F.col(key).cast(facts.schema[key].dataType))
+    No fact is lost or multiplied; an unknown or null key gives nulls. A small table is broadcast.
+    For a large one the facts of each frequent key, null included, are salted in proportion to their
+    number, and the key's row is repeated once per salt.
+    """
+    enriched = facts
+    for table, key, is_small in lookups:
+        names = enriched.columns + [name for name in table.columns if name != key]
+        if is_small:
+            enriched = enriched.join(F.broadcast(table), key, "left")
+        else:
+            enriched = _salted_join(enriched, table, key, id_column, facts)
+        enriched = enriched.selectExpr(*map(quoted, names))
+    return enriched
+
+
+def _salted_join(facts: DataFrame, table: DataFrame, key: str, id_column: str, plain_facts: DataFrame) -> DataFrame:
+    """Frequent keys are counted in ``plain_facts``, so that finding them repeats no earlier join."""
+    digest = F.xxhash64(F.col(quoted(key)).cast(facts.schema[key].dataType))
     hot = F.broadcast(
-        facts.groupBy(digest.alias("_digest"))
+        plain_facts.groupBy(digest.alias("_digest"))
         .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), "_digest")

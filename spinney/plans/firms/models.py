@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spinney.jobs import job
 from spinney.operators.metrics import roc_auc
 from spinney.operators.sampling import rows_of
-from spinney.plans.firms.datasets import LABEL, labelled_firms, with_scores, with_three_splits
+from spinney.plans.firms.datasets import LABEL, labelled_firms, with_three_splits
 from spinney.schemas import FIRM_FORMULA
 from spinney.sources.output import Output
 from spinney.storage import checkpoint
@@ -86,7 +86,7 @@ def firm_tuned_tree_scores(
     """
     firms = with_three_splits(checkpoint(labelled_firms(spark, data_dir)))
     search = search_firms(firms, n_trials)
-    scored = checkpoint(with_scores(firms, refit_best(firms, search).predict_leaf(firms)))
+    scored = checkpoint(refit_best(firms, search).predict_leaf(firms, keep=[LABEL, "split"]))
     output = Output(spark, output_dir, "firm_tuned_tree_scores")
     output.tables(best_settings=settings_table(spark, search.best), test_auc=roc_auc(rows_of(scored, "test"), LABEL))
     limits = {"max_depth": F.lit(search.best.max_depth), "min_leaf": F.lit(search.best.min_leaf)}

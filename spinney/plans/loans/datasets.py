@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spinney.jobs import job
 from spinney.operators.columns import spread
-from spinney.operators.joins import stack, subset_by_ids
 from spinney.operators.sampling import inject_missing, rows_of, split_by_fraction
 from spinney.schemas import LOAN_FORMULA, LOANS
 from spinney.sources.output import Output
@@ -46,13 +45,14 @@ def loan_split_by_fraction(spark: SparkSession, data_dir: str, output_dir: str |
     """Splits all loans at random into exactly 70% training, 15% validation and 15% test loans.
 
     Writes the id sets ``train_ids``, ``validation_ids`` and ``test_ids``, and the whole loans that they
-    select as ``train``, ``validation`` and ``test``.
+    select as ``train``, ``validation`` and ``test``. Nothing is shuffled, since a loan's set follows
+    from its id; ``subset_by_ids`` applies the stored ids to any other table.
     """
-    loans, output = read_loans(spark, data_dir), Output(spark, output_dir, "loan_split_by_fraction")
-    assigned = with_split(loans)
-    ids = output.tables(**{f"{split}_ids": rows_of(assigned, split).select("loan_id") for split in SPLITS})
-    sets = output.tables(**{split: subset_by_ids(loans, ids[f"{split}_ids"], "loan_id") for split in SPLITS})
-    return stack(sets, "split").select("loan_id", "loan_status", "split")
+    loans = with_split(read_loans(spark, data_dir))
+    sets = {split: rows_of(loans, split).drop("split") for split in SPLITS}
+    ids = {f"{split}_ids": rows.select("loan_id") for split, rows in sets.items()}
+    Output(spark, output_dir, "loan_split_by_fraction").tables(**ids, **sets)
+    return loans.select("loan_id", "loan_status", "split")
 
 
 @job

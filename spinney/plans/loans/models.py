@@ -37,8 +37,7 @@ def fit_default_tree(loans: DataFrame) -> Forest:
 
 
 def tree_scores(tree: Forest, loans: DataFrame) -> DataFrame:
-    scored = loans.select("loan_id", LABEL, "split").join(tree.predict_leaf(loans), "loan_id")
-    return scored.withColumn("predicted", predict_class())
+    return tree.predict_leaf(loans, keep=[LABEL, "split"]).withColumn("predicted", predict_class())
 
 
 @job

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from spinney.functions.text import contains_flag, leading_token
 from spinney.functions.timestamps import calendar_parts, parse_timestamp, timestamp_fault
 from spinney.operators.columns import bool_to_int, drop_columns, fill_missing
-from spinney.operators.joins import enrich, stack
+from spinney.operators.joins import Lookup, stack
 from spinney.sources.tables import read_table
 
 LABELLED, TO_SCORE = "plays", "plays_to_score"
@@ -44,8 +44,8 @@ def with_categories(plays: DataFrame) -> DataFrame:
     return fill_missing(plays.withColumn("platform", leading_token("platform")), list(CODE_COLUMNS))
 
 
-def with_tracks(plays: DataFrame, tracks: DataFrame, is_small: bool | None = None) -> DataFrame:
-    return enrich(plays, tracks.withColumnRenamed("uri", "track_uri"), "track_uri", "id", is_small)
+def track_lookup(tracks: DataFrame) -> Lookup:
+    return Lookup.measured(tracks.withColumnRenamed("uri", "track_uri"), "track_uri")
 
 
 def unreadable_timestamps(plays: DataFrame) -> DataFrame:

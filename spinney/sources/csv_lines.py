@@ -41,7 +41,7 @@ class CsvLayout:
 
 
 def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Every line but the headers, with its typed fields and the ``reason`` to reject it, if any."""
+    """Every line but the headers, with its typed fields; a rejected one has a ``reason`` and keeps its text."""
     text = {name: f"_text_{number}" for number, name in enumerate(layout.schema.names)}
     pattern = {name: rule.pattern for rule in layout.rules for name in rule.fields}
 
@@ -69,6 +69,7 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         .selectExpr("*", *texts)
         .selectExpr("*", *map(typed, layout.schema))
         .withColumn("reason", reason)
+        .withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
         .drop("_record", "_nulls", *text.values())
     )
 
@@ -108,6 +109,7 @@ def infer_types(lines: DataFrame, files: Sequence[str], null_tokens: Sequence[st
     without_lines = {"inferred_type": "empty", "n_values": 0, "n_null": 0}
     return (
         fields.where(is_header)
+        .distinct()
         .join(found, key, "left")
         .fillna(without_lines)
         .selectExpr(*files, "position + 1 AS field_no", "if(text = '', 'id', text) AS column_name", *without_lines)

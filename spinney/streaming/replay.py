@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from spinney.sources.tables import read_table
 from spinney.storage import is_complete, list_folder
 
 REPLAY_BATCHES = 3
+LEAST_STATE_STORES = 8
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -31,17 +33,37 @@ def replay(data_dir: str, table: str, output: Output, n_batches: int = REPLAY_BA
     return read_stream(spark, landing, table, max(1, n_files // n_batches))
 
 
-def drain(stream: DataFrame, output: Output, store: Callable[[DataFrame, int], object], mode: str = "append") -> None:
+def drain(
+    stream: DataFrame,
+    output: Output,
+    store: Callable[[DataFrame, int], object],
+    mode: str = "append",
+    has_state: bool = False,
+) -> None:
     """Hands each batch that has arrived to ``store``, then stops; a later call goes on from there.
 
     After a stop in mid-batch Spark repeats that batch under the same number, so ``store`` must do
     nothing new for a number it has seen. Then no row is lost or counted twice. If ``store`` skips a
-    batch it returns False, and the batch is computed anyway so that the stream's state moves on.
+    batch it returns False, and a stream that ``has_state`` computes it anyway to move that state on.
     """
 
     def handle(rows: DataFrame, batch: int) -> None:
-        if store(rows, batch) is False:
+        if store(rows, batch) is False and has_state:
             rows.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", output.path("progress"))
-    writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
+    with _one_state_store_per_core(output.spark) if has_state else nullcontext():
+        query = writer.foreachBatch(handle).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+@contextmanager
+def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
+    """A query keeps a state store per shuffle partition, which Spark never merges and commits with every batch."""
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(configured), max(spark.sparkContext.defaultParallelism, LEAST_STATE_STORES)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)

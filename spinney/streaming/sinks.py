@@ -57,7 +57,7 @@ def upsert_tracks(responses: DataFrame, output: Output) -> DataFrame:
         return tracks.merge(batch, records.withColumn("n_responses", F.lit(1)))
 
     tracks = MergeTable(output.spark, output.path("tracks"), combine)
-    drain(responses.drop("requested").dropDuplicates(["response_id"]), output, store)
+    drain(responses.drop("requested").dropDuplicates(["response_id"]), output, store, has_state=True)
     return tracks.read().select(*TRACKS.names, "response_id", "n_responses")
 
 
@@ -77,7 +77,7 @@ def balance_by_day(plays: DataFrame, output: Output) -> DataFrame:
     """Keeps running totals per day as stream state, and upserts the days that a batch changed into ``days``."""
     days = MergeTable(output.spark, output.path("days"), partial(latest_per_key, keys=["day"], order=["n_plays"]))
     totals = count_labels(plays.withColumn("day", calendar_period("ts", "day")), "day")
-    drain(totals, output, lambda changed, batch: days.merge(batch, changed), "update")
+    drain(totals, output, lambda changed, batch: days.merge(batch, changed), "update", has_state=True)
     return days.read()
 
 

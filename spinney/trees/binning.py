@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinney.formula import Formula
+from spinney.functions.numbers import magnitude_band
 from spinney.operators.columns import melt, melt_numbers, quoted, require_columns
 from spinney.operators.joins import union_rows
 from spinney.operators.ordering import running_totals, top_k
@@ -21,6 +22,9 @@ MISSING = 0
 OTHER_LEVEL = 1
 FIRST_LEVEL = 2
 MAX_BINS = 255
+# Up to this many numbers are counted value by value. More are counted in narrow ranges.
+COUNTED_VALUES = 4_000_000
+RANGES_PER_FEATURE = 4_096
 
 
 class Binning:
@@ -86,16 +90,17 @@ class Binning:
 
 
 def fit_binning(rows: DataFrame, formula: Formula, max_bins: int = MAX_BINS, n_rows: int | None = None) -> Binning:
-    """Bins from the exact value counts of all rows, so they do not depend on partitioning.
+    """Bins from counts over all rows, which unlike a quantile sketch do not depend on partitioning.
 
-    A feature with at most ``max_bins`` values keeps them all apart. Otherwise the bins are even in
-    the mean of row rank and distinct-value rank, which resolves both heavy ties and thin tails. The
-    most frequent categories get their own codes and any others share one.
+    A feature with at most ``max_bins`` values keeps them all apart, except for rare, nearly equal
+    values in a very large table. Otherwise the bins are even in the mean of row rank and value rank,
+    which resolves both heavy ties and thin tails. The most frequent categories get their own codes
+    and any others share one.
     """
     if not 2 <= max_bins <= MAX_BINS:
         raise ValueError(f"max_bins must lie between 2 and {MAX_BINS}")
     numeric, nominal = formula.numeric(rows), formula.nominal(rows)
-    parts = [_numeric_bins(rows, numeric, max_bins, n_rows)] if numeric else []
+    parts = [_numeric_bins(rows, numeric, max_bins, n_rows or rows.count())] if numeric else []
     if nominal:
         counts = melt(rows, nominal).dropna().groupBy("column_name", "value").count()
         parts.append(top_k(counts, [F.desc("count"), "value"], max_bins - 1, ["column_name"]))
@@ -112,11 +117,28 @@ def fit_binning(rows: DataFrame, formula: Formula, max_bins: int = MAX_BINS, n_r
     return Binning(formula.features, edges, levels, centres)
 
 
-def _numeric_bins(rows: DataFrame, names: Sequence[str], max_bins: int, n_rows: int | None) -> DataFrame:
-    counts = melt_numbers(rows, names).dropna().groupBy("column_name", "value").agg(F.count("*").alias("n"))
-    ranked = running_totals(counts.withColumn("kinds", F.lit(1)), ["column_name"], ["value"], ["n", "kinds"], n_rows)
+def _numeric_bins(rows: DataFrame, names: Sequence[str], max_bins: int, n_rows: int) -> DataFrame:
+    values = melt_numbers(rows, names).where("value IS NOT NULL")
+    if n_rows * len(names) <= COUNTED_VALUES:
+        counts = values.groupBy("column_name", "value").count()
+        ranges = counts.selectExpr("column_name", "value AS low", "value AS high", "count AS n")
+    else:
+        ranges = _narrow_ranges(values, max_bins)
+    ranked = running_totals(ranges.withColumn("kinds", F.lit(1)), ["column_name"], ["low"], ["n", "kinds"], n_rows)
     share = "((n_so_far - n / 2) / n_total + (kinds_so_far - 0.5D) / kinds_total) / 2"
-    bin_no = F.expr(f"if(kinds_total <= {max_bins}, kinds_so_far, floor({max_bins} * {share}))")
-    return ranked.groupBy("column_name", bin_no.alias("bin_no")).agg(
-        F.min("value").alias("low"), F.max("value").alias("high")
+    bin_no = F.expr(f"if(kinds_total <= {max_bins}, kinds_so_far, floor({max_bins} * {share})) AS bin_no")
+    return ranked.groupBy("column_name", bin_no).agg(F.min("low").alias("low"), F.max("high").alias("high"))
+
+
+def _narrow_ranges(values: DataFrame, max_bins: int) -> DataFrame:
+    """Counts by band, where a band with a large share of the values, of which there are few, is cut up evenly."""
+    extent = [F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n")]
+    banded, key = values.withColumn("band", magnitude_band("value")), ["column_name", "band"]
+    crowded = (
+        banded.groupBy(*key)
+        .agg(*extent)
+        .selectExpr(*key, "low", "high", "n / sum(n) OVER (PARTITION BY column_name) AS share")
+        .where(f"share > 0.25 / {max_bins} AND high > low")
     )
+    step = F.expr(f"rint({RANGES_PER_FEATURE} * share * (value - low) / (high - low))")
+    return banded.join(F.broadcast(crowded), key, "left").groupBy(*key, step).agg(*extent)

@@ -45,7 +45,7 @@ class Block:
     """A batch of binned rows: the code matrix, and each row's ``id``, ``part``, ``label`` and random ``ticket``."""
 
     def __init__(self, batch: pa.RecordBatch, codes: np.ndarray):
-        self.codes = np.ascontiguousarray(codes)
+        self.batch, self.codes = batch, np.ascontiguousarray(codes)
         self.id, self.part, self.label = (np.asarray(batch[name]) for name in ("id", "part", "label"))
         self.ticket = mix(self.id)
 

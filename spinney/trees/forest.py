@@ -128,14 +128,23 @@ class Forest:
         return keep_splits(nodes, literal_table(self.spark, kept, "tree_id bigint, node bigint"))
 
     def leaves(
-        self, rows: DataFrame, columns: Sequence[str], part_column: str | None = None, out_of_bag: bool = False
+        self,
+        rows: DataFrame,
+        columns: Sequence[str],
+        part_column: str | None = None,
+        out_of_bag: bool = False,
+        keep: Sequence[str] = (),
     ) -> DataFrame:
         """One row per row and tree, with the chosen ``columns``.
 
         These may be the row's ``id``, ``part`` and ``label``, and the leaf's ``tree_id``, ``node`` and
-        ``probability``. Asking for the label leaves out the rows without one. With ``part_column`` a row
-        visits only the trees of its own part. With ``out_of_bag`` it visits only the trees that did not
-        sample it, which for a row of a part that no tree learnt from means all of them.
+        ``probability``. Asking for the label leaves out the rows without one.
+
+        Args:
+            part_column: A row visits only the trees of its own part.
+            out_of_bag: A row visits only the trees that did not sample it, which for a row of a part
+                that no tree learnt from means all of them.
+            keep: Other columns of the rows to return, as the struct ``kept``; ``columns`` must have the id.
         """
         label = f"boolean({quoted(self.formula.label)})" if "label" in columns else "false"
         inputs = rows.selectExpr(
@@ -143,13 +152,15 @@ class Forest:
             f"bigint({quoted(self.formula.id)}) AS id",
             f"int({quoted(part_column) if part_column else 0}) AS part",
             f"{label} AS label",
+            *([f"struct({', '.join(map(quoted, keep))}) AS kept"] if keep else []),
         ).where("label IS NOT NULL")
 
         def visit(stand: Stand) -> DataFrame:
             trip = Trip(stand.crown, self.recipe, self.cut, tuple(columns), bool(part_column), out_of_bag)
             if stand.parcel_nodes * self.recipe.layout.itemsize < self.broadcast_bytes:
-                return trip._replace(crown=stand.whole_trees).within_crown(inputs)
-            return trip.via_parcels(inputs, stand.parcels, self.shard_rows)
+                return trip._replace(crown=stand.whole_trees).within_crown(inputs, ["kept"] if keep else [])
+            found = trip.via_parcels(inputs.drop("kept"), stand.parcels, self.shard_rows)
+            return found.join(inputs.select("id", "kept"), "id") if keep else found
 
         return union_rows(map(visit, self.stands))
 
@@ -162,10 +173,11 @@ class Forest:
             F.expr(f"sum(bigint(probability * {VOTE_SCALE}L)) / (count(*) * {VOTE_SCALE}L) AS probability"),
         )
 
-    def predict_leaf(self, rows: DataFrame) -> DataFrame:
-        """For a single tree, each row's id with its ``leaf`` and that leaf's ``probability``."""
-        leaves = self.leaves(rows, ["id", "node", "probability"])
-        return leaves.selectExpr(f"id AS {quoted(self.formula.id)}", "bigint(node) AS leaf", "probability")
+    def predict_leaf(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """For a single tree: each row's id and ``keep``, its ``leaf`` and that leaf's ``probability``."""
+        leaves = self.leaves(rows, ["id", "node", "probability"], keep=keep)
+        carried = [f"id AS {quoted(self.formula.id)}", *(["kept.*"] if keep else [])]
+        return leaves.selectExpr(*carried, "bigint(node) AS leaf", "probability")
 
     def leaf_counts(self, rows: DataFrame, part_column: str | None = None) -> DataFrame:
         """The labelled rows and the positives that end in each leaf."""

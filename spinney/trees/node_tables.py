@@ -65,4 +65,4 @@ def node_summary(nodes: DataFrame) -> DataFrame:
         "predicted": F.expr("if(n_rows > 0, int(2 * positives > n_rows), NULL)"),
         "share": F.try_divide("n_rows", "_root_rows"),
     }
-    return nodes.join(roots, "tree_id").withColumns(shown).drop("_root_rows")
+    return nodes.join(F.broadcast(roots), "tree_id").withColumns(shown).drop("_root_rows")

@@ -105,4 +105,4 @@ def _savings(nodes: DataFrame, complexity: float) -> DataFrame:
         .agg(F.sum("own").alias("own"), F.expr("sum(own - below) AS saved"), F.bool_or("has_child").alias("is_split"))
         .where("is_split AND node > 0")
     )
-    return splits.join(_root_errors(nodes), "tree_id").where(f"own > {complexity}D * root_errors")
+    return splits.join(F.broadcast(_root_errors(nodes)), "tree_id").where(f"own > {complexity}D * root_errors")

@@ -6,7 +6,7 @@ holds its subtree. A parcel that attracts many rows is copied into shards, so no
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spinney.parallel import share
 from spinney.trees.crown import NO_PARCEL, Block, larger_batches, route_pairs, tree_chunks
@@ -49,9 +50,10 @@ class Trip(NamedTuple):
     own_part_only: bool
     out_of_bag: bool
 
-    def within_crown(self, inputs: DataFrame) -> DataFrame:
-        """The visits that end in the crown, which are all of them if it has no buds."""
-        return inputs.mapInArrow(self._end_in_crown, self._schema)
+    def within_crown(self, inputs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The visits that end in the crown, which are all of them if it has no buds, with the rows' ``keep``."""
+        schema = StructType([*StructType.fromDDL(self._schema), *(inputs.schema[name] for name in keep)])
+        return inputs.mapInArrow(lambda batches: self._end_in_crown(batches, keep), schema)
 
     def via_parcels(self, inputs: DataFrame, parcels: DataFrame, shard_rows: int) -> DataFrame:
         """All visits. The traffic table that is collected and broadcast has fewer rows than the crown has nodes."""
@@ -79,11 +81,14 @@ class Trip(NamedTuple):
         carried = [field for field in _ROW_FIELDS.items() if field[0] in self.columns]
         return np.dtype([*carried, ("root", "i4"), ("codes", "u1", (self.recipe.n_features,))])
 
-    def _end_in_crown(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _end_in_crown(self, batches: Iterator[pa.RecordBatch], keep: Sequence[str]) -> Iterator[pa.RecordBatch]:
         leaves = _leaf_fields(self.crown.value.nodes)
         for block, rows, at, parcel in self._pass_crown(batches):
             ended = np.flatnonzero(parcel == NO_PARCEL)
-            yield self._report(vars(block), rows.take(ended), leaves, at.take(ended))
+            report = self._report(vars(block), rows.take(ended), leaves, at.take(ended))
+            for name in keep:
+                report = report.append_column(name, block.batch[name].take(rows.take(ended)))
+            yield report
 
     def _count_traffic(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(self.crown.value.parcel.max() + 1 - NO_PARCEL, np.int64)

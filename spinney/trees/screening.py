@@ -12,19 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinney.functions.impurity import split_gain
+from spinney.functions.numbers import magnitude_band
 from spinney.operators.joins import fits_broadcast
 from spinney.storage import checkpoint
 from spinney.trees.spec import TreeSpec
 from spinney.trees.splits import count_values, sweep
 
-# Rises with the value and spans about a percent of it; square roots are cheap and never out of order.
-_BAND = "signum(value) * rint(512 * sqrt(sqrt(sqrt(abs(value)))))"
 _BAND_KEY = ["node", "feature_no", "band"]
 
 
 def count_promising_values(cells: DataFrame, spec: TreeSpec, slack: float, largest_node: int) -> DataFrame:
     """``count_values`` per node, with bands merged that cannot come within ``slack`` of its greatest gain."""
-    cells = cells.selectExpr("*", f"{_BAND} AS band")
+    cells = cells.withColumn("band", magnitude_band("value"))
     totals = ["min(value) AS value", "max(value) AS highest", "count(*) AS n", "count_if(outcome) AS ones"]
     bands = cells.groupBy(*_BAND_KEY, "level").agg(*map(F.expr, totals))
     bands = checkpoint(sweep(bands.selectExpr("*", "coalesce(value, ones / n) AS position"), ["node"], largest_node))

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from spinney.formula import Formula
 from spinney.plans.firms import models as firm_models
@@ -41,7 +42,7 @@ def test_entropy_tree_equals_brute_force(spark, request, tables):
 def test_the_way_for_large_nodes_gives_the_same_tree(spark, odd_dir, many_partitions, monkeypatch, spec):
     monkeypatch.setattr("spinney.operators.ordering.WINDOW_ROWS", 0)
     monkeypatch.setattr("spinney.trees.exact.SCREENED_VALUES", 0)
-    monkeypatch.setattr("spinney.trees.screening._BAND", "rint(4 * cbrt(value))")
+    monkeypatch.setattr("spinney.trees.screening.magnitude_band", lambda value: F.rint(4 * F.cbrt(value)))
     expected = brute_force.grow(frame(odd_dir, "loans").dropna().to_dict("records"), LOAN_FORMULA, spec)
     nodes = grow_exact_tree(spark.read.parquet(f"{odd_dir}/loans.parquet"), LOAN_FORMULA, spec)
     assert_same_rows(collected(nodes), only(expected, nodes.columns))

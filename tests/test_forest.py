@@ -147,8 +147,8 @@ def test_rows_reach_the_leaves_that_the_node_table_describes(spark, forest, opti
 
     for tree in (forest.tree(0, max_depth=6, min_split=25), forest.tree(0).pruned(0.006)):
         nodes = trees_of(tree)[0]
-        found = {row.id: row.leaf for row in tree.predict_leaf(fresh).collect()}
-        assert found == {row["id"]: brute_force.path(nodes, row)[-1] for row in FRESH_ROWS}
+        found = {row.id: (row.kind, row.leaf) for row in tree.predict_leaf(fresh, keep=["kind"]).collect()}
+        assert found == {row["id"]: (row["kind"], brute_force.path(nodes, row)[-1]) for row in FRESH_ROWS}
     assert forest.predict_proba(fresh.where("id IS NULL")).count() == 0
 
 
@@ -232,6 +232,19 @@ def test_a_tree_with_an_empty_sample_predicts_the_overall_rate(spark):
     assert fit_forest(row, FORMULA, seed=1, n_trees=20).predict_proba(row).collect() == [(ROWS[0]["id"], 20, 1.0)]
 
 
+def test_bins_of_a_large_table_are_even_for_narrow_wide_and_tied_features(spark, monkeypatch):
+    monkeypatch.setattr("spinney.trees.binning.COUNTED_VALUES", 0)
+    shapes = {"narrow": "1e9D + id / 1000", "wide": "exp(id / 1000) - 50", "few": "id % 24"}
+    rows = spark.range(20_000).selectExpr("id", *(f"{value} AS {name}" for name, value in shapes.items()))
+    formula = Formula("id", tuple(shapes), "id")
+    binning, values = fit_binning(rows, formula, 32), rows.toPandas()
+    assert list(binning.edges["few"]) == [hour + 0.5 for hour in range(23)]
+    for name in ("narrow", "wide"):
+        sizes = np.bincount(np.searchsorted(binning.edges[name], values[name]))
+        assert len(sizes) == 32 and sizes.max() <= 2 * 20_000 / 32
+    assert fit_binning(rows.repartition(3), formula, 32).arguments["edges"] == binning.arguments["edges"]
+
+
 def test_coarse_bins_pool_rare_levels_on_the_right(table):
     binning = fit_binning(table, FORMULA, max_bins=4)
     assert [len(binning.edges[name]) for name in ("a", "constant", "empty")] == [3, 0, 0]

@@ -68,12 +68,12 @@ def test_a_table_too_large_to_broadcast_is_joined_with_its_hot_keys_spread(spark
         "id", "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id % 500) END AS key"
     )
     lookup = spark.range(400).selectExpr("if(id = 0, 'hot', string(id)) AS key", "id AS value")
-    broadcast = joins.enrich(facts, lookup, "key", "id")
+    broadcast = joins.enrich(facts, "id", joins.Lookup.measured(lookup, "key"))
     assert "BroadcastHashJoin" in plan_of(broadcast)
 
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 200)
-    salted = joins.enrich(facts, lookup.hint("merge"), "key", "id")
+    salted = joins.enrich(facts, "id", joins.Lookup.measured(lookup, "key"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         assert "SortMergeJoin" in plan_of(salted)

@@ -24,13 +24,13 @@ def stop_after_storing_the_second_batch(job, *arguments):
     """Fails between storing a batch and noting its progress, so that a restart sees that batch again."""
     drain = sinks.drain
 
-    def failing_drain(stream, output, store, *mode):
+    def failing_drain(stream, output, store, *mode, **options):
         def store_then_fail(rows, batch):
             store(rows, batch)
             if batch == 1:
                 raise RuntimeError("stopped")
 
-        drain(stream, output, store_then_fail, *mode)
+        drain(stream, output, store_then_fail, *mode, **options)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(sinks, "drain", failing_drain)
