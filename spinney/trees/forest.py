@@ -23,14 +23,12 @@ from spinney.trees.packets import compress, decompress
 from spinney.trees.pruning import paying_splits
 from spinney.trees.recipe import Recipe
 from spinney.trees.routing import NO_FEATURE
-from spinney.trees.scoring import Cut, Trip
+from spinney.trees.scoring import VOTE_SCALE, Cut, Trip, find_leaves, gather_votes
 from spinney.trees.spec import MAX_DEPTH
 
 # Subtrees that measure less than this in all are broadcast with the crown, and scoring needs no shuffle.
 BROADCAST_BYTES = 32 * 2**20
 SHARD_ROWS = 2**18
-# Votes are summed as multiples of 2 ** -40, so that their mean does not depend on the order of addition.
-VOTE_SCALE = 2**40
 
 _RULE = "struct<feature: string, threshold: double, left_levels: array<string>, flip: boolean, gain: double>"
 _DECODED = f"tree_id bigint, node bigint, n_rows bigint, positives bigint, side boolean, rules array<{_RULE}>"
@@ -146,31 +144,21 @@ class Forest:
                 that no tree learnt from means all of them.
             keep: Other columns of the rows to return, as the struct ``kept``; ``columns`` must have the id.
         """
+        kept = {"kept": f"struct({', '.join(map(quoted, keep))})"} if keep else {}
         label = f"boolean({quoted(self.formula.label)})" if "label" in columns else "false"
-        inputs = rows.selectExpr(
-            *self.recipe.binning.inputs(rows),
-            f"bigint({quoted(self.formula.id)}) AS id",
-            f"int({quoted(part_column) if part_column else 0}) AS part",
-            f"{label} AS label",
-            *([f"struct({', '.join(map(quoted, keep))}) AS kept"] if keep else []),
-        ).where("label IS NOT NULL")
-
-        def visit(stand: Stand) -> DataFrame:
-            trip = Trip(stand.crown, self.recipe, self.cut, tuple(columns), bool(part_column), out_of_bag)
-            if stand.parcel_nodes * self.recipe.layout.itemsize < self.broadcast_bytes:
-                return trip._replace(crown=stand.whole_trees).within_crown(inputs, ["kept"] if keep else [])
-            found = trip.via_parcels(inputs.drop("kept"), stand.parcels, self.shard_rows)
-            return found.join(inputs.select("id", "kept"), "id") if keep else found
-
-        return union_rows(map(visit, self.stands))
+        inputs = self._inputs(rows, part_column, label=label, **kept).where("label IS NOT NULL")
+        return union_rows(
+            find_leaves(trip._replace(columns=columns), inputs, parcels, list(kept))
+            for trip, parcels in self._trips(part_column, out_of_bag)
+        )
 
     def predict_proba(self, rows: DataFrame, part_column: str | None = None, out_of_bag: bool = False) -> DataFrame:
         """Per row that visits any tree: its id and part, ``n_trees``, and their mean ``probability``."""
+        inputs, trips = self._inputs(rows, part_column, label="false"), self._trips(part_column, out_of_bag)
+        votes = union_rows(gather_votes(trip, inputs, parcels) for trip, parcels in trips)
         names = {"part": part_column, "id": self.formula.id} if part_column else {"id": self.formula.id}
-        votes = self.leaves(rows, [*names, "probability"], part_column, out_of_bag)
         return votes.groupBy(*(F.col(field).alias(name) for field, name in names.items())).agg(
-            F.expr("int(count(*)) AS n_trees"),
-            F.expr(f"sum(bigint(probability * {VOTE_SCALE}L)) / (count(*) * {VOTE_SCALE}L) AS probability"),
+            F.expr("int(sum(n_trees)) AS n_trees"), F.expr(f"sum(vote) / (sum(n_trees) * {VOTE_SCALE}L) AS probability")
         )
 
     def predict_leaf(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -185,6 +173,21 @@ class Forest:
         counts = leaves.agg(F.count("*").alias("n_rows"), F.count_if("label").alias("positives"))
         return counts.selectExpr("bigint(tree_id)", "bigint(node)", "n_rows", "positives")
 
+    def _inputs(self, rows: DataFrame, part_column: str | None, **others: str) -> DataFrame:
+        return rows.selectExpr(
+            *self.recipe.binning.inputs(rows),
+            f"bigint({quoted(self.formula.id)}) AS id",
+            f"int({quoted(part_column) if part_column else 0}) AS part",
+            *(f"{expression} AS {name}" for name, expression in others.items()),
+        )
+
+    def _trips(self, part_column: str | None, out_of_bag: bool) -> Iterator[tuple[Trip, DataFrame | None]]:
+        """A trip per stand, with the parcels to visit unless they are small enough to be broadcast."""
+        for stand in self.stands:
+            is_small = stand.parcel_nodes * self.recipe.layout.itemsize < self.broadcast_bytes
+            crown, parcels = (stand.whole_trees, None) if is_small else (stand.crown, stand.parcels)
+            yield Trip(crown, self.recipe, self.cut, bool(part_column), out_of_bag, self.shard_rows), parcels
+
 
 def _decode(nodes: np.ndarray, binning: Binning) -> pa.RecordBatch:
     """Turns node records back into feature names, thresholds and category names."""

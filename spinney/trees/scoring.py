@@ -12,18 +12,25 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spinney.parallel import share
 from spinney.trees.crown import NO_PARCEL, Block, larger_batches, route_pairs, tree_chunks
-from spinney.trees.packets import PACKET_SCHEMA, by_address, decompress, from_binary, pack_rows
-from spinney.trees.recipe import Recipe
+from spinney.trees.packets import PACKET_SCHEMA, by_address, decompress, from_binary, pack, pack_rows
+from spinney.trees.recipe import Recipe, mix
 from spinney.trees.routing import Router
 
+# A vote is a probability in whole multiples of 2 ** -40, so that sums do not depend on their order.
+VOTE_SCALE = 2**40
+VOTES_PER_GROUP = 2**20
+_VOTE_LAYOUT = np.dtype([("part", "i4"), ("id", "i8"), ("vote", "i8")])
 _ROW_FIELDS = {"id": "i8", "part": "i4", "label": "?"}
-_SQL_TYPES = dict(id="bigint", part="int", label="boolean", tree_id="int", node="int", probability="double")
+_SQL_TYPES = {
+    **{"id": "bigint", "part": "int", "label": "boolean"},
+    **{"tree_id": "int", "node": "int", "probability": "double", "vote": "bigint"},
+}
 
 
 class Cut(NamedTuple):
@@ -32,7 +39,7 @@ class Cut(NamedTuple):
     tree_id: int
     max_depth: int
     min_split: int
-    splits: tuple[int, ...] | None = None
+    splits: Sequence[int] | None = None
 
     def stops_at(self, nodes: np.ndarray) -> np.ndarray:
         if self.splits is not None:
@@ -41,74 +48,51 @@ class Cut(NamedTuple):
 
 
 class Trip(NamedTuple):
-    """Which trees of a stand the rows visit, and what is reported; see ``Forest.leaves``."""
+    """Which trees the rows visit and what is reported (see ``Forest.leaves``), with the steps that tasks take."""
 
     crown: Broadcast
     recipe: Recipe
     cut: Cut | None
-    columns: tuple[str, ...]
     own_part_only: bool
     out_of_bag: bool
-
-    def within_crown(self, inputs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The visits that end in the crown, which are all of them if it has no buds, with the rows' ``keep``."""
-        schema = StructType([*StructType.fromDDL(self._schema), *(inputs.schema[name] for name in keep)])
-        return inputs.mapInArrow(lambda batches: self._end_in_crown(batches, keep), schema)
-
-    def via_parcels(self, inputs: DataFrame, parcels: DataFrame, shard_rows: int) -> DataFrame:
-        """All visits. The traffic table that is collected and broadcast has fewer rows than the crown has nodes."""
-        spark = inputs.sparkSession
-        traffic = inputs.mapInArrow(self._count_traffic, "parcel int, n bigint").groupBy("parcel").sum("n").toArrow()
-        parcel, n_rows = (column.to_numpy() for column in traffic.columns)
-        shards = np.zeros(parcel.max(initial=0) + 1, np.int64)
-        shards[parcel[parcel != NO_PARCEL]] = np.ceil(n_rows[parcel != NO_PARCEL] / shard_rows)
-        shared, n_addresses = share(spark, shards), int(shards.sum())
-
-        ranges = pa.table({"parcel": np.arange(len(shards)), "first": shards.cumsum() - shards, "shards": shards})
-        copies = parcels.join(F.broadcast(spark.createDataFrame(ranges).where("shards > 0")), "parcel")
-        copies = copies.withColumn("address", F.expr("explode(sequence(int(first), int(first + shards - 1)))"))
-        packets = inputs.mapInArrow(lambda batches: self._send(batches, shared.value), PACKET_SCHEMA)
-        meetings = by_address(packets, n_addresses).cogroup(by_address(copies, n_addresses))
-        leaves = meetings.applyInArrow(lambda rows, copy: self._end_in_parcel(rows, copy), self._schema)
-        return leaves.unionByName(self.within_crown(inputs)) if NO_PARCEL in parcel else leaves
+    shard_rows: int
+    columns: Sequence[str] = _VOTE_LAYOUT.names
 
     @property
-    def _schema(self) -> str:
+    def schema(self) -> str:
         return ", ".join(f"{name} {_SQL_TYPES[name]}" for name in self.columns)
 
-    @property
-    def _entry_layout(self) -> np.dtype:
-        carried = [field for field in _ROW_FIELDS.items() if field[0] in self.columns]
-        return np.dtype([*carried, ("root", "i4"), ("codes", "u1", (self.recipe.n_features,))])
-
-    def _end_in_crown(self, batches: Iterator[pa.RecordBatch], keep: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    def end_in_crown(self, batches: Iterator[pa.RecordBatch], keep: Sequence[str]) -> Iterator[pa.RecordBatch]:
         leaves = _leaf_fields(self.crown.value.nodes)
         for block, rows, at, parcel in self._pass_crown(batches):
             ended = np.flatnonzero(parcel == NO_PARCEL)
-            report = self._report(vars(block), rows.take(ended), leaves, at.take(ended))
-            for name in keep:
-                report = report.append_column(name, block.batch[name].take(rows.take(ended)))
-            yield report
+            kept = {name: block.batch[name].take(rows.take(ended)) for name in keep}
+            yield pa.record_batch(self._report(vars(block), rows.take(ended), leaves, at.take(ended)) | kept)
 
-    def _count_traffic(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_traffic(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(self.crown.value.parcel.max() + 1 - NO_PARCEL, np.int64)
         for *_, parcel in self._pass_crown(batches):
             np.add.at(counts, parcel - NO_PARCEL, 1)
         used = np.flatnonzero(counts)
         yield pa.record_batch({"parcel": (used + NO_PARCEL).astype(np.int32), "n": counts[used]})
 
-    def _send(self, batches: Iterator[pa.RecordBatch], shards: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def send(self, batches: Iterator[pa.RecordBatch], shards: np.ndarray) -> Iterator[pa.RecordBatch]:
         first_address = shards.cumsum() - shards
         for block, rows, at, parcel in self._pass_crown(batches):
-            shard = (block.ticket >> 40).view(np.int64).take(rows) * shards.take(parcel) >> 24
-            address = np.where(parcel == NO_PARCEL, NO_PARCEL, first_address.take(parcel) + shard)
+            address = first_address.take(parcel) + _spread(block.ticket.take(rows), shards.take(parcel))
+            address[parcel == NO_PARCEL] = NO_PARCEL
             yield from pack_rows(address, self._entry_layout, block, rows, root=self.crown.value.root.take(at))
 
-    def _end_in_parcel(self, packets: pa.Table, parcel: pa.Table) -> pa.Table:
+    def end_in_parcel(self, packets: pa.Table, parcel: pa.Table) -> dict[str, np.ndarray]:
         entries = from_binary(packets["packet"], self._entry_layout)
         [nodes], rows = decompress(parcel, self.recipe.layout), np.arange(len(entries))
         at = self._router(nodes).descend(np.ascontiguousarray(entries["codes"].T), rows, entries["root"])
-        return pa.Table.from_batches([self._report(entries, rows, _leaf_fields(nodes), at)])
+        return self._report(entries, rows, _leaf_fields(nodes), at)
+
+    @property
+    def _entry_layout(self) -> np.dtype:
+        carried = [field for field in _ROW_FIELDS.items() if field[0] in self.columns]
+        return np.dtype([*carried, ("root", "i4"), ("codes", "u1", (self.recipe.n_features,))])
 
     def _pass_crown(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         crown, recipe = self.crown.value, self.recipe
@@ -129,11 +113,74 @@ class Trip(NamedTuple):
             router.left[self.cut.stops_at(nodes)] = 0
         return router
 
-    def _report(self, row_fields: Mapping, rows: np.ndarray, leaves: Mapping, at: np.ndarray) -> pa.RecordBatch:
-        values = [leaves[name].take(at) if name in leaves else row_fields[name].take(rows) for name in self.columns]
-        return pa.record_batch(values, self.columns)
+    def _report(self, row_fields: Mapping, rows: np.ndarray, leaves: Mapping, at: np.ndarray) -> dict[str, np.ndarray]:
+        return {name: leaves[name].take(at) if name in leaves else row_fields[name].take(rows) for name in self.columns}
+
+
+def find_leaves(trip: Trip, inputs: DataFrame, parcels: DataFrame | None, keep: Sequence[str] = ()) -> DataFrame:
+    """A row per visit, with the input columns ``keep``; ``parcels`` is None if the crown has no buds."""
+    schema = StructType([*StructType.fromDDL(trip.schema), *(inputs.schema[name] for name in keep)])
+    in_crown = inputs.mapInArrow(lambda batches: trip.end_in_crown(batches, keep), schema)
+    if parcels is None:
+        return in_crown
+    meetings, _, some_stay = _meet_parcels(trip, inputs.drop(*keep), parcels)
+    found = meetings.applyInArrow(lambda packets, parcel: pa.table(trip.end_in_parcel(packets, parcel)), trip.schema)
+    found = found.join(inputs.select("id", *keep), "id") if keep else found
+    return in_crown.unionByName(found) if some_stay else found
+
+
+def gather_votes(trip: Trip, inputs: DataFrame, parcels: DataFrame | None) -> DataFrame:
+    """Partial sums of each row's votes, as ``part``, ``id``, ``vote`` and ``n_trees``.
+
+    A row's parcels lie on many tasks, so their votes cannot be summed before a shuffle and travel packed.
+    """
+    in_crown = find_leaves(trip, inputs, None).withColumn("n_trees", F.lit(1))
+    if parcels is None:
+        return in_crown
+    meetings, n_votes, some_stay = _meet_parcels(trip, inputs, parcels)
+    n_groups = n_votes // VOTES_PER_GROUP + inputs.sparkSession.sparkContext.defaultParallelism
+
+    def cast_votes(packets: pa.Table, parcel: pa.Table) -> pa.Table:
+        votes = trip.end_in_parcel(packets, parcel)
+        address = _spread(mix(mix(votes["id"])), n_groups)
+        return pa.Table.from_batches(pack(address, _VOTE_LAYOUT, lambda name, sent: votes[name].take(sent)))
+
+    def add_up(packets: pa.Table) -> pa.Table:
+        entries = from_binary(packets["packet"], _VOTE_LAYOUT)
+        rows = pa.table({name: entries[name].copy() for name in _VOTE_LAYOUT.names}).group_by(["part", "id"], False)
+        return rows.aggregate([("vote", "sum"), ("vote", "count")]).rename_columns([*_VOTE_LAYOUT.names, "n_trees"])
+
+    votes = by_address(meetings.applyInArrow(cast_votes, PACKET_SCHEMA), n_groups)
+    sums = votes.applyInArrow(add_up, f"{trip.schema}, n_trees bigint")
+    return sums.unionByName(in_crown) if some_stay else sums
+
+
+def _meet_parcels(trip: Trip, inputs: DataFrame, parcels: DataFrame) -> tuple[PandasCogroupedOps, int, bool]:
+    """Each shard's rows with its parcel, how many visits there are, and whether some end in the crown.
+
+    The traffic table that is collected and broadcast has fewer rows than the crown has nodes.
+    """
+    spark = inputs.sparkSession
+    traffic = inputs.mapInArrow(trip.count_traffic, "parcel int, n bigint").groupBy("parcel").sum("n").toArrow()
+    parcel, n_rows = (column.to_numpy() for column in traffic.columns)
+    shards = np.zeros(parcel.max(initial=0) + 1, np.int64)
+    shards[parcel[parcel != NO_PARCEL]] = np.ceil(n_rows[parcel != NO_PARCEL] / trip.shard_rows)
+    shared, n_addresses = share(spark, shards), int(shards.sum())
+
+    ranges = pa.table({"parcel": np.arange(len(shards)), "first": shards.cumsum() - shards, "shards": shards})
+    copies = parcels.join(F.broadcast(spark.createDataFrame(ranges).where("shards > 0")), "parcel")
+    copies = copies.withColumn("address", F.expr("explode(sequence(int(first), int(first + shards - 1)))"))
+    packets = inputs.mapInArrow(lambda batches: trip.send(batches, shared.value), PACKET_SCHEMA)
+    meetings = by_address(packets, n_addresses).cogroup(by_address(copies, n_addresses))
+    return meetings, int(n_rows.sum()), NO_PARCEL in parcel
+
+
+def _spread(tickets: np.ndarray, n_places: np.ndarray | int) -> np.ndarray:
+    """A place from 0 to ``n_places`` - 1 for each random ticket."""
+    return (tickets >> 32).view(np.int64) * n_places >> 32
 
 
 def _leaf_fields(nodes: np.ndarray) -> dict[str, np.ndarray]:
     probability = nodes["positives"] / np.maximum(nodes["n_rows"], 1)
-    return {"tree_id": nodes["tree"].copy(), "node": nodes["node"].copy(), "probability": probability}
+    vote = (probability * VOTE_SCALE).astype(np.int64)
+    return {"tree_id": nodes["tree"].copy(), "node": nodes["node"].copy(), "probability": probability, "vote": vote}

@@ -4,6 +4,7 @@ import random
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from spinney.formula import Formula
@@ -144,6 +145,8 @@ def test_rows_reach_the_leaves_that_the_node_table_describes(spark, forest, opti
         for leaf in brute_force.path(nodes, row)[-1:]
     ]
     assert_same_rows(collected(forest.leaves(fresh, list(expected[0]))), expected)
+    means = pd.DataFrame(expected).groupby("id").probability.mean().to_dict()
+    assert dict(forest.predict_proba(fresh).drop("n_trees").collect()) == pytest.approx(means, abs=1e-9)
 
     for tree in (forest.tree(0, max_depth=6, min_split=25), forest.tree(0).pruned(0.006)):
         nodes = trees_of(tree)[0]
