@@ -11,7 +11,7 @@ from spinney.operators.joins import stack
 from spinney.operators.ordering import number_rows
 from spinney.schemas import LOANS, PLAYS
 from spinney.sources import csv_lines
-from spinney.sources.csv_files import NULL_TOKENS
+from spinney.sources.csv_files import LOAN_NULL_TOKENS, NULL_TOKENS
 from spinney.sources.csv_lines import CsvLayout, FieldRule, accepted, parse_lines, rejected
 from spinney.sources.output import Output
 from spinney.sources.tables import read_table
@@ -25,7 +25,7 @@ PLAY_LAYOUT = CsvLayout(
 _LOAN_NUMBERS = [field.name for field in LOANS if field.dataType == DoubleType()]
 LOAN_LAYOUT = CsvLayout(
     LOANS[1:],
-    ["NA"],
+    LOAN_NULL_TOKENS,
     [
         FieldRule("bad_number", _LOAN_NUMBERS, csv_lines.DECIMAL, allows_null=True),
         FieldRule("bad_label", ["loan_status"], r"\A[01]\z", allows_null=True),

@@ -14,6 +14,7 @@ from spinney.storage import checkpoint
 
 # Words that stand for a missing value in delivered files, besides the empty field.
 NULL_TOKENS = ("NA", "N/A", "NaN", "None", "null")
+LOAN_NULL_TOKENS = ("NA",)
 # A quote is escaped by doubling it and a backslash is ordinary text, unlike Spark's defaults.
 QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _BLANK_FIRST_HEADER = "_c0"
@@ -25,15 +26,17 @@ def read_csv(
     schema: StructType | None = None,
     null_tokens: Sequence[str] = (),
     multi_line: bool = True,
+    add_ids: bool = False,
 ) -> DataFrame:
     """Reads a CSV file or folder, matching ``schema`` to the header by name, in any letter case.
 
-    The first column of the schema is the id. A blank first header stands for it, and files that
-    carry no id at all have their rows numbered in file order. Any other absent column, a header that
-    differs between files, or a value of the wrong type is an error. Without a schema, types are inferred.
+    The first column of the schema is the id, and a blank first header stands for it. An absent
+    column, a header that differs between files, or a value of the wrong type is an error. Without a
+    schema, types are inferred.
 
     Args:
         multi_line: Allow line breaks in quoted fields. Turn it off to let several tasks share one file.
+        add_ids: If the files carry no id, number their rows from 1 in file order.
     """
     options = {**QUOTING, "header": True, "multiLine": multi_line, "enforceSchema": False, "mode": "FAILFAST"}
     rows = spark.read.csv(path, inferSchema=schema is None, **options)
@@ -44,7 +47,7 @@ def read_csv(
         return rows
 
     header = {name.lower(): name for name in rows.columns}
-    if absent := [name for name in schema.names[1:] if name.lower() not in header]:
+    if absent := [name for name in schema.names[1 if add_ids else 0 :] if name.lower() not in header]:
         raise ValueError(f"absent columns in {path}: {', '.join(absent)}")
     if schema.names[0].lower() not in header:
         rows = _in_file_order(rows, schema.names[0])

@@ -9,8 +9,8 @@ from pyspark.sql.types import DataType, NumericType, StructType, TimestampNTZTyp
 from spinney.formula import Formula
 from spinney.operators.columns import nan_to_null, require_columns
 from spinney.operators.joins import attach_columns
-from spinney.schemas import TABLES
-from spinney.sources.csv_files import NULL_TOKENS, read_csv
+from spinney.schemas import CSV_LINES, LOANS, TABLES
+from spinney.sources.csv_files import LOAN_NULL_TOKENS, NULL_TOKENS, read_csv, read_lines
 from spinney.storage import exists
 
 LABELLED = "labelled"
@@ -19,13 +19,17 @@ LABELLED = "labelled"
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Reads ``<name>.parquet`` from a folder or, where there is only ``<name>.csv``, that.
 
-    Either may be one file or a folder of files. ``schema`` defaults to the one declared for ``name``.
+    Either may be one file or a folder of files. For a table of delivered lines, ``<name>.csv`` holds
+    the delivered files themselves. ``schema`` defaults to the one declared for ``name``.
     """
-    schema = schema or TABLES[name]
-    location = f"{str(data_dir).rstrip('/')}/{name}"
-    if not exists(spark, f"{location}.parquet") and exists(spark, f"{location}.csv"):
-        return read_csv(spark, f"{location}.csv", schema, NULL_TOKENS)
-    return conform(spark.read.parquet(f"{location}.parquet"), schema)
+    schema, location = schema or TABLES[name], f"{str(data_dir).rstrip('/')}/{name}"
+    if exists(spark, f"{location}.parquet") or not exists(spark, f"{location}.csv"):
+        return conform(spark.read.parquet(f"{location}.parquet"), schema)
+    if schema == CSV_LINES:
+        return read_lines(spark, f"{location}.csv")
+    if schema == LOANS:
+        return read_csv(spark, f"{location}.csv", schema, LOAN_NULL_TOKENS, multi_line=False, add_ids=True)
+    return read_csv(spark, f"{location}.csv", TABLES.get(name, schema), NULL_TOKENS)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

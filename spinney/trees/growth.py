@@ -2,8 +2,7 @@
 
 1. Rows are binned once and checkpointed, at one byte per feature.
 2. Roots, and all nodes with more than ``task_rows`` rows, are split level by level. Partitions count
-   their bins, the counts are shuffled by node and added up, and
-   each node's rule is read off its sums.
+   their bins, the counts are shuffled by node and added up, and each node's rule is read off its sums.
 3. The rows of smaller nodes are shuffled once, into parcels of even size, and each parcel's
    subtrees are finished where it lands. Deep levels thus cost no further passes over the table.
 

@@ -1,11 +1,23 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
 from spinney.session import build_session
 from tests import odd_tables
 
+COALESCE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
+
+
+class Run(NamedTuple):
+    result: pa.Table
+    data_dir: str
+    output: Path
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,9 +38,9 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def many_partitions(spark):
     """Keeps small test tables spread over several partitions, as large ones would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set(COALESCE_PARTITIONS, "false")
     yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.unset(COALESCE_PARTITIONS)
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +61,34 @@ def large_dir():
 @pytest.fixture(scope="session")
 def odd_dir(tiny_dir, tmp_path_factory):
     return odd_tables.build(tiny_dir, tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def run(request, started_runs):
+    """The outcome of the job that the test's ``job`` mark names."""
+    return started_runs[request.node.nodeid].result()
+
+
+@pytest.fixture(scope="module")
+def started_runs(request, spark, tmp_path_factory):
+    """Starts the jobs of a module's tests together, since one job on small tables leaves most cores idle."""
+
+    def execute(job, session, data_dir, output, options):
+        if "output_dir" in inspect.signature(job).parameters:
+            options = options | {"output_dir": str(output)}
+        return Run(job(session, data_dir, **options).toArrow(), data_dir, output)
+
+    sessions, runs = {"odd_dir": spark.newSession()}, {}
+    sessions["odd_dir"].conf.set(COALESCE_PARTITIONS, "false")
+    with ThreadPoolExecutor(4) as pool:
+        for test in request.session.items:
+            if test.module is request.module and (mark := test.get_closest_marker("job")):
+                job, tables = mark.args
+                where = (sessions.get(tables, spark), request.getfixturevalue(tables), tmp_path_factory.mktemp("run"))
+                runs[test.nodeid] = pool.submit(execute, job, *where, mark.kwargs)
+        yield runs
+        pool.shutdown(cancel_futures=True)
+
+
+def pytest_configure(config):
+    config.addinivalue_line("markers", "job(function, tables, **options): the job behind the test's run fixture")

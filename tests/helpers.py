@@ -7,10 +7,17 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from spinney.schemas import TABLES
 
 
+def on_plain_and_odd_tables(job):
+    """Runs a test twice, with the job's outcome on each set of tables as ``run``."""
+    cases = [pytest.param(tables, marks=pytest.mark.job(job, tables)) for tables in ("small_dir", "odd_dir")]
+    return pytest.mark.parametrize("run", cases, indirect=True)
+
+
 def frame(data_dir, name):
     return pd.read_parquet(f"{data_dir}/{name}.parquet")
 

@@ -8,7 +8,7 @@ from spinney.schemas import FIRM_FORMULA, LOAN_FORMULA
 from spinney.trees.exact import grow_exact_tree
 from spinney.trees.spec import TreeSpec
 from tests import brute_force
-from tests.helpers import assert_same_rows, collected, frame, labelled_firms
+from tests.helpers import assert_same_rows, collected, frame, labelled_firms, on_plain_and_odd_tables
 
 TOY = Formula("id", ("x", "twin", "kind"), "y")
 TOY_SCHEMA = "id long, x double, twin double, kind string, y int"
@@ -18,39 +18,26 @@ def only(nodes, columns):
     return [{name: node[name] for name in columns} for node in nodes.values()]
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-def test_default_tree_equals_growing_everything_and_then_pruning(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    loans = frame(data_dir, "loans").dropna().to_dict("records")
+@on_plain_and_odd_tables(loan_default_tree)
+def test_default_tree_equals_growing_everything_and_then_pruning(run):
+    loans = frame(run.data_dir, "loans").dropna().to_dict("records")
     expected = brute_force.prune(brute_force.grow(loans, LOAN_FORMULA, TreeSpec(min_split=20, min_leaf=7)), 0.01)
     for node in expected.values():
         node["predicted"] = int(node["positives"] > node["n_rows"] / 2)
-    nodes = loan_default_tree(spark, data_dir)
-    assert_same_rows(collected(nodes), only(expected, nodes.columns))
+    assert_same_rows(run.result.to_pylist(), only(expected, run.result.column_names))
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-def test_entropy_tree_equals_brute_force(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@on_plain_and_odd_tables(firm_models.firm_entropy_tree)
+def test_entropy_tree_equals_brute_force(run):
     spec = TreeSpec(criterion="entropy", max_depth=6, min_split=20, min_leaf=10, min_gain=0.001)
-    expected = brute_force.grow(labelled_firms(data_dir).dropna().to_dict("records"), FIRM_FORMULA, spec, 1e-12)
-    nodes = firm_models.firm_entropy_tree(spark, data_dir)
-    assert_same_rows(collected(nodes), only(expected, nodes.columns))
-
-
-@pytest.mark.parametrize("spec", [TreeSpec(max_depth=3, min_leaf=3), TreeSpec(max_depth=2, criterion="entropy")])
-def test_the_way_for_large_nodes_gives_the_same_tree(spark, odd_dir, many_partitions, monkeypatch, spec):
-    monkeypatch.setattr("spinney.operators.ordering.WINDOW_ROWS", 0)
-    monkeypatch.setattr("spinney.trees.exact.SCREENED_VALUES", 0)
-    monkeypatch.setattr("spinney.trees.screening.magnitude_band", lambda value: F.rint(4 * F.cbrt(value)))
-    expected = brute_force.grow(frame(odd_dir, "loans").dropna().to_dict("records"), LOAN_FORMULA, spec)
-    nodes = grow_exact_tree(spark.read.parquet(f"{odd_dir}/loans.parquet"), LOAN_FORMULA, spec)
-    assert_same_rows(collected(nodes), only(expected, nodes.columns))
+    expected = brute_force.grow(labelled_firms(run.data_dir).dropna().to_dict("records"), FIRM_FORMULA, spec, 1e-12)
+    assert_same_rows(run.result.to_pylist(), only(expected, run.result.column_names))
 
 
-def test_random_split_tree_keeps_its_limits_and_learns(spark, small_dir):
-    firms = labelled_firms(small_dir).dropna().to_dict("records")
-    nodes = brute_force.by_number(collected(firm_models.firm_random_split_tree(spark, small_dir)))
+@pytest.mark.job(firm_models.firm_random_split_tree, "small_dir")
+def test_random_split_tree_keeps_its_limits_and_learns(run):
+    firms = labelled_firms(run.data_dir).dropna().to_dict("records")
+    nodes = brute_force.by_number(run.result.to_pylist())
     reached = brute_force.rows_by_node(nodes, firms)
     assert reached.keys() == nodes.keys()
     for number, node in nodes.items():
@@ -92,3 +79,13 @@ def test_no_complete_rows_give_no_nodes(spark):
         [(1, float("nan"), 1.0, "a", 1), (2, 1.0, 1.0, None, 0), (3, 1.0, 1.0, "a", None)], TOY_SCHEMA
     )
     assert grow_exact_tree(rows, TOY, TreeSpec()).count() == 0
+
+
+@pytest.mark.parametrize("spec", [TreeSpec(max_depth=3, min_leaf=3), TreeSpec(max_depth=2, criterion="entropy")])
+def test_the_way_for_large_nodes_gives_the_same_tree(spark, odd_dir, many_partitions, monkeypatch, spec):
+    monkeypatch.setattr("spinney.operators.ordering.WINDOW_ROWS", 0)
+    monkeypatch.setattr("spinney.trees.exact.SCREENED_VALUES", 0)
+    monkeypatch.setattr("spinney.trees.screening.magnitude_band", lambda value: F.rint(4 * F.cbrt(value)))
+    expected = brute_force.grow(frame(odd_dir, "loans").dropna().to_dict("records"), LOAN_FORMULA, spec)
+    nodes = grow_exact_tree(spark.read.parquet(f"{odd_dir}/loans.parquet"), LOAN_FORMULA, spec)
+    assert_same_rows(collected(nodes), only(expected, nodes.columns))

@@ -13,13 +13,19 @@ def auc_of(scored, *splits):
     return brute_force.auc(rows.bankrupt, rows.probability)
 
 
-@pytest.mark.parametrize("job", [ensembles.firm_bagging_scores, ensembles.firm_forest_scores])
-def test_ensembles_fit_their_firms_and_rank_withheld_ones(spark, large_dir, tmp_path, job):
-    firms = labelled_firms(large_dir)
-    scored = job(spark, large_dir, tmp_path, n_trees=60).toPandas()
+@pytest.mark.parametrize(
+    "run",
+    [
+        pytest.param("bagging", marks=pytest.mark.job(ensembles.firm_bagging_scores, "large_dir", n_trees=60)),
+        pytest.param("forest", marks=pytest.mark.job(ensembles.firm_forest_scores, "large_dir", n_trees=60)),
+    ],
+    indirect=True,
+)
+def test_ensembles_fit_their_firms_and_rank_withheld_ones(run):
+    firms, scored = labelled_firms(run.data_dir), run.result.to_pandas()
     assert len(scored) == len(firms) and (scored.split == "test").sum() == math.ceil(len(firms) / 10)
     assert auc_of(scored, "fit") > 0.97 and 0.8 < auc_of(scored, "test") < 0.995
-    assert pd.read_parquet(tmp_path / "test_auc").auc.item() == pytest.approx(auc_of(scored, "test"))
+    assert pd.read_parquet(run.output / "test_auc").auc.item() == pytest.approx(auc_of(scored, "test"))
     twins = scored.merge(firms).groupby(list(firms.columns[1:-1])).probability
     assert twins.size().max() > 1 and (twins.nunique() == 1).all()
 
@@ -36,54 +42,57 @@ def test_test_labels_and_row_order_affect_no_score(spark, odd_dir, tmp_path):
     assert dict(again.collect()) == dict(zip(scored.firm_id, scored.probability))
 
 
-def test_out_of_bag_scores(spark, large_dir):
-    scored = ensembles.firm_forest_oob(spark, large_dir).toPandas()
-    assert len(scored) == len(labelled_firms(large_dir))
+@pytest.mark.job(ensembles.firm_forest_oob, "large_dir")
+def test_out_of_bag_scores(run):
+    scored = run.result.to_pandas()
+    assert len(scored) == len(labelled_firms(run.data_dir))
     assert 176 < scored.oob_trees.mean() < 192
     assert scored.oob_trees.nunique() > 1
     assert list(scored.auc.unique()) == pytest.approx([brute_force.auc(scored.bankrupt, scored.probability)])
     assert 0.85 < scored.auc[0] < 0.98
 
 
-def test_the_most_important_features_carry_signal_alone(spark, large_dir):
-    firms = labelled_firms(large_dir)
-    leaders = ensembles.firm_forest_importance(spark, large_dir, n_trees=100).sort("place").toPandas()
+@pytest.mark.job(ensembles.firm_forest_importance, "large_dir", n_trees=100)
+def test_the_most_important_features_carry_signal_alone(run):
+    firms = labelled_firms(run.data_dir)
+    leaders = run.result.sort_by("place").to_pandas()
     assert list(leaders.place) == list(range(1, 11)) and 0.25 < leaders.importance.sum() <= 1
     for feature in leaders.feature[:5]:
         known = firms.dropna(subset=feature)
         assert abs(brute_force.auc(known.bankrupt, known[feature]) - 0.5) >= 0.15
 
 
-def test_search_stays_in_its_space_and_improves(spark, large_dir, tmp_path):
-    trials = models.firm_tree_search(spark, large_dir, tmp_path).toPandas().sort_values("trial_id")
+@pytest.mark.job(models.firm_tree_search, "large_dir")
+def test_search_stays_in_its_space_and_improves(run):
+    trials = run.result.to_pandas().sort_values("trial_id")
     assert list(trials.trial_id) == list(range(1, 501))
     assert (trials.criterion.nunique(), trials.splitter.nunique()) == (3, 2)
     for name, bounds in {"max_depth": (3, 30), "min_split": (2, 20), "min_leaf": (1, 20), "min_gain": (0, 0.1)}.items():
         assert trials[name].between(*bounds).all()
     assert (trials.leaves <= 2.0**trials.max_depth).all() and (trials.auc[trials.leaves == 1] == 0.5).all()
     assert trials.auc.max() > 0.78 and trials.auc.tail(100).mean() > trials.auc.head(20).mean()
-    assert pd.read_parquet(tmp_path / "best_settings").min_gain.item() == trials.min_gain[trials.is_best].item()
+    assert pd.read_parquet(run.output / "best_settings").min_gain.item() == trials.min_gain[trials.is_best].item()
 
 
-def test_tuned_tree_is_refitted_on_all_but_the_test_firms(spark, large_dir):
-    scored = models.firm_tuned_tree_scores(spark, large_dir).toPandas()
+@pytest.mark.job(models.firm_tuned_tree_scores, "large_dir")
+def test_tuned_tree_is_refitted_on_all_but_the_test_firms(run):
+    scored = run.result.to_pandas()
     leaves = scored[scored.split != "test"].groupby("leaf").bankrupt
     assert list(scored.probability) == pytest.approx(list(scored.leaf.map(leaves.mean())))
     assert leaves.size().min() >= scored.min_leaf[0] and auc_of(scored, "test") > 0.7
 
 
-def test_study_compares_four_models_on_one_split(spark, small_dir, tmp_path):
-    firms = labelled_firms(small_dir)
-    study = ensembles.firm_ensemble_study(
-        spark, small_dir, tmp_path, n_trees=50, n_trials=50
-    ).toPandas().set_index("model")
+@pytest.mark.job(ensembles.firm_ensemble_study, "small_dir", n_trees=50, n_trials=50)
+def test_study_compares_four_models_on_one_split(run):
+    firms = labelled_firms(run.data_dir)
+    study = run.result.to_pandas().set_index("model")
     n_test = math.ceil(len(firms) / 10)
     expected = {"best_tree": n_test, "bagging": n_test, "forest": n_test, "forest_oob": len(firms) - n_test}
     assert study.scored_rows.to_dict() == expected
     assert set(study.fit_rows) == {len(firms) - n_test}
     assert study.positives["forest"] + study.positives["forest_oob"] == firms.bankrupt.sum()
 
-    written = {path.name: pd.read_parquet(path) for path in tmp_path.iterdir()}
+    written = {path.name: pd.read_parquet(path) for path in run.output.iterdir()}
     found = [len(written[name]) for name in ("trials", "best_settings", "forest_importance", "variables")]
     assert found == [50, 1, 10, 66]
     assert len(written["left_out"]) > 0 and not set(written["left_out"].firm_id) & set(firms.firm_id)

@@ -21,14 +21,17 @@ def columns_of(table):
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-@pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
-def test_job_matches_its_sql(spark, request, name, tables):
-    if tables == "odd_dir":
-        request.getfixturevalue("many_partitions")
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(data_dir, statement_of(name))
-    actual = JOBS[name](spark, data_dir).toArrow()
-    assert columns_of(actual) == columns_of(expected)
-    assert actual.num_rows > 0
-    assert_same_rows(actual.to_pylist(), expected.to_pylist())
+CASES = [
+    pytest.param(statement, marks=pytest.mark.job(job, tables), id=f"{name}-{tables}")
+    for name, job in JOBS.items()
+    if (statement := statement_of(name))
+    for tables in ("small_dir", "odd_dir")
+]
+
+
+@pytest.mark.parametrize("statement", CASES)
+def test_job_matches_its_sql(run, statement):
+    expected = run_sql(run.data_dir, statement)
+    assert columns_of(run.result) == columns_of(expected)
+    assert run.result.num_rows > 0
+    assert_same_rows(run.result.to_pylist(), expected.to_pylist())

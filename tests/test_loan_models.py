@@ -6,7 +6,7 @@ from spinney.plans.loans.datasets import read_loans
 from spinney.plans.loans.study import loan_missingness_curve, loan_tree_study
 from spinney.trees.store import load_forest
 from tests import brute_force
-from tests.helpers import collected, copy_tables, frame, records
+from tests.helpers import collected, copy_tables, frame, on_plain_and_odd_tables, records
 
 LIMITS = ["max_depth", "min_split", "min_bucket"]
 COUNTS = ["tp", "fp", "tn", "fn"]
@@ -44,53 +44,53 @@ def assert_counts_follow_the_rules(nodes, loans):
     assert counts == {number: (node["n_rows"], node["positives"]) for number, node in nodes.items()}
 
 
-def test_baseline_tree(spark, small_dir, tmp_path):
-    scored = models.loan_baseline_tree_scores(spark, small_dir, tmp_path).toPandas()
+@pytest.mark.job(models.loan_baseline_tree_scores, "small_dir")
+def test_baseline_tree(run):
+    scored = run.result.to_pandas()
     train, test = scored[scored.split == "train"], scored[scored.split == "test"]
-    assert len(scored) == frame(small_dir, "loans").loan_status.count() and len(train) == 7 * len(scored) // 10
+    assert len(scored) == frame(run.data_dir, "loans").loan_status.count() and len(train) == 7 * len(scored) // 10
     assert_leaves_hold_their_training_rate(scored, 7)
     expected = (1 - 0.01 * (scored.leaf.nunique() - 1)) * train.loan_status.sum()
     assert (train.predicted != train.loan_status).sum() <= expected
     assert brute_force.auc(test.loan_status, test.probability) > 0.85
-    assert pd.read_parquet(tmp_path / "test_metrics")[COUNTS].iloc[0].to_dict() == counts_of(scored, "test")
-    assert len(pd.read_parquet(tmp_path / "nodes")) == 2 * scored.leaf.nunique() - 1
+    assert pd.read_parquet(run.output / "test_metrics")[COUNTS].iloc[0].to_dict() == counts_of(scored, "test")
+    assert len(pd.read_parquet(run.output / "nodes")) == 2 * scored.leaf.nunique() - 1
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-def test_missing_value_tree_places_every_labelled_loan(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    nodes = brute_force.by_number(collected(models.loan_missing_value_tree(spark, data_dir)))
+@on_plain_and_odd_tables(models.loan_missing_value_tree)
+def test_missing_value_tree_places_every_labelled_loan(run):
+    nodes = brute_force.by_number(run.result.to_pylist())
     assert_counts_follow_the_rules(
-        nodes, [loan for loan in records(data_dir, "loans") if loan["loan_status"] is not None]
+        nodes, [loan for loan in records(run.data_dir, "loans") if loan["loan_status"] is not None]
     )
     assert brute_force.prune(nodes, 0.01).keys() == nodes.keys() and nodes[1]["surrogates"]
 
 
-def test_size_limited_tree_can_be_scored_by_another_job(spark, small_dir, tmp_path):
-    nodes = brute_force.by_number(collected(models.loan_size_limited_tree(spark, small_dir, tmp_path)))
-    loans = frame(small_dir, "loans").dropna().to_dict("records")
+@pytest.mark.job(models.loan_size_limited_tree, "small_dir")
+def test_size_limited_tree_can_be_scored_by_another_job(run, spark):
+    nodes = brute_force.by_number(run.result.to_pylist())
+    loans = frame(run.data_dir, "loans").dropna().to_dict("records")
     assert_counts_follow_the_rules(nodes, loans)
     assert 8 <= max(node["depth"] for node in nodes.values()) <= 20
     assert min(node["n_rows"] for node in nodes.values()) >= 10
     assert brute_force.size_and_errors(nodes)[1] < 0.6 * brute_force.errors(nodes[1])
 
-    scored = load_forest(spark, tmp_path / "tree").predict_leaf(read_loans(spark, small_dir).dropna())
+    scored = load_forest(spark, run.output / "tree").predict_leaf(read_loans(spark, run.data_dir).dropna())
     expected = {loan["loan_id"]: brute_force.path(nodes, loan)[-1] for loan in loans}
     assert dict(scored.select("loan_id", "leaf").collect()) == expected
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-def test_logistic_scores_equal_brute_force(spark, request, tables, tmp_path):
-    data_dir = request.getfixturevalue(tables)
-    loans = frame(data_dir, "loans").dropna().set_index("loan_id").sort_index()
-    scored = models.loan_logistic_scores(spark, data_dir, tmp_path).toPandas().set_index("loan_id").sort_index()
+@on_plain_and_odd_tables(models.loan_logistic_scores)
+def test_logistic_scores_equal_brute_force(run):
+    loans = frame(run.data_dir, "loans").dropna().set_index("loan_id").sort_index()
+    scored = run.result.to_pandas().set_index("loan_id").sort_index()
     features, train = pd.get_dummies(loans.drop(columns="loan_status")).astype(float), scored.split == "train"
     weights, _ = brute_force.logistic(features[train], loans.loan_status[train])
     expected = list(brute_force.sigmoid(weights[0] + features @ weights[1:]))
     assert list(scored.probability) == pytest.approx(expected, abs=1e-6)
     test = scored[scored.split == "test"]
     expected = brute_force.auc(test.loan_status, test.probability)
-    assert pd.read_parquet(tmp_path / "test_metrics").roc_auc.item() == pytest.approx(expected)
+    assert pd.read_parquet(run.output / "test_metrics").roc_auc.item() == pytest.approx(expected)
 
 
 def test_grid_search(trials):
@@ -102,8 +102,9 @@ def test_grid_search(trials):
     assert trials.auc.max() > max(0.73, trials.auc[trials.max_depth == 1].max())
 
 
-def test_auc_by_parameter_summarises_the_same_trials(spark, small_dir, trials):
-    found = tuning.loan_auc_by_parameter(spark, small_dir).collect()
+@pytest.mark.job(tuning.loan_auc_by_parameter, "small_dir")
+def test_auc_by_parameter_summarises_the_same_trials(run, trials):
+    found = run.result.to_pandas().values.tolist()
     assert len(found) == 70
     for parameter, setting, *summary in found:
         expected = list(trials.auc[trials[parameter] == setting].agg(["size", "min", "mean", "max"]))
@@ -137,23 +138,25 @@ def test_missing_values_cost_accuracy(curve, tuned):
     assert curve.auc[0, "clean"] > max(0.7, curve.auc.loc[[50, 75]].max())
 
 
-def test_study_agrees_with_its_parts_and_writes_its_reports(spark, small_dir, curve, tmp_path):
-    study = loan_tree_study(spark, small_dir, tmp_path).toPandas().set_index("model")
+@pytest.mark.job(loan_tree_study, "small_dir")
+def test_study_agrees_with_its_parts_and_writes_its_reports(run, spark, curve):
+    study = run.result.to_pandas().set_index("model")
     for model, percent in {"tuned": 0, "missing_20": 20, "missing_50": 50, "missing_75": 75}.items():
         assert study.loc[model, curve.columns].to_dict() == curve.loc[percent, "clean"].to_dict()
     assert list(study.loc["base", LIMITS]) == [30, 20, 7]
     assert list(study.loc["pruned", LIMITS]) == list(study.loc["tuned", LIMITS])
     assert min(study.auc["base"], study.auc["tuned"]) > max(0.7, study.auc["missing_75"])
 
-    written = {path.name: collected(spark.read.parquet(str(path))) for path in tmp_path.iterdir()}
+    written = {path.name: collected(spark.read.parquet(str(path))) for path in run.output.iterdir()}
     assert all(written.values()) and len(written) == 13 and len(written["trials"]) == 4 * 8_750
     pruned = brute_force.prune(brute_force.by_number(written["tuned_nodes"]), 0.00258133)
     assert pruned.keys() == brute_force.by_number(written["pruned_nodes"]).keys()
     assert all(len(written[f"{model}_nodes"]) == 2 * study.leaves[model] - 1 for model in ("base", "tuned", "pruned"))
 
 
-def test_importance_comparison_credits_surrogates(spark, small_dir):
-    compared = tuning.loan_importance_comparison(spark, small_dir).toPandas().set_index("feature")
+@pytest.mark.job(tuning.loan_importance_comparison, "small_dir")
+def test_importance_comparison_credits_surrogates(run):
+    compared = run.result.to_pandas().set_index("feature")
     for model in ("default", "tuned"):
         assert sorted(compared[f"{model}_place"]) == list(range(1, 14))
         assert compared[f"{model}_share"].sum() == pytest.approx(1)
@@ -161,15 +164,17 @@ def test_importance_comparison_credits_surrogates(spark, small_dir):
         assert compared[f"{model}_surrogate_gain"]["credit_score"] > 0
 
 
-def test_complexity_table_runs_from_the_root_to_the_errors_of_the_tuned_tree(spark, small_dir, tuned):
-    steps = tuning.loan_tuned_tree_complexity(spark, small_dir).sort("n_splits").toPandas()
+@pytest.mark.job(tuning.loan_tuned_tree_complexity, "small_dir")
+def test_complexity_table_runs_from_the_root_to_the_errors_of_the_tuned_tree(run, tuned):
+    steps = run.result.sort_by("n_splits").to_pandas()
     train = counts_of(tuned, "train")
     assert list(steps.errors.iloc[[0, -1]]) == [train["tp"] + train["fn"], train["fp"] + train["fn"]]
     assert (steps[["cp", "errors"]].diff()[1:] < 0).all(axis=None)
 
 
-def test_model_comparison_tests_all_models_on_the_same_loans(spark, small_dir):
-    compared = tuning.loan_model_comparison(spark, small_dir).toPandas().set_index("model")
+@pytest.mark.job(tuning.loan_model_comparison, "small_dir")
+def test_model_comparison_tests_all_models_on_the_same_loans(run, spark):
+    compared = run.result.to_pandas().set_index("model")
     assert len(compared) == 3 and (compared.tp + compared.fn).nunique() == 1 and (compared.roc_auc > 0.8).all()
-    logistic = models.loan_logistic_scores(spark, small_dir).toPandas()
+    logistic = models.loan_logistic_scores(spark, run.data_dir).toPandas()
     assert compared.loc["logistic", COUNTS].to_dict() == counts_of(logistic, "test")

@@ -11,12 +11,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 from spinney.formula import Formula
 from spinney.operators.columns import literal_table
 from spinney.plans.deliveries import ingest
+from spinney.plans.loans.reports import loan_numeric_summary
 from spinney.sources.csv_files import NULL_TOKENS, read_csv, read_lines, write_csv
 from spinney.sources.csv_lines import CsvLayout, parse_lines
 from spinney.sources.merge_table import MergeTable
 from spinney.sources.output import Output
 from spinney.sources.tables import conform, load_labelled
-from tests.helpers import collected, frame
+from tests.helpers import assert_same_rows, collected, frame
 
 
 def awkward_rows(n):
@@ -79,9 +80,11 @@ def test_files_whose_headers_differ_are_refused(spark, tmp_path, first):
 def test_files_without_an_id_are_numbered_in_file_order(spark, tmp_path):
     (tmp_path / "b.csv").write_text("x\n" + "".join(f"{value}\n" for value in range(3, 3_000)))
     (tmp_path / "a.csv").write_text("x\n1\n2\n")
+    with pytest.raises(ValueError, match="absent columns.*id"):
+        read_csv(spark, str(tmp_path), StructType.fromDDL("id long, x long"))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
-        rows = read_csv(spark, str(tmp_path), StructType.fromDDL("id long, x long"), multi_line=False)
+        rows = read_csv(spark, str(tmp_path), StructType.fromDDL("id long, x long"), multi_line=False, add_ids=True)
         lines = read_lines(spark, str(tmp_path)).sort("record_id").select("record_id", "line_no", "line")
         assert sorted(rows.collect()) == [(value, value) for value in range(1, 3_000)]
         expected = [
@@ -106,6 +109,18 @@ def test_every_line_is_accepted_or_quarantined_once_even_after_a_rerun(spark, od
     assert quarantine.reason.nunique() == 3
 
 
+def test_jobs_read_raw_csv_files_where_there_is_no_table(spark, tiny_dir, tmp_path):
+    (tmp_path / "loan_csv.csv").mkdir()
+    for name, lines in frame(tiny_dir, "loan_csv").sort_values("line_no").groupby("file_name"):
+        (tmp_path / "loan_csv.csv" / name).write_text("\n".join(lines.line) + "\n", encoding="utf-8")
+    from_files, from_table = (ingest.loan_csv_ingest(spark, folder) for folder in (tmp_path, tiny_dir))
+    assert_same_rows(collected(from_files.drop("record_id")), collected(from_table.drop("record_id")))
+
+    loans = frame(tiny_dir, "loans").drop(columns="loan_id").astype({"loan_status": "Int64"})
+    loans.to_csv(tmp_path / "loans.csv", index=False, na_rep="NA")
+    assert_same_rows(*(collected(loan_numeric_summary(spark, folder)) for folder in (tmp_path, tiny_dir)))
+
+
 def test_tables_are_held_to_their_declared_types(spark):
     rows = spark.createDataFrame([(1, "a", datetime(2024, 1, 31, 23, tzinfo=UTC))], "n int, s string, t timestamp")
     found = conform(rows, StructType.fromDDL("n double, t timestamp_ntz")).collect()
