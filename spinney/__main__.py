@@ -16,8 +16,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="spinney", description="Binary classification of large tables on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, function in jobs.items():
-        about = inspect.getdoc(function).replace("%", "%%")
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        about = inspect.getdoc(function).replace("``", "'")
+        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--input", required=True, help="folder of the input tables, each NAME.parquet or NAME.csv")
         command.add_argument("--output", required=True, dest="output_dir", help="folder for all that is written")
         if "strict" in inspect.signature(function).parameters:

@@ -1 +1,24 @@
-"""Classification trees and forests: growing, tuning, pruning, explaining and scoring."""
+"""Classification trees and forests: growing, tuning, pruning, explaining and scoring.
+
+Where to start:
+
+- ``fitting`` has the usual models, ``spec`` their settings, and ``forest`` what a fitted one can do.
+- ``grid_search`` and ``guided_search`` choose settings.
+- ``node_tables``, ``pruning`` and ``importance`` work on the node table of any tree.
+- ``splits``, ``exact`` and ``screening`` search every threshold, in plain DataFrame operations.
+- ``store`` saves fitted forests, and ``saved`` scores with trees that are stored one per row.
+
+The Spark jobs behind binned trees are ``binning``, ``growth``, ``levels`` and ``scoring``. The other
+modules are what their tasks do with one batch or one group. They share these terms:
+
+stand
+    Trees that are grown together and share their passes over the rows.
+crown
+    A stand's nodes that have too many rows for one task. It is small, and is broadcast.
+bud
+    A crown node with few enough rows for one task; the root of a subtree.
+parcel
+    The subtrees of some buds, grown by one task and kept as one row of a Spark table.
+packet
+    Binned rows, counts or votes on their way to one group, packed into one shuffled row.
+"""
