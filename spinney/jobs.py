@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import spinney
+from spinney import plans, streaming
 
 _JOBS: dict[str, Callable[..., DataFrame]] = {}
 
@@ -20,7 +20,7 @@ def job(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    for module in pkgutil.walk_packages(spinney.__path__, "spinney."):
-        if module.name.startswith(("spinney.plans.", "spinney.streaming.")):
+    for package in (plans, streaming):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
