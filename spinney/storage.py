@@ -28,10 +28,16 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Computes ``rows`` once into the shared folder and cuts their lineage."""
+def checkpoint(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
+    """Computes ``rows`` once into the shared folder and cuts their lineage.
+
+    ``release_shuffles`` lets Spark drop the shuffle files behind them now, instead of at some garbage collection.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    if release_shuffles:
+        rows.rdd.cleanShuffleDependencies(blocking=True)
+    return kept
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
