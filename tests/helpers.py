@@ -41,9 +41,9 @@ def copy_tables(data_dir, folder, **changes):
     return str(folder)
 
 
-def run_sql(data_dir, sql):
+def run_sql(data_dir, sql, tables=TABLES):
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in tables:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return pa.table(database.sql(sql))
 
