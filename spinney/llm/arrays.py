@@ -5,6 +5,8 @@ Sequence ``i`` is ``values[offsets[i]:offsets[i + 1]]``.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -91,3 +93,25 @@ def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
+
+
+def group_order(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that brings equal small numbers together, each distinct number, and their offsets in that order."""
+    order = np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
+    ordered = numbers[order]
+    firsts = np.flatnonzero(opens_run(ordered))
+    return order, ordered[firsts].astype(np.int64), np.r_[firsts, len(numbers)]
+
+
+def nest(name: str, numbers: np.ndarray, constants: dict, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each distinct number, with the entries of each column under it as a list.
+
+    Spark shuffles a list far more cheaply than as many rows. An entry of several values takes as many places.
+    """
+    order, distinct, offsets = group_order(numbers)
+    lists = {
+        column: list_column(offsets * math.prod(values.shape[1:]), values.take(order, axis=0).ravel())
+        for column, values in columns.items()
+    }
+    repeated = {column: pa.repeat(value, len(distinct)) for column, value in constants.items()}
+    return pa.record_batch({name: distinct, **repeated, **lists})

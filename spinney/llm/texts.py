@@ -17,9 +17,9 @@ from spinney.operators.columns import quoted
 CHUNK_BYTES = 2**20
 
 
-def column(name: str) -> Column:
+def column(name: str, table: str | None = None) -> Column:
     """The column of exactly this name, dots and all."""
-    return F.col(quoted(name))
+    return F.col(f"{table}.{quoted(name)}" if table else quoted(name))
 
 
 def text_of(name: str) -> Column:
@@ -31,11 +31,14 @@ def text_bytes(docs: DataFrame, text_column: str) -> int:
     return docs.select(F.sum(F.octet_length(column(text_column).cast("string")))).first()[0] or 0
 
 
+def runs_within(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Runs of rows whose sizes, besides the first row's, add up to at most ``limit``."""
+    firsts = np.flatnonzero(opens_run(np.cumsum(sizes + 1) // limit)).tolist()
+    return (slice(first, stop) for first, stop in pairwise([*firsts, len(sizes)]))
+
+
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Runs of whole texts, each with at most ``limit`` bytes besides its first text."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1)
-    firsts = np.flatnonzero(opens_run(ends // limit)).tolist()
-    return (slice(first, stop) for first, stop in pairwise([*firsts, len(texts)]))
+    return runs_within(pc.binary_length(texts).to_numpy(), limit)
 
 
 def row_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

@@ -106,5 +106,5 @@ class ShingleSets(NamedTuple):
 
 
 def shared_count(few: np.ndarray, many: np.ndarray) -> int:
-    """The size of the intersection of two sorted sets, neither of them empty."""
-    return int(np.count_nonzero(many.take(many.searchsorted(few), mode="clip") == few))
+    """The size of the intersection of two sorted sets."""
+    return int(np.count_nonzero(many.take(many.searchsorted(few), mode="clip") == few)) if len(many) else 0
