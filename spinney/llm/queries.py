@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from spinney.llm.decontamination import find_contamination
 from spinney.llm.html_extraction import extract_main_text
+from spinney.llm.language_model import fit_language_model
+from spinney.llm.near_dedup import find_near_duplicates
 from spinney.llm.pii import find_personal_data
 from spinney.llm.repetition import measure_repetition
+from spinney.llm.segmentation import encode_pieces
+from spinney.llm.substring_dedup import remove_repeated_passages
 from spinney.llm.token_counts import length_histogram, quantiles_at_length
 from spinney.llm.warc_reader import read_warc
 from spinney.llm.warc_writer import write_warc
@@ -26,12 +30,34 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Removes passages of 20 words that occurred earlier, and gives a digest of what every document keeps."""
+    kept = remove_repeated_passages(corpus_table(spark, data_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extracts the article of every page."""
     pages = corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits a trigram model on six sevenths of the documents and scores them all."""
+    docs, held_out = corpus_table(spark, data_dir), F.expr("crc32(string(doc_id)) % 7 <=> 2")
+    model = fit_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives every page in the shared folder, and describes the records as they are read back."""
     folder = fresh_folder(spark, "archives")
@@ -56,6 +82,11 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names every document's group of near duplicates, and says whether it is the one to keep."""
+    return find_near_duplicates(corpus_table(spark, data_dir))
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Counts the documents of every encoded length, with totals, quantiles and what a limit of that length keeps."""
     histogram = length_histogram(corpus_table(spark, data_dir), ranks_path=ranks_path)
@@ -77,3 +108,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*COUNTED_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def piece_encodings(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Gives every document its four best segmentations, and decodes the best again."""
+    return encode_pieces(corpus_table(spark, data_dir), model_path)

@@ -65,13 +65,17 @@ def read_warc(spark: SparkSession, location: str, split_bytes: int = 32 * 2**20)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in (split for batch in batches for split in batch.to_pylist()):
-            with open_file(split["file"]) as file:
-                records = _Archive(file, split["file"]).records(split["start"], split["start"] + split_bytes)
-                yield from _in_batches(records)
+            yield from _in_batches(read_range(split["file"], split["start"], split["start"] + split_bytes))
 
     return splits.repartition(max(splits.count(), 1)).mapInArrow(read, from_arrow_schema(RECORD))
 
 
+def read_range(location: str, start: int, end: int) -> Iterator[dict]:
+    """The records of one archive that start in a half-open range of bytes."""
+    with open_file(location) as file:
+        yield from _Archive(file, location).records(start, end)
+
+
 def _archives(spark: SparkSession, location: str) -> DataFrame:
     location = qualified(spark, location)
     if not exists(spark, manifest := f"{location}/{MANIFEST}"):
