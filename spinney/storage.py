@@ -2,27 +2,53 @@
 
 from __future__ import annotations
 
+import atexit
+import os
+import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from functools import cache
+from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints; only a local session may go without one."""
+    """The folder that the cluster names for checkpoints.
+
+    A local session may go without one, and gets a temporary folder that ends with the process. On a cluster,
+    a ``file:`` folder is refused unless the executors see it, as they do on a shared mount.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="spinney-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
+    if not context.master.startswith("local"):
+        _require_shared(spark, context.getCheckpointDir())
     return folder.rstrip("/")
 
 
+@cache
+def _require_shared(spark: SparkSession, own_folder: str) -> None:
+    scheme, _, path, *_ = urlsplit(own_folder)
+
+    def look(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"seen": [os.path.isdir(path)]})
+
+    tasks = spark.range(spark.sparkContext.defaultParallelism)
+    if scheme == "file" and tasks.mapInArrow(look, "seen boolean").where("NOT seen").count():
+        raise RuntimeError(f"executors do not see {path}; set {SHARED_FOLDER_SETTING} to a folder that they share")
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
@@ -42,16 +68,36 @@ def checkpoint(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder of any Hadoop file system; none if the folder is absent."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files, path = _resolve(spark, folder)
     return sorted(entry.getPath().getName() for entry in files.listStatus(path)) if files.exists(path) else []
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+    files, path = _resolve(spark, location)
+    return files.exists(path)
+
+
+def is_folder(spark: SparkSession, location: str) -> bool:
+    files, path = _resolve(spark, location)
+    return files.exists(path) and files.getFileStatus(path).isDirectory()
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    files, path = _resolve(spark, folder)
+    return files.getContentSummary(path).getLength()
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with the scheme and host that Spark would assume, so that tasks find the same place."""
+    files, path = _resolve(spark, location)
+    return files.makeQualified(path).toString()
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

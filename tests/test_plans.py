@@ -88,3 +88,12 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(spark)
+
+
+def test_a_cluster_refuses_a_local_folder_that_its_executors_do_not_see(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: f"file:{tmp_path}")
+    assert shared_folder(spark) == f"file:{tmp_path}"
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: f"file:{tmp_path}/elsewhere")
+    with pytest.raises(RuntimeError, match="executors do not see"):
+        shared_folder(spark)
