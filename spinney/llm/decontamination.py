@@ -22,8 +22,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinney.llm.arrays import list_column, ranges, struct_column
-from spinney.llm.texts import column, cut_bytes, map_texts, text_of, utf8_of
+from spinney.arrays import bytes_of, cut_bytes, list_column, ranges, struct_column
+from spinney.llm.texts import column, map_texts, text_of
 from spinney.llm.words import ShingleSets, shared_count
 from spinney.operators.ordering import running_totals
 from spinney.parallel import share
@@ -53,7 +53,7 @@ class Containment:
             raise ValueError("threshold and miss_rate must lie between 0 and 1, and a shingle needs a word")
 
     def shingles(self, texts: pa.Array) -> ShingleSets:
-        data, offsets = utf8_of(pc.utf8_lower(texts))
+        data, offsets = bytes_of(pc.utf8_lower(texts))
         plain = np.frombuffer(data.tobytes().translate(_PUNCTUATION_TO_SPACE), np.uint8)
         return ShingleSets.of(cut_bytes(plain, offsets), self.shingle_words)
 

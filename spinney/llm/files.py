@@ -10,18 +10,11 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_VOCABULARY_BYTES = 32 * 2**20
 
 
-def qualified(spark: SparkSession, location: str) -> str:
-    """The location with the scheme and host that Spark would assume, so that tasks find the same place."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
-
-
 def is_mounted(location: str) -> bool:
     """Whether the operating system can open the location, and so map it into memory."""
     return location.startswith("file:") or not re.match(r"\w+:/", location)

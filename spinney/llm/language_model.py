@@ -21,12 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinney.llm.arrays import flat_values, group_order, list_column, nest, offsets_of, reduce_each, struct_column
-from spinney.llm.files import is_mounted, new_file, open_file, qualified
+from spinney.arrays import flat_values, group_order, list_column, nest, offsets_of, reduce_each, struct_column
+from spinney.llm.files import is_mounted, new_file, open_file
 from spinney.llm.ngram_counts import count_ngrams
 from spinney.llm.ngram_tables import Layout, Shard, Table, ngrams_of
 from spinney.llm.texts import column, map_texts, text_of
-from spinney.storage import fresh_folder, list_folder
+from spinney.storage import fresh_folder, list_folder, qualified
 
 # The discounts of an order whose counts are too few or too odd to estimate them.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -37,7 +37,7 @@ MAPPED_BYTES = 16 * 2**30
 _CHUNK_BYTES = 4 * 2**20
 _DESCRIPTION = "model.json"
 _SCORES = "n_tokens long, n_known long, base_score double, score double, perplexity double"
-_PROBES = "shard long, group long, table long, keys array<long>"
+_PROBES = "shard int, group long, table long, keys array<long>"
 _TOTALS = ("width", "bytes", "types", "count", "occurrences", "n1", "n2", "n3", "n4")
 
 # Gives a table's statistics for each of some keys, from their shards.

@@ -10,9 +10,8 @@ from itertools import accumulate, count, pairwise
 import numpy as np
 import pyarrow as pa
 
-from spinney.llm.arrays import group_order, list_column, owners_of
+from spinney.arrays import bytes_of, group_order, list_column, owners_of
 from spinney.llm.pieces import Pieces
-from spinney.llm.texts import utf8_of
 
 UNREACHED = -(2**62)
 
@@ -25,7 +24,7 @@ class Lattice:
     """
 
     def __init__(self, stretches: pa.Array, pieces: Pieces):
-        data, offsets = utf8_of(stretches)
+        data, offsets = bytes_of(stretches)
         owners, bounds = owners_of(offsets), offsets + np.arange(len(offsets))
         starts, ends, ids = pieces.matches(data, offsets[owners + 1])
         # Edges are ordered by how far into their stretch they end, so that one step serves all stretches.

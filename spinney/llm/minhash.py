@@ -12,8 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from spinney.llm.arrays import list_column, odd_multipliers, opens_run, ranges
-from spinney.llm.texts import chunks, cut_bytes, row_chunks, utf8_of
+from spinney.arrays import bytes_of, list_column, odd_multipliers, opens_run, ranges
+from spinney.llm.texts import chunks, row_chunks
 from spinney.llm.words import ShingleSets, shared_count
 
 # A sketch has the low byte of this many minwise hashes.
@@ -88,7 +88,7 @@ def sketch_texts(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> I
                 "n_shingles": sets.sizes,
                 "fingerprint": [xxhash.xxh3_128_digest(sets.row(row)) for row in range(len(rows))],
                 "roots": list_column(lines * len(root_hashes), (_minima(sets, root_hashes) ^ root_hashes).ravel()),
-                "sketch": cut_bytes(sketches, lines * SKETCH_BYTES).cast(pa.binary()),
+                "sketch": list_column(lines * SKETCH_BYTES, sketches),
             }
         )
 
@@ -105,7 +105,7 @@ def compare_tiles(similarity: Similarity, members: pa.Table) -> pa.Table:
     """The pairs within a ``tile``, but of different components, that sizes and sketches cannot rule out."""
     members = members.sort_by([("tile", "ascending"), ("component", "ascending")])
     ids, sizes, tile, component = (members[name].to_numpy() for name in ("id", "n_shingles", "tile", "component"))
-    sketches = utf8_of(members["sketch"].combine_chunks())[0].reshape(-1, SKETCH_BYTES)
+    sketches = bytes_of(members["sketch"].combine_chunks())[0].reshape(-1, SKETCH_BYTES)
     first_partner = _run_ends(opens_run(tile, component))
     partners = _run_ends(opens_run(tile)) - first_partner
 

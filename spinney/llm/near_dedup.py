@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinney.llm.components import connected_components
-from spinney.llm.minhash import PAIRS, SKETCH_BYTES, SKETCHES, Similarity, compare_tiles, confirm_pairs, sketch_texts
+from spinney.llm.minhash import PAIRS, SKETCHES, SKETCH_BYTES, Similarity, compare_tiles, confirm_pairs, sketch_texts
 from spinney.llm.texts import column, text_of
 from spinney.operators.joins import fits_broadcast, union_rows
 from spinney.storage import checkpoint

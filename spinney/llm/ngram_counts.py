@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spinney.llm.arrays import flat_values, nest, opens_run
+from spinney.arrays import flat_values, nest, opens_run
 from spinney.llm.ngram_tables import Layout, Shard, Table, keys_of, ngrams_of
 from spinney.llm.texts import row_chunks
 from spinney.operators.joins import union_rows
@@ -24,7 +24,7 @@ from spinney.storage import checkpoint
 
 _CHUNK_BYTES = 4 * 2**20
 # An n-gram travels as the hashes of its words, and a context as its key.
-_PARTIAL_COUNTS = "shard long, is_context boolean, words array<long>, statistics array<long>"
+_PARTIAL_COUNTS = "shard int, is_context boolean, words array<long>, statistics array<long>"
 
 
 def count_ngrams(texts: DataFrame, layout: Layout) -> None:
@@ -65,7 +65,8 @@ def _store(counts: DataFrame, layout: Layout, width: int, part: int) -> DataFram
             return rows[:0]
         return pa.Table.from_batches(_shorter_counts(layout, words, statistics))
 
-    shards = counts.sparkSession.range(2 * layout.shards).selectExpr("id DIV 2 AS shard", "id % 2 = 1 AS is_context")
+    numbers = counts.sparkSession.range(2 * layout.shards, numPartitions=1)
+    shards = numbers.selectExpr("int(id DIV 2) AS shard", "id % 2 = 1 AS is_context")
     return union_rows([counts, shards]).groupBy("shard", "is_context").applyInArrow(store, _PARTIAL_COUNTS)
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from spinney.llm.arrays import list_column, mix, odd_multipliers, offsets_of, ranges, struct_column
+from spinney.arrays import list_column, mix, odd_multipliers, offsets_of, ranges, struct_column
 from spinney.llm.files import is_mounted, locate, new_file, open_file
 from spinney.llm.words import Words
 

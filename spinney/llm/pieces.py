@@ -8,8 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from spinney.llm.arrays import list_lengths, offsets_of, ranges
-from spinney.llm.texts import cut_bytes, utf8_of
+from spinney.arrays import bytes_of, cut_bytes, list_lengths, offsets_of, ranges
 
 SPACE_MARK = "▁"
 # Scores are whole multiples of this many nats, so that their sums are exact and ties do not depend on the order.
@@ -105,7 +104,7 @@ class Pieces:
         """The bytes that each list of ids stands for."""
         flat = pc.list_flatten(ids).fill_null(-1).to_numpy()
         known = np.where((flat >= 0) & (flat < len(self.surfaces)), flat, self.model.unk_id())
-        data, offsets = utf8_of(self.surfaces.take(known))
+        data, offsets = bytes_of(self.surfaces.take(known))
         by_list = offsets_of(list_lengths(ids))
         joined = cut_bytes(data, offsets[by_list])
         is_prefixed = pc.and_(pc.starts_with(joined, self.prefix), np.r_[known, 0][by_list[:-1]] != self.model.unk_id())

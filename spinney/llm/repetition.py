@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from spinney.llm.arrays import list_column, opens_run, owners_of, reduce_each, struct_column, union_of_spans
+from spinney.arrays import list_column, opens_run, owners_of, reduce_each, struct_column, union_of_spans
 from spinney.llm.texts import column, map_texts
 from spinney.llm.words import Words
 

@@ -17,11 +17,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinney.llm.arrays import list_column, list_lengths, reduce_each, struct_column
+from spinney.arrays import bytes_of, cut_bytes, list_column, list_lengths, reduce_each, struct_column
 from spinney.llm.files import read_vocabulary
 from spinney.llm.lattice import UNREACHED, BackwardSearch, Lattice
 from spinney.llm.pieces import SCORE_UNIT, Pieces
-from spinney.llm.texts import column, cut_bytes, map_texts, runs_within, utf8_of
+from spinney.llm.texts import column, map_texts, runs_within
 from spinney.parallel import share
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -98,7 +98,7 @@ def _shared_pieces(spark: SparkSession, model_path: str | None) -> Broadcast:
 
 
 def segment(texts: pa.Array, pieces: Pieces, n_best: int) -> pa.Array:
-    data, offsets = utf8_of(pieces.normalize(texts))
+    data, offsets = bytes_of(pieces.normalize(texts))
     cuts = pieces.cuts(data, offsets)
     coded, by_text = cut_bytes(data, cuts).dictionary_encode(), cuts.searchsorted(offsets)
     lattice, stretches = Lattice(coded.dictionary, pieces), coded.indices.to_numpy()

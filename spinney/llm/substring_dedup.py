@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinney.llm.arrays import (
+from spinney.arrays import (
     flat_values,
     list_column,
     list_lengths,
@@ -61,7 +61,7 @@ BUCKET_BYTES = 4 * 2**20
 _CHUNK_BYTES = 4 * 2**20
 _DOCUMENT = ["doc", "version"]
 _BUCKETED = """
-    bucket long, settled boolean, key array<long>, check array<int>, doc array<long>, version array<int>,
+    bucket int, settled boolean, key array<long>, check array<int>, doc array<long>, version array<int>,
     start array<int>
 """
 _STARTS = "doc long, version int, starts array<int>"

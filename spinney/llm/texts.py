@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinney.llm.arrays import opens_run
+from spinney.arrays import opens_run
 from spinney.operators.columns import quoted
 
 CHUNK_BYTES = 2**20
@@ -55,17 +55,3 @@ def map_texts(
         yield from work(texts[chunk] for texts in batches for chunk in chunks(texts, limit))
 
     return F.arrow_udf(over_chunks, schema)(text_of(text_column))
-
-
-def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts end to end, and their offsets."""
-    texts = texts.cast(pa.large_binary())
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The stretches between neighbouring offsets, without a copy."""
-    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)

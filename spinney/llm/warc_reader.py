@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spinney.llm.files import open_file, qualified
+from spinney.llm.files import open_file
 from spinney.llm.warc_writer import (
     GZIP_WINDOW_BITS,
     MANIFEST,
@@ -25,7 +25,7 @@ from spinney.llm.warc_writer import (
     REFERS_TO_PAGE_FIELD,
     payload_digest,
 )
-from spinney.storage import exists, is_complete
+from spinney.storage import exists, is_complete, qualified
 
 RECORD = pa.schema(
     {

@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinney.llm.files import new_file, qualified
+from spinney.llm.files import new_file
 from spinney.llm.texts import column, row_chunks, text_of
 from spinney.operators.joins import Lookup, enrich
-from spinney.storage import checkpoint, list_folder
+from spinney.storage import checkpoint, list_folder, qualified
 
 # The table, in an archive folder, of the files that belong to it.
 MANIFEST = "manifest.parquet"

@@ -13,8 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from spinney.llm.arrays import GOLDEN, mix, odd_multipliers, offsets_of, opens_run, ranges
-from spinney.llm.texts import cut_bytes, utf8_of
+from spinney.arrays import GOLDEN, bytes_of, cut_bytes, mix, odd_multipliers, offsets_of, opens_run, ranges
 
 # The low 0 to 8 bytes of a 64-bit block.
 _BYTE_MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
@@ -34,7 +33,7 @@ class Words(NamedTuple):
     def of(cls, texts: pa.Array) -> Words:
         # Each text gets a space before it, and enough after it to read any word in blocks of eight bytes.
         before, after, between = (pa.scalar(" " * count, texts.type) for count in (1, 8, 0))
-        data, text_offsets = utf8_of(pc.binary_join_element_wise(before, texts, after, between))
+        data, text_offsets = bytes_of(pc.binary_join_element_wise(before, texts, after, between))
         blank = (data == 32) | (data - 9 <= 4)
         starts, ends = (np.flatnonzero(blank[1:] != blank[:-1]) + 1).reshape(-1, 2).T.copy()
         return cls(data, starts, ends, np.searchsorted(starts, text_offsets))

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from spinney.llm.arrays import mix
+from spinney.arrays import mix
 from spinney.llm.language_model import DEFAULT_DISCOUNTS, LanguageModel, estimate_discounts, fit_language_model
 from spinney.llm.ngram_tables import Shard
 from spinney.llm.queries import language_model_scores
