@@ -20,7 +20,7 @@ from spinney.parallel import side_by_side
 from spinney.plans.loans import reports
 from spinney.plans.loans.datasets import MISSING_PERCENTS, blanked_copies, read_loans, split_labelled_loans
 from spinney.plans.loans.models import LABEL, fit_default_tree
-from spinney.plans.loans.tuning import LOWEST_COMPLEXITY, PRUNING_COMPLEXITY, ranked_importance
+from spinney.plans.loans.tuning import PRUNING_COMPLEXITY, ranked_importance
 from spinney.schemas import LOAN_FORMULA
 from spinney.sources.output import Output
 from spinney.storage import checkpoint
@@ -126,7 +126,7 @@ def loan_tree_study(
     output.tables(
         trials=experiment.trials,
         base_metrics=with_measures(results.where("model = 'base'").select(*CONFUSION)),
-        complexity_table=complexity_table(nodes["tuned"], LOWEST_COMPLEXITY),
+        complexity_table=complexity_table(nodes["tuned"]),
         importance=ranked_importance(nodes),
         **{f"{model}_nodes": node_summary(table) for model, table in nodes.items()},
     )

@@ -25,8 +25,6 @@ from spinney.trees.pruning import complexity_table
 
 # The complexity at which the tuned tree is pruned back to a readable size.
 PRUNING_COMPLEXITY = 0.00258133
-# The complexity table of a fitted tree stops here, which bounds the splits that one task has to order.
-LOWEST_COMPLEXITY = 1e-5
 
 
 def search_loans(loans: DataFrame, grid: Grid) -> GridSearch:
@@ -78,7 +76,7 @@ def loan_tuned_tree_scores(
 def loan_tuned_tree_complexity(spark: SparkSession, data_dir: str, grid: Grid = FULL_GRID) -> DataFrame:
     """The nested pruned versions of the tuned tree with their size and training error, to choose how far to prune."""
     tree = fit_tuned_tree(split_labelled_loans(spark, data_dir), grid)
-    return complexity_table(checkpoint(tree.nodes()), LOWEST_COMPLEXITY).drop("tree_id")
+    return complexity_table(checkpoint(tree.nodes())).drop("tree_id")
 
 
 @job

@@ -15,6 +15,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Python workers keep the memory of short-lived arrays instead of returning it to the system (see mallopt(3)).
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 * 2**20),
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(64 * 2**20),
 }
 
 

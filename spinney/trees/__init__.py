@@ -12,13 +12,13 @@ The Spark jobs behind binned trees are ``binning``, ``growth``, ``levels`` and `
 modules are what their tasks do with one batch or one group. They share these terms:
 
 stand
-    Trees that are grown together and share their passes over the rows.
+    Trees that are grown together and share their passes over the rows. A huge tree spans several.
 crown
-    A stand's nodes that have too many rows for one task. It is small, and is broadcast.
+    A stand's nodes that have too many rows for one task. Its size is bounded, and it is broadcast.
 bud
     A crown node with few enough rows for one task; the root of a subtree.
 parcel
     The subtrees of some buds, grown by one task and kept as one row of a Spark table.
-packet
-    Binned rows, counts or votes on their way to one group, packed into one shuffled row.
+bundle
+    As many parcels as one task scores with at a time.
 """

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,19 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinney.formula import Formula
-from spinney.functions.numbers import magnitude_band
-from spinney.operators.columns import melt, melt_numbers, quoted, require_columns
-from spinney.operators.joins import union_rows
-from spinney.operators.ordering import running_totals, top_k
+from spinney.operators.columns import melt, quoted, require_columns
+from spinney.parallel import side_by_side
 
 MISSING = 0
-# Categories without a code of their own share this one. No rule lists it, so they always go right.
+# Categories that were not there when the bins were fitted share this code. No rule lists it, so they go right.
 OTHER_LEVEL = 1
 FIRST_LEVEL = 2
 MAX_BINS = 255
-# Up to this many numbers are counted value by value. More are counted in narrow ranges.
-COUNTED_VALUES = 4_000_000
-RANGES_PER_FEATURE = 4_096
+MAX_LEVELS = 100_000
+# Numbers are first counted in these bands: zero alone, and 16 to an octave on either side of it.
+_BANDS = np.r_[np.nextafter(0, 1), 2 ** np.arange(-40, 40, 1 / 16)]
+_FIRST_CUTS = np.r_[-_BANDS[::-1], 0, _BANDS]
+_RANGES = "feature long, place long, low double, high double, n long"
 
 
 class Binning:
@@ -89,56 +91,96 @@ class Binning:
         return codes
 
 
-def fit_binning(rows: DataFrame, formula: Formula, max_bins: int = MAX_BINS, n_rows: int | None = None) -> Binning:
-    """Bins from counts over all rows, which unlike a quantile sketch do not depend on partitioning.
+def fit_binning(rows: DataFrame, formula: Formula, max_bins: int = MAX_BINS, max_levels: int = MAX_LEVELS) -> Binning:
+    """Bins from counts over all rows. They depend on the shares of the values, not on table size or partitioning.
 
-    A feature with at most ``max_bins`` values keeps them all apart, except for rare, nearly equal
-    values in a very large table. Otherwise the bins are even in the mean of row rank and value rank,
-    which resolves both heavy ties and thin tails. The most frequent categories get their own codes
-    and any others share one.
+    A feature with at most ``max_bins`` values keeps them all apart. Otherwise the bins are even in the mean of
+    row rank and value rank, which resolves both heavy ties and thin tails. Every category gets a code of its own.
+
+    Args:
+        max_levels: More categories than this, over all features, are an error, since each task holds them all.
     """
     if not 2 <= max_bins <= MAX_BINS:
         raise ValueError(f"max_bins must lie between 2 and {MAX_BINS}")
-    numeric, nominal = formula.numeric(rows), formula.nominal(rows)
-    parts = [_numeric_bins(rows, numeric, max_bins, n_rows or rows.count())] if numeric else []
-    if nominal:
-        counts = melt(rows, nominal).dropna().groupBy("column_name", "value").count()
-        parts.append(top_k(counts, [F.desc("count"), "value"], max_bins - 1, ["column_name"]))
-    found = {name: [] for name in formula.features}
-    for entry in union_rows(parts).toArrow().to_pylist():
-        found[entry["column_name"]].append(entry)
-
+    ranges, levels = side_by_side(
+        rows.sparkSession,
+        lambda: _narrow_ranges(rows, formula.numeric(rows), max_bins),
+        lambda: _levels(rows, formula.nominal(rows), max_levels),
+    )
     edges, centres = {}, {}
-    for name in numeric:
-        low, high = (np.sort([entry[end] for entry in found[name]]) for end in ("low", "high"))
+    for name, found in ranges.items():
+        low, high = found.merged_into(max_bins)
         edges[name] = np.maximum(high[:-1] / 2 + low[1:] / 2, np.nextafter(high[:-1], np.inf))
         centres[name] = low / 2 + high / 2
-    levels = {name: sorted(entry["value"] for entry in found[name]) for name in nominal}
     return Binning(formula.features, edges, levels, centres)
 
 
-def _numeric_bins(rows: DataFrame, names: Sequence[str], max_bins: int, n_rows: int) -> DataFrame:
-    values = melt_numbers(rows, names).where("value IS NOT NULL")
-    if n_rows * len(names) <= COUNTED_VALUES:
-        counts = values.groupBy("column_name", "value").count()
-        ranges = counts.selectExpr("column_name", "value AS low", "value AS high", "count AS n")
-    else:
-        ranges = _narrow_ranges(values, max_bins)
-    ranked = running_totals(ranges.withColumn("kinds", F.lit(1)), ["column_name"], ["low"], ["n", "kinds"], n_rows)
-    share = "((n_so_far - n / 2) / n_total + (kinds_so_far - 0.5D) / kinds_total) / 2"
-    bin_no = F.expr(f"if(kinds_total <= {max_bins}, kinds_so_far, floor({max_bins} * {share})) AS bin_no")
-    return ranked.groupBy("column_name", bin_no).agg(F.min("low").alias("low"), F.max("high").alias("high"))
-
-
-def _narrow_ranges(values: DataFrame, max_bins: int) -> DataFrame:
-    """Counts by band, where a band with a large share of the values, of which there are few, is cut up evenly."""
-    extent = [F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n")]
-    banded, key = values.withColumn("band", magnitude_band("value")), ["column_name", "band"]
-    crowded = (
-        banded.groupBy(*key)
-        .agg(*extent)
-        .selectExpr(*key, "low", "high", "n / sum(n) OVER (PARTITION BY column_name) AS share")
-        .where(f"share > 0.25 / {max_bins} AND high > low")
-    )
-    step = F.expr(f"rint({RANGES_PER_FEATURE} * share * (value - low) / (high - low))")
-    return banded.join(F.broadcast(crowded), key, "left").groupBy(*key, step).agg(*extent)
+def _levels(rows: DataFrame, names: Sequence[str], max_levels: int) -> dict[str, list[str]]:
+    found = melt(rows, names).dropna().distinct().take(max_levels + 1) if names else []
+    if len(found) > max_levels:
+        raise ValueError(f"over {max_levels} categories in {', '.join(names)}; raise max_levels or encode them")
+    levels = defaultdict(list)
+    for name, level in sorted(found):
+        levels[name].append(level)
+    return {name: levels[name] for name in names}
+
+
+class _Ranges(NamedTuple):
+    """Disjoint ranges of a feature in rising order, each with its least and greatest value and its rows."""
+
+    low: np.ndarray
+    high: np.ndarray
+    n: np.ndarray
+
+    def finer_cuts(self, max_bins: int) -> np.ndarray | None:
+        """Cuts up ranges of several values: those with a large share of the rows, or all while there are too few."""
+        share = self.n / max(self.n.sum(), 1)
+        coarse = np.flatnonzero((self.low < self.high) & ((share > 0.5 / max_bins) | (len(share) <= max_bins)))
+        cuts = [self.low, self.high[coarse]]
+        for place in coarse:
+            # Even steps through the bit patterns narrow a range sixteenfold, however far apart its ends are.
+            first, last = (ends.view(np.int64)[place] for ends in (self.low, self.high))
+            steps = np.linspace(0, last - first, max(16, int(8 * max_bins * share[place])), endpoint=False)
+            cuts.append((first + steps.astype(np.int64)).view(float))
+        return np.unique(np.concatenate(cuts)) if len(coarse) else None
+
+    def merged_into(self, max_bins: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.n) <= max_bins:
+            return self.low, self.high
+        row_rank, value_rank = (self.n.cumsum() - self.n / 2) / self.n.sum(), np.arange(0.5, len(self.n)) / len(self.n)
+        changes = np.diff(np.floor(max_bins * (row_rank + value_rank) / 2)) > 0
+        return self.low[np.r_[True, changes]], self.high[np.r_[changes, True]]
+
+
+def _narrow_ranges(rows: DataFrame, names: Sequence[str], max_bins: int) -> dict[str, _Ranges]:
+    """Counts in bands, then again for the features whose ranges are too coarse; two or three passes as a rule."""
+    ranges, cuts = {}, dict.fromkeys(names, _FIRST_CUTS)
+    while cuts:
+        ranges |= _count_between(rows, cuts)
+        cuts = {name: finer for name in cuts if (finer := ranges[name].finer_cuts(max_bins)) is not None}
+    return ranges
+
+
+def _count_between(rows: DataFrame, cuts: Mapping[str, np.ndarray]) -> dict[str, _Ranges]:
+    """What is collected has at most one row more than there are cuts, a few thousand for each feature."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [_Ranges(*(np.full(len(own) + 1, start) for start in (np.inf, -np.inf, 0))) for own in cuts.values()]
+        for batch in batches:
+            for column, own, (low, high, n) in zip(batch.columns, cuts.values(), found):
+                values = column.to_numpy(zero_copy_only=False)
+                places = own.searchsorted(values := values[~np.isnan(values)], "right")
+                np.minimum.at(low, places, values)
+                np.maximum.at(high, places, values)
+                np.add.at(n, places, 1)
+        for feature, ranges in enumerate(found):
+            places = np.flatnonzero(ranges.n)
+            occupied = {name: values[places] for name, values in ranges._asdict().items()}
+            yield pa.record_batch({"feature": np.full(len(places), feature), "place": places, **occupied})
+
+    numbers = rows.selectExpr(*(f"double({quoted(name)}) AS _{k}" for k, name in enumerate(cuts)))
+    counts = numbers.mapInArrow(count, _RANGES).groupBy("feature", "place")
+    table = counts.agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n")).toArrow()
+    by_feature = (table.filter(pc.field("feature") == feature).sort_by("place") for feature in range(len(cuts)))
+    ranges = (_Ranges(*(own[field].to_numpy() for field in _Ranges._fields)) for own in by_feature)
+    return dict(zip(cuts, ranges))

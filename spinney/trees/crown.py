@@ -1,23 +1,24 @@
 """The top of a stand of trees, and the routing of blocks of rows through it.
 
 The crown holds the nodes that are too large for one task. Each of its buds is the root of a subtree
-that lives in a parcel: a bundle of subtrees with a bounded number of training rows, which is grown,
-stored and scored as one row of a Spark table.
+that lives in a parcel: some subtrees with a bounded number of training rows, which are grown by one
+task and stored as one row of a Spark table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from spinney.trees.recipe import mix
+from spinney.arrays import mix
 from spinney.trees.routing import PAIRS, Router
 
-NO_PARCEL = -1
+# In place of a parcel: the node lives in this crown, or it belongs to another stand and only shows the way.
+NO_PARCEL, FOREIGN = -1, -2
 
 
 class Crown(NamedTuple):
@@ -31,14 +32,18 @@ class Crown(NamedTuple):
     def trees(self) -> np.ndarray:
         return self.nodes["tree"][self.nodes["node"] == 1]
 
-    def grafted(self, parcels: list[np.ndarray]) -> Crown:
-        """The whole trees, as a crown without buds."""
-        starts = np.cumsum([len(self.nodes), *map(len, parcels)])
-        for nodes, start in zip(parcels, starts):
-            nodes["left"][nodes["left"] > 0] += start
-        nodes, buds = np.concatenate([self.nodes, *parcels]), np.flatnonzero(self.parcel != NO_PARCEL)
+    def grafted(self, parcels: Mapping[int, np.ndarray]) -> Crown:
+        """The crown with the subtrees of some parcels in place of their buds."""
+        starts, size = np.zeros(max(parcels, default=0) + 1, np.int64), len(self.nodes)
+        for parcel, nodes in parcels.items():
+            np.add(nodes["left"], size, out=nodes["left"], where=nodes["left"] > 0)
+            starts[parcel], size = size, size + len(nodes)
+        nodes = np.concatenate([self.nodes, *parcels.values()])
+        buds = np.flatnonzero(np.isin(self.parcel, list(parcels)))
         nodes[buds] = nodes[starts[self.parcel[buds]] + self.root[buds]]
-        return Crown(nodes, np.full(len(nodes), NO_PARCEL, np.int8), self.root)
+        homes = np.r_[self.parcel, np.full(size - len(self.nodes), NO_PARCEL, np.int32)]
+        homes[buds] = NO_PARCEL
+        return Crown(nodes, homes, self.root)
 
 
 class Block:
@@ -50,16 +55,16 @@ class Block:
         self.ticket = mix(self.id)
 
     @cached_property
-    def codes_by_row(self) -> np.ndarray:
-        return np.ascontiguousarray(self.codes.T)
+    def bytes_by_row(self) -> np.ndarray:
+        return np.ascontiguousarray(self.codes.T).view(np.uint8)
 
 
-def larger_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Joins Spark's small batches, so that fewer partial counts and packets leave a task."""
+def larger_batches(batches: Iterator[pa.RecordBatch], least_rows: int = PAIRS) -> Iterator[pa.RecordBatch]:
+    """Joins Spark's small batches, so that fewer partial results leave a task."""
     waiting, n_rows = [], 0
     for batch in batches:
         waiting.append(batch)
-        if (n_rows := n_rows + batch.num_rows) >= PAIRS:
+        if (n_rows := n_rows + batch.num_rows) >= least_rows:
             yield pa.concat_batches(waiting)
             waiting, n_rows = [], 0
     if n_rows:

@@ -38,18 +38,29 @@ def fit_forest(
     n_trees: int = N_TREES,
     features_per_node: int | None = None,
     bins: int | Binning = ENSEMBLE_BINS,
+    rows_per_tree: int | None = None,
 ) -> Forest:
-    """A random forest of unpruned Gini trees; by default each node tries the square root of the features."""
+    """A random forest of unpruned Gini trees; by default each node tries the square root of the features.
+
+    Every tree draws from all labelled rows, unless ``rows_per_tree`` bounds them as in ``grow_forest``.
+    """
     specs = [TreeSpec(seed=seed * n_trees + tree) for tree in range(n_trees)]
     tried = features_per_node or math.isqrt(len(formula.features))
-    return grow_forest(rows, formula, specs, bootstrap=True, features_per_node=tried, bins=bins)
+    return grow_forest(
+        rows, formula, specs, bootstrap=True, features_per_node=tried, bins=bins, rows_per_tree=rows_per_tree
+    )
 
 
 def fit_bagging(
-    rows: DataFrame, formula: Formula, seed: int, n_trees: int = N_TREES, bins: int | Binning = ENSEMBLE_BINS
+    rows: DataFrame,
+    formula: Formula,
+    seed: int,
+    n_trees: int = N_TREES,
+    bins: int | Binning = ENSEMBLE_BINS,
+    rows_per_tree: int | None = None,
 ) -> Forest:
     """Unpruned Gini trees on bootstrap samples that try every feature at every node."""
-    return fit_forest(rows, formula, seed, n_trees, len(formula.features), bins)
+    return fit_forest(rows, formula, seed, n_trees, len(formula.features), bins, rows_per_tree)
 
 
 def settings_table(spark: SparkSession, spec: TreeSpec) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -13,20 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.formula import Formula
+from spinney.functions.labels import checked_label
 from spinney.operators.columns import literal_table, quoted
 from spinney.operators.joins import union_rows
 from spinney.parallel import share
+from spinney.storage import checkpoint
 from spinney.trees.binning import FIRST_LEVEL, Binning
+from spinney.trees.columns import crown_of, records_of
 from spinney.trees.crown import NO_PARCEL, Crown
 from spinney.trees.node_tables import keep_splits, truncate
-from spinney.trees.packets import compress, decompress
 from spinney.trees.pruning import paying_splits
 from spinney.trees.recipe import Recipe
 from spinney.trees.routing import NO_FEATURE
-from spinney.trees.scoring import VOTE_SCALE, Cut, Trip, find_leaves, gather_votes
+from spinney.trees.scoring import VOTE_SCALE, VOTES, Cut, Trip, end_in_crown, end_in_parcels
 from spinney.trees.spec import MAX_DEPTH
 
-# Subtrees that measure less than this in all are broadcast with the crown, and scoring needs no shuffle.
+# A forest that measures less than this in all is broadcast whole, and scoring needs no shuffle.
 BROADCAST_BYTES = 32 * 2**20
 SHARD_ROWS = 2**18
 
@@ -36,37 +38,32 @@ _DECODED = f"tree_id bigint, node bigint, n_rows bigint, positives bigint, side
 
 @dataclass(frozen=True)
 class Stand:
-    """Trees that were grown together: a broadcast ``Crown`` and the table of parcels below it."""
+    """Trees, or parts of trees, that were grown together: a table with their crown, and one of its parcels."""
 
-    trees: np.ndarray
-    crown: Broadcast
+    trees: Sequence[int]
+    crown_nodes: int
+    layout: np.dtype
+    crown_table: DataFrame
     parcels: DataFrame
 
     @cached_property
-    def parcel_nodes(self) -> int:
-        return self.parcels.selectExpr("coalesce(sum(n_nodes), 0)").first()[0]
+    def parcel_nodes(self) -> np.ndarray:
+        """The size of each parcel; there are fewer of them than the crown has nodes."""
+        sizes = self.parcels.select("parcel", "n_nodes").toArrow()
+        return np.bincount(sizes["parcel"].to_numpy(), sizes["n_nodes"].to_numpy(), self.crown_nodes).astype(np.int64)
 
-    @cached_property
-    def whole_trees(self) -> Broadcast:
-        crown = self.crown.value
-        parcels = decompress(self.parcels.toArrow().sort_by("parcel"), crown.nodes.dtype)
-        return share(self.parcels.sparkSession, crown.grafted(list(parcels)))
-
-    def node_records(self) -> DataFrame:
-        """The parcels' node records and, as one more row, those of the crown."""
-        return self.parcels.union(self.crown_row(lambda crown: crown.nodes[crown.parcel == NO_PARCEL]))
+    @property
+    def n_nodes(self) -> int:
+        return self.crown_nodes + int(self.parcel_nodes.sum())
 
-    def crown_row(self, records_of: Callable[[Crown], np.ndarray]) -> DataFrame:
-        """Records taken from the crown by a task, in the form of a parcel."""
-        crown = self.crown
-
-        def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                records = records_of(crown.value)
-                yield batch.append_column("n_nodes", [len(records)]).append_column("nodes", [compress(records)])
+    def read_crown(self) -> Crown:
+        return crown_of(self.crown_table.toArrow(), self.layout)
 
-        one_row = self.parcels.sparkSession.range(1, numPartitions=1).select(F.lit(NO_PARCEL).alias("parcel"))
-        return one_row.mapInArrow(emit, self.parcels.schema)
+    @cached_property
+    def whole_trees(self) -> Broadcast:
+        parcels = self.parcels.toArrow()
+        subtrees = dict(zip(parcels["parcel"].to_pylist(), records_of(parcels, self.layout)))
+        return share(self.parcels.sparkSession, self.read_crown().grafted(subtrees))
 
 
 @dataclass(frozen=True)
@@ -99,10 +96,12 @@ class Forest:
 
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for nodes in decompress(batch, layout):
+                for nodes, homes in zip(records_of(batch, layout), batch["homes"]):
+                    nodes = nodes[homes.values.to_numpy() == NO_PARCEL] if homes.is_valid else nodes
                     yield _decode(nodes[nodes["tree"] == cut.tree_id] if cut else nodes, binning)
 
-        decoded = union_rows(stand.node_records() for stand in self.stands).mapInArrow(decode, _DECODED)
+        stored = union_rows(table for stand in self.stands for table in (stand.parcels, stand.crown_table))
+        decoded = stored.mapInArrow(decode, _DECODED)
         nodes = decoded.where("n_rows > 0").withColumn("rule", F.get("rules", 0))
         nodes = nodes.selectExpr(
             "tree_id",
@@ -144,21 +143,21 @@ class Forest:
                 that no tree learnt from means all of them.
             keep: Other columns of the rows to return, as the struct ``kept``; ``columns`` must have the id.
         """
-        kept = {"kept": f"struct({', '.join(map(quoted, keep))})"} if keep else {}
-        label = f"boolean({quoted(self.formula.label)})" if "label" in columns else "false"
-        inputs = self._inputs(rows, part_column, label=label, **kept).where("label IS NOT NULL")
-        return union_rows(
-            find_leaves(trip._replace(columns=columns), inputs, parcels, list(kept))
-            for trip, parcels in self._trips(part_column, out_of_bag)
-        )
+        label = checked_label(self.formula.label) if "label" in columns else "false"
+        inputs = self._inputs(rows, part_column, label, keep).where("label IS NOT NULL")
+        return self._route(inputs, Trip(None, self.recipe, self.cut, bool(part_column), out_of_bag, columns))
 
-    def predict_proba(self, rows: DataFrame, part_column: str | None = None, out_of_bag: bool = False) -> DataFrame:
-        """Per row that visits any tree: its id and part, ``n_trees``, and their mean ``probability``."""
-        inputs, trips = self._inputs(rows, part_column, label="false"), self._trips(part_column, out_of_bag)
-        votes = union_rows(gather_votes(trip, inputs, parcels) for trip, parcels in trips)
-        names = {"part": part_column, "id": self.formula.id} if part_column else {"id": self.formula.id}
-        return votes.groupBy(*(F.col(field).alias(name) for field, name in names.items())).agg(
-            F.expr("int(sum(n_trees)) AS n_trees"), F.expr(f"sum(vote) / (sum(n_trees) * {VOTE_SCALE}L) AS probability")
+    def predict_proba(
+        self, rows: DataFrame, part_column: str | None = None, out_of_bag: bool = False, keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """Per row that visits any tree: its part, id and ``keep``, ``n_trees``, and their mean ``probability``."""
+        inputs = self._inputs(rows, part_column, "false", keep)
+        return self._route(inputs, Trip(None, self.recipe, self.cut, bool(part_column), out_of_bag, VOTES)).selectExpr(
+            *([f"part AS {quoted(part_column)}"] if part_column else []),
+            f"id AS {quoted(self.formula.id)}",
+            *(["kept.*"] if keep else []),
+            "int(n_trees)",
+            f"vote / (n_trees * {VOTE_SCALE}L) AS probability",
         )
 
     def predict_leaf(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -173,20 +172,34 @@ class Forest:
         counts = leaves.agg(F.count("*").alias("n_rows"), F.count_if("label").alias("positives"))
         return counts.selectExpr("bigint(tree_id)", "bigint(node)", "n_rows", "positives")
 
-    def _inputs(self, rows: DataFrame, part_column: str | None, **others: str) -> DataFrame:
+    def _inputs(self, rows: DataFrame, part_column: str | None, label: str, keep: Sequence[str]) -> DataFrame:
         return rows.selectExpr(
             *self.recipe.binning.inputs(rows),
             f"bigint({quoted(self.formula.id)}) AS id",
             f"int({quoted(part_column) if part_column else 0}) AS part",
-            *(f"{expression} AS {name}" for name, expression in others.items()),
+            f"{label} AS label",
+            *([f"struct({', '.join(map(quoted, keep))}) AS kept"] if keep else []),
         )
 
-    def _trips(self, part_column: str | None, out_of_bag: bool) -> Iterator[tuple[Trip, DataFrame | None]]:
-        """A trip per stand, with the parcels to visit unless they are small enough to be broadcast."""
+    def _route(self, inputs: DataFrame, trip: Trip) -> DataFrame:
+        """One map stage if the forest is measured to be small. Otherwise one crown at a time is broadcast."""
+        first, *others = self.stands
+        if not others and first.n_nodes * self.recipe.layout.itemsize < self.broadcast_bytes:
+            return end_in_crown(trip._replace(crown=first.whole_trees), inputs)
+
+        results = []
         for stand in self.stands:
-            is_small = stand.parcel_nodes * self.recipe.layout.itemsize < self.broadcast_bytes
-            crown, parcels = (stand.whole_trees, None) if is_small else (stand.crown, stand.parcels)
-            yield Trip(crown, self.recipe, self.cut, bool(part_column), out_of_bag, self.shard_rows), parcels
+            own = trip._replace(crown=share(self.spark, stand.read_crown()))
+            found = end_in_parcels(own, inputs.drop("kept"), stand.parcels, stand.parcel_nodes, self.shard_rows)
+            if others:
+                found = checkpoint(trip.combine(found), release_shuffles=True)
+                own.crown.destroy()
+            results.append(found)
+        found = trip.combine(union_rows(results))
+        if "kept" not in inputs.columns:
+            return found
+        key = [name for name in ("part", "id") if name in trip.columns]
+        return found.join(inputs.select(*key, "kept"), key)
 
 
 def _decode(nodes: np.ndarray, binning: Binning) -> pa.RecordBatch:

@@ -1,18 +1,18 @@
 """Grows many binned trees at once, after PLANET (Panda et al., 2009).
 
-1. Rows are binned once and checkpointed, at one byte per feature.
-2. Roots, and all nodes with more than ``task_rows`` rows, are split level by level. Partitions count
-   their bins, the counts are shuffled by node and added up, and each node's rule is read off its sums.
+1. Rows are binned once and checkpointed, at a byte per feature, or more where there are many categories.
+2. Roots, and all nodes with more than ``task_rows`` rows, are split level by level from counts that
+   Spark adds up. All trees share these passes for as long as their crown fits a broadcast. When it
+   would not, the stand is halved, within a tree if need be, and each half goes on alone.
 3. The rows of smaller nodes are shuffled once, into parcels of even size, and each parcel's
    subtrees are finished where it lands. Deep levels thus cost no further passes over the table.
 
-No group holds more than twice ``task_rows`` rows, however skewed the values are, and the bulk of the
-model stays in a Spark table.
+No group holds more than twice ``task_rows`` rows, however large or skewed the table is, and the model
+stays in Spark tables.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -22,27 +22,30 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinney.arrays import flat_values, list_column, nest
 from spinney.formula import Formula
+from spinney.functions.labels import checked_label
 from spinney.operators.columns import quoted
-from spinney.parallel import share
+from spinney.parallel import share, side_by_side
 from spinney.storage import checkpoint
 from spinney.trees.binning import MAX_BINS, Binning, fit_binning
-from spinney.trees.crown import NO_PARCEL, Crown
+from spinney.trees.columns import by_address, code_matrix, crown_row, node_row, node_schema
+from spinney.trees.crown import FOREIGN, NO_PARCEL, Crown
 from spinney.trees.forest import Forest, Stand
 from spinney.trees.histograms import tally
-from spinney.trees.levels import find_splits, find_surrogates, sampled_rows
-from spinney.trees.packets import PACKET_SCHEMA, by_address, compress, from_binary, pack_rows, to_binary
+from spinney.trees.levels import BLOCK_ROWS, find_splits, find_surrogates, sampled_rows
 from spinney.trees.recipe import Recipe
 from spinney.trees.routing import children_of, has_split, new_leaves
 from spinney.trees.spec import TreeSpec
 from spinney.trees.subtrees import finish_subtrees
 
 TASK_ROWS = 2**18
-# Smaller nodes are bundled into parcels of about this many rows.
+# Smaller nodes are put together into parcels of about this many rows.
 PARCEL_ROWS = 2**16
-PARTITION_ROWS = 2**20
 # The most that the crown of a stand may measure, since it is broadcast.
-CROWN_BYTES = 128 * 2**20
+CROWN_BYTES = 32 * 2**20
+_BUD = -3
+_SHIPPED_ROWS = "address int, bud array<int>, weight array<tinyint>, label array<boolean>, codes binary"
 
 
 def grow_forest(
@@ -51,6 +54,7 @@ def grow_forest(
     specs: Sequence[TreeSpec],
     *,
     bootstrap: bool = False,
+    rows_per_tree: int | None = None,
     features_per_node: int | None = None,
     surrogates: int = 0,
     bins: int | Binning = MAX_BINS,
@@ -60,90 +64,134 @@ def grow_forest(
 ) -> Forest:
     """Grows one tree per spec on the labelled rows; a tree's id is its position in ``specs``.
 
+    A label other than 0, 1 or a missing one is an error. No tree depends on the last two arguments.
+
     Args:
         bootstrap: Give each tree its own sample, drawn with replacement.
+        rows_per_tree: Draw each tree's bootstrap sample from a random set of about this many labelled rows
+            of its own, which bounds the tree's size and its shuffle. By default it is drawn from all.
         features_per_node: Try this many features in random order, and further sets of as many only
             while none can split the node. By default all are tried, in the formula's order.
         surrogates: Stand-in rules to learn per split. A row that no rule places joins the larger side.
-        bins: The most bins per feature, or bins that were fitted earlier.
+        bins: The most bins per numeric feature, or bins that were fitted earlier.
         part_column: Tells apart the data sets that ``TreeSpec.part`` refers to.
-        task_rows: Nodes up to this size are finished in one task. It is raised only if the crown of
-            a single tree could otherwise exceed ``crown_bytes``.
-        crown_bytes: Trees are grown in stands, each of as many as are sure to keep their crown within this.
+        task_rows: Nodes up to this size are finished in one task.
+        crown_bytes: The most that is broadcast at a time.
     """
     if not specs or not formula.features:
         raise ValueError("a forest needs at least one tree and one feature")
-    label, part = f"boolean({quoted(formula.label)})", f"int({quoted(part_column) if part_column else 0})"
-    rows = rows.where(f"{label} IS NOT NULL")
-    counts = rows.groupBy(F.expr(part)).agg(F.count("*"), F.count_if(F.expr(label)))
-    totals = {number: (n, positives) for number, n, positives in counts.collect()}
-    n_rows = sum(n for n, _ in totals.values())
-    binning = bins if isinstance(bins, Binning) else fit_binning(rows, formula, bins, n_rows)
-    recipe = Recipe(specs, binning, totals, bootstrap, features_per_node, surrogates)
+    if rows_per_tree is not None and (rows_per_tree < 1 or not bootstrap):
+        raise ValueError("rows_per_tree must be positive, and needs bootstrap samples")
+    label, part = checked_label(formula.label), f"int({quoted(part_column) if part_column else 0})"
+    spark, rows = rows.sparkSession, rows.where(f"{label} IS NOT NULL")
+    counts, binning = side_by_side(
+        spark,
+        rows.groupBy(F.expr(part)).agg(F.count("*"), F.count_if(F.expr(label))).collect,
+        lambda: bins if isinstance(bins, Binning) else fit_binning(rows, formula, bins),
+    )
+    totals = {number: (n, positives) for number, n, positives in counts}
+    recipe = Recipe(specs, binning, totals, bootstrap, features_per_node, surrogates, rows_per_tree)
     carried = [f"bigint({quoted(formula.id)}) AS id", f"{part} AS part", f"{label} AS label"]
-    binned = _bin_rows(rows.selectExpr(*binning.inputs(rows), *carried), binning, n_rows)
+    binned = _bin_rows(rows.selectExpr(*binning.inputs(rows), *carried), binning, sum(n for n, _ in totals.values()))
 
-    # A level of a tree holds at most n / task_rows large nodes, and each adds two nodes to the crown.
-    crown_nodes = crown_bytes // recipe.layout.itemsize
-    reach = 2 * int(recipe.max_depth.max()) * int(recipe.n_rows.max())
-    task_rows = max(task_rows, math.ceil(reach / crown_nodes))
-    stand_size = max(1, crown_nodes // (3 + reach // task_rows))
-    groups = np.array_split(np.arange(len(specs)), math.ceil(len(specs) / stand_size))
-    stands = [_grow_stand(binned, trees, recipe, task_rows) for trees in groups]
-    return Forest(rows.sparkSession, formula, recipe, stands)
+    stands, waiting = [], [_Top.of_roots(recipe)]
+    while waiting:
+        top = waiting.pop()
+        if top.is_too_large(crown_bytes):
+            waiting += top.halves()
+        elif top.frontier.size:
+            waiting.append(top.grown(binned, recipe, task_rows))
+        else:
+            stands.append(_finish_stand(top, binned, recipe, task_rows, is_alone=not stands and not waiting))
+    return Forest(spark, formula, recipe, stands)
 
 
 def _bin_rows(inputs: DataFrame, binning: Binning, n_rows: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = to_binary(np.ascontiguousarray(binning.encode(batch).T), np.arange(batch.num_rows + 1))
+            by_row = np.ascontiguousarray(binning.encode(batch).T).view(np.uint8)
+            codes = list_column(np.arange(batch.num_rows + 1) * by_row.shape[1], by_row.ravel())
             yield batch.select(["id", "part", "label"]).append_column("codes", codes)
 
-    partitions = max(inputs.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / PARTITION_ROWS))
+    # A large table has partitions enough as it is.
+    cores = inputs.sparkSession.sparkContext.defaultParallelism
     coded = inputs.mapInArrow(encode, "id bigint, part int, label boolean, codes binary")
-    return checkpoint(coded.repartition(partitions, "id"))
+    return checkpoint(coded.repartition(cores, "id") if n_rows < cores * BLOCK_ROWS else coded)
 
 
-def _grow_stand(binned: DataFrame, trees: np.ndarray, recipe: Recipe, task_rows: int) -> Stand:
-    spark = binned.sparkSession
-    nodes, buds = _grow_crown(binned, trees, recipe, task_rows)
-    sizes = nodes["n_rows"][buds].astype(np.int64)
-    parcel_rows = max(1, min(task_rows, PARCEL_ROWS, sizes.sum() // (2 * spark.sparkContext.defaultParallelism)))
-    parcels, parcel_of_bud = np.unique((sizes.cumsum() - sizes) // parcel_rows, return_inverse=True)
-    crown = Crown(nodes, np.full(len(nodes), NO_PARCEL, np.int32), np.zeros(len(nodes), np.int32))
-    crown.parcel[buds] = parcel_of_bud
-    crown.root[buds] = np.arange(len(buds)) - np.searchsorted(parcel_of_bud, parcel_of_bud)
+class _Top(NamedTuple):
+    """A growing crown. A node's state is the number of its failed feature draws, or else where it lives."""
 
-    shipment = _Shipment(share(spark, crown), recipe)
-    packets = by_address(binned.mapInArrow(shipment.send, PACKET_SCHEMA), len(parcels), least_waves=3)
-    grown = packets.applyInArrow(lambda parcel: shipment.finish(parcel), "parcel int, n_nodes bigint, nodes binary")
-    return Stand(trees, shipment.crown, checkpoint(grown))
-
-
-def _grow_crown(binned: DataFrame, trees: np.ndarray, recipe: Recipe, task_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """The crown's nodes and the positions of its buds, whose ``n_rows`` are upper bounds."""
-    nodes = new_leaves(recipe.layout, trees, 1)
-    # A tree whose sample turns out empty keeps these counts, and so predicts the overall rate.
-    nodes["n_rows"], nodes["positives"] = recipe.n_rows[trees], recipe.positives[trees]
-    frontier, draws, buds = np.arange(len(trees)), np.zeros(len(trees), np.intp), []
-    while frontier.size:
-        nodes[frontier], ceilings = find_splits(binned, nodes, frontier, draws, recipe)
-        splits = has_split(nodes[frontier])
-        again = ~splits & recipe.may_split(nodes[frontier]) & (draws + 1 < recipe.max_draws)
-        parents = frontier[splits]
+    nodes: np.ndarray
+    state: np.ndarray
+
+    @classmethod
+    def of_roots(cls, recipe: Recipe) -> _Top:
+        nodes = new_leaves(recipe.layout, np.arange(len(recipe.specs)), 1)
+        # A tree whose sample turns out empty keeps these counts, and so predicts the overall rate.
+        nodes["n_rows"], nodes["positives"] = recipe.n_rows, recipe.positives
+        return cls(nodes, np.zeros(len(nodes), np.int32))
+
+    @property
+    def frontier(self) -> np.ndarray:
+        return np.flatnonzero(self.state >= 0)
+
+    def is_too_large(self, crown_bytes: int) -> bool:
+        next_size = (len(self.nodes) + 2 * len(self.frontier)) * self.nodes.itemsize
+        return next_size > crown_bytes and np.count_nonzero(self.state != FOREIGN) > 1
+
+    def halves(self) -> list[_Top]:
+        """Each half of the nodes, in depth-first order, with those that lead to them."""
+        own = np.flatnonzero(self.state != FOREIGN)
+        leftmost, depth = np.frexp(self.nodes["node"][own])
+        ordered = own[np.lexsort((depth, leftmost, self.nodes["tree"][own]))]
+        return [self._around(half) for half in np.array_split(ordered, 2)]
+
+    def _around(self, own: np.ndarray) -> _Top:
+        left, state = self.nodes["left"], np.full_like(self.state, FOREIGN)
+        state[own] = self.state[own]
+        needed, splits = state != FOREIGN, np.flatnonzero(left)
+        while (above := splits[(needed[left[splits]] | needed[left[splits] + 1]) & ~needed[splits]]).size:
+            needed[above] = True
+        kept, children = needed.copy(), left[splits[needed[splits]]]
+        kept[children] = kept[children + 1] = True
+        nodes = self.nodes[kept]
+        nodes["left"] = np.where(needed & (left > 0), kept.cumsum()[left] - 1, 0)[kept]
+        return _Top(nodes, state[kept])
+
+    def grown(self, binned: DataFrame, recipe: Recipe, task_rows: int) -> _Top:
+        """One level more; the ``n_rows`` of the new nodes are upper bounds."""
+        (nodes, state), frontier = self, self.frontier
+        nodes[frontier], ceilings = find_splits(binned, nodes, frontier, state[frontier], recipe)
+        splits, draws = has_split(nodes[frontier]), state[frontier] + 1
+        again = ~splits & recipe.may_split(nodes[frontier]) & (draws < recipe.max_draws)
+        state[frontier], parents = np.where(again, draws, NO_PARCEL), frontier[splits]
         if recipe.surrogates and parents.size:
             nodes[parents] = find_surrogates(binned, nodes, parents, recipe)
 
         children = children_of(nodes[parents])
         children["n_rows"] = ceilings[splits].ravel()
-        positions, large = len(nodes) + np.arange(len(children)), children["n_rows"] > task_rows
-        nodes["left"][parents] = positions[::2]
-        nodes = np.concatenate([nodes, children])
-        buds.append(positions[~large])
-        frontier = np.r_[frontier[again], positions[large]]
-        draws = np.r_[draws[again] + 1, np.zeros(large.sum(), np.intp)]
-    buds = np.concatenate(buds)
-    return nodes, buds[np.argsort(nodes["tree"][buds], kind="stable")]
+        nodes["left"][parents] = len(nodes) + 2 * np.arange(len(parents))
+        return _Top(np.concatenate([nodes, children]), np.r_[state, np.where(children["n_rows"] > task_rows, 0, _BUD)])
+
+
+def _finish_stand(top: _Top, binned: DataFrame, recipe: Recipe, task_rows: int, is_alone: bool) -> Stand:
+    """Grows the subtrees of the buds. Of several crowns, each goes to the shared folder, so that none is held."""
+    spark, buds = binned.sparkSession, np.flatnonzero(top.state == _BUD)
+    buds = buds[np.argsort(top.nodes["tree"][buds], kind="stable")]
+    sizes = top.nodes["n_rows"][buds].astype(np.int64)
+    parcel_rows = max(1, min(task_rows, PARCEL_ROWS, sizes.sum() // (2 * spark.sparkContext.defaultParallelism)))
+    parcels, parcel_of_bud = np.unique((sizes.cumsum() - sizes) // parcel_rows, return_inverse=True)
+    crown = Crown(top.nodes, top.state.astype(np.int32), np.zeros(len(top.nodes), np.int32))
+    crown.parcel[buds] = parcel_of_bud
+    crown.root[buds] = np.arange(len(buds)) - np.searchsorted(parcel_of_bud, parcel_of_bud)
+
+    shipment = _Shipment(share(spark, crown), recipe)
+    groups = by_address(binned.mapInArrow(shipment.send, _SHIPPED_ROWS), len(parcels), least_waves=3)
+    grown = groups.applyInArrow(lambda rows: shipment.finish(rows), node_schema(recipe.layout, "parcel int"))
+    grown, table = checkpoint(grown, release_shuffles=True), spark.createDataFrame(crown_row(crown))
+    shipment.crown.unpersist()
+    return Stand(crown.trees.tolist(), len(top.nodes), recipe.layout, table if is_alone else checkpoint(table), grown)
 
 
 class _Shipment(NamedTuple):
@@ -152,20 +200,19 @@ class _Shipment(NamedTuple):
     crown: Broadcast
     recipe: Recipe
 
-    @property
-    def entry_layout(self) -> np.dtype:
-        return np.dtype([("bud", "i4"), ("weight", "u1"), ("label", "?"), ("codes", "u1", (self.recipe.n_features,))])
-
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         crown = self.crown.value
         for block, rows, at, weight in sampled_rows(batches, crown.nodes, crown.trees, self.recipe):
-            yield from pack_rows(crown.parcel.take(at), self.entry_layout, block, rows, bud=at, weight=weight)
-
-    def finish(self, packets: pa.Table) -> pa.Table:
-        crown, entries = self.crown.value, from_binary(packets["packet"], self.entry_layout)
-        slot = crown.root.take(entries["bud"]).astype(np.intp)
+            if (sent := np.flatnonzero(crown.parcel.take(at) >= 0)).size:
+                rows, bud, weight = rows.take(sent), at.take(sent).astype(np.int32), weight.take(sent).view(np.int8)
+                label, codes = block.label.take(rows), block.bytes_by_row.take(rows, axis=0)
+                yield nest("address", crown.parcel.take(bud), {}, bud=bud, weight=weight, label=label, codes=codes)
+
+    def finish(self, rows: pa.Table) -> pa.Table:
+        crown, (bud, weight, label) = self.crown.value, (flat_values(rows[name]) for name in ("bud", "weight", "label"))
+        slot = crown.root.take(bud).astype(np.intp)
         buds = np.zeros(slot.max() + 1, np.intp)
-        buds[slot] = entries["bud"]
-        codes, tallies = np.ascontiguousarray(entries["codes"].T), tally(entries["weight"], entries["label"])
-        nodes = finish_subtrees(crown.nodes[buds], codes, slot, tallies, self.recipe)
-        return pa.table({"parcel": packets["address"][:1], "n_nodes": [len(nodes)], "nodes": [compress(nodes)]})
+        buds[slot] = bud
+        codes = code_matrix(rows["codes"], self.recipe.binning)
+        nodes = finish_subtrees(crown.nodes[buds], codes, slot, tally(weight, label), self.recipe)
+        return node_row(nodes).append_column("parcel", rows["address"][:1])

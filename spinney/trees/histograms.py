@@ -52,13 +52,21 @@ def count_cells(
             code = codes[first : first + step].take(rows, axis=1)
         else:
             code = codes.take(lines[first : first + step].take(slot, axis=1) + rows)
-        sums = np.zeros(len(code) * n_nodes << bits, np.int64)
-        np.add.at(sums, (starts[: len(code)] + code).ravel(), tallies[: code.size])
-        occupied = np.flatnonzero(sums > 0)
-        parts.append((first * n_nodes + (occupied >> bits), occupied & 2**bits - 1, *untally(sums.take(occupied))))
+        cells = (starts[: len(code)] + code).ravel()
+        occupied, sums = _sum_by_cell(cells, tallies[: code.size], len(code) * n_nodes << bits)
+        parts.append((first * n_nodes + (occupied >> bits), occupied & 2**bits - 1, *untally(sums)))
     return Cells(*map(np.concatenate, zip(*parts)))
 
 
+def _sum_by_cell(cells: np.ndarray, tallies: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cells that far outnumber the rows, as with many categories, are found by sorting and not laid out in full."""
+    names, cells = np.unique(cells, return_inverse=True) if n_cells > 32 * len(cells) else (None, cells)
+    sums = np.zeros(n_cells if names is None else len(names), np.int64)
+    np.add.at(sums, cells, tallies)
+    occupied = np.flatnonzero(sums > 0)
+    return occupied if names is None else names.take(occupied), sums.take(occupied)
+
+
 class _Sweep:
     """Running counts along each series, in the order in which cuts pass its cells; missing values count 0."""
 

@@ -1,8 +1,7 @@
 """One pass over all binned rows that finds the rules of a frontier of large nodes.
 
-Every partition counts its rows by node, feature and bin. The counts are shuffled by group of nodes
-and added up, in stages if there are many partitions, so that no task receives them all. Only the
-chosen rules are collected.
+Every partition counts its rows by node, feature and bin, and Spark adds up those counts. The sums of
+a few nodes at a time then give their rules, and only these are collected.
 """
 
 from __future__ import annotations
@@ -17,31 +16,32 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinney.arrays import flat_values
 from spinney.parallel import share
+from spinney.trees.columns import by_address, code_matrix, node_row, node_schema, records_of
 from spinney.trees.crown import Block, larger_batches, route_pairs, tree_chunks
 from spinney.trees.histograms import Cells, choose_splits, choose_surrogates, count_cells, node_totals, tally
-from spinney.trees.packets import PACKET_SCHEMA, by_address, from_binary, pack
 from spinney.trees.recipe import Recipe
 from spinney.trees.routing import Router
 from spinney.trees.subtrees import within
 
-# The bins of a group of nodes, and the partitions whose counts of one group a task adds up.
+# The bins of the nodes whose rules one call chooses.
 GROUP_CELLS = 2**14
-FAN_IN = 64
-_COUNT_LAYOUT = np.dtype([("cell", "i4"), ("n", "i8"), ("ones", "i8")])
+# A partition is handled in blocks of this many rows; most partitions are one block.
+BLOCK_ROWS = 2**20
+_COUNTS = "slot long, candidate long, code long, n long, ones long"
 
 
 def find_splits(
     binned: DataFrame, nodes: np.ndarray, frontier: np.ndarray, draws: np.ndarray, recipe: Recipe
 ) -> tuple[np.ndarray, np.ndarray]:
     """The frontier's nodes with their counts and splits, and the most rows that each child can receive."""
-    found = _Level(share(binned.sparkSession, (nodes, frontier, draws)), recipe, for_splits=True).run(binned)
-    return found["node"], found["ceilings"]
+    return _Level(share(binned.sparkSession, (nodes, frontier, draws)), recipe, for_splits=True).run(binned)
 
 
 def find_surrogates(binned: DataFrame, nodes: np.ndarray, splits: np.ndarray, recipe: Recipe) -> np.ndarray:
     """The nodes at the positions ``splits``, with their surrogates."""
-    return _Level(share(binned.sparkSession, (nodes, splits, None)), recipe, for_splits=False).run(binned)["node"]
+    return _Level(share(binned.sparkSession, (nodes, splits, None)), recipe, for_splits=False).run(binned)[0]
 
 
 def sampled_rows(
@@ -49,49 +49,43 @@ def sampled_rows(
 ) -> Iterator[tuple[Block, np.ndarray, np.ndarray, np.ndarray]]:
     """Routes each tree's sample through the crown, yielding block, row, node position and weight."""
     router = Router(nodes)
-    for batch in larger_batches(batches):
-        block = Block(batch, from_binary(batch["codes"], np.uint8).reshape(-1, recipe.n_features).T)
+    for batch in larger_batches(batches, BLOCK_ROWS):
+        block = Block(batch, code_matrix(batch["codes"], recipe.binning))
         for chunk in tree_chunks(trees, block):
             weights = recipe.weights(chunk, block.ticket, block.part)
             yield block, *route_pairs(router, block, chunk - nodes["tree"][0], weights)
 
 
 class _Level(NamedTuple):
-    """Within a group of frontier nodes, a cell numbers a (candidate feature, node, bin)."""
+    """A slot is a place in the frontier, and a candidate one of the features that its node tries."""
 
     frontier: Broadcast
     recipe: Recipe
     for_splits: bool
 
-    def run(self, binned: DataFrame) -> np.ndarray:
-        (nodes, frontier, _), group_size = self.frontier.value, self._shape[1]
-        counts = binned.mapInArrow(self._count, PACKET_SCHEMA).withColumn("source", F.spark_partition_id())
-        n_sources = binned.rdd.getNumPartitions()
-        while n_sources > FAN_IN:
-            neighbours = counts.withColumn("source", F.expr(f"int(source DIV {FAN_IN})")).groupBy("address", "source")
-            counts = neighbours.applyInArrow(lambda packets: self._merge(packets), counts.schema)
-            n_sources = math.ceil(n_sources / FAN_IN)
-        groups = by_address(counts, math.ceil(len(frontier) / group_size))
-        chosen = groups.applyInArrow(lambda packets: self._choose(packets), "found binary")
-
-        found = np.zeros(len(frontier), self._found_layout)
-        found["node"] = nodes[frontier]
-        with_rows = np.frombuffer(b"".join(group.found for group in chosen.collect()), found.dtype)
-        found[with_rows["slot"]] = with_rows
+    def run(self, binned: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        (nodes, frontier, _), recipe = self.frontier.value, self.recipe
+        width = recipe.width if self.for_splits else recipe.n_features
+        group_size = max(1, GROUP_CELLS // (width * recipe.binning.n_codes))
+        sums = (
+            binned.mapInArrow(self._count, _COUNTS)
+            .groupBy("slot", "candidate", "code")
+            .agg(F.sum("n").alias("n"), F.sum("ones").alias("ones"))
+            .withColumn("address", F.expr(f"int(slot DIV {group_size})"))
+        )
+        schema = node_schema(recipe.layout, "slots array<long>, ceilings array<long>")
+        groups = by_address(sums, math.ceil(len(frontier) / group_size))
+        chosen = groups.applyInArrow(lambda group: self._choose(group), schema).toArrow()
         self.frontier.destroy()
-        return found
 
-    @property
-    def _shape(self) -> tuple[int, int, int]:
-        width, n_codes = self.recipe.width if self.for_splits else self.recipe.n_features, self.recipe.binning.n_codes
-        return width, max(1, GROUP_CELLS // (width * n_codes)), n_codes
-
-    @property
-    def _found_layout(self) -> np.dtype:
-        return np.dtype([("slot", "i8"), ("node", self.recipe.layout), ("ceilings", "i8", (2,))])
+        found, ceilings = nodes[frontier], np.zeros((len(frontier), 2), np.int64)
+        if (slots := flat_values(chosen["slots"])).size:
+            found[slots] = np.concatenate(list(records_of(chosen, recipe.layout)))
+            ceilings[slots] = flat_values(chosen["ceilings"]).reshape(-1, 2)
+        return found, ceilings
 
     def _count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (nodes, frontier, _), (_, group_size, n_codes) = self.frontier.value, self._shape
+        nodes, frontier, _ = self.frontier.value
         router, slot_at = Router(nodes), np.full(len(nodes), len(frontier))
         slot_at[frontier] = np.arange(len(frontier))
         for block, rows, at, weight in sampled_rows(batches, nodes, np.unique(nodes["tree"][frontier]), self.recipe):
@@ -100,38 +94,25 @@ class _Level(NamedTuple):
             reached[slot], reached[-1] = True, False
             if (slots := np.flatnonzero(reached)).size:
                 slot, rows, tallies = within(reached, slot, rows, tally(weight, outcome))
-                cells = count_cells(block.codes, rows, slot, tallies, self._features(slots), self.recipe)
-                group, member = np.divmod(np.tile(slots, self._shape[0]), group_size)
-                start = (np.arange(len(member)) // len(slots) * group_size + member) * n_codes
-                fields = {"cell": start.take(cells.series) + cells.code, "n": cells.n, "ones": cells.ones}
-                yield from pack(group.take(cells.series), _COUNT_LAYOUT, lambda name, sent: fields[name].take(sent))
-
-    def _add_up(self, packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        entries = from_binary(packets["packet"], _COUNT_LAYOUT)
-        n, ones = (np.bincount(entries["cell"], entries[name]).astype(np.int64) for name in ("n", "ones"))
-        occupied = np.flatnonzero(n)
-        return occupied, n[occupied], ones[occupied]
-
-    def _merge(self, packets: pa.Table) -> pa.Table:
-        merged = np.rec.fromarrays(self._add_up(packets), _COUNT_LAYOUT)
-        return packets[:1].set_column(1, "packet", pa.array([merged.tobytes()]))
-
-    def _choose(self, packets: pa.Table) -> pa.Table:
-        (nodes, frontier, _), group_size = self.frontier.value, self._shape[1]
-        occupied, n, ones = self._add_up(packets)
-        candidate, member, code = np.unravel_index(occupied, self._shape)
-        members, place = np.unique(member, return_inverse=True)
-        slots = packets["address"][0].as_py() * group_size + members
-        cells = Cells(candidate * len(slots) + place, code, n, ones)
-
-        level, found = nodes[frontier[slots]], np.zeros(len(slots), self._found_layout)
+                features = self._features(slots)
+                series, code, n, ones = count_cells(block.codes, rows, slot, tallies, features, self.recipe)
+                candidate, slot = np.divmod(series, len(slots))
+                yield pa.record_batch({"slot": slots[slot], "candidate": candidate, "code": code, "n": n, "ones": ones})
+
+    def _choose(self, sums: pa.Table) -> pa.Table:
+        nodes, frontier, _ = self.frontier.value
+        slots, place = np.unique(sums["slot"], return_inverse=True)
+        series = sums["candidate"].to_numpy() * len(slots) + place
+        order = np.argsort(series * self.recipe.binning.n_codes + sums["code"].to_numpy())
+        cells = Cells(series[order], *(sums[name].to_numpy()[order] for name in ("code", "n", "ones")))
+
+        level, ceilings = nodes[frontier[slots]], np.zeros((len(slots), 2), np.int64)
         if self.for_splits:
             level["n_rows"], level["positives"] = node_totals(cells, len(level))
-            found["ceilings"] = choose_splits(level, self._features(slots), cells, self.recipe)
+            ceilings = choose_splits(level, self._features(slots), cells, self.recipe)
         else:
             choose_surrogates(level, cells, self.recipe)
-        found["slot"], found["node"] = slots, level
-        return pa.table({"found": [found.tobytes()]})
+        return node_row(level, slots=slots, ceilings=ceilings)
 
     def _features(self, slots: np.ndarray) -> np.ndarray:
         nodes, frontier, draws = self.frontier.value

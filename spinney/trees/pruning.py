@@ -3,11 +3,13 @@
 At complexity c a split costs c times the root's errors, and a tree shrinks to the smallest subtree
 with the least errors plus cost. A node with no more errors than one split costs can never keep its
 split, so Spark filters those out first. That leaves at most 1 / c splits per level of a tree, however
-large the tree is, for the bottom-up step that runs per tree.
+large the tree is, for the bottom-up step that runs per tree. The complexity table needs every split, so it
+takes a tree in layers of subtrees.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 from fractions import Fraction
 
@@ -15,10 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinney.trees.node_tables import NODE_KEY, errors, keep_splits
+from spinney.storage import checkpoint
+from spinney.trees.node_tables import NODE_KEY, depth, errors, keep_splits
+from spinney.trees.spec import MAX_DEPTH
 
+# The levels of one layer, so a group holds at most 1,023 splits.
+LAYER_DEPTH = 10
+# Splits that pruning removes together: the errors that they save per split, in all, and their number.
+Link = tuple[Fraction, int, int]
 
-def split_price(complexity: float, root_errors: int) -> Fraction:
+
+def split_price(complexity: Fraction | float, root_errors: int) -> Fraction:
     return Fraction(str(complexity)) * root_errors
 
 
@@ -50,17 +59,19 @@ def prune(nodes: DataFrame, complexity: float) -> DataFrame:
     return keep_splits(nodes, paying_splits(nodes, complexity))
 
 
-def complexity_table(nodes: DataFrame, lowest: float = 0.0) -> DataFrame:
-    """Each tree's nested pruned subtrees, with ``cp``, the least complexity from ``lowest`` up that gives one."""
-
-    def links(splits: pa.Table) -> pa.Table:
-        found = _weakest_links(dict(zip(splits["node"].to_pylist(), splits["saved"].to_pylist())))
-        _, saved, n_splits = zip(*found)
-        return pa.table({"tree_id": splits["tree_id"][: len(found)], "saved": saved, "splits": n_splits})
+def complexity_table(nodes: DataFrame, layer_depth: int = LAYER_DEPTH) -> DataFrame:
+    """Each tree's nested pruned subtrees, with ``cp``, the least complexity that gives one, down to 0.
 
-    trees, roots = _savings(nodes, lowest).groupBy("tree_id"), _root_errors(nodes)
-    branches = trees.applyInArrow(links, "tree_id bigint, saved bigint, splits bigint")
-    worth = F.expr(f"greatest(saved / (splits * root_errors), {lowest}D)")
+    The weakest links are found per subtree, from the deepest layer up. A subtree hands on one row for each
+    distinct worth of its links, so no group holds more of a large tree than its own layer and those sums.
+    """
+    splits = checkpoint(_savings(nodes, 0).selectExpr(*NODE_KEY, "saved", "bigint(NULL) AS splits"))
+    branches, roots = splits.limit(0), _root_errors(nodes)
+    for top in reversed(range(0, MAX_DEPTH, layer_depth)):
+        layer = splits.where(depth().between(top, top + layer_depth - 1)).union(branches)
+        subtrees = layer.groupBy("tree_id", F.expr(f"shiftright(node, length(bin(node)) - {top + 1})"))
+        branches = subtrees.applyInArrow(_links_of_subtree, "tree_id long, node long, saved long, splits long")
+    worth = F.expr("coalesce(saved / (double(splits) * root_errors), 0D)")
     steps = (
         branches.join(roots, "tree_id")
         .unionByName(roots, allowMissingColumns=True)
@@ -78,9 +89,9 @@ def complexity_table(nodes: DataFrame, lowest: float = 0.0) -> DataFrame:
     )
 
 
-def _weakest_links(saved: Mapping[int, int]) -> list[tuple[Fraction, int, int]]:
-    """The sets of splits that pruning removes together: errors saved per split, errors saved, splits."""
-    below = {}
+def weakest_links(saved: Mapping[int, int], below: Mapping[int, list[Link]] | None = None) -> list[Link]:
+    """The links of a subtree, from the errors that its splits save and the links of any subtrees that hang from it."""
+    below = dict(below or {})
     for node in sorted(saved, reverse=True):
         links = sorted(below.pop(2 * node, []) + below.pop(2 * node + 1, []))
         total, size = saved[node], 1
@@ -88,7 +99,23 @@ def _weakest_links(saved: Mapping[int, int]) -> list[tuple[Fraction, int, int]]:
             _, more, splits = links.pop()
             total, size = total + more, size + splits
         below[node] = [*links, (Fraction(total, size), total, size)]
-    return below[1]
+    return [link for links in below.values() for link in links]
+
+
+def _links_of_subtree(rows: pa.Table) -> pa.Table:
+    """A row is a split of this layer or, if it has a number of ``splits``, a link from the layer below."""
+    saved, below, by_worth = {}, defaultdict(list), defaultdict(lambda: [0, 0])
+    for node, total, size in zip(*rows.select(["node", "saved", "splits"]).to_pydict().values()):
+        if size is None:
+            saved[node] = total
+        else:
+            below[node].append((Fraction(total, size), total, size))
+    for worth, total, size in weakest_links(saved, below):
+        by_worth[worth][0] += total
+        by_worth[worth][1] += size
+    totals, sizes = zip(*by_worth.values())
+    key = {"tree_id": rows["tree_id"][: len(sizes)], "node": [min(saved)] * len(sizes)}
+    return pa.table({**key, "saved": totals, "splits": sizes})
 
 
 def _root_errors(nodes: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 
+from spinney.arrays import mix
 from spinney.trees.binning import Binning
 from spinney.trees.routing import node_layout
 from spinney.trees.spec import TreeSpec
@@ -19,14 +20,6 @@ _SAMPLE, _FEATURES, _THRESHOLDS = 1, 2, 3
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(10)])
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 scrambling of 64-bit integers (Steele, Lea and Flood, 2014)."""
-    bits = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-    return bits ^ (bits >> 31)
-
-
 class Recipe:
     """Per-tree settings as arrays indexed by tree number, with the options that all trees share.
 
@@ -41,9 +34,10 @@ class Recipe:
         bootstrap: bool,
         features_per_node: int | None,
         surrogates: int,
+        rows_per_tree: int | None = None,
     ):
         self.specs, self.binning, self.totals = specs, binning, totals
-        self.bootstrap, self.features_per_node = bootstrap, features_per_node
+        self.bootstrap, self.features_per_node, self.rows_per_tree = bootstrap, features_per_node, rows_per_tree
         self.n_features = len(binning.features)
         self.width = min(features_per_node or self.n_features, self.n_features)
         self.random_ties = features_per_node is not None and self.width == self.n_features
@@ -68,7 +62,10 @@ class Recipe:
         own = (self.part[trees, None] == parts).view(np.uint8)
         if not self.bootstrap:
             return own
-        return own * self._poisson.take((self._draw(_SAMPLE, trees, tickets) >> 48).view(np.intp))
+        draws = self._draw(_SAMPLE, trees, tickets)
+        if self.rows_per_tree:
+            own *= (draws & 2**48 - 1) / 2**48 * self.n_rows[trees, None] < self.rows_per_tree
+        return own * self._poisson.take((draws >> 48).view(np.intp))
 
     def may_split(self, nodes: np.ndarray) -> np.ndarray:
         """A node with no more errors than a split costs would be pruned whatever grew below it."""

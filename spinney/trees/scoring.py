@@ -1,36 +1,39 @@
 """The routing of a table through a stand of trees, whether or not the stand is small enough to broadcast.
 
-Rows pass the broadcast crown where they are. Those that reach a bud are shuffled to the parcel that
-holds its subtree. A parcel that attracts many rows is copied into shards, so no group grows with them.
+Rows pass the broadcast crown where they are. The parcels below it are put together into bundles of a
+measured size, and a row is shuffled to a bundle once, however many of its trees it visits there. Its
+votes in the bundle are summed on the spot. A bundle that attracts many rows is copied into shards, so
+no group grows with them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spinney.arrays import flat_values, nest, opens_run
 from spinney.parallel import share
-from spinney.trees.crown import NO_PARCEL, Block, larger_batches, route_pairs, tree_chunks
-from spinney.trees.packets import PACKET_SCHEMA, by_address, decompress, from_binary, pack, pack_rows
-from spinney.trees.recipe import Recipe, mix
+from spinney.trees.columns import by_address, code_matrix, records_of
+from spinney.trees.crown import FOREIGN, NO_PARCEL, Block, Crown, larger_batches, route_pairs, tree_chunks
+from spinney.trees.recipe import Recipe
 from spinney.trees.routing import Router
 
+BUNDLE_BYTES = 32 * 2**20
 # A vote is a probability in whole multiples of 2 ** -40, so that sums do not depend on their order.
 VOTE_SCALE = 2**40
-VOTES_PER_GROUP = 2**20
-_VOTE_LAYOUT = np.dtype([("part", "i4"), ("id", "i8"), ("vote", "i8")])
-_ROW_FIELDS = {"id": "i8", "part": "i4", "label": "?"}
-_SQL_TYPES = {
-    **{"id": "bigint", "part": "int", "label": "boolean"},
-    **{"tree_id": "int", "node": "int", "probability": "double", "vote": "bigint"},
-}
+# The columns of a trip that reports each row's summed votes instead of every visit.
+VOTES = ("part", "id", "vote", "n_trees")
+_ROW_TYPES = {"id": "bigint", "part": "int", "label": "boolean"}
+_TYPES = _ROW_TYPES | {"tree_id": "int", "node": "int", "probability": "double", "vote": "bigint", "n_trees": "bigint"}
+_BUNDLE_ROWS = "address int, id array<bigint>, part array<int>, label array<boolean>, codes binary"
 
 
 class Cut(NamedTuple):
@@ -50,62 +53,75 @@ class Cut(NamedTuple):
 class Trip(NamedTuple):
     """Which trees the rows visit and what is reported (see ``Forest.leaves``), with the steps that tasks take."""
 
-    crown: Broadcast
+    crown: Broadcast | None
     recipe: Recipe
     cut: Cut | None
     own_part_only: bool
     out_of_bag: bool
-    shard_rows: int
-    columns: Sequence[str] = _VOTE_LAYOUT.names
+    columns: Sequence[str]
 
     @property
     def schema(self) -> str:
-        return ", ".join(f"{name} {_SQL_TYPES[name]}" for name in self.columns)
-
-    def end_in_crown(self, batches: Iterator[pa.RecordBatch], keep: Sequence[str]) -> Iterator[pa.RecordBatch]:
-        leaves = _leaf_fields(self.crown.value.nodes)
-        for block, rows, at, parcel in self._pass_crown(batches):
-            ended = np.flatnonzero(parcel == NO_PARCEL)
-            kept = {name: block.batch[name].take(rows.take(ended)) for name in keep}
-            yield pa.record_batch(self._report(vars(block), rows.take(ended), leaves, at.take(ended)) | kept)
-
-    def count_traffic(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(self.crown.value.parcel.max() + 1 - NO_PARCEL, np.int64)
-        for *_, parcel in self._pass_crown(batches):
-            np.add.at(counts, parcel - NO_PARCEL, 1)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"parcel": (used + NO_PARCEL).astype(np.int32), "n": counts[used]})
-
-    def send(self, batches: Iterator[pa.RecordBatch], shards: np.ndarray) -> Iterator[pa.RecordBatch]:
-        first_address = shards.cumsum() - shards
-        for block, rows, at, parcel in self._pass_crown(batches):
-            address = first_address.take(parcel) + _spread(block.ticket.take(rows), shards.take(parcel))
-            address[parcel == NO_PARCEL] = NO_PARCEL
-            yield from pack_rows(address, self._entry_layout, block, rows, root=self.crown.value.root.take(at))
-
-    def end_in_parcel(self, packets: pa.Table, parcel: pa.Table) -> dict[str, np.ndarray]:
-        entries = from_binary(packets["packet"], self._entry_layout)
-        [nodes], rows = decompress(parcel, self.recipe.layout), np.arange(len(entries))
-        at = self._router(nodes).descend(np.ascontiguousarray(entries["codes"].T), rows, entries["root"])
-        return self._report(entries, rows, _leaf_fields(nodes), at)
-
-    @property
-    def _entry_layout(self) -> np.dtype:
-        carried = [field for field in _ROW_FIELDS.items() if field[0] in self.columns]
-        return np.dtype([*carried, ("root", "i4"), ("codes", "u1", (self.recipe.n_features,))])
-
-    def _pass_crown(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        crown, recipe = self.crown.value, self.recipe
-        router, trees = self._router(crown.nodes), np.array([self.cut.tree_id]) if self.cut else crown.trees
-        for batch in larger_batches(batches):
-            block = Block(batch, recipe.binning.encode(batch))
-            for chunk in tree_chunks(trees, block):
-                if self.out_of_bag:
-                    visits = recipe.weights(chunk, block.ticket, block.part) == 0
+        return ", ".join(f"{name} {_TYPES[name]}" for name in self.columns)
+
+    def combine(self, found: DataFrame) -> DataFrame:
+        if self.columns != VOTES:
+            return found
+        return found.groupBy("part", "id").agg(F.sum("vote").alias("vote"), F.sum("n_trees").alias("n_trees"))
+
+    def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+        return (Block(batch, self.recipe.binning.encode(batch)) for batch in larger_batches(batches))
+
+    def report(self, crown: Crown, trees: np.ndarray, blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
+        """The visits that end in a node of the crown itself, with each row's ``kept`` column if it has one."""
+        router, leaves, is_here = self._router(crown.nodes), _leaf_fields(crown.nodes), crown.parcel == NO_PARCEL
+        for block in blocks:
+            sums = {name: np.zeros(len(block.id), np.int64) for name in ("vote", "n_trees")}
+            for rows, at in self._visits(router, crown, trees, block):
+                ended = np.flatnonzero(is_here.take(at))
+                rows, at = rows.take(ended), at.take(ended)
+                if self.columns == VOTES:
+                    np.add.at(sums["vote"], rows, leaves["vote"].take(at))
+                    np.add.at(sums["n_trees"], rows, 1)
                 else:
-                    visits = (recipe.part[chunk, None] == block.part) | (not self.own_part_only)
-                rows, at, _ = route_pairs(router, block, chunk - crown.nodes["tree"][0], visits)
-                yield block, rows, at, crown.parcel.take(at)
+                    yield self._table(block, rows, leaves, at)
+            if self.columns == VOTES:
+                yield self._table(block, voters := np.flatnonzero(sums["n_trees"]), sums, voters)
+
+    def destinations(self, batches: Iterator[pa.RecordBatch], bundle_at: np.ndarray) -> Iterator[tuple]:
+        """Blocks with pairs of a row and a bundle that it reaches, each pair once.
+
+        Bundles follow the order of the trees, so it is enough to remember each row's last one. Bundle 0 is the crown.
+        """
+        crown = self.crown.value
+        router = self._router(crown.nodes)
+        for block in self.blocks(batches):
+            last = np.zeros(len(block.id), np.int64)
+            for rows, at in self._visits(router, crown, crown.trees, block):
+                bundles = bundle_at.take(at)
+                new = np.flatnonzero((bundles > last.take(rows)) | (bundles == 0))
+                pairs = np.sort(bundles.take(new) * len(last) + rows.take(new))
+                bundles, rows = np.divmod(pairs[opens_run(pairs)], len(last))
+                np.maximum.at(last, rows, bundles)
+                yield block, rows, bundles
+
+    def end_in_bundle(self, rows: pa.Table, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
+        crown = self.crown.value
+        passed = crown._replace(parcel=np.where(crown.parcel == NO_PARCEL, FOREIGN, crown.parcel))
+        subtrees = dict(zip(parcels["parcel"].to_pylist(), records_of(parcels, self.recipe.layout)))
+        batch = pa.record_batch({name: flat_values(rows[name]) for name in _ROW_TYPES})
+        block = Block(batch, code_matrix(rows["codes"], self.recipe.binning))
+        trees = np.unique(crown.nodes["tree"][np.isin(crown.parcel, list(subtrees))])
+        return self.report(passed.grafted(subtrees), trees, [block])
+
+    def _visits(self, router: Router, crown: Crown, trees: np.ndarray, block: Block) -> Iterator[tuple]:
+        recipe = self.recipe
+        for chunk in tree_chunks(trees[trees == self.cut.tree_id] if self.cut else trees, block):
+            if self.out_of_bag:
+                visits = recipe.weights(chunk, block.ticket, block.part) == 0
+            else:
+                visits = (recipe.part[chunk, None] == block.part) | (not self.own_part_only)
+            yield route_pairs(router, block, chunk - crown.nodes["tree"][0], visits)[:2]
 
     def _router(self, nodes: np.ndarray) -> Router:
         router = Router(nodes)
@@ -113,71 +129,63 @@ class Trip(NamedTuple):
             router.left[self.cut.stops_at(nodes)] = 0
         return router
 
-    def _report(self, row_fields: Mapping, rows: np.ndarray, leaves: Mapping, at: np.ndarray) -> dict[str, np.ndarray]:
-        return {name: leaves[name].take(at) if name in leaves else row_fields[name].take(rows) for name in self.columns}
-
-
-def find_leaves(trip: Trip, inputs: DataFrame, parcels: DataFrame | None, keep: Sequence[str] = ()) -> DataFrame:
-    """A row per visit, with the input columns ``keep``; ``parcels`` is None if the crown has no buds."""
-    schema = StructType([*StructType.fromDDL(trip.schema), *(inputs.schema[name] for name in keep)])
-    in_crown = inputs.mapInArrow(lambda batches: trip.end_in_crown(batches, keep), schema)
-    if parcels is None:
-        return in_crown
-    meetings, _, some_stay = _meet_parcels(trip, inputs.drop(*keep), parcels)
-    found = meetings.applyInArrow(lambda packets, parcel: pa.table(trip.end_in_parcel(packets, parcel)), trip.schema)
-    found = found.join(inputs.select("id", *keep), "id") if keep else found
-    return in_crown.unionByName(found) if some_stay else found
-
-
-def gather_votes(trip: Trip, inputs: DataFrame, parcels: DataFrame | None) -> DataFrame:
-    """Partial sums of each row's votes, as ``part``, ``id``, ``vote`` and ``n_trees``.
-
-    A row's parcels lie on many tasks, so their votes cannot be summed before a shuffle and travel packed.
-    """
-    in_crown = find_leaves(trip, inputs, None).withColumn("n_trees", F.lit(1))
-    if parcels is None:
-        return in_crown
-    meetings, n_votes, some_stay = _meet_parcels(trip, inputs, parcels)
-    n_groups = n_votes // VOTES_PER_GROUP + inputs.sparkSession.sparkContext.defaultParallelism
-
-    def cast_votes(packets: pa.Table, parcel: pa.Table) -> pa.Table:
-        votes = trip.end_in_parcel(packets, parcel)
-        address = _spread(mix(mix(votes["id"])), n_groups)
-        return pa.Table.from_batches(pack(address, _VOTE_LAYOUT, lambda name, sent: votes[name].take(sent)))
-
-    def add_up(packets: pa.Table) -> pa.Table:
-        entries = from_binary(packets["packet"], _VOTE_LAYOUT)
-        rows = pa.table({name: entries[name].copy() for name in _VOTE_LAYOUT.names}).group_by(["part", "id"], False)
-        return rows.aggregate([("vote", "sum"), ("vote", "count")]).rename_columns([*_VOTE_LAYOUT.names, "n_trees"])
-
-    votes = by_address(meetings.applyInArrow(cast_votes, PACKET_SCHEMA), n_groups)
-    sums = votes.applyInArrow(add_up, f"{trip.schema}, n_trees bigint")
-    return sums.unionByName(in_crown) if some_stay else sums
-
-
-def _meet_parcels(trip: Trip, inputs: DataFrame, parcels: DataFrame) -> tuple[PandasCogroupedOps, int, bool]:
-    """Each shard's rows with its parcel, how many visits there are, and whether some end in the crown.
-
-    The traffic table that is collected and broadcast has fewer rows than the crown has nodes.
-    """
-    spark = inputs.sparkSession
-    traffic = inputs.mapInArrow(trip.count_traffic, "parcel int, n bigint").groupBy("parcel").sum("n").toArrow()
-    parcel, n_rows = (column.to_numpy() for column in traffic.columns)
-    shards = np.zeros(parcel.max(initial=0) + 1, np.int64)
-    shards[parcel[parcel != NO_PARCEL]] = np.ceil(n_rows[parcel != NO_PARCEL] / trip.shard_rows)
-    shared, n_addresses = share(spark, shards), int(shards.sum())
-
-    ranges = pa.table({"parcel": np.arange(len(shards)), "first": shards.cumsum() - shards, "shards": shards})
-    copies = parcels.join(F.broadcast(spark.createDataFrame(ranges).where("shards > 0")), "parcel")
-    copies = copies.withColumn("address", F.expr("explode(sequence(int(first), int(first + shards - 1)))"))
-    packets = inputs.mapInArrow(lambda batches: trip.send(batches, shared.value), PACKET_SCHEMA)
-    meetings = by_address(packets, n_addresses).cogroup(by_address(copies, n_addresses))
-    return meetings, int(n_rows.sum()), NO_PARCEL in parcel
-
-
-def _spread(tickets: np.ndarray, n_places: np.ndarray | int) -> np.ndarray:
-    """A place from 0 to ``n_places`` - 1 for each random ticket."""
-    return (tickets >> 32).view(np.int64) * n_places >> 32
+    def _table(self, block: Block, rows: np.ndarray, found: dict, at: np.ndarray) -> pa.RecordBatch:
+        names = [*self.columns, *(["kept"] if "kept" in block.batch.column_names else [])]
+        columns = (found[name].take(at) if name in found else block.batch[name].take(rows) for name in names)
+        return pa.record_batch(dict(zip(names, columns)))
+
+
+def end_in_crown(trip: Trip, inputs: DataFrame) -> DataFrame:
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return trip.report(trip.crown.value, trip.crown.value.trees, trip.blocks(batches))
+
+    schema = StructType([*StructType.fromDDL(trip.schema), *(field for field in inputs.schema if field.name == "kept")])
+    return inputs.mapInArrow(report, schema)
+
+
+def end_in_parcels(
+    trip: Trip, inputs: DataFrame, parcels: DataFrame, parcel_nodes: np.ndarray, shard_rows: int
+) -> DataFrame:
+    """What a trip finds in a crown and its parcels. All that is collected or broadcast is smaller than the crown."""
+    spark, homes = inputs.sparkSession, trip.crown.value.parcel
+    bundle_of = 1 + (parcel_nodes.cumsum() - parcel_nodes) * trip.recipe.layout.itemsize // BUNDLE_BYTES
+    bundle_at = share(spark, np.where(homes >= 0, bundle_of.take(homes, mode="clip"), homes - NO_PARCEL))
+    n_bundles = int(bundle_of.max()) + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n_bundles, np.int64)
+        for *_, bundles in trip.destinations(batches, bundle_at.value):
+            np.add.at(counts, bundles, 1)
+        yield pa.record_batch({"bundle": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    traffic = inputs.mapInArrow(count, "bundle bigint, n bigint").groupBy("bundle").sum("n").toArrow()
+    shards = np.zeros(n_bundles, np.int64)
+    shards[traffic[0].to_numpy()] = np.ceil(traffic[1].to_numpy() / shard_rows)
+    some_stay, shards[0] = shards[0] > 0, 0
+    first, n_addresses = shards.cumsum() - shards, int(shards.sum())
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, rows, bundles in trip.destinations(batches, bundle_at.value):
+            rows, bundles = rows[bundles > 0], bundles[bundles > 0]
+            if rows.size:
+                address = first.take(bundles) + (block.ticket.take(rows) >> 1).view(np.int64) % shards.take(bundles)
+                fields = {name: getattr(block, name).take(rows) for name in _ROW_TYPES}
+                yield nest("address", address, {}, **fields, codes=block.bytes_by_row.take(rows, axis=0))
+
+    ranges = pa.table({"parcel": np.arange(len(bundle_of)), "first": first[bundle_of], "shards": shards[bundle_of]})
+    needs_names = trip.cut or {"tree_id", "node"} & set(trip.columns)
+    copies = (
+        parcels.drop("gain", *([] if needs_names else ["tree", "node"]))
+        .join(F.broadcast(spark.createDataFrame(ranges).where("shards > 0")), "parcel")
+        .withColumn("address", F.expr("explode(sequence(int(first), int(first + shards - 1)))"))
+    )
+    schema = to_arrow_schema(StructType.fromDDL(trip.schema))
+    found = (
+        by_address(inputs.mapInArrow(send, _BUNDLE_ROWS), n_addresses, least_waves=4)
+        .cogroup(by_address(copies, n_addresses, least_waves=4))
+        .applyInArrow(lambda rows, bundle: pa.Table.from_batches(trip.end_in_bundle(rows, bundle), schema), trip.schema)
+    )
+    return found.unionByName(end_in_crown(trip, inputs)) if some_stay else found
 
 
 def _leaf_fields(nodes: np.ndarray) -> dict[str, np.ndarray]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spinney.formula import Formula
 from spinney.functions.impurity import split_gain
+from spinney.functions.labels import checked_label
 from spinney.operators.columns import literal_table, quoted
 from spinney.operators.ordering import SLICE, running_totals, top_k
 from spinney.storage import checkpoint
@@ -33,7 +34,7 @@ def pack_features(rows: DataFrame, formula: Formula, *keep: str | Column) -> Dat
 
 
 def label_outcome(formula: Formula) -> Column:
-    return F.expr(f"boolean({quoted(formula.label)}) AS outcome")
+    return F.expr(f"{checked_label(formula.label)} AS outcome")
 
 
 def cells_of(packed: DataFrame) -> DataFrame:

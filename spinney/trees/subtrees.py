@@ -8,15 +8,11 @@ from spinney.trees.histograms import choose_splits, choose_surrogates, count_cel
 from spinney.trees.recipe import Recipe
 from spinney.trees.routing import Router, children_of, has_split
 
-# Freeing one block this large makes the C allocator reuse smaller ones instead of mapping them anew.
-_LARGEST_REUSED_BYTES = 30 * 2**20
-
 
 def finish_subtrees(
     roots: np.ndarray, codes: np.ndarray, slot: np.ndarray, tallies: np.ndarray, recipe: Recipe
 ) -> np.ndarray:
     """Splits nodes until none can split, and returns them with the roots first; row i is in ``roots[slot[i]]``."""
-    np.empty(_LARGEST_REUSED_BYTES, np.uint8)
     nodes = np.empty(len(roots) + 2 * len(slot), roots.dtype)
     nodes[: len(roots)], size = roots, len(roots)
     rows, frontier, draws = np.arange(len(slot)), np.arange(size), np.zeros(size, np.intp)

@@ -7,18 +7,22 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from spinney.arrays import mix
 from spinney.formula import Formula
+from spinney.linear.logistic import fit_logistic
 from spinney.sources.output import Output
 from spinney.trees.binning import fit_binning
+from spinney.trees.exact import grow_exact_tree
 from spinney.trees.fitting import fit_bagging, fit_forest, fit_tree, oob_scores
 from spinney.trees.growth import grow_forest
 from spinney.trees.importance import forest_importance
-from spinney.trees.recipe import mix
+from spinney.trees.pruning import complexity_table
 from spinney.trees.saved import SavedModels, pack_trees
 from spinney.trees.spec import TreeSpec
+from spinney.trees.splits import best_splits
 from spinney.trees.store import load_forest, save_forest
 from tests import brute_force
-from tests.helpers import assert_same_rows, collected
+from tests.helpers import assert_same_rows, collected, plan_of
 
 FORMULA = Formula("id", ("a", "echo", "kind", "shade", "noise", "constant", "empty"), "y")
 SCHEMA = "id long, a double, echo double, kind string, shade string, noise int, constant double, empty double, y int"
@@ -118,19 +122,24 @@ def test_surrogates_are_the_best_rules_that_beat_the_larger_side(forest):
     assert any(rule["flip"] for rule in seen) and any(rule["left_levels"] for rule in seen)
 
 
-def test_trees_do_not_depend_on_where_nodes_are_split_or_how_rows_are_partitioned(table, monkeypatch):
+def test_trees_do_not_depend_on_where_nodes_are_split_or_how_rows_are_partitioned(spark, table, tmp_path):
     specs = [TreeSpec(max_depth=5, seed=seed, splitter=splitter) for seed in (1, 2) for splitter in ("best", "random")]
     options = {"bootstrap": True, "features_per_node": 3, "surrogates": 1}
     in_tasks = grow_forest(table, FORMULA, specs, **options)
-    monkeypatch.setattr("spinney.trees.levels.FAN_IN", 3)
-    on_cluster = grow_forest(table.repartition(3), FORMULA, specs, task_rows=90, crown_bytes=12_000, **options)
-    assert len(on_cluster.stands) > 1
-    assert_same_rows(collected(on_cluster.nodes()), collected(in_tasks.nodes()))
+    on_cluster = grow_forest(table.repartition(3), FORMULA, specs, task_rows=90, crown_bytes=1_000, **options)
+    assert sum(len(stand.trees) for stand in on_cluster.stands) > len(specs), "some tree spans several stands"
+    for crown in (stand.read_crown() for stand in on_cluster.stands):
+        buds = crown.parcel >= 0
+        assert crown.nodes.nbytes <= 1_000
+        assert np.bincount(crown.parcel[buds], crown.nodes["n_rows"][buds]).max(initial=0) <= 2 * 90
+    save_forest(on_cluster, Output(spark, tmp_path, "test"), "model")
+    assert_same_rows(collected(load_forest(spark, tmp_path / "model").nodes()), collected(in_tasks.nodes()))
     assert_same_rows(collected(on_cluster.predict_proba(table)), collected(in_tasks.predict_proba(table)))
 
 
 @pytest.mark.parametrize("options", [{}, {"broadcast_bytes": 0, "shard_rows": 40}], ids=["broadcast", "shuffled"])
-def test_rows_reach_the_leaves_that_the_node_table_describes(spark, forest, options):
+def test_rows_reach_the_leaves_that_the_node_table_describes(spark, forest, options, monkeypatch):
+    monkeypatch.setattr("spinney.trees.scoring.BUNDLE_BYTES", 9_000)
     fresh, trees, forest = spark.createDataFrame(FRESH_ROWS, SCHEMA), trees_of(forest), replace(forest, **options)
     expected = [
         {
@@ -146,7 +155,10 @@ def test_rows_reach_the_leaves_that_the_node_table_describes(spark, forest, opti
     ]
     assert_same_rows(collected(forest.leaves(fresh, list(expected[0]))), expected)
     means = pd.DataFrame(expected).groupby("id").probability.mean().to_dict()
-    assert dict(forest.predict_proba(fresh).drop("n_trees").collect()) == pytest.approx(means, abs=1e-9)
+    scored = forest.predict_proba(fresh, keep=["kind"])
+    assert {row.id: row.probability for row in scored.collect()} == pytest.approx(means, abs=1e-9)
+    assert {row.id: row.kind for row in scored.collect()} == {row["id"]: row["kind"] for row in FRESH_ROWS}
+    assert ("Exchange" in plan_of(scored)) == bool(options)
 
     for tree in (forest.tree(0, max_depth=6, min_split=25), forest.tree(0).pruned(0.006)):
         nodes = trees_of(tree)[0]
@@ -235,8 +247,7 @@ def test_a_tree_with_an_empty_sample_predicts_the_overall_rate(spark):
     assert fit_forest(row, FORMULA, seed=1, n_trees=20).predict_proba(row).collect() == [(ROWS[0]["id"], 20, 1.0)]
 
 
-def test_bins_of_a_large_table_are_even_for_narrow_wide_and_tied_features(spark, monkeypatch):
-    monkeypatch.setattr("spinney.trees.binning.COUNTED_VALUES", 0)
+def test_bins_are_even_for_narrow_wide_and_tied_features(spark):
     shapes = {"narrow": "1e9D + id / 1000", "wide": "exp(id / 1000) - 50", "few": "id % 24"}
     rows = spark.range(20_000).selectExpr("id", *(f"{value} AS {name}" for name, value in shapes.items()))
     formula = Formula("id", tuple(shapes), "id")
@@ -248,10 +259,76 @@ def test_bins_of_a_large_table_are_even_for_narrow_wide_and_tied_features(spark,
     assert fit_binning(rows.repartition(3), formula, 32).arguments["edges"] == binning.arguments["edges"]
 
 
-def test_coarse_bins_pool_rare_levels_on_the_right(table):
+def test_bins_are_the_same_at_every_size_and_keep_few_values_apart(spark):
+    values = [-1e300, -1e-300, 0.0, 1000.0, np.nextafter(1000, 2000), 1001.0, 1e300]
+    few = f"array({', '.join(f'{value}D' for value in values)})[int(least(id % 100000, 6))] AS few"
+
+    def edges(n_rows):
+        rows = spark.range(n_rows).selectExpr("id", few, "sqrt(id % 100000) AS many")
+        return fit_binning(rows, Formula("id", ("few", "many"), "id")).arguments["edges"]
+
+    large = edges(4_100_000)
+    assert np.searchsorted(large["few"], values, "right").tolist() == list(range(7))
+    assert large == edges(100_000)
+
+
+@pytest.mark.parametrize("options", [{}, {"broadcast_bytes": 0}], ids=["broadcast", "shuffled"])
+def test_a_tree_learns_a_thousand_categories_fully(spark, options):
+    label = "int((xxhash64(id % 1000) > 0) = (id % 7 > 1)) AS y"
+    rows = spark.range(14_000).selectExpr("id", "string(id % 1000) AS kind", "id % 7 AS day", label)
+    tree = replace(fit_tree(rows, formula := Formula("id", ("kind", "day"), "y"), TreeSpec()), **options)
+    assert tree.predict_leaf(rows, keep=["y"]).where("probability = y").count() == 14_000
+    assert tree.nodes().count() == 7
+    with pytest.raises(ValueError, match="over 999 categories"):
+        fit_binning(rows, formula, max_levels=999)
+
+
+def test_rows_per_tree_bounds_each_sample_and_differs_between_trees(table):
+    roots = fit_forest(table, FORMULA, seed=1, n_trees=40, rows_per_tree=100).nodes().where("node = 1").toPandas()
+    assert roots.n_rows.mean() == pytest.approx(100, abs=8) and roots.n_rows.nunique() > 10
+
+
+@pytest.mark.parametrize(
+    "fit",
+    [
+        lambda rows: fit_tree(rows, FORMULA),
+        lambda rows: grow_exact_tree(rows.withColumn("empty", rows.a), FORMULA, TreeSpec()),
+        lambda rows: best_splits(rows, FORMULA).collect(),
+        lambda rows: fit_logistic(rows, ["noise"], "y"),
+    ],
+    ids=["binned", "exact", "splits", "logistic"],
+)
+def test_every_fit_refuses_a_label_of_two(table, fit):
+    with pytest.raises(Exception, match="must be 0 or 1, not 2"):
+        fit(table.withColumn("y", 2 * table.y))
+
+
+def test_the_complexity_table_of_a_tree_with_many_errors_reaches_zero(spark):
+    rng, nodes = random.Random(3), {}
+
+    def grow(number):
+        if number < 8 or number < 2**24 and (number & number + 1 == 0 or rng.random() < 0.42):
+            left, right = grow(2 * number), grow(2 * number + 1)
+            counts = {name: left[name] + right[name] for name in ("n_rows", "positives")} | {"feature": "x"}
+        else:
+            n_rows = rng.choice([3, 10, 100_000])
+            counts = {"n_rows": n_rows, "positives": rng.randrange(n_rows + 1), "feature": None}
+        return nodes.setdefault(number, {"tree_id": 0, "node": number, **counts})
+
+    root_errors = brute_force.errors(grow(1))
+    table = spark.createDataFrame(nodes.values(), "tree_id long, node long, n_rows long, positives long")
+    steps = sorted(complexity_table(table).collect())
+    assert root_errors > 100_000 and steps[-1].cp == 0 < steps[-2].cp < 1e-5
+    for step, larger in zip(steps, [*steps[1:], steps[-1]]):
+        assert brute_force.size_and_errors(brute_force.prune(nodes, step.cp * 1.000001)) == (step.n_splits, step.errors)
+        assert brute_force.size_and_errors(brute_force.prune(nodes, step.cp * 0.999999))[0] == larger.n_splits
+    assert sorted(complexity_table(table, layer_depth=4).collect()) == steps
+
+
+def test_coarse_bins_keep_every_category(table):
     binning = fit_binning(table, FORMULA, max_bins=4)
     assert [len(binning.edges[name]) for name in ("a", "constant", "empty")] == [3, 0, 0]
-    assert len(binning.levels["kind"]) == 3
+    assert len(binning.levels["kind"]) == 11
     nodes = trees_of(fit_tree(table, FORMULA, TreeSpec(), bins=binning))[0]
     found = {k: len(rows) for k, rows in brute_force.rows_by_node(nodes, ROWS).items()}
     assert found == {k: n["n_rows"] for k, n in nodes.items()}

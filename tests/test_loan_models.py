@@ -169,7 +169,7 @@ def test_complexity_table_runs_from_the_root_to_the_errors_of_the_tuned_tree(run
     steps = run.result.sort_by("n_splits").to_pandas()
     train = counts_of(tuned, "train")
     assert list(steps.errors.iloc[[0, -1]]) == [train["tp"] + train["fn"], train["fp"] + train["fn"]]
-    assert (steps[["cp", "errors"]].diff()[1:] < 0).all(axis=None)
+    assert (steps[["cp", "errors"]].diff()[1:] < 0).all(axis=None) and steps.cp.iloc[-1] == 0
 
 
 @pytest.mark.job(tuning.loan_model_comparison, "small_dir")
