@@ -1,6 +1,7 @@
 """A trial that is read off a shared deep tree must equal a tree that is fitted with the trial's own settings."""
 
 import itertools
+import random
 from dataclasses import fields
 
 import pytest
@@ -77,3 +78,28 @@ def test_every_guided_trial_equals_a_direct_fit_and_later_waves_do_better(train,
     assert [trial for trial in trials if trial["is_best"]] == [best]
     assert search.best == specs[best["trial_id"] - 1]
     assert sum(trial["auc"] for trial in trials[60:]) > sum(trial["auc"] for trial in trials[:30])
+
+
+def test_a_step_can_reach_a_gain_of_zero_and_leave_it():
+    rng, space = random.Random(1), SearchSpace()
+    for gain in (0.0, 1e-4):
+        assert {space.vary(TreeSpec(min_gain=gain), 0.5, rng).min_gain == 0 for _ in range(50)} == {True, False}
+
+
+def test_trials_without_a_least_gain_equal_direct_fits_and_grow_only_their_trees(train, validation, monkeypatch):
+    grown = []
+
+    def counting(rows, formula, specs, **options):
+        grown.extend(specs)
+        return grow_forest(rows, formula, specs, **options)
+
+    monkeypatch.setattr("spinney.trees.guided_search.grow_forest", counting)
+    space = SearchSpace(min_gain=(0.0, 0.0))
+    search = budgeted_search(train, validation, FORMULA, seed=1, space=space, n_trials=5, n_waves=2)
+    trials = collected(search.trials.sort("trial_id"))
+    specs = [TreeSpec(**{f.name: trial[f.name] for f in fields(TreeSpec) if f.name in trial}) for trial in trials]
+    refits = trees_of(grow_forest(train, FORMULA, specs))
+    assert 2 < len(grown) <= 5
+    for number, trial in enumerate(trials):
+        assert trial["leaves"] == (len(refits[number]) + 1) // 2
+        assert trial["auc"] == pytest.approx(brute_force.auc(*scores(refits[number], FRESH_ROWS)))
