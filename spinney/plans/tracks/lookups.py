@@ -16,6 +16,7 @@ from spinney.sources.lookup import KEY, Fetch, batched_lookup, resumable_lookup,
 from spinney.sources.merge_table import MergeTable
 from spinney.sources.output import Output
 from spinney.sources.responses import flatten_records, keyed_records, newest_records, parse_responses
+from spinney.sources.seen_ids import SeenIds
 from spinney.sources.tables import read_table
 from spinney.storage import checkpoint
 
@@ -75,7 +76,8 @@ def track_lookup_resume(
 @job
 def track_responses_flatten(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One typed row per track in the logged answers; failed and unreadable ones go to ``failed_responses``."""
-    parsed = checkpoint(parse_responses(read_table(spark, data_dir, "track_responses").drop("requested")).distinct())
+    responses = read_table(spark, data_dir, "track_responses").drop("requested").dropDuplicates(["response_id"])
+    parsed = checkpoint(parse_responses(responses))
     failed = parsed.where("outcome NOT IN ('ok', 'no_list')").drop("tracks")
     Output(spark, output_dir, "track_responses_flatten").table("failed_responses", failed)
     return flatten_records(parsed).drop("fetched_at")
@@ -85,16 +87,23 @@ def track_responses_flatten(spark: SparkSession, data_dir: str, output_dir: str
 def track_dimension_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_deliveries: int = 2
 ) -> DataFrame:
-    """Merges the log, in consecutive deliveries, into the stored table ``tracks``, where the newest answer wins."""
+    """Merges the log, in consecutive deliveries, into the stored table ``tracks``, where the newest answer wins.
+
+    A rerun into the same folder merges only the responses that ``response_ids`` does not list yet.
+    """
     log, output = read_table(spark, data_dir, "track_responses"), Output(spark, output_dir, "track_dimension_upsert")
-    tracks = MergeTable(spark, output.path("tracks"), newest_records, max_changes=0)
-    for name, responses in _deliveries(log, n_deliveries).items():
-        tracks.merge(name, keyed_records(responses))
+    tracks = MergeTable(spark, output.path("tracks"), newest_records)
+    seen = SeenIds(spark, output.path("response_ids"), "response_id")
+    new = checkpoint(seen.new_rows(log.drop("requested")))
+    if not (new.isEmpty() and tracks.exists()):
+        for name, responses in _deliveries(new, n_deliveries).items():
+            tracks.merge(name, keyed_records(responses))
+        seen.add(new)
     return tracks.read().select(*TRACKS.names, "response_id")
 
 
 def _deliveries(log: DataFrame, n_deliveries: int) -> dict[str, DataFrame]:
-    """The whole log in order of arrival, cut into parts whose names recur only if their responses do."""
+    """Responses in order of arrival, cut into parts whose names recur only if their responses do."""
     first, last, digest = log.selectExpr("min(response_id)", "max(response_id)", "sum(hash(response_id))").first()
     first, end = (0, 0) if first is None else (first, last + 1)
     bounds = [first + (end - first) * step // n_deliveries for step in range(n_deliveries + 1)]

@@ -40,6 +40,9 @@ class MergeTable:
         self.combine(rows).write.parquet(f"{self.folder}/{sequence:012}-{kind}-{delivery}")
         return True
 
+    def exists(self) -> bool:
+        return bool(self._current(self._versions()))
+
     def read(self) -> DataFrame:
         current = self._current(self._versions())
         if not current:

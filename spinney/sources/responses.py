@@ -22,7 +22,9 @@ _STRICT_JSON = {
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replaces ``body`` by the call's ``outcome`` and its ``tracks``, which are null unless it is 'ok'."""
     # Spark stops reading after the first JSON value; as an element of a list, trailing text shows up.
-    stands_alone = F.expr("json_array_length(concat('[', body, ',0]')) <=> 2")
+    stands_alone = F.expr(
+        "json_array_length(concat('[', body, ']')) <=> 1 AND json_array_length(concat('[', body, ',0]')) <=> 2"
+    )
     outcome = (
         F.when(F.isnull("http_status"), "no_reply")
         .when(F.col("http_status") != 200, "http_error")

@@ -1,6 +1,6 @@
 """The streaming jobs, run over whole stored tables.
 
-A rerun into the same output folder resumes: it reads only files that have reached ``landing`` since.
+A rerun into the same output folder resumes: it takes in only what has reached the input since.
 """
 
 from __future__ import annotations

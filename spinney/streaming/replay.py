@@ -1,69 +1,67 @@
-"""A stored table as a stream, to backfill a streaming job, and the running of a stream to its end."""
+"""An input table as a stream, and the running of a stream to its end."""
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spinney.schemas import TABLES
 from spinney.sources.output import Output
-from spinney.sources.tables import read_table
-from spinney.storage import is_complete, list_folder
+from spinney.sources.tables import conform, read_table
+from spinney.storage import folder_bytes, is_complete, is_folder
 
-REPLAY_BATCHES = 3
-LEAST_STATE_STORES = 8
+LEAST_BATCHES = 3
+BATCH_BYTES = 64 * 2**30
+# By default Spark passes over a new file whose time stamp is a week older than the latest that it has seen.
+_ANY_AGE = "36500d"
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that land in a folder, read against the schema declared for ``table``."""
-    return spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def read_stream(spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet files in and below a folder, held to the schema declared for ``table``.
 
+    A batch takes files up to ``batch_bytes``, or a third of what is there, but at least one.
+    """
+    declared, size = TABLES[table], folder_bytes(spark, folder)
+    stored = spark.read.parquet(folder).schema if size else declared
+    limit = max(1, min(batch_bytes, size // LEAST_BATCHES))
+    files = spark.readStream.schema(stored).options(maxBytesPerTrigger=limit, maxFileAge=_ANY_AGE).parquet(folder)
+    return conform(files, declared).select(*declared.names)
 
-def replay(data_dir: str, table: str, output: Output, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Lands all rows of a table unchanged in ``landing``, once, and streams them in about ``n_batches``."""
-    spark, landing = output.spark, output.path("landing")
-    if not is_complete(spark, landing):
-        rows = read_table(spark, data_dir, table).select(*TABLES[table].names)
-        rows_per_file = math.ceil(rows.count() / n_batches)
-        output.table("landing", rows, maxRecordsPerFile=rows_per_file)
-    n_files = sum(name.endswith(".parquet") for name in list_folder(spark, landing))
-    return read_stream(spark, landing, table, max(1, n_files // n_batches))
 
+def replay(data_dir: str, table: str, output: Output, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Streams a table, so that each run goes on with the rows that have reached the input since the last.
 
-def drain(
-    stream: DataFrame,
-    output: Output,
-    store: Callable[[DataFrame, int], object],
-    mode: str = "append",
-    has_state: bool = False,
-) -> None:
+    A folder of Parquet files is read where it is. Spark can neither follow a single file nor cut it into
+    batches, so the new rows of one, or of CSV input, first land in the job's ``landing``.
+    """
+    spark, folder, landing = output.spark, f"{str(data_dir).rstrip('/')}/{table}.parquet", output.path("landing")
+    if is_folder(spark, landing) or not is_folder(spark, folder):
+        _land_new_rows(read_table(spark, data_dir, table).select(*TABLES[table].names), output)
+        folder = landing
+    return read_stream(spark, folder, table, batch_bytes)
+
+
+def _land_new_rows(rows: DataFrame, output: Output) -> None:
+    folders = (output.path(f"landing/delivery={number}") for number in itertools.count())
+    landed, n_new = list(itertools.takewhile(partial(is_complete, output.spark), folders)), rows.count()
+    if landed:
+        earlier = output.spark.read.schema(rows.schema).parquet(*landed)
+        rows, n_new = rows.exceptAll(earlier), n_new - earlier.count()
+        if rows.count() != n_new:
+            raise ValueError("rows that were streamed earlier have changed or gone; start again in a new output folder")
+    if n_new or not landed:
+        output.table(f"landing/delivery={len(landed)}", rows, maxRecordsPerFile=math.ceil(n_new / LEAST_BATCHES))
+
+
+def drain(stream: DataFrame, output: Output, store: Callable[[DataFrame, int], object]) -> None:
     """Hands each batch that has arrived to ``store``, then stops; a later call goes on from there.
 
     After a stop in mid-batch Spark repeats that batch under the same number, so ``store`` must do
-    nothing new for a number it has seen. Then no row is lost or counted twice. If ``store`` skips a
-    batch it returns False, and a stream that ``has_state`` computes it anyway to move that state on.
+    nothing new for a number it has seen. Then no row is lost or counted twice.
     """
-
-    def handle(rows: DataFrame, batch: int) -> None:
-        if store(rows, batch) is False and has_state:
-            rows.write.format("noop").mode("append").save()
-
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", output.path("progress"))
-    with _one_state_store_per_core(output.spark) if has_state else nullcontext():
-        query = writer.foreachBatch(handle).trigger(availableNow=True).start()
-    query.awaitTermination()
-
-
-@contextmanager
-def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
-    """A query keeps a state store per shuffle partition, which Spark never merges and commits with every batch."""
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(configured), max(spark.sparkContext.defaultParallelism, LEAST_STATE_STORES)))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
+    writer = stream.writeStream.option("checkpointLocation", output.path("progress"))
+    writer.foreachBatch(store).trigger(availableNow=True).start().awaitTermination()

@@ -1,6 +1,7 @@
 """Stored tables that follow a stream. Each function drains its stream and returns the table as it then is.
 
-Every merge is order-free, so there are no watermarks and no row is ever too late.
+Every merge is order-free, so there are no watermarks and no row is ever too late. All that a stream
+remembers lies in these tables, so it keeps no state on executors.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from spinney.sources.csv_lines import accepted, parse_lines, rejected
 from spinney.sources.merge_table import MergeTable
 from spinney.sources.output import Output
 from spinney.sources.responses import RECENCY, keyed_records
+from spinney.sources.seen_ids import SeenIds
+from spinney.storage import checkpoint
 from spinney.streaming.replay import drain
 from spinney.trees.saved import SavedModels
 
@@ -52,12 +55,15 @@ def upsert_tracks(responses: DataFrame, output: Output) -> DataFrame:
         per_track = records.groupBy("uri").agg(newest, F.sum("n_responses").alias("n_responses"))
         return per_track.select("uri", "newest.*", "n_responses")
 
-    def store(new_responses: DataFrame, batch: int) -> bool:
-        records = latest_per_key(keyed_records(new_responses), ["response_id", "uri"], ["element_no"])
-        return tracks.merge(batch, records.withColumn("n_responses", F.lit(1)))
+    def store(arrived: DataFrame, batch: int) -> None:
+        new = checkpoint(seen.new_rows(arrived))
+        records = latest_per_key(keyed_records(new), ["response_id", "uri"], ["element_no"])
+        tracks.merge(batch, records.withColumn("n_responses", F.lit(1)))
+        seen.add(new)
 
     tracks = MergeTable(output.spark, output.path("tracks"), combine)
-    drain(responses.drop("requested").dropDuplicates(["response_id"]), output, store, has_state=True)
+    seen = SeenIds(output.spark, output.path("response_ids"), "response_id")
+    drain(responses.drop("requested"), output, store)
     return tracks.read().select(*TRACKS.names, "response_id", "n_responses")
 
 
@@ -74,10 +80,15 @@ def count_names(plays: DataFrame, output: Output) -> DataFrame:
 
 
 def balance_by_day(plays: DataFrame, output: Output) -> DataFrame:
-    """Keeps running totals per day as stream state, and upserts the days that a batch changed into ``days``."""
-    days = MergeTable(output.spark, output.path("days"), partial(latest_per_key, keys=["day"], order=["n_plays"]))
-    totals = count_labels(plays.withColumn("day", calendar_period("ts", "day")), "day")
-    drain(totals, output, lambda changed, batch: days.merge(batch, changed), "update", has_state=True)
+    """Adds each batch's plays and positives to their own days in ``days``, however late they come."""
+
+    def combine(counts: DataFrame) -> DataFrame:
+        sums = counts.groupBy("day").agg(*(F.sum(name).alias(name) for name in ("n_plays", "positives")))
+        return sums.withColumn("positive_rate", F.col("positives") / F.col("n_plays"))
+
+    days = MergeTable(output.spark, output.path("days"), combine)
+    dated = plays.select(calendar_period("ts", "day").alias("day"), "target")
+    drain(dated, output, lambda rows, batch: days.merge(batch, count_labels(rows, "day")))
     return days.read()
 
 

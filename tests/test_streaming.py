@@ -1,6 +1,8 @@
 """Streams give the same tables in any arrival order, and resume after a stop at the worst moment."""
 
+import os
 import random
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,16 +10,23 @@ from pyspark.errors import StreamingQueryException
 
 from spinney.plans.plays.models import PlayLogisticModel, play_logistic_submission
 from spinney.streaming import backfills, sinks, sql
-from tests.helpers import assert_same_rows, collected, run_sql
+from tests.helpers import assert_same_rows, collected, copy_tables, run_sql
 
 
-def land_shuffled(data_dir, name, folder):
-    table = pq.read_table(f"{data_dir}/{name}.parquet")
+def as_folder(data_dir, name, copy):
+    """Copies the tables with one as a folder of three shuffled files, and returns a fourth that is still to come."""
+    shutil.copytree(data_dir, copy, ignore=shutil.ignore_patterns(f"{name}.parquet"))
+    table, folder = pq.read_table(f"{data_dir}/{name}.parquet"), copy / f"{name}.parquet"
     order = random.Random(1).sample(range(table.num_rows), table.num_rows)
     folder.mkdir()
     for part in range(3):
-        pq.write_table(table.take(order[part::3]), folder / f"part-{part}.parquet")
-    (folder / "_SUCCESS").touch()
+        pq.write_table(table.take(order[part::4]), folder / f"part-{part}.parquet")
+
+    def deliver_the_rest():
+        pq.write_table(table.take(order[3::4]), folder / "late.parquet")
+        os.utime(folder / "late.parquet", (10**9, 10**9))
+
+    return deliver_the_rest
 
 
 def stop_after_storing_the_second_batch(job, *arguments):
@@ -48,26 +57,35 @@ def stop_after_storing_the_second_batch(job, *arguments):
         (backfills.stream_play_features, "plays_to_score"),
     ],
 )
-def test_a_stopped_stream_of_shuffled_rows_ends_with_the_right_table(spark, odd_dir, tmp_path, job, table):
-    land_shuffled(odd_dir, table, tmp_path / "landing")
-    stop_after_storing_the_second_batch(job, spark, odd_dir, tmp_path)
+def test_a_stream_that_stops_and_gets_a_late_file_ends_with_the_right_table(spark, odd_dir, tmp_path, job, table):
+    deliver_the_rest, arguments = as_folder(odd_dir, table, tmp_path / "in"), (spark, tmp_path / "in", tmp_path)
+    stop_after_storing_the_second_batch(job, *arguments)
+    job(*arguments)
+    deliver_the_rest()
     expected = run_sql(odd_dir, getattr(sql, f"{job.__name__.upper()}_SQL"))
-    assert_same_rows(collected(job(spark, odd_dir, tmp_path)), expected.to_pylist())
+    assert_same_rows(collected(job(*arguments)), expected.to_pylist())
+    assert not (tmp_path / "landing").exists()
     if table == "play_csv":
         quarantined = spark.read.parquet(str(tmp_path / "quarantine")).select("record_id")
         assert quarantined.count() == quarantined.distinct().count() > 0
 
 
 def test_streamed_scores_equal_batch_scores_and_a_restart_does_not_refit(spark, odd_dir, tmp_path, monkeypatch):
-    expected = collected(play_logistic_submission(spark, odd_dir))
-    stop_after_storing_the_second_batch(backfills.stream_play_logistic_scores, spark, odd_dir, tmp_path)
+    job, expected = backfills.stream_play_logistic_scores, collected(play_logistic_submission(spark, odd_dir))
+    deliver_the_rest = as_folder(odd_dir, "plays_to_score", tmp_path / "in")
+    stop_after_storing_the_second_batch(job, spark, tmp_path / "in", tmp_path)
     monkeypatch.delattr(PlayLogisticModel, "fit")
-    assert_same_rows(collected(backfills.stream_play_logistic_scores(spark, odd_dir, tmp_path)), expected)
+    deliver_the_rest()
+    assert_same_rows(collected(job(spark, tmp_path / "in", tmp_path)), expected)
     assert {path.read_text().splitlines()[0] for path in (tmp_path / "predictions").rglob("*.csv")} == {"ID,TARGET"}
 
 
-def test_files_that_land_later_update_the_stored_days(spark, tiny_dir, tmp_path):
-    before = {row.day: row.n_plays for row in backfills.stream_play_label_balance(spark, tiny_dir, tmp_path).collect()}
-    pq.write_table(pq.read_table(f"{tiny_dir}/plays.parquet"), tmp_path / "landing" / "late.parquet")
-    after = {row.day: row.n_plays for row in backfills.stream_play_label_balance(spark, tiny_dir, tmp_path).collect()}
-    assert after == {day: 2 * n_plays for day, n_plays in before.items()}
+def test_a_single_file_comes_in_several_batches_and_may_grow_but_not_change(spark, tiny_dir, tmp_path):
+    def plays_counted(first, last):
+        data_dir = copy_tables(tiny_dir, tmp_path / "in", plays=lambda rows: rows[first:last])
+        return sum(row.n_plays for row in backfills.stream_play_label_balance(spark, data_dir, tmp_path).collect())
+
+    assert plays_counted(0, 700) == 700 and len(list((tmp_path / "days").iterdir())) == 3
+    assert plays_counted(0, 1_400) == plays_counted(0, 1_400) == 1_400
+    with pytest.raises(ValueError, match="changed or gone"):
+        plays_counted(1, 1_400)
