@@ -19,6 +19,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def distinct_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """The wanted column names, numbered from 2 where they clash in any letter case."""
+    seen, names = {name.casefold() for name in taken}, []
+    for first_choice in wanted:
+        options = itertools.chain([first_choice], (f"{first_choice}_{number}" for number in itertools.count(2)))
+        names.append(next(name for name in options if name.casefold() not in seen))
+        seen.add(names[-1].casefold())
+    return names
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     present = set(rows.columns)
     if absent := [name for name in names if name not in present]:

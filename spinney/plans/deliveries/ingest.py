@@ -2,32 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from spinney.jobs import job
+from spinney.operators.columns import quoted
 from spinney.operators.joins import stack
 from spinney.operators.ordering import number_rows
+from spinney.parallel import side_by_side
 from spinney.schemas import LOANS, PLAYS
 from spinney.sources import csv_lines
 from spinney.sources.csv_files import LOAN_NULL_TOKENS, NULL_TOKENS
 from spinney.sources.csv_lines import CsvLayout, FieldRule, accepted, parse_lines, rejected
+from spinney.sources.csv_types import BOOLEAN, DECIMAL, DIGITS
 from spinney.sources.output import Output
 from spinney.sources.tables import read_table
 from spinney.storage import checkpoint
 
+SOURCES = ("play_csv", "loan_csv")
+_ARRAYS_BY_TYPE = {"booleans": "boolean", "integers": "bigint", "doubles": "double", "texts": "string"}
 PLAY_LAYOUT = CsvLayout(
     PLAYS,
     NULL_TOKENS,
-    [FieldRule("bad_id", ["id"], csv_lines.DIGITS), FieldRule("bad_flag", ["shuffle", "target"], csv_lines.BOOLEAN)],
+    [FieldRule("bad_id", ["id"], DIGITS), FieldRule("bad_flag", ["shuffle", "target"], BOOLEAN)],
 )
 _LOAN_NUMBERS = [field.name for field in LOANS if field.dataType == DoubleType()]
 LOAN_LAYOUT = CsvLayout(
     LOANS[1:],
     LOAN_NULL_TOKENS,
     [
-        FieldRule("bad_number", _LOAN_NUMBERS, csv_lines.DECIMAL, allows_null=True),
+        FieldRule("bad_number", _LOAN_NUMBERS, DECIMAL, allows_null=True),
         FieldRule("bad_label", ["loan_status"], r"\A[01]\z", allows_null=True),
     ],
 )
@@ -81,5 +89,35 @@ def play_csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infers the column types of each delivered file from all its lines, to find files that load differently."""
-    lines = stack({name: read_table(spark, data_dir, name) for name in ("play_csv", "loan_csv")}, "source")
+    lines = stack({name: read_table(spark, data_dir, name) for name in SOURCES}, "source")
     return csv_lines.infer_types(lines, ["source", "file_name"], NULL_TOKENS)
+
+
+@job
+def csv_inferred_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, null_tokens: Sequence[str] = NULL_TOKENS
+) -> DataFrame:
+    """Loads each source's delivered files into one typed table, with names and types from the data alone.
+
+    Writes ``play_csv`` and ``loan_csv``, each with its ``_quarantine``. Returns the rows of both written tables in
+    one shape, with their values in one array per type.
+    """
+    output = Output(spark, output_dir, "csv_inferred_load")
+
+    def load(source: str) -> DataFrame:
+        inferred = csv_lines.load_inferred(read_table(spark, data_dir, source), null_tokens)
+        rows = output.tables(**{source: inferred.rows, f"{source}_quarantine": inferred.rejected})[source]
+        types = dict(rows.dtypes[2:])
+        arrays = (
+            F.array(*(quoted(column) for column in types if types[column] == kind)).cast(f"array<{kind}>").alias(name)
+            for name, kind in _ARRAYS_BY_TYPE.items()
+        )
+        return rows.select(
+            "record_id",
+            "row_no",
+            F.lit(inferred.header).cast("array<string>").alias("column_names"),
+            F.lit(list(types.values())).cast("array<string>").alias("column_types"),
+            *arrays,
+        )
+
+    return stack(dict(zip(SOURCES, side_by_side(spark, *(partial(load, source) for source in SOURCES)))), "source")

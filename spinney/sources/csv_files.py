@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from spinney.operators.columns import quoted
 from spinney.operators.ordering import number_rows
+from spinney.sources.csv_types import narrowest_type
 from spinney.storage import checkpoint
 
 # Words that stand for a missing value in delivered files, besides the empty field.
@@ -25,41 +26,53 @@ def read_csv(
     path: str,
     schema: StructType | None = None,
     null_tokens: Sequence[str] = (),
-    multi_line: bool = True,
+    multi_line: bool | None = None,
     add_ids: bool = False,
 ) -> DataFrame:
     """Reads a CSV file or folder, matching ``schema`` to the header by name, in any letter case.
 
     The first column of the schema is the id, and a blank first header stands for it. An absent
     column, a header that differs between files, or a value of the wrong type is an error. Without a
-    schema, types are inferred.
+    schema, the id is called ``id``, and types are inferred from all values that are not null.
 
     Args:
-        multi_line: Allow line breaks in quoted fields. Turn it off to let several tasks share one file.
+        null_tokens: Words that stand for null, as the empty field does.
+        multi_line: Whether quoted fields may hold line breaks, which leaves each file to one task. By default
+            a scan for lines with an open quote decides, and files without any are shared by many tasks.
         add_ids: If the files carry no id, number their rows from 1 in file order.
     """
+    if multi_line is None:
+        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        multi_line = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
     options = {**QUOTING, "header": True, "multiLine": multi_line, "enforceSchema": False, "mode": "FAILFAST"}
-    rows = spark.read.csv(path, inferSchema=schema is None, **options)
+    rows, id_column = spark.read.csv(path, **options), schema.names[0] if schema else "id"
     if rows.columns[:1] == [_BLANK_FIRST_HEADER]:
         as_written = rows.toDF("", *rows.columns[1:]).schema
-        rows = spark.read.csv(path, as_written, **options).toDF(schema.names[0] if schema else "id", *rows.columns[1:])
-    if schema is None:
-        return rows
+        rows = spark.read.csv(path, as_written, **options).toDF(id_column, *rows.columns[1:])
 
-    header = {name.lower(): name for name in rows.columns}
-    if absent := [name for name in schema.names[1 if add_ids else 0 :] if name.lower() not in header]:
+    values = {name.lower(): unless_null_token(F.col(quoted(name)), null_tokens) for name in rows.columns}
+    lacks_ids = add_ids and id_column.lower() not in values
+    if schema is None:
+        types = rows.select(*(narrowest_type(value) for value in values.values())).first()
+        fields = [f"{quoted(name)} {kind}" for name, kind in zip(rows.columns, types)]
+        schema = StructType.fromDDL(", ".join(["id bigint"] * lacks_ids + fields))
+    if lacks_ids:
+        rows, values[id_column.lower()] = _in_file_order(rows, id_column), F.col(quoted(id_column))
+    if absent := [name for name in schema.names if name.lower() not in values]:
         raise ValueError(f"absent columns in {path}: {', '.join(absent)}")
-    if schema.names[0].lower() not in header:
-        rows = _in_file_order(rows, schema.names[0])
+
     columns = []
     for field in schema:
-        text = F.col(quoted(header.get(field.name.lower(), field.name))).cast("string")
-        value = F.when(~text.isin("", *null_tokens), text)
+        text = values[field.name.lower()]
         fault = F.raise_error(F.format_string(f"%s is no {field.dataType.simpleString()}: %s", F.lit(field.name), text))
-        columns.append(F.when(value.isNotNull(), F.coalesce(value.try_cast(field.dataType), fault)).alias(field.name))
+        columns.append(F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), fault)).alias(field.name))
     return rows.select(*columns)
 
 
+def unless_null_token(text: Column, null_tokens: Sequence[str]) -> Column:
+    return F.when(~text.isin("", *null_tokens), text)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The raw lines of delivered files as ``record_id``, ``file_name``, ``line_no`` and ``line``."""
     lines = _in_file_order(spark.read.text(path), "record_id").withColumnRenamed("_file", "file_name")

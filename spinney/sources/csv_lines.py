@@ -9,14 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from spinney.operators.columns import quoted
-from spinney.sources.csv_files import QUOTING
+from spinney.operators.columns import distinct_names, quoted
+from spinney.operators.ordering import number_rows
+from spinney.sources.csv_files import QUOTING, unless_null_token
+from spinney.sources.csv_types import narrowest_type
+from spinney.storage import checkpoint
 
 HEADER_LINE = 1
-DIGITS = r"\A[0-9]++\z"
-INTEGER = r"\A[+-]?[0-9]++\z"
-DECIMAL = r"\A[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-BOOLEAN = r"\A(?i:true|false)\z"
 # One RFC 4180 field. Spark's reader forgives stray and open quotes, so lines are held to this first.
 _FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
@@ -95,17 +94,9 @@ def infer_types(lines: DataFrame, files: Sequence[str], null_tokens: Sequence[st
         .selectExpr("* EXCEPT (fields)", "posexplode_outer(fields) AS (position, text)")
     )
     key, text, is_header = [*files, "width", "position"], F.col("text"), F.col("line_no") == HEADER_LINE
-    is_null = text.isin("", *null_tokens)
-    fits = {
-        "empty": F.lit(False),
-        "boolean": text.rlike(BOOLEAN),
-        "bigint": F.when(text.rlike(INTEGER), text.try_cast("bigint")).isNotNull(),
-        "double": text.rlike(DECIMAL),
-        "string": F.lit(True),
-    }
-    narrowest = F.coalesce(*(F.when(F.bool_and(is_null | fit), name) for name, fit in fits.items()))
-    counts = [F.count_if(~is_null).alias("n_values"), F.count_if(is_null).alias("n_null")]
-    found = fields.where(~is_header).groupBy(*key).agg(narrowest.alias("inferred_type"), *counts)
+    value = unless_null_token(text, null_tokens)
+    counts = [F.count(value).alias("n_values"), F.count_if(value.isNull()).alias("n_null")]
+    found = fields.where(~is_header).groupBy(*key).agg(narrowest_type(value, "empty").alias("inferred_type"), *counts)
     without_lines = {"inferred_type": "empty", "n_values": 0, "n_null": 0}
     return (
         fields.where(is_header)
@@ -116,6 +107,39 @@ def infer_types(lines: DataFrame, files: Sequence[str], null_tokens: Sequence[st
     )
 
 
+@dataclass(frozen=True)
+class InferredTable:
+    """``rows`` has ``record_id``, ``row_no`` and a column for each ``header`` field, numbered where names clash."""
+
+    header: list[str]
+    rows: DataFrame
+    rejected: DataFrame
+
+
+def load_inferred(lines: DataFrame, null_tokens: Sequence[str]) -> InferredTable:
+    """One typed table of all files' lines, named by the header that arrived first and typed by all loaded values.
+
+    Lines that are 'malformed' or of the 'wrong_width' are rejected. Headers, and copies of the first, are
+    passed over. The others are numbered by file name and line.
+    """
+    is_header = F.col("line_no") == HEADER_LINE
+    first = lines.where(is_header).orderBy("record_id").select("line", _split_record()).first()
+    header_line, header = first or (None, [])
+    fields = F.when(_is_record(), F.transform(_split_record(), lambda text: unless_null_token(text, null_tokens)))
+    reason = F.when(F.isnull("fields"), "malformed").when(F.size("fields") != len(header), "wrong_width")
+    judged = lines.withColumn("fields", fields).withColumn("reason", reason)
+    is_data = ~is_header & ~F.col("line").eqNullSafe(header_line)
+    parsed = checkpoint(judged.withColumns({"is_data": is_data, "line": F.expr("if(reason IS NULL, NULL, line)")}))
+
+    loaded, values = accepted(parsed).where("is_data"), [F.get("fields", place) for place in range(len(header))]
+    header = [name or "id" for name in header]
+    types = loaded.select(*map(narrowest_type, values)).first() if header else []
+    names = distinct_names(header, taken=["record_id", "row_no"])
+    typed = (value.cast(kind).alias(name) for value, kind, name in zip(values, types, names))
+    rows = number_rows(loaded, "row_no", ["file_name", "line_no", "record_id"]).select("record_id", "row_no", *typed)
+    return InferredTable(header, rows, rejected(parsed))
+
+
 def _is_record(width: int | None = None) -> Column:
     further = "*+" if width is None else f"{{{width - 1}}}"
     return F.col("line").rlike(rf"\A{_FIELD}(?:,{_FIELD}){further}\z")

@@ -30,10 +30,10 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, rows: DataFrame, **options: int | str) -> DataFrame:
+    def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: int | str) -> DataFrame:
         """Writes a Parquet table and returns it as read back, so that later steps reuse the work."""
-        path = self._replaceable(name)
-        rows.write.mode("overwrite").options(**options).parquet(path)
+        path = self._replaceable(name, partition_by)
+        rows.write.mode("overwrite").options(**options).parquet(path, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def tables(self, **named: DataFrame) -> dict[str, DataFrame]:

@@ -11,6 +11,7 @@ from spinney.operators.columns import nan_to_null, require_columns
 from spinney.operators.joins import attach_columns
 from spinney.schemas import CSV_LINES, LOANS, TABLES
 from spinney.sources.csv_files import LOAN_NULL_TOKENS, NULL_TOKENS, read_csv, read_lines
+from spinney.sources.output import Output
 from spinney.storage import exists
 
 LABELLED = "labelled"
@@ -28,8 +29,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
     if schema == CSV_LINES:
         return read_lines(spark, f"{location}.csv")
     if schema == LOANS:
-        return read_csv(spark, f"{location}.csv", schema, LOAN_NULL_TOKENS, multi_line=False, add_ids=True)
-    return read_csv(spark, f"{location}.csv", TABLES.get(name, schema), NULL_TOKENS)
+        return _parsed_once(read_csv(spark, f"{location}.csv", schema, LOAN_NULL_TOKENS, add_ids=True))
+    return _parsed_once(read_csv(spark, f"{location}.csv", TABLES.get(name, schema), NULL_TOKENS))
+
+
+def read_any_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table`` for a table without a declared schema. The types of CSV columns are inferred."""
+    location = f"{str(data_dir).rstrip('/')}/{name}"
+    if exists(spark, f"{location}.parquet") or not exists(spark, f"{location}.csv"):
+        return spark.read.parquet(f"{location}.parquet")
+    return _parsed_once(read_csv(spark, f"{location}.csv", null_tokens=NULL_TOKENS))
+
+
+def _parsed_once(rows: DataFrame) -> DataFrame:
+    """A job scans its input several times, so CSV is turned into Parquet in the shared folder first."""
+    return Output(rows.sparkSession, None, "parsed").table("rows", rows)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -12,12 +12,13 @@ from spinney.formula import Formula
 from spinney.operators.columns import literal_table
 from spinney.plans.deliveries import ingest
 from spinney.plans.loans.reports import loan_numeric_summary
+from spinney.schemas import CSV_LINES
 from spinney.sources.csv_files import NULL_TOKENS, read_csv, read_lines, write_csv
 from spinney.sources.csv_lines import CsvLayout, parse_lines
 from spinney.sources.merge_table import MergeTable
 from spinney.sources.output import Output
 from spinney.sources.tables import conform, load_labelled
-from tests.helpers import assert_same_rows, collected, frame
+from tests.helpers import assert_same_rows, collected, copy_tables, frame
 
 
 def awkward_rows(n):
@@ -62,7 +63,7 @@ def test_csv_header_may_leave_the_id_blank_and_change_letter_case(spark, tmp_pat
     (tmp_path / "a.csv").write_bytes(b',name,TARGET\r\n4,"x, ""y""",True\r\n5,NA,false\r\n')
     schema = StructType.fromDDL("id long, target boolean, name string")
     assert read_csv(spark, str(tmp_path), schema, NULL_TOKENS).collect() == [(4, True, 'x, "y"'), (5, False, None)]
-    assert read_csv(spark, str(tmp_path)).dtypes == [("id", "int"), ("name", "string"), ("TARGET", "boolean")]
+    assert read_csv(spark, str(tmp_path)).dtypes == [("id", "bigint"), ("name", "string"), ("TARGET", "boolean")]
     with pytest.raises(ValueError, match="absent columns.*age"):
         read_csv(spark, str(tmp_path), StructType.fromDDL("id long, age int"))
     with pytest.raises(PySparkException, match="name is no int"):
@@ -77,6 +78,43 @@ def test_files_whose_headers_differ_are_refused(spark, tmp_path, first):
         read_csv(spark, str(tmp_path), StructType.fromDDL("id long, x int, y int")).collect()
 
 
+def test_null_tokens_and_ids_apply_before_types_are_inferred(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y.z,w\n2.5,NA,NA\nNA,9223372036854775808,\n")
+    rows = read_csv(spark, str(tmp_path), null_tokens=["NA"], add_ids=True)
+    assert rows.dtypes == [("id", "bigint"), ("x", "double"), ("y.z", "double"), ("w", "string")]
+    assert sorted(rows.collect()) == [(1, 2.5, None, None), (2, None, 2.0**63, None)]
+
+
+def test_several_tasks_share_a_file_unless_a_field_holds_a_line_break(spark, tmp_path):
+    session, lines = spark.newSession(), "id,x\n" + "".join(f'{number},"a, ""b"""\n' for number in range(3_000))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    for extra, n_rows, is_shared in [("", 3_000, True), ('3000,"two\nlines"\n', 3_001, False)]:
+        (tmp_path / "a.csv").write_text(lines + extra)
+        rows = read_csv(session, str(tmp_path), StructType.fromDDL("id long, x string"))
+        assert (len(rows.collect()), rows.rdd.getNumPartitions() > 5) == (n_rows, is_shared)
+
+
+def test_an_inferred_load_by_hand(spark, tiny_dir, tmp_path):
+    # The broken lines are made up for the test.
+    files = {
+        "b": [",X,x,row_no,note", '1,TRUE,1e3,"NA","a,""b"""', ",X,x,row_no,note", '2,"open', "3,short"],
+        "a": ["other,names,do,not,count", "+4,false,2,, 7", "+4,false,2,, 7"],
+    }
+    lines = [(name, number, line) for name, own in files.items() for number, line in enumerate(own, 1)]
+    table = [dict(zip(CSV_LINES.names, (record_id, *line))) for record_id, line in enumerate(lines)]
+    data_dir = copy_tables(tiny_dir, tmp_path / "in", play_csv=lambda rows: table, loan_csv=lambda rows: [])
+    described = ["id", "X", "x", "row_no", "note"], ["bigint", "boolean", "double", "string", "string"]
+    for _ in range(2):
+        assert sorted(ingest.csv_inferred_load(spark, data_dir, tmp_path).collect()) == [
+            ("play_csv", 1, 3, *described, [True], [1], [1000.0], [None, 'a,"b"']),
+            ("play_csv", 6, 1, *described, [False], [4], [2.0], [None, " 7"]),
+            ("play_csv", 7, 2, *described, [False], [4], [2.0], [None, " 7"]),
+        ]
+    assert spark.read.parquet(f"{tmp_path}/play_csv").columns[2:] == ["id", "X", "x_2", "row_no_2", "note"]
+    quarantine = spark.read.parquet(f"{tmp_path}/play_csv_quarantine").select("record_id", "reason")
+    assert sorted(quarantine.collect()) == [(3, "malformed"), (4, "wrong_width")]
+
+
 def test_files_without_an_id_are_numbered_in_file_order(spark, tmp_path):
     (tmp_path / "b.csv").write_text("x\n" + "".join(f"{value}\n" for value in range(3, 3_000)))
     (tmp_path / "a.csv").write_text("x\n1\n2\n")
