@@ -1,4 +1,7 @@
-"""Calendar features from text written ``YYYY-MM-DDThh:mm:ssZ``, whatever the session's time zone."""
+"""Calendar features from text, whatever the session's time zone.
+
+``parse_timestamp`` takes only ``YYYY-MM-DDThh:mm:ssZ``; ``written_time`` and ``epoch_second`` take other ISO forms.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FORM = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01'"
+_OFFSET = r"[+-](?:(?:0\d|1[0-7])(?::?[0-5]\d)?|18(?::?00)?)"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?"
+# The date with any time up to its seconds, a fraction if there are seconds, and any offset.
+_ISO_FORM = rf"\A((?!0000)\d{{4}}-\d\d-\d\d(?:\z|[T ]{_CLOCK}))(?:(?<=:\d\d:\d\d)[.]\d{{1,9}})?(?:Z|({_OFFSET}))?\z"
 
 
 def parse_timestamp(column: str, strict: bool = False) -> Column:
@@ -15,6 +23,28 @@ def parse_timestamp(column: str, strict: bool = False) -> Column:
     return F.coalesce(time, F.raise_error(F.format_string("unreadable timestamp: %s", text))) if strict else time
 
 
+def written_time(column: str) -> Column:
+    """The date and time as written, to the second and without their offset; null if the text is in no ISO form.
+
+    A date alone is midnight. A time follows after 'T' or a space, as hh:mm or hh:mm:ss with up to nine more digits,
+    and may end in 'Z' or an offset of at most 18 hours, as hh, hhmm or hh:mm.
+    """
+    return F.regexp_extract(column, _ISO_FORM, 1).try_cast("timestamp_ntz")
+
+
+def epoch_second(column: str) -> Column:
+    """The seconds from 1970 to the moment that ``written_time`` reads, where no offset means UTC."""
+    offset = F.rpad(F.replace(F.regexp_extract(column, _ISO_FORM, 2), F.lit(":")), 5, "0")
+    minutes = F.substring(offset, 2, 2).cast("int") * 60 + F.substring(offset, 4, 2).cast("int")
+    as_written = (written_time(column) - F.expr(_EPOCH)).cast("bigint")
+    return as_written - F.when(offset.startswith("-"), -60).otherwise(60) * minutes
+
+
+def local_time(second: Column, zone: str) -> Column:
+    """The time on the clocks of a zone, daylight saving included, at a second counted from 1970."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), F.timestamp_add("SECOND", second, F.expr(_EPOCH)))
+
+
 def timestamp_fault(column: str) -> Column:
     """Why a text is unreadable ('missing', 'wrong_form' or 'impossible'); null if it is readable."""
     text = F.col(column)

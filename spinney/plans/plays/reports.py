@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from spinney.functions.text import leading_token
-from spinney.functions.timestamps import calendar_period
+from spinney.functions.timestamps import calendar_parts, calendar_period, epoch_second, local_time, written_time
 from spinney.jobs import job
 from spinney.operators.columns import fill_missing
 from spinney.operators.joins import stack
@@ -115,3 +115,16 @@ def play_distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     overall = months.selectExpr("'all'", "coalesce(sum(n_plays), 0)", "hll_union_agg(sketch)")
     estimates = months.union(overall).selectExpr("period", "n_plays", "hll_sketch_estimate(sketch) AS n_keys")
     return estimates.withColumn("calls", F.ceil(F.col("n_keys") / KEYS_PER_CALL))
+
+
+@job
+def play_zoned_timestamps(spark: SparkSession, data_dir: str, zone: str = "Europe/Madrid") -> DataFrame:
+    """Reads play times in any common ISO form, and gives their hour, weekday and month in a time zone.
+
+    A time in another form gives nulls. An unknown zone is an error before any play is read.
+    """
+    spark.range(1).select(local_time(F.lit(0), zone)).first()
+    moments = read_all_plays(spark, data_dir).select(
+        "source", "id", epoch_second("ts").alias("epoch_second"), F.hour(written_time("ts")).alias("written_hour")
+    )
+    return moments.withColumns(calendar_parts(local_time(F.col("epoch_second"), zone)))
