@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spinney.jobs import job
 from spinney.operators.columns import spread
+from spinney.operators.joins import except_ids, stack, subset_by_ids, union_rows
 from spinney.operators.sampling import inject_missing, rows_of, split_by_fraction
 from spinney.schemas import LOAN_FORMULA, LOANS
 from spinney.sources.output import Output
 from spinney.sources.tables import read_table
+from spinney.storage import checkpoint, is_complete
 
 SEED = 678
 SPLITS = ("train", "validation", "test")
@@ -44,17 +47,51 @@ def blanked_copies(loans: DataFrame, percents: Sequence[int] = MISSING_PERCENTS)
 def loan_split_by_fraction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Splits all loans at random into exactly 70% training, 15% validation and 15% test loans.
 
-    Writes the id sets ``train_ids``, ``validation_ids`` and ``test_ids``, and the whole loans that they
-    select as ``train``, ``validation`` and ``test``. Nothing is shuffled, since a loan's set follows
-    from its id; ``subset_by_ids`` applies the stored ids to any other table.
+    Writes the whole loans as ``loans`` and the id sets as ``ids``, each with a subfolder per ``split``. Nothing is
+    shuffled, since a loan's set follows from its id. ``loan_divide_by_ids`` applies the stored ids in a later job.
     """
-    loans = with_split(read_loans(spark, data_dir))
-    sets = {split: rows_of(loans, split).drop("split") for split in SPLITS}
-    ids = {f"{split}_ids": rows.select("loan_id") for split, rows in sets.items()}
-    Output(spark, output_dir, "loan_split_by_fraction").tables(**ids, **sets)
+    output = Output(spark, output_dir, "loan_split_by_fraction")
+    loans = output.table("loans", with_split(read_loans(spark, data_dir)), partition_by=["split"])
+    _store_ids(loans, output)
     return loans.select("loan_id", "loan_status", "split")
 
 
+def _store_ids(loans: DataFrame, output: Output) -> str:
+    output.table("ids", loans.select("loan_id", "split"), partition_by=["split"])
+    return output.path("ids")
+
+
+@job
+def loan_divide_by_ids(spark: SparkSession, data_dir: str, ids_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Divides the loans and their three blanked copies by the id sets that an earlier job stored.
+
+    Writes all their columns as ``divided``, with subfolders per ``missing_pct`` and ``split``, and reports
+    ``rows_in_no_set`` and ``ids_without_row``. Returns each row's split and its number of missing features.
+    """
+    if not is_complete(spark, ids_dir):
+        raise FileNotFoundError(f"no id sets were stored to their end in {ids_dir}")
+    loans, ids = read_loans(spark, data_dir), spark.read.schema("loan_id bigint, split string").parquet(str(ids_dir))
+    by_id = loans.repartition("loan_id")
+    unlisted = except_ids(by_id, ids, "loan_id")
+    divided = stack({split: subset_by_ids(by_id, rows_of(ids, split), "loan_id") for split in SPLITS}, "split")
+    # Blanks are drawn among all loans, listed or not, so that the copies are those of ``loan_inject_missing``.
+    copies = blanked_copies(checkpoint(union_rows([divided, unlisted])), (0, *MISSING_PERCENTS))
+
+    output = Output(spark, output_dir, "loan_divide_by_ids")
+    output.tables(rows_in_no_set=unlisted.select("loan_id"), ids_without_row=except_ids(ids, loans, "loan_id"))
+    written = output.table("divided", copies.where("split IS NOT NULL"), partition_by=["missing_pct", "split"])
+    n_missing = sum(F.isnull(name).cast("int") for name in LOAN_FORMULA.features)
+    return written.select("missing_pct", "loan_id", "split", "loan_status", n_missing.alias("n_missing"))
+
+
+@job
+def loan_stored_split_apply(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stores the id sets of the loans' split as ``ids``, and then runs ``loan_divide_by_ids`` with them."""
+    output = Output(spark, output_dir, "loan_stored_split_apply")
+    ids_dir = _store_ids(with_split(read_loans(spark, data_dir)), output)
+    return loan_divide_by_ids(spark, data_dir, ids_dir, output.folder)
+
+
 @job
 def loan_inject_missing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Three copies of the loans with exactly 20, 50 and 75% of every feature blanked at random.

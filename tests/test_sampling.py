@@ -6,10 +6,15 @@ import pytest
 
 from spinney.operators.sampling import inject_missing, split_by_count, split_by_fraction
 from spinney.plans.firms.datasets import firm_split_by_count
-from spinney.plans.loans.datasets import loan_inject_missing, loan_split_by_fraction
+from spinney.plans.loans.datasets import (
+    loan_divide_by_ids,
+    loan_inject_missing,
+    loan_split_by_fraction,
+    loan_stored_split_apply,
+)
 from spinney.schemas import LOAN_FORMULA
 from tests.brute_force import missing
-from tests.helpers import collected, labelled_firms, plan_of, records
+from tests.helpers import collected, copy_tables, frame, labelled_firms, plan_of, records
 
 SEEDS = {"test": 1234, "validation": 2345}
 
@@ -83,8 +88,8 @@ def test_loan_split_delivers_ids_and_whole_loans(spark, odd_dir, tmp_path):
     assert sorted(split.loan_id) == sorted(loan["loan_id"] for loan in records(odd_dir, "loans"))
     assert (split.split == "train").sum() == 7 * len(split) // 10
     for name, part in split.groupby("split"):
-        loans = pd.read_parquet(tmp_path / name)
-        assert set(loans.loan_id) == set(pd.read_parquet(tmp_path / f"{name}_ids").loan_id) == set(part.loan_id)
+        loans = pd.read_parquet(tmp_path / f"loans/split={name}")
+        assert set(loans.loan_id) == set(pd.read_parquet(tmp_path / f"ids/split={name}").loan_id) == set(part.loan_id)
         assert len(loans.columns) == 15
 
 
@@ -95,3 +100,20 @@ def test_firm_split_delivers_each_set_and_the_refit_set(spark, odd_dir, tmp_path
     assert found == len(pd.read_parquet(tmp_path / "validation")) == math.ceil(len(split) / 10)
     refit = pd.read_parquet(tmp_path / "refit")
     assert sorted(refit.firm_id) == sorted(split.firm_id[split.split != "test"]) and len(refit.columns) == 66
+
+
+def test_stored_ids_divide_every_copy_like_the_split_itself(spark, odd_dir, tmp_path):
+    found = loan_stored_split_apply(spark, odd_dir, tmp_path).toPandas().set_index(["missing_pct", "loan_id"])
+    split = loan_split_by_fraction(spark, odd_dir).toPandas().set_index("loan_id").split
+    tables = [frame(odd_dir, "loans").assign(missing_pct=0), loan_inject_missing(spark, odd_dir).toPandas()]
+    cells = pd.concat(tables).set_index(["missing_pct", "loan_id"])[list(LOAN_FORMULA.features)]
+    assert len(found) == len(cells) and found.n_missing.to_dict() == cells.isna().sum(axis=1).to_dict()
+    assert all(found.split[percent].to_dict() == split.to_dict() for percent in (0, 20, 50, 75))
+    assert len(pd.read_parquet(tmp_path / "divided/missing_pct=50/split=test")) == (split == "test").sum()
+
+    changed = copy_tables(odd_dir, tmp_path / "in", loans=lambda rows: [rows[0] | {"loan_id": -77}, *rows[1:]])
+    later = loan_divide_by_ids(spark, changed, tmp_path / "ids", tmp_path / "later").where("missing_pct = 0")
+    gone = frame(odd_dir, "loans").loan_id[0]
+    assert dict(later.select("loan_id", "split").collect()) == split.drop(gone).to_dict()
+    reports = (pd.read_parquet(tmp_path / "later" / name) for name in ("rows_in_no_set", "ids_without_row"))
+    assert [list(report.loan_id) for report in reports] == [[-77], [gone]]
