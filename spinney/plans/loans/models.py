@@ -17,6 +17,7 @@ from spinney.plans.loans.datasets import read_loans, split_complete_loans, split
 from spinney.schemas import LOAN_FORMULA
 from spinney.sources.output import Output
 from spinney.storage import checkpoint
+from spinney.trees.cross_validation import cross_validate
 from spinney.trees.exact import grow_exact_tree
 from spinney.trees.fitting import fit_tree, settings_table
 from spinney.trees.forest import Forest
@@ -69,6 +70,12 @@ def loan_default_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return nodes.drop("gain").withColumn("predicted", F.expr("int(2 * positives > n_rows)"))
 
 
+@job
+def loan_tree_cross_validation(spark: SparkSession, data_dir: str, n_folds: int = 10) -> DataFrame:
+    """Estimates the errors of each pruned size of the exact default tree on unseen loans, and marks the best size."""
+    return cross_validate(read_loans(spark, data_dir), LOAN_FORMULA, DEFAULT_TREE, n_folds)
+
+
 @job
 def loan_missing_value_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of the default tree on all labelled loans, with surrogate splits for missing values."""

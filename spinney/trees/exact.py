@@ -1,4 +1,4 @@
-"""One tree with exact thresholds, grown a level at a time in plain DataFrame operations.
+"""Trees with exact thresholds, grown a level at a time in plain DataFrame operations.
 
 Every level is one split search over the rows that are still in open nodes. Only the chosen rules are
 collected, so this suits trees whose size a depth, gain or complexity limit keeps in check.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spinney.formula import Formula
@@ -18,23 +18,25 @@ from spinney.operators.columns import complete_rows, literal_table
 from spinney.operators.ordering import top_k
 from spinney.storage import checkpoint
 from spinney.trees import splits
+from spinney.trees.binning import MAX_LEVELS
 from spinney.trees.node_tables import depth
 from spinney.trees.pruning import split_price, surviving_splits
 from spinney.trees.screening import count_promising_values
 from spinney.trees.spec import TreeSpec
 
-# Bounds all that a level collects or broadcasts: a few values per open node and feature.
 MAX_OPEN_NODES = 2**13
 # With this many numbers in a node, a second scan that rules out most cuts beats shuffling them all.
 SCREENED_VALUES = 5_000_000
 _RULE = "threshold double, left_levels array<string>"
+# Where several trees grow together, a row's ``node`` is its tree times this, plus the number of the node.
+_TREE = 2**32
 
 
 @dataclass
 class _Node:
     node: int
-    n_rows: int
-    positives: int
+    n_rows: int = 0
+    positives: int = 0
     feature_no: int | None = None
     threshold: float | None = None
     left_levels: list[str] | None = None
@@ -44,68 +46,134 @@ class _Node:
     def errors(self) -> int:
         return min(self.positives, self.n_rows - self.positives)
 
-    def split(self, cut: Row) -> tuple[_Node, _Node]:
-        self.feature_no, self.gain = cut.feature_no, cut.gain
-        self.threshold, self.left_levels = cut.threshold, cut.asDict().get("left_levels")
-        left = _Node(2 * self.node, cut.left_rows, cut.left_positives)
-        return left, _Node(2 * self.node + 1, self.n_rows - left.n_rows, self.positives - left.positives)
 
+@dataclass(frozen=True)
+class ExactTree:
+    """Nodes by their number."""
 
-def grow_exact_tree(rows: DataFrame, formula: Formula, spec: TreeSpec, tolerance: float = 1e-15) -> DataFrame:
+    nodes: dict[int, _Node]
+
+    @property
+    def savings(self) -> dict[int, int]:
+        """The errors that each split removes."""
+        nodes = self.nodes
+        return {k: nodes[k].errors - nodes[2 * k].errors - nodes[2 * k + 1].errors for k in nodes if 2 * k in nodes}
+
+    def pruned(self, complexity: Fraction | float) -> ExactTree:
+        kept = surviving_splits(self.savings, split_price(complexity, self.nodes[1].errors))
+        reached = ((k, node) for k, node in self.nodes.items() if k == 1 or k // 2 in kept)
+        return ExactTree({k: node if k in kept else _Node(k, node.n_rows, node.positives) for k, node in reached})
+
+    def leaf(self, number: int = 1) -> Column:
+        """The leaf that a packed row reaches."""
+        node = self.nodes[number]
+        if node.feature_no is None:
+            return F.lit(number)
+        if node.left_levels:
+            goes_left = F.get("texts", node.feature_no).isin(node.left_levels)
+        else:
+            goes_left = F.get("numbers", node.feature_no) < node.threshold
+        return F.when(goes_left, self.leaf(2 * number)).otherwise(self.leaf(2 * number + 1))
+
+    def predicts(self, number: int) -> bool:
+        """The class of rows that end in this node of the tree, or of the tree that it was pruned from."""
+        while number not in self.nodes:
+            number //= 2
+        return 2 * self.nodes[number].positives > self.nodes[number].n_rows
+
+    def open_nodes(self, level: int, spec: TreeSpec) -> list[_Node]:
+        """The nodes at a depth that may split, and would survive pruning if one split each made them all pure."""
+        least_rows = max(spec.min_split, 2 * spec.min_leaf)
+        nodes = [node for number, node in self.nodes.items() if number >> level == 1 and node.n_rows >= least_rows]
+        price = split_price(spec.complexity, self.nodes[1].errors)
+        hopeful = surviving_splits(self.savings | {node.node: node.errors for node in nodes}, price)
+        return [node for node in nodes if node.node in hopeful]
+
+    def split(self, node: _Node, cut: Row, gain: float) -> None:
+        node.feature_no, node.gain = cut.feature_no, gain
+        node.threshold, node.left_levels = cut.threshold, cut.asDict().get("left_levels")
+        left = _Node(2 * node.node, cut.left_rows, cut.left_positives)
+        right = _Node(left.node + 1, node.n_rows - left.n_rows, node.positives - left.positives)
+        self.nodes.update({left.node: left, right.node: right})
+
+
+def grow_exact_tree(
+    rows: DataFrame, formula: Formula, spec: TreeSpec, tolerance: float = 1e-15, **limits: int
+) -> DataFrame:
     """The node table of a tree on the rows that have a label and every feature; no rows give no nodes.
 
     ``gain`` is a split's drop in impurity times its node's share of the rows. Gains within
-    ``tolerance`` tie, and the earlier feature wins, then the earlier cut.
+    ``tolerance`` tie, and the earlier feature wins, then the earlier cut. For ``limits`` see ``grow_exact_trees``.
     """
-    complete = complete_rows(rows, [*formula.features, formula.label])
-    rows = checkpoint(splits.pack_features(complete, formula, F.expr("1L AS node"), splits.label_outcome(formula)))
-    root = _Node(1, *rows.selectExpr("count(*)", "count_if(outcome)").first())
-    price, n_numeric = split_price(spec.complexity, root.errors), len(formula.numeric(complete))
-
-    tree, level, parents = {1: root}, [root], []
-    while level := _open_nodes(tree, level, spec, price):
-        if len(level) > MAX_OPEN_NODES:
-            raise ValueError(f"over {MAX_OPEN_NODES} nodes are open at once; grow trees of this size with grow_forest")
-        if parents:
-            rows = checkpoint(_descend(rows, parents, {node.node for node in level}))
-        if spec.splitter == "best":
-            largest = max(node.n_rows for node in level)
-            cuts = _best_cuts(rows, spec, root.n_rows, tolerance, largest, largest * n_numeric > SCREENED_VALUES)
-        else:
-            cuts = _random_cuts(rows, spec, root.n_rows)
-        cuts = [cut for cut in cuts if cut.gain > 0 and cut.gain >= spec.min_gain]
-        parents = [tree[cut.node] for cut in cuts]
-        level = [child for cut in cuts for child in tree[cut.node].split(cut)]
-        tree.update((node.node, node) for node in level)
-
-    kept = surviving_splits(_savings(tree), price) if spec.complexity else set(_savings(tree))
-    nodes = [asdict(tree[number]) | {"feature": formula.features[tree[number].feature_no]} for number in kept]
-    leaves = [tree[number] for number in tree.keys() - kept if number == 1 or number // 2 in kept]
-    nodes += [asdict(_Node(leaf.node, leaf.n_rows, leaf.positives)) for leaf in leaves if leaf.n_rows]
+    [tree] = grow_exact_trees(packed_rows(rows, formula, F.lit(0).alias("tree")), spec, 1, tolerance, **limits)
+    names = dict(enumerate(formula.features))
+    nodes = [asdict(node) | {"feature": names.get(node.feature_no)} for node in tree.nodes.values() if node.n_rows]
     schema = f"node bigint, feature string, {_RULE}, gain double, n_rows bigint, positives bigint"
     table = literal_table(rows.sparkSession, nodes, schema)
     return table.select("node", depth().alias("depth"), *table.columns[1:])
 
 
-def _savings(tree: dict[int, _Node]) -> dict[int, int]:
-    return {k: tree[k].errors - tree[2 * k].errors - tree[2 * k + 1].errors for k in tree if 2 * k in tree}
-
+def packed_rows(rows: DataFrame, formula: Formula, *keep: Column) -> DataFrame:
+    complete = complete_rows(rows, [*formula.features, formula.label])
+    return checkpoint(splits.pack_features(complete, formula, *keep, splits.label_outcome(formula)))
 
-def _open_nodes(tree: dict[int, _Node], level: list[_Node], spec: TreeSpec, price: Fraction) -> list[_Node]:
-    """The nodes that may split, and would survive pruning if one split each made them all pure."""
-    least_rows = max(spec.min_split, 2 * spec.min_leaf)
-    level = [node for node in level if node.node < 2**spec.max_depth and node.n_rows >= least_rows]
-    hopeful = surviving_splits(_savings(tree) | {node.node: node.errors for node in level}, price)
-    return [node for node in level if node.node in hopeful]
 
+def grow_exact_trees(
+    packed: DataFrame,
+    spec: TreeSpec,
+    n_trees: int,
+    tolerance: float = 1e-15,
+    max_open_nodes: int = MAX_OPEN_NODES,
+    max_levels: int = MAX_LEVELS,
+) -> list[ExactTree]:
+    """A tree on the packed rows of each ``tree`` number. All trees share each level's split search.
 
-def _descend(rows: DataFrame, parents: list[_Node], open_nodes: set[int]) -> DataFrame:
+    The last two arguments bound what a level collects and broadcasts: a rule for each open node, which lists some
+    categories of one feature. More nodes, or clearly more categories, are an error.
+    """
+    categories = packed.selectExpr("explode(texts) AS level").select(F.approx_count_distinct("level"))
+    if categories.first()[0] > max_levels:
+        raise ValueError(f"over {max_levels} categories; raise max_levels or encode them")
+    totals = map(F.expr, ["count(*)", "count_if(outcome)", "max(size(array_compact(numbers))) AS n_numeric"])
+    roots = {root.tree: root for root in packed.groupBy("tree").agg(*totals).collect()}
+    trees = [ExactTree({1: _Node(1, *roots.get(number, ())[1:3])}) for number in range(n_trees)]
+    all_rows = max(tree.nodes[1].n_rows for tree in trees)
+    n_numeric = max((root.n_numeric for root in roots.values()), default=0)
+
+    rows, parents = packed.withColumn("node", F.col("tree") * _TREE + 1).drop("tree"), {}
+    for level in range(spec.max_depth):
+        opened = {k * _TREE + node.node: node for k, tree in enumerate(trees) for node in tree.open_nodes(level, spec)}
+        if not opened:
+            break
+        if len(opened) > max_open_nodes:
+            raise ValueError(f"over {max_open_nodes} nodes are open at once; raise max_open_nodes or use grow_forest")
+        if parents:
+            rows = checkpoint(_descend(rows, parents, set(opened)))
+        if spec.splitter == "best":
+            largest = max(node.n_rows for node in opened.values())
+            cuts = _best_cuts(rows, spec, all_rows, tolerance, largest, largest * n_numeric > SCREENED_VALUES)
+        else:
+            cuts = _random_cuts(rows, spec, all_rows)
+        parents = {}
+        for cut in cuts:
+            tree = trees[cut.node // _TREE]
+            gain = cut.gain * (all_rows / tree.nodes[1].n_rows)
+            if gain > 0 and gain >= spec.min_gain:
+                parents[cut.node] = opened[cut.node]
+                tree.split(opened[cut.node], cut, gain)
+    return [tree.pruned(spec.complexity) if spec.complexity else tree for tree in trees]
+
+
+def _descend(rows: DataFrame, parents: dict[int, _Node], open_nodes: set[int]) -> DataFrame:
     """Moves rows to their child nodes, and drops those that arrive in a leaf."""
-    rules = [asdict(node) | {"open_children": open_nodes & {2 * node.node, 2 * node.node + 1}} for node in parents]
-    schema = f"node bigint, feature_no int, {_RULE}, open_children array<bigint>"
+    rules = []
+    for key, node in parents.items():
+        left = key + node.node
+        rules.append(asdict(node) | {"node": key, "left": left, "open_children": open_nodes & {left, left + 1}})
+    schema = f"node bigint, left bigint, feature_no int, {_RULE}, open_children array<bigint>"
     rules = literal_table(rows.sparkSession, rules, schema)
     goes_left = "coalesce(numbers[feature_no] < threshold, array_contains(left_levels, get(texts, feature_no)))"
-    moved = rows.join(F.broadcast(rules), "node").withColumn("node", F.expr(f"2 * node + if({goes_left}, 0, 1)"))
+    moved = rows.join(F.broadcast(rules), "node").withColumn("node", F.expr(f"left + if({goes_left}, 0, 1)"))
     return moved.where("array_contains(open_children, node)").selectExpr(*rows.columns)
 
 

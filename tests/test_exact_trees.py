@@ -1,12 +1,16 @@
+import math
+from fractions import Fraction
+
 import pytest
 from pyspark.sql import functions as F
 
 from spinney.formula import Formula
 from spinney.plans.firms import models as firm_models
-from spinney.plans.loans.models import loan_default_tree
+from spinney.plans.loans.models import loan_default_tree, loan_tree_cross_validation
 from spinney.schemas import FIRM_FORMULA, LOAN_FORMULA
+from spinney.trees.cross_validation import cross_validate
 from spinney.trees.exact import grow_exact_tree
-from spinney.trees.spec import TreeSpec
+from spinney.trees.spec import DEFAULT_TREE, TreeSpec
 from tests import brute_force
 from tests.helpers import assert_same_rows, collected, frame, labelled_firms, on_plain_and_odd_tables
 
@@ -27,6 +31,42 @@ def test_default_tree_equals_growing_everything_and_then_pruning(run):
     assert_same_rows(run.result.to_pylist(), only(expected, run.result.column_names))
 
 
+@pytest.mark.job(loan_tree_cross_validation, "tiny_dir")
+def test_cross_validation_equals_growing_and_pruning_each_fold(run):
+    loans, spec = frame(run.data_dir, "loans").dropna().to_dict("records"), TreeSpec(min_split=20, min_leaf=7)
+    *folds, whole = (
+        brute_force.grow([loan for loan in loans if loan["loan_id"] % 10 != fold], LOAN_FORMULA, spec)
+        for fold in range(11)
+    )
+    sizes, root_errors = run.result.sort_by("n_splits").to_pylist(), brute_force.errors(whole[1])
+    assert len(sizes) > 2 and sizes[0]["n_splits"] == 0 and sizes[-1]["cp"] == 0.01
+    for smaller, size, larger in zip([None, *sizes], sizes, [*sizes[1:], None]):
+        cp = Fraction(size["cp"]).limit_denominator(10**6)
+        assert brute_force.size_and_errors(brute_force.prune(whole, cp)) == (size["n_splits"], size["errors"])
+        if larger:
+            assert brute_force.size_and_errors(brute_force.prune(whole, cp * 0.999999))[0] == larger["n_splits"]
+        pruned = [brute_force.prune(tree, math.sqrt(cp * smaller["cp"]) if smaller else 2) for tree in folds]
+        trees = (pruned[loan["loan_id"] % 10] for loan in loans)
+        leaves = (tree[brute_force.path(tree, loan)[-1]] for tree, loan in zip(trees, loans))
+        classes = (2 * leaf["positives"] > leaf["n_rows"] for leaf in leaves)
+        wrong = sum(predicted != loan["loan_status"] for predicted, loan in zip(classes, loans))
+        assert (size["cv_errors"], size["cv_rel_error"]) == (wrong, wrong / root_errors)
+    assert [size for size in sizes if size["is_best"]] == [min(sizes, key=lambda size: size["cv_errors"])]
+
+
+def test_cross_validation_of_one_row_and_of_none(spark):
+    row = spark.createDataFrame([(-3, 1.0, 1.0, "a", 1)], TOY_SCHEMA)
+    assert cross_validate(row, TOY, DEFAULT_TREE).collect() == [(0, 0.01, 0, None, 1, None, True)]
+    assert cross_validate(row.limit(0), TOY, DEFAULT_TREE).collect() == []
+
+
+def test_the_limits_on_what_is_collected_are_arguments(spark):
+    rows = spark.createDataFrame([(k, float(k), 0.0, str(k % 5), k % 2) for k in range(20)], TOY_SCHEMA)
+    for limit in ("max_open_nodes", "max_levels"):
+        with pytest.raises(ValueError, match=f"raise {limit}"):
+            grow_exact_tree(rows, TOY, TreeSpec(), **{limit: 0})
+
+
 @on_plain_and_odd_tables(firm_models.firm_entropy_tree)
 def test_entropy_tree_equals_brute_force(run):
     spec = TreeSpec(criterion="entropy", max_depth=6, min_split=20, min_leaf=10, min_gain=0.001)
