@@ -20,12 +20,15 @@ from spinney.formula import Formula
 from spinney.operators.columns import quoted
 from spinney.operators.joins import union_rows
 from spinney.parallel import share
+from spinney.storage import checkpoint
 from spinney.trees.binning import Binning
 from spinney.trees.bundles import Bundle
 from spinney.trees.node_tables import NODE_KEY, depth, roll_up
 
 # Trees are broadcast in bundles of about this many nodes, and each bundle takes one pass over the rows.
 BUNDLE_NODES = 250_000
+# The most nodes that are broadcast at once. Beyond that, bundles are read, used and dropped one at a time.
+BROADCAST_NODES = 1_000_000
 NOTHING_BLANKED = "none"
 _SPLIT_COUNTS = ["agree", "left_rows", "left_positives", "n_rows", "positives"]
 
@@ -48,7 +51,13 @@ class SavedModels:
     missing value follows ``missing_left``, unless surrogates are asked for and one of them applies.
     """
 
-    def __init__(self, trees: DataFrame, formula: Formula, bundle_nodes: int = BUNDLE_NODES):
+    def __init__(
+        self,
+        trees: DataFrame,
+        formula: Formula,
+        bundle_nodes: int = BUNDLE_NODES,
+        broadcast_nodes: int = BROADCAST_NODES,
+    ):
         self.trees, self.formula = trees, formula
         sizes = sorted(trees.selectExpr("model", "tree_id", "size(nodes)").collect())
         self.tree_counts = Counter(model for model, _, _ in sizes)
@@ -56,12 +65,12 @@ class SavedModels:
 
         members, n_nodes = defaultdict(list, {0: []}), 0
         for _, tree_id, size in sizes:
+            if size > broadcast_nodes:
+                raise ValueError(f"tree {tree_id} has {size} nodes; raise broadcast_nodes or keep it with save_forest")
             members[n_nodes // bundle_nodes].append(tree_id)
             n_nodes += size
-        self._bundles = []
-        for tree_ids in members.values():
-            bundle = Bundle(trees.where(F.col("tree_id").isin(tree_ids)).toArrow().to_pylist(), formula.features)
-            self._bundles.append((bundle.binning, share(trees.sparkSession, bundle)))
+        self._members = list(members.values())
+        self._bundles = list(map(self._share, self._members)) if n_nodes <= broadcast_nodes else []
 
     def scores(self, rows: DataFrame, keep: Sequence[str] = (), surrogates: bool = False) -> DataFrame:
         """Per row and ``model``: ``probability``, and the moves that a surrogate or the fallback decided."""
@@ -120,7 +129,7 @@ class SavedModels:
                     yield pa.record_batch([*piece.select(carried).columns, *found], schema.names)
 
         sums = self._each_bundle(rows, list(map(quoted, carried)), total, schema)
-        if len(self._bundles) == 1:
+        if len(self._members) == 1:
             return sums
         add = "(so_far, more) -> zip_with(so_far, more, (x, y) -> coalesce(x, 0) + y)"
         in_fixed_order = F.expr(f"aggregate(array_sort(collect_list(sums)), array(0D), {add}) AS sums")
@@ -131,7 +140,18 @@ class SavedModels:
             inputs = rows.selectExpr(*binning.inputs(rows), *carried)
             return inputs.mapInArrow(lambda batches: work(bundle.value, batches), schema)
 
-        return union_rows(one_pass(*bundle) for bundle in self._bundles)
+        if self._bundles:
+            return union_rows(one_pass(*bundle) for bundle in self._bundles)
+        results = []
+        for binning, bundle in map(self._share, self._members):
+            results.append(checkpoint(one_pass(binning, bundle)))
+            bundle.destroy()
+        return union_rows(results)
+
+    def _share(self, tree_ids: list[int]) -> tuple[Binning, Broadcast]:
+        stored = self.trees.where(F.col("tree_id").isin(tree_ids)).toArrow().to_pylist()
+        bundle = Bundle(stored, self.formula.features)
+        return bundle.binning, share(self.trees.sparkSession, bundle)
 
 
 def _one_row_per_mean(sums: DataFrame) -> DataFrame:

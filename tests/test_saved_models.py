@@ -67,6 +67,11 @@ def test_a_lowest_complexity_only_shortens_the_table(spark, small_dir):
 def test_a_model_that_spans_several_broadcasts_scores_the_same(spark, odd_dir):
     trees, loans = read_table(spark, odd_dir, "saved_trees"), read_table(spark, odd_dir, "loans")
     whole, bundled = SavedModels(trees, LOAN_FORMULA), SavedModels(trees, LOAN_FORMULA, bundle_nodes=1000)
+    largest = trees.selectExpr("max(size(nodes))").first()[0]
+    one_by_one = SavedModels(trees, LOAN_FORMULA, bundle_nodes=1000, broadcast_nodes=largest)
+    assert_same_rows(collected(one_by_one.scores(loans)), collected(whole.scores(loans)))
+    with pytest.raises(ValueError, match="raise broadcast_nodes"):
+        SavedModels(trees, LOAN_FORMULA, broadcast_nodes=largest - 1)
     for use in (
         lambda m: m.scores(loans, ["loan_status"], True),
         lambda m: m.scores_by_depth(loans, 3),
