@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,39 +9,21 @@ from spinney.jobs import job
 from spinney.operators.metrics import roc_auc
 from spinney.operators.sampling import rows_of
 from spinney.plans.firms.datasets import LABEL, labelled_firms, with_three_splits
+from spinney.plans.studies import N_TRIALS, TRIAL_SEED, refit_best, search_trees
 from spinney.schemas import FIRM_FORMULA
 from spinney.sources.output import Output
 from spinney.storage import checkpoint
 from spinney.trees.exact import grow_exact_tree
-from spinney.trees.fitting import fit_tree, settings_table
-from spinney.trees.forest import Forest
-from spinney.trees.guided_search import GuidedSearch, budgeted_search
+from spinney.trees.fitting import settings_table
 from spinney.trees.spec import TreeSpec
 from spinney.trees.splits import best_splits
 
-# The seeds of the trial trees, of the search and of the refitted tree.
-TRIAL_SEED, SEARCH_SEED, REFIT_SEED = 2345, 3456, 4567
-N_TRIALS = 500
-SEARCH_BINS = 63
 ENTROPY_TREE = TreeSpec(criterion="entropy", max_depth=6, min_split=20, min_leaf=10, min_gain=0.001)
 RANDOM_SPLIT_TREE = TreeSpec(splitter="random", max_depth=10, min_split=20, min_leaf=10, seed=TRIAL_SEED)
 # Gains per firm that are closer than this count as equal.
 GAIN_TOLERANCE = 1e-12
 
 
-def search_firms(firms: DataFrame, n_trials: int) -> GuidedSearch:
-    train, validation = rows_of(firms, "train"), rows_of(firms, "validation")
-    return budgeted_search(
-        train, validation, FIRM_FORMULA, seed=SEARCH_SEED, tree_seed=TRIAL_SEED, n_trials=n_trials, bins=SEARCH_BINS
-    )
-
-
-def refit_best(firms: DataFrame, search: GuidedSearch) -> Forest:
-    """The winning settings, fitted on the training and the validation firms together."""
-    spec = replace(search.best, seed=REFIT_SEED)
-    return fit_tree(rows_of(firms, "train", "validation"), FIRM_FORMULA, spec, surrogates=0, bins=SEARCH_BINS)
-
-
 @job
 def firm_best_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best threshold of each feature under Gini and under entropy."""
@@ -71,7 +51,7 @@ def firm_tree_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trials: int = N_TRIALS
 ) -> DataFrame:
     """Searches tree settings in 500 trials, later ones guided by earlier results; writes ``best_settings``."""
-    search = search_firms(with_three_splits(checkpoint(labelled_firms(spark, data_dir))), n_trials)
+    search = search_trees(with_three_splits(checkpoint(labelled_firms(spark, data_dir))), FIRM_FORMULA, n_trials)
     Output(spark, output_dir, "firm_tree_search").table("best_settings", settings_table(spark, search.best))
     return search.trials
 
@@ -85,8 +65,8 @@ def firm_tuned_tree_scores(
     Writes ``best_settings`` and ``test_auc``.
     """
     firms = with_three_splits(checkpoint(labelled_firms(spark, data_dir)))
-    search = search_firms(firms, n_trials)
-    scored = checkpoint(refit_best(firms, search).predict_leaf(firms, keep=[LABEL, "split"]))
+    search = search_trees(firms, FIRM_FORMULA, n_trials)
+    scored = checkpoint(refit_best(firms, FIRM_FORMULA, search).predict_leaf(firms, keep=[LABEL, "split"]))
     output = Output(spark, output_dir, "firm_tuned_tree_scores")
     output.tables(best_settings=settings_table(spark, search.best), test_auc=roc_auc(rows_of(scored, "test"), LABEL))
     limits = {"max_depth": F.lit(search.best.max_depth), "min_leaf": F.lit(search.best.min_leaf)}

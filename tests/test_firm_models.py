@@ -82,7 +82,7 @@ def test_tuned_tree_is_refitted_on_all_but_the_test_firms(run):
     assert leaves.size().min() >= scored.min_leaf[0] and auc_of(scored, "test") > 0.7
 
 
-@pytest.mark.job(ensembles.firm_ensemble_study, "small_dir", n_trees=50, n_trials=50)
+@pytest.mark.job(ensembles.firm_ensemble_study, "large_dir", n_trees=60)
 def test_study_compares_four_models_on_one_split(run):
     firms = labelled_firms(run.data_dir)
     study = run.result.to_pandas().set_index("model")
@@ -91,10 +91,11 @@ def test_study_compares_four_models_on_one_split(run):
     assert study.scored_rows.to_dict() == expected
     assert set(study.fit_rows) == {len(firms) - n_test}
     assert study.positives["forest"] + study.positives["forest_oob"] == firms.bankrupt.sum()
+    assert study.auc.max() < 0.995 and study.auc.drop("best_tree").min() > 0.8 and study.auc["best_tree"] > 0.7
 
     written = {path.name: pd.read_parquet(path) for path in run.output.iterdir()}
     found = [len(written[name]) for name in ("trials", "best_settings", "forest_importance", "variables")]
-    assert found == [50, 1, 10, 66]
+    assert found == [500, 1, 10, 66]
     assert len(written["left_out"]) > 0 and not set(written["left_out"].firm_id) & set(firms.firm_id)
     scores = written["test_scores"]
     for model in ("best_tree", "bagging", "forest"):
