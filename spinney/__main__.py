@@ -2,33 +2,14 @@
 
 from __future__ import annotations
 
-import argparse
-import inspect
 from collections.abc import Sequence
 
+from spinney.command_line import run_command
 from spinney.jobs import all_jobs
-from spinney.session import build_session
-from spinney.sources.output import Output
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
-    parser = argparse.ArgumentParser(prog="spinney", description="Binary classification of large tables on Spark.")
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, function in jobs.items():
-        about = inspect.getdoc(function).replace("``", "'")
-        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-        command.add_argument("--input", required=True, help="folder of the input tables, each NAME.parquet or NAME.csv")
-        command.add_argument("--output", required=True, dest="output_dir", help="folder for all that is written")
-        if "strict" in inspect.signature(function).parameters:
-            command.add_argument("--strict", action="store_true", help="fail instead of reporting")
-    options = vars(parser.parse_args(arguments))
-
-    name = options["job"]
-    spark = build_session(f"spinney {name}")
-    accepted = {key: value for key, value in options.items() if key in inspect.signature(jobs[name]).parameters}
-    result = jobs[name](spark, options["input"], **accepted)
-    Output(spark, options["output_dir"], name).table("result", result).show()
+    run_command("spinney", "Binary classification of large tables on Spark.", all_jobs(), arguments)
 
 
 if __name__ == "__main__":
