@@ -111,9 +111,9 @@ def test_stored_ids_divide_every_copy_like_the_split_itself(spark, odd_dir, tmp_
     assert all(found.split[percent].to_dict() == split.to_dict() for percent in (0, 20, 50, 75))
     assert len(pd.read_parquet(tmp_path / "divided/missing_pct=50/split=test")) == (split == "test").sum()
 
-    changed = copy_tables(odd_dir, tmp_path / "in", loans=lambda rows: [rows[0] | {"loan_id": -77}, *rows[1:]])
+    changed = copy_tables(odd_dir, tmp_path / "in", loans=lambda rows: [rows[0] | {"loan_id": 10**17}, *rows[1:]])
     later = loan_divide_by_ids(spark, changed, tmp_path / "ids", tmp_path / "later").where("missing_pct = 0")
     gone = frame(odd_dir, "loans").loan_id[0]
     assert dict(later.select("loan_id", "split").collect()) == split.drop(gone).to_dict()
     reports = (pd.read_parquet(tmp_path / "later" / name) for name in ("rows_in_no_set", "ids_without_row"))
-    assert [list(report.loan_id) for report in reports] == [[-77], [gone]]
+    assert [list(report.loan_id) for report in reports] == [[10**17], [gone]]
