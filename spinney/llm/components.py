@@ -46,12 +46,17 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
 
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hooks roots onto smaller ones and shortens the paths to them, until no link joins two roots."""
     ends = [np.empty((2, 0), np.int64), *(np.array([batch["a"], batch["b"]]) for batch in batches)]
     ids, ends = np.unique(np.hstack(ends), return_inverse=True)
-    root = np.arange(len(ids))
-    while (low := root[ends].min(axis=0)).size and (low < (high := root[ends].max(axis=0))).any():
-        np.minimum.at(root, high, low)
+    yield pa.record_batch({"id": ids, "component": ids[roots_of(len(ids), *ends)]})
+
+
+def roots_of(n_vertices: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest vertex that each one reaches. Roots hook onto smaller ones until no link joins two of them."""
+    root = np.arange(n_vertices)
+    while (apart := np.flatnonzero(root[a] != root[b])).size:
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while (root != root[root]).any():
             root = root[root]
-    yield pa.record_batch({"id": ids, "component": ids[root]})
+    return root

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count, pairwise
 
@@ -12,17 +12,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from spinney.arrays import bytes_of, list_column, odd_multipliers, opens_run, ranges
-from spinney.llm.texts import chunks, row_chunks
+from spinney.arrays import bytes_of, list_column, mix, odd_multipliers, opens_run, owners_of, ranges
+from spinney.llm.components import roots_of
+from spinney.llm.texts import row_chunks, runs_within
 from spinney.llm.words import ShingleSets, shared_count
 
 # A sketch has the low byte of this many minwise hashes.
 SKETCH_BYTES = 256
 SKETCHES = "id long, n_shingles long, fingerprint binary, roots array<long>, sketch binary"
-PAIRS = "a long, b long"
+SUSPECTS, LINKS = "ids array<long>", "a long, b long"
 # The share of the permitted misses that the comparison of sketches may cause; the trees have the rest.
 _FILTER_SHARE = 0.01
-_PAIRS_AT_ONCE = 2**14
+_PAIRS_AT_ONCE, _MEMBERS_AT_ONCE = 2**14, 2**11
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,7 @@ class Similarity:
         recall: The chance to find a pair right at the threshold, even in nodes that branch to ``max_depth``.
             It sets the number of trees. More similar pairs, and pairs in shallow nodes, are found more surely.
         leaf_size: A node branches while more documents than this lie outside its largest known component.
+        block_shingles: A task compares at most two blocks of texts at a time, each of this size besides its last.
     """
 
     percent: int = 75
@@ -40,13 +42,14 @@ class Similarity:
     recall: float = 0.9999
     leaf_size: int = 1024
     max_depth: int = 8
+    block_shingles: int = 2**19
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not (0 < self.percent <= 100 and 0 < self.recall < 1):
             raise ValueError("percent must be from 1 to 100, and recall between 0 and 1")
-        if min(self.shingle_words, self.leaf_size, self.max_depth) < 1:
-            raise ValueError("shingle_words, leaf_size and max_depth must be positive")
+        if min(self.shingle_words, self.leaf_size, self.max_depth, self.block_shingles) < 1:
+            raise ValueError("all sizes must be positive")
 
     @property
     def branching(self) -> float:
@@ -101,36 +104,97 @@ def _minima(sets: ShingleSets, multipliers: np.ndarray) -> np.ndarray:
     return minima
 
 
-def compare_tiles(similarity: Similarity, members: pa.Table) -> pa.Table:
-    """The pairs within a ``tile``, but of different components, that sizes and sketches cannot rule out."""
-    members = members.sort_by([("tile", "ascending"), ("component", "ascending")])
-    ids, sizes, tile, component = (members[name].to_numpy() for name in ("id", "n_shingles", "tile", "component"))
-    sketches = bytes_of(members["sketch"].combine_chunks())[0].reshape(-1, SKETCH_BYTES)
+def find_suspects(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sets of ``ids`` that hold every pair of a tile's members that sizes and sketches cannot rule out.
+
+    Such pairs join members into clusters. One whose texts are too long for a task is cut into blocks, and gives a
+    set for any two blocks that a pair joins. The members must be sorted by ``tile`` and ``component``.
+    """
+    pieces = (batch[at : at + _MEMBERS_AT_ONCE] for batch in batches for at in range(0, len(batch), _MEMBERS_AT_ONCE))
+    least = similarity.least_agreement()
+    for members in _whole_groups(pieces, "tile"):
+        ids, sizes = members["id"].to_numpy(), members["n_shingles"].to_numpy()
+        pairs = _likely_pairs(members, similarity.percent, least)
+        cluster = roots_of(len(ids), *pairs)
+        order, block = np.lexsort((ids, cluster)), np.empty(len(ids), np.int64)
+        before = sizes[order].cumsum() - sizes[order]
+        within = before - np.maximum.accumulate(before * opens_run(cluster[order]))
+        block[order] = opens_run(cluster[order], within // similarity.block_shingles).cumsum()
+
+        # Within a block it is enough to know who has a partner at all.
+        partnered = np.flatnonzero(np.bincount(cluster)[cluster] > 1)
+        pairs = np.hstack([[partnered, partnered], pairs[:, block[pairs[0]] != block[pairs[1]]]])
+        sets = np.tile(block[pairs].min(axis=0) * (len(ids) + 1) + block[pairs].max(axis=0), 2)
+        found = pa.table({"set": sets, "id": ids[pairs].ravel()}).group_by(["set", "id"], use_threads=False)
+        found = found.aggregate([]).sort_by([("set", "ascending"), ("id", "ascending")])
+        offsets = np.r_[np.flatnonzero(opens_run(found["set"].to_numpy())), len(found)]
+        yield pa.record_batch({"ids": list_column(offsets, found["id"].to_numpy())})
+
+
+def _likely_pairs(members: pa.RecordBatch, percent: int, least: int) -> np.ndarray:
+    sizes, tile, component = (members[name].to_numpy() for name in ("n_shingles", "tile", "component"))
+    sketches = bytes_of(members["sketch"])[0].reshape(-1, SKETCH_BYTES)
     first_partner = _run_ends(opens_run(tile, component))
     partners = _run_ends(opens_run(tile)) - first_partner
 
-    found, least = [], similarity.least_agreement()
-    for start, end in pairwise([*np.flatnonzero(opens_run(partners.cumsum() // _PAIRS_AT_ONCE)), len(ids)]):
-        left = np.repeat(np.arange(start, end), partners[start:end])
-        pairs = np.array([left, ranges(first_partner[start:end], partners[start:end])])
-        pairs = pairs[:, 100 * sizes[pairs].min(axis=0) >= similarity.percent * sizes[pairs].max(axis=0)]
-        equal = sketches[pairs[0]] == sketches[pairs[1]]
-        found.append(ids[pairs[:, np.bitwise_count(equal.view(np.uint64)).sum(axis=1) >= least]])
-    found = np.hstack(found)
-    pairs = pa.table({"a": found.min(axis=0), "b": found.max(axis=0)})
-    return pairs.group_by(["a", "b"], use_threads=False).aggregate([])
+    found = []
+    for run in runs_within(partners, _PAIRS_AT_ONCE):
+        own = np.repeat(np.arange(run.start, run.stop), partners[run])
+        pairs = np.array([own, ranges(first_partner[run], partners[run])])
+        a, b = sizes.take(pairs)
+        pairs = pairs.compress(100 * np.minimum(a, b) >= percent * np.maximum(a, b), axis=1)
+        equal = np.equal(*sketches.take(pairs, axis=0))
+        found.append(pairs.compress(np.bitwise_count(equal.view(np.uint64)).sum(axis=1) >= least, axis=1))
+    return np.hstack(found)
 
 
 def _run_ends(opens: np.ndarray) -> np.ndarray:
     return np.r_[np.flatnonzero(opens), len(opens)][np.cumsum(opens)]
 
 
-def confirm_pairs(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs whose whole texts, ``a_text`` and ``b_text``, are linked."""
-    for batch in batches:
-        halves = (batch[chunk] for chunk in chunks(batch["a_text"]))
-        for rows in (half[chunk] for half in halves for chunk in chunks(half["b_text"])):
-            left, right = similarity.shingles(rows["a_text"]), similarity.shingles(rows["b_text"])
-            shared = np.array([shared_count(left.row(row), right.row(row)) for row in range(len(rows))])
-            linked = (shared > 0) & (100 * shared >= similarity.percent * (left.sizes + right.sizes - shared))
-            yield rows.select(["a", "b"]).filter(linked)
+def confirm_links(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compares the whole texts of each ``set``, by which the rows must be sorted.
+
+    Only a link from each document to the first that it is connected with leaves the task.
+    """
+    for rows in _whole_groups(row_chunks(batches), "set"):
+        ids, sets, roots = rows["id"].to_numpy(), similarity.shingles(rows["text"]), []
+        for start, end in pairwise([*np.flatnonzero(opens_run(rows["set"].to_numpy())), len(rows)]):
+            shared = _intersections(sets.values, sets.offsets[start : end + 1])
+            united = shared.diagonal() + shared.diagonal()[:, None] - shared
+            linked = (100 * shared >= similarity.percent * united) & (shared > 0)
+            roots.append(start + roots_of(end - start, *np.nonzero(linked)))
+        first = ids[np.concatenate(roots)]
+        yield pa.record_batch({"a": first[first != ids], "b": ids[first != ids]})
+
+
+def _intersections(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The exact sizes of the intersections of some sets, as a matrix. Shingles with the same holders count as one."""
+    sizes = np.diff(offsets)
+    if len(sizes) == 2:
+        shared = np.full((2, 2), shared_count(values[offsets[0] : offsets[1]], values[offsets[1] : offsets[2]]))
+    else:
+        order = np.argsort(values := values[offsets[0] : offsets[-1]])
+        holders, firsts = owners_of(offsets)[order], np.flatnonzero(opens_run(values[order]))
+        counts, signatures = np.diff(firsts, append=len(order)), np.add.reduceat(mix(holders), firsts)
+        _, kinds, weights = np.unique(signatures[counts > 1], return_index=True, return_counts=True)
+        firsts, counts, shared = firsts[counts > 1][kinds], counts[counts > 1][kinds], np.zeros((len(sizes),) * 2)
+        for run in runs_within(np.full(len(kinds), len(sizes))):
+            held = np.zeros((len(sizes), len(kinds[run])))
+            held[holders[ranges(firsts[run], counts[run])], np.repeat(np.arange(held.shape[1]), counts[run])] = 1
+            shared += (held * weights[run]) @ held.T
+    np.fill_diagonal(shared, sizes)
+    return shared
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Moves the ends of batches that are sorted by a key to the nearest earlier change of that key."""
+    waiting = []
+    for batch in filter(len, batches):
+        last = batch[key].index(batch[key][-1]).as_py()
+        if last or waiting and waiting[0][key][0] != batch[key][0]:
+            yield pa.concat_batches([*waiting, batch[:last]])
+            waiting = []
+        waiting.append(batch[last:])
+    if waiting:
+        yield pa.concat_batches(waiting)

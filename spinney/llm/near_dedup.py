@@ -2,7 +2,8 @@
 
 Each node of a tree selects a few minwise hashes at random, and its documents branch by their tokens under them.
 Similar documents keep meeting in some child, while others soon part. Small nodes are compared exhaustively, first
-by sketch and then on the full shingle sets. All trees are grown together, a level at a time.
+by sketch and then on the full shingle sets. Pairs never leave the task that compares them, so a family of
+similar documents adds rows only in proportion to its size. All trees are grown together, level by level.
 
 Copies would never part, so they are merged before they cost anything. Equal sets enter the trees once. Each
 document is also tried against the pivot that it meets in most nodes, which joins a group of near copies with one
@@ -18,13 +19,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinney.llm.components import connected_components
-from spinney.llm.minhash import PAIRS, SKETCHES, SKETCH_BYTES, Similarity, compare_tiles, confirm_pairs, sketch_texts
+from spinney.llm.minhash import (
+    LINKS,
+    SKETCH_BYTES,
+    SKETCHES,
+    SUSPECTS,
+    Similarity,
+    confirm_links,
+    find_suspects,
+    sketch_texts,
+)
 from spinney.llm.texts import column, text_of
+from spinney.operators.columns import literal_table
 from spinney.operators.joins import fits_broadcast, union_rows
 from spinney.storage import checkpoint
 
-# About as many members of tiles are compared by one call.
-_GROUP_MEMBERS = 8192
+# Pivots are tried at the first level, and again after this many in nodes that are still crowded.
+_PIVOT_INTERVAL = 5
 
 
 def find_near_duplicates(
@@ -79,37 +90,43 @@ def _measured(ids: DataFrame) -> DataFrame:
 
 
 class _ChosenPathJoin:
-    """Finds enough links to connect all that is connected. A member is a row of a document's ``id`` and a ``node``.
+    """Finds enough links to connect all that is connected.
 
+    A member is a row with a document's ``id``, its ``component`` as far as it is known, and a ``node``.
     Whatever is joined by node is checkpointed first, so that Spark is free to split a crowded node's partition.
     """
 
     def __init__(self, texts: DataFrame, sketched: DataFrame, similarity: Similarity):
         self.texts, self.sketched, self.similarity = texts, sketched, similarity
         self.sketches = sketched.select("id", "n_shingles", "sketch")
-        self.confirmed: list[DataFrame] = []
-        self.labels = sketched.selectExpr("id", "id AS component").limit(0)
+        self.confirmed = literal_table(texts.sparkSession, [], LINKS)
 
     def links(self) -> DataFrame:
-        members = self.sketched.select("id", F.explode("roots").alias("node"))
-        shared = checkpoint(members.groupBy("node").count().where("count > 1"), release_shuffles=True)
-        members, leaves = members.join(shared, "node", "left_semi"), []
+        members, leaves = self.sketched.selectExpr("id", "id AS component", "explode(roots) AS node"), []
         for depth in range(1, self.similarity.max_depth + 1):
-            if depth % 2:
-                members = checkpoint(members, release_shuffles=True)
-                if self._compare(self._with_pivots(self._labelled(members), depth)):
-                    self.labels = connected_components(union_rows(self.confirmed))
-            placed = _with_node_sizes(checkpoint(self._labelled(members)))
+            members = self._merged_with_pivots(members, depth) if depth % _PIVOT_INTERVAL == 1 else members
+            placed = _with_node_sizes(checkpoint(members))
             is_leaf = (F.col("outsiders") <= self.similarity.leaf_size) | F.lit(depth == self.similarity.max_depth)
             leaves.append(placed.where(is_leaf))
-            if not placed.where(~is_leaf).count():
+            if placed.where(~is_leaf).isEmpty():
                 break
             members = self._children(placed.where(~is_leaf))
-        self._compare(self._labelled(self._tiles(union_rows(leaves))))
-        return union_rows([self.labels.limit(0).toDF("a", "b"), *self.confirmed])
+        self._confirm(self._suspects(self._tiles(union_rows(leaves))))
+        return self.confirmed
 
-    def _labelled(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    def _merged_with_pivots(self, members: DataFrame, depth: int) -> DataFrame:
+        """Tries each document against one pivot. Gives the members of shared nodes, with their new components."""
+        pivot = (F.min_by(name, F.xxhash64("id", F.lit(depth))).alias(f"pivot_{name}") for name in ("id", "component"))
+        nodes = members.groupBy("node").agg(*pivot, F.count("*").alias("size")).where("size > 1")
+        met = checkpoint(members.join(checkpoint(nodes, release_shuffles=True), "node"), release_shuffles=True)
+
+        meetings = met.where("component != pivot_component").repartition("id").groupBy("id", "pivot_id").count()
+        # At the top, a linked pair meets about once in each tree. Further down, all members are alike.
+        promising = meetings.where(F.col("count") >= (self.similarity.trees() // 2 if depth == 1 else 1))
+        best = promising.groupBy("id").agg(F.max(F.struct("count", "pivot_id"))["pivot_id"].alias("a"))
+        self._confirm(best.selectExpr("sort_array(array(a, id)) AS ids").distinct())
+        labelled = met.select("id", "node").join(connected_components(self.confirmed), "id", "left")
+        return labelled.withColumn("component", F.coalesce("component", "id"))
 
     def _children(self, members: DataFrame) -> DataFrame:
         def draw(purpose: int, below: int) -> Column:
@@ -121,16 +138,7 @@ class _ChosenPathJoin:
             return F.when(is_selected, F.xxhash64("node", F.lit(number), token))
 
         children = F.array_compact(F.array(*map(child, range(math.ceil(self.similarity.branching)))))
-        return members.join(self.sketches, "id").select("id", F.explode(children).alias("node"))
-
-    def _with_pivots(self, members: DataFrame, depth: int) -> DataFrame:
-        """Tiles of two: each document, and the pivot of another component that it shares most nodes with."""
-        pivot = (F.min_by(name, F.xxhash64("id", F.lit(depth))).alias(f"pivot_{name}") for name in ("id", "component"))
-        met = members.join(checkpoint(members.groupBy("node").agg(*pivot)), "node")
-        meetings = met.where("component != pivot_component").groupBy("id", "pivot_id").count()
-        best = meetings.groupBy("id").agg(F.max(F.struct("count", "pivot_id"))["pivot_id"].alias("pivot_id"))
-        tiles = best.select(F.col("id").alias("tile"), F.explode(F.array("id", "pivot_id")).alias("id"))
-        return tiles.withColumn("component", F.col("id"))
+        return members.join(self.sketches, "id").select("id", "component", F.explode(children).alias("node"))
 
     def _tiles(self, leaves: DataFrame) -> DataFrame:
         """Cuts leaves into blocks of bounded size, outsiders apart, and pairs each block with those of outsiders."""
@@ -140,23 +148,23 @@ class _ChosenPathJoin:
         partners = F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
         tiles = F.transform(partners, lambda other: F.xxhash64("node", F.least(block, other), F.greatest(block, other)))
         is_small = F.col("outsiders") + F.col("insiders") <= 2 * size
-        return leaves.select("id", F.explode(F.when(is_small, F.array("node")).otherwise(tiles)).alias("tile"))
-
-    def _compare(self, tiles: DataFrame) -> bool:
-        """Confirms the links within each tile, and says whether there were any."""
-        similarity, tiles = self.similarity, checkpoint(tiles)
-        group = F.pmod(F.xxhash64("tile"), F.lit(tiles.count() // _GROUP_MEMBERS + 1))
-        groups = tiles.join(self.sketches, "id").groupBy(group)
-        likely = groups.applyInArrow(lambda members: compare_tiles(similarity, members), PAIRS)
-        pairs = checkpoint(likely.distinct(), release_shuffles=True)
-        if not pairs.count():
-            return False
-
-        needed = self.texts.join(_measured(pairs.select(F.explode(F.array("a", "b")).alias("id"))), "id", "left_semi")
-        with_texts = pairs.join(needed.toDF("b", "b_text"), "b").join(needed.toDF("a", "a_text"), "a")
-        links = checkpoint(with_texts.mapInArrow(partial(confirm_pairs, similarity), PAIRS), release_shuffles=True)
-        self.confirmed.append(links)
-        return links.count() > 0
+        tile = F.explode(F.when(is_small, F.array("node")).otherwise(tiles))
+        return leaves.select("id", "component", tile.alias("tile"))
+
+    def _suspects(self, tiles: DataFrame) -> DataFrame:
+        members = tiles.join(self.sketches, "id").repartition("tile").sortWithinPartitions("tile", "component")
+        return members.mapInArrow(partial(find_suspects, self.similarity), SUSPECTS).distinct()
+
+    def _confirm(self, suspects: DataFrame) -> None:
+        """Adds the links that the full shingle sets show within each set of ``ids``."""
+        members = suspects.select(F.xxhash64("ids").alias("set"), F.explode("ids").alias("id"))
+        members = checkpoint(members, release_shuffles=True)
+        if members.isEmpty():
+            return
+        needed = self.texts.join(_measured(checkpoint(members.select("id").distinct())), "id", "left_semi")
+        texts = members.join(needed, "id").repartition("set").sortWithinPartitions("set", "id")
+        links = texts.mapInArrow(partial(confirm_links, self.similarity), LINKS).distinct()
+        self.confirmed = self.confirmed.union(checkpoint(links, release_shuffles=True))
 
 
 def _with_node_sizes(members: DataFrame) -> DataFrame:

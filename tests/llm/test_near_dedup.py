@@ -38,26 +38,41 @@ def test_pairs_at_the_threshold_chains_and_odd_texts_match_brute_force(spark):
     assert ordered(find_near_duplicates(documents(spark, rows)).collect()) == brute_force(rows)
 
 
-def test_crowded_nodes_branch_and_are_finished_in_tiles(spark):
+def test_crowded_nodes_branch_and_are_finished_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_PIVOT_INTERVAL", 2)
     shared = [f"{text(60, 'passage')} {text(4 + seed % 30, seed)}" for seed in range(150)]
     rows = list(enumerate([*shared, *(f"{content} {text(20, content)}" for content in shared[::3])]))
-    found = find_near_duplicates(documents(spark, rows), Similarity(leaf_size=8, max_depth=3))
+    found = find_near_duplicates(documents(spark, rows), Similarity(leaf_size=8, max_depth=3, block_shingles=300))
     assert ordered(found.collect()) == brute_force(rows)
 
 
-def test_a_large_group_of_copies_takes_about_one_comparison_each(spark, monkeypatch):
-    pair_counts = []
+@pytest.fixture
+def texts_compared(monkeypatch):
+    """How many texts each step sends to be compared."""
+    counts = []
 
     def counting(rows, **options):
         kept = checkpoint(rows, **options)
-        pair_counts.extend([kept.count()] if kept.columns == ["a", "b"] else [])
+        counts.extend([kept.count()] if kept.columns == ["set", "id"] else [])
         return kept
 
     monkeypatch.setattr(near_dedup, "checkpoint", counting)
+    return counts
+
+
+def test_a_large_group_of_copies_takes_one_comparison_each(spark, texts_compared):
     original = text(150, "original")
     rows = list(enumerate([f"{original} {number}" for number in range(3_000)] + [original] * 3_000))
     assert {row.component_id for row in find_near_duplicates(documents(spark, rows)).collect()} == {0}
-    assert 0 < max(pair_counts) <= 3_001
+    assert 0 < sum(texts_compared) <= 2 * 3_001
+
+
+def test_a_large_family_just_below_the_threshold_is_not_expanded_into_pairs(spark, texts_compared):
+    family = [f"{text(104, 'shared')} {text(20, number)}" for number in range(800)]
+    rows = list(enumerate([*family, f"{family[7]} {text(30, 'more')}"]))
+    dropped = find_near_duplicates(documents(spark, rows)).where("NOT kept").collect()
+    assert [(row.doc_id, row.component_id) for row in dropped] == [(800, 7)]
+    assert sum(texts_compared) < 40 * len(rows)
 
 
 def test_a_higher_recall_or_depth_takes_more_trees():
