@@ -2,7 +2,7 @@
 
 Parser events cut a page into lines, one for each block; no tree is built. A line's ratio is its text outside
 links over its tags. The ratios are smoothed with a Gaussian and clustered into a dense and a sparse group, and the
-elements that hold the dense lines are the content regions. A region is kept whole, short paragraphs included.
+elements that hold the dense lines are the content regions. A region is kept whole, with its headline.
 Whatever the markup itself declares to be page furniture adds tags, but no text.
 """
 
@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -41,10 +42,10 @@ FURNITURE_WORDS = frozenset(
     "related replies reply share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 # A name with one of these, such as "has-sidebar", speaks of something other than its element.
-QUALIFIERS = frozenset("category has no tag with without".split())
+QUALIFIERS = frozenset("allowed category enabled free has layout no open tag with without".split())
 
-# The share of the dense text that a region must hold where the markup declares no article.
-REGION_SHARE = 0.75
+# The share of the dense text that makes an element the region: any one, and an article or one with a headline.
+REGION_SHARE, MARKED_REGION_SHARE = 0.75, 0.25
 _FEED_CHARS = 2**16
 
 
@@ -83,12 +84,14 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     ratios = np.array([line.own_chars / max(line.tags, 1) for line in lines])
     smoothed = gaussian_smooth(np.log1p(ratios), sigma)[filled]
     lines, is_dense = [lines[number] for number in filled], (smoothed >= two_means_threshold(smoothed)).tolist()
-    regions = _content_regions([line for line, dense in zip(lines, is_dense) if dense], page.parents)
-    return " ".join(
-        line.text
+    regions = _content_regions(lines, is_dense, page.parents)
+    kept = [
+        line.scope.container in regions and (not line.is_menu_item or dense and line.scope.article > 0)
         for line, dense in zip(lines, is_dense)
-        if line.scope.container in regions and (not line.is_menu_item or dense and line.scope.article)
-    )
+    ]
+    if True in kept and (first := kept.index(True)) and lines[first - 1].scope.prose == "h1":
+        kept[first - 1] = True
+    return " ".join(line.text for line in compress(lines, kept))
 
 
 def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -114,7 +117,7 @@ class _Scope(NamedTuple):
     container: int = 0
     article: int = 0
     in_main: bool = False
-    in_prose: bool = False
+    prose: str = ""
     in_link: bool = False
     furniture: str = ""
 
@@ -127,7 +130,7 @@ class _Line(NamedTuple):
 
     @property
     def is_menu_item(self) -> bool:
-        return 3 * self.own_chars < len(self.text) and not self.scope.in_prose
+        return 3 * self.own_chars < len(self.text) and not self.scope.prose
 
 
 def _without_surroundings(lines: list[_Line]) -> list[_Line]:
@@ -139,20 +142,24 @@ def _without_surroundings(lines: list[_Line]) -> list[_Line]:
     return lines
 
 
-def _content_regions(dense: list[_Line], parents: list[int]) -> set[int]:
-    """The articles with a dense line, or else the innermost container of most dense text, with all inside them."""
-    held = [0] * len(parents)
+def _content_regions(lines: list[_Line], is_dense: list[bool], parents: list[int]) -> set[int]:
+    """The articles with a dense line, or else the innermost container of enough dense text, with all inside them."""
+    dense, held = list(compress(lines, is_dense)), [0] * len(parents)
+    headed = {line.scope.container for line in lines if line.scope.prose == "h1"}
     for line in dense:
         held[line.scope.container] += len(line.text)
     for container in range(len(parents) - 1, 0, -1):
         held[parents[container]] += held[container]
+        if container in headed:
+            headed.add(parents[container])
 
     regions = {line.scope.article for line in dense} - {0}
-    if sum(held[article] for article in regions) < (1 - REGION_SHARE) * held[0]:
-        region = max(container for container, chars in enumerate(held) if chars >= REGION_SHARE * held[0])
+    if sum(held[article] for article in regions) < MARKED_REGION_SHARE * held[0]:
+        shares = (MARKED_REGION_SHARE if container in headed else REGION_SHARE for container in range(len(held)))
+        region = max(container for container, share in enumerate(shares) if held[container] >= share * held[0])
         # A container around one bare line is itself a paragraph, and its neighbours belong with it.
-        own = [line for line in dense if line.scope.container == region]
-        is_paragraph = len(own) == 1 and len(own[0].text) == held[region] and not own[0].scope.in_prose
+        own = [line for line in lines if line.scope.container == region]
+        is_paragraph = len(own) == 1 and len(own[0].text) == held[region] and not own[0].scope.prose
         regions = {parents[region] if is_paragraph else region}
     for container, parent in enumerate(parents):
         if parent in regions:
@@ -166,7 +173,7 @@ class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[_Line] = []
-        self.parents = [0]
+        self.parents, self._has_text = [0], False
         self._scopes, self._open = [_Scope()], Counter()
         self._parts, self._link_chars, self._tags, self._line_scope = [], 0, 0, _Scope()
 
@@ -194,7 +201,7 @@ class _LineReader(HTMLParser):
         scope = self._scopes[-1]
         if not scope.furniture and (self._parts or not data.isspace()):
             if not self._parts:
-                self._line_scope = scope
+                self._line_scope, self._has_text = scope, True
             self._parts.append(data)
             self._link_chars += len(data.strip()) if scope.in_link else 0
 
@@ -207,19 +214,19 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def _scope_of(self, tag: str, attributes: dict[str, str | None]) -> _Scope:
-        _, container, article, in_main, in_prose, in_link, furniture = self._scopes[-1]
+        _, container, article, in_main, prose, in_link, furniture = self._scopes[-1]
         is_main = tag == "main" or attributes.get("role") == "main"
         if tag in CONTAINER_TAGS:
             self.parents.append(container)
             container = len(self.parents) - 1
         # Some sites wrap their whole page in a form, or in an element that is named after its sidebar.
-        if is_main or tag == "article" and furniture == "form":
+        if is_main or tag == "article" and furniture in ("form", "div") and not self._has_text:
             furniture = ""
         if tag in FURNITURE_TAGS or not is_main and tag not in ("html", "body") and _is_furniture(attributes):
             furniture = furniture if furniture and tag == "form" else tag
         article = article or container * (tag == "article")
-        in_prose, in_link = in_prose or tag in PROSE_TAGS, in_link or tag == "a" and "href" in attributes
-        return _Scope(tag, container, article, in_main or is_main, in_prose, in_link, furniture)
+        prose, in_link = tag if tag in PROSE_TAGS else prose, in_link or tag == "a" and "href" in attributes
+        return _Scope(tag, container, article, in_main or is_main, prose, in_link, furniture)
 
     def _close(self, tag: str) -> None:
         """Closes the innermost open ``tag`` and whatever was left open inside it."""

@@ -20,6 +20,9 @@ LAYOUTS = {
     "declared": f"<header>Site</header><nav>{MENU}</nav><article>{STORY}</article><aside>{ASIDE}</aside>",
     "named": f"<div class='page has-sidebar'><div>{STORY}</div><div id='readerComments'>{ASIDE * 9}</div></div>",
     "unnamed": f"<div>{MENU}</div><div>We use cookies.</div><div>{STORY}</div><div>{MENU}<p>Since 1999</p></div>",
+    "unnamed comments": f"<div>{STORY}</div><div>{f'<div><a href=/>Ann</a>{ASIDE}</div>' * 4}</div>",
+    "headline apart": f"<div>{MENU}</div><div>{STORY.replace('</h1>', '</h1><div>')}</div></div><div>Legal</div>",
+    "wrapped": f"<div class='sidebar-left'><article class='comments-open'>{STORY}</article><div>{ASIDE}</div></div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td><b>Buy</b> <i>now</i></table>",
     "bare": f"<title>Site</title>{MENU}{STORY}{MENU}",
     "divs": f"<div>{MENU}</div><div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div><div>{MENU}Legal</div>",
