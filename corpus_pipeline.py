@@ -16,7 +16,7 @@ from spinney.llm.pii import mask_personal_data
 from spinney.llm.queries import corpus_table
 from spinney.llm.repetition import drop_repetitive
 from spinney.llm.segmentation import encode_pieces
-from spinney.sources.output import Output
+from spinney.storage import fresh_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +62,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Applies the stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage.
 
-    The results go to subfolders of ``output_dir``, or else of a new folder in the cluster's shared one.
+    The results go to new subfolders of ``output_dir``, or else of a new folder in the cluster's shared one.
     """
-    output, docs = Output(spark, output_dir, "corpus-pipeline"), corpus_table(spark, sf_dir)
+    folder, docs = output_dir or fresh_folder(spark, "corpus-pipeline"), corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = output.table(name, stage(spark, docs, sf_dir))
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
