@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructType, TimestampNTZType, TimestampType
 
 from spinney.formula import Formula
+from spinney.functions.labels import checked_label
 from spinney.operators.columns import nan_to_null, require_columns
 from spinney.operators.joins import attach_columns
 from spinney.schemas import CSV_LINES, LOANS, TABLES
@@ -77,10 +78,10 @@ def load_labelled(features: DataFrame, targets: DataFrame, formula: Formula) ->
     if texts := formula.nominal(features):
         raise TypeError(f"features must be numeric: {', '.join(texts)}")
     label = F.col(formula.label)
-    checked = F.when(~label.isin(0, 1), F.raise_error(F.format_string("a label must be 0 or 1, not %s", label)))
+    checked = F.expr(checked_label(formula.label)).cast(targets.schema[formula.label].dataType)
     sides = attach_columns(
         nan_to_null(features).withColumn("_has_features", F.lit(True)),
-        targets.select(formula.id, checked.otherwise(label).alias(formula.label), F.lit(True).alias("_has_target")),
+        targets.select(formula.id, checked.alias(formula.label), F.lit(True).alias("_has_target")),
         formula.id,
     )
     status = (

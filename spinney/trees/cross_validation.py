@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spinney.formula import Formula
 from spinney.operators.columns import literal_table, quoted
-from spinney.trees.exact import ExactTree, grow_exact_trees, packed_rows
+from spinney.trees.exact import grow_exact_trees, packed_rows
 from spinney.trees.pruning import weakest_links
 from spinney.trees.spec import TreeSpec
 
