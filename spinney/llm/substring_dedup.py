@@ -59,11 +59,9 @@ MIN_ANCHOR_WORDS = 8
 # The bytes of text for each bucket of hashes that one task matches at a time.
 BUCKET_BYTES = 4 * 2**20
 _CHUNK_BYTES = 4 * 2**20
-_DOCUMENT = ["doc", "version"]
-_BUCKETED = """
-    bucket int, settled boolean, key array<long>, check array<int>, doc array<long>, version array<int>,
-    start array<int>
-"""
+_DOCUMENT, _PLACE = ["doc", "version"], ["doc", "version", "start"]
+_PLACES = "doc array<long>, version array<int>, start array<int>"
+_BUCKETED = f"bucket int, settled boolean, key array<long>, check array<int>, {_PLACES}"
 _STARTS = "doc long, version int, starts array<int>"
 _RESULT = "n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string"
 
@@ -93,9 +91,9 @@ def remove_repeated_passages(
     search = _Search(window, max(buckets, docs.sparkSession.sparkContext.defaultParallelism))
 
     anchors = texts.mapInArrow(search.anchors, _BUCKETED)
-    recurring = checkpoint(_match(anchors, with_earliest=True), release_shuffles=True)
+    recurring = checkpoint(_match(anchors, search.buckets, with_earliest=True), release_shuffles=True)
     windows = texts.join(recurring, _DOCUMENT).mapInArrow(search.windows, _BUCKETED)
-    repeats = _match(windows, with_earliest=False)
+    repeats = _match(windows, search.buckets, with_earliest=False)
     result = texts.join(repeats, _DOCUMENT, "left").mapInArrow(search.cut, f"id long, {_RESULT}")
     return result.withColumnRenamed("id", id_column)
 
@@ -126,7 +124,7 @@ def _is_alone(opens: np.ndarray) -> np.ndarray:
     return opens & np.roll(opens, -1)
 
 
-def _match(bucketed: DataFrame, with_earliest: bool) -> DataFrame:
+def _match(bucketed: DataFrame, buckets: int, with_earliest: bool) -> DataFrame:
     """For each document, the ``starts`` of its sequences that recur, or only of those that occurred before."""
 
     def match(bucket: pa.Table) -> pa.Table:
@@ -134,15 +132,22 @@ def _match(bucketed: DataFrame, with_earliest: bool) -> DataFrame:
         copies = _Copies(*(flat_values(unsettled[name]) for name in _Copies._fields))
         recurring, later = copies.recurrences()
         found = copies.take(recurring if with_earliest else later)
-        places = [np.r_[getattr(found, name), flat_values(settled[name])] for name in (*_DOCUMENT, "start")]
-        order = np.lexsort(places[::-1])
-        doc, version, start = (values[order] for values in places)
+        places = _in_order(*(np.r_[getattr(found, name), flat_values(settled[name])] for name in _PLACE))
+        return pa.table(nest("bucket", mix(places[0] ^ places[1]) % buckets, {}, **dict(zip(_PLACE, places))))
+
+    def by_document(bucket: pa.Table) -> pa.Table:
+        doc, version, start = _in_order(*(flat_values(bucket[name]) for name in _PLACE))
         firsts = np.flatnonzero(opens_run(doc, version))
         starts = list_column(np.r_[firsts, len(start)], start)
         return pa.table({"doc": doc[firsts], "version": version[firsts], "starts": starts})
 
-    found = bucketed.groupBy("bucket").applyInArrow(match, _STARTS)
-    return found.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    found = bucketed.groupBy("bucket").applyInArrow(match, f"bucket int, {_PLACES}")
+    return found.groupBy("bucket").applyInArrow(by_document, _STARTS)
+
+
+def _in_order(doc: np.ndarray, version: np.ndarray, start: np.ndarray) -> list[np.ndarray]:
+    order = np.lexsort((version, doc))
+    return [doc[order], version[order], start[order]]
 
 
 @dataclass(frozen=True)
@@ -214,7 +219,7 @@ class _Search:
         earliest = copies.take(np.delete(np.arange(len(key)), later))
         yield nest("bucket", earliest.key % self.buckets, {"settled": False}, **earliest._asdict())
         settled = copies.take(recurring if with_earliest else later)
-        settled.key[:] = settled.check[:] = 0
+        settled.key[:] = settled.check[:] = 0  # They are not read again, and zeros take next to no room.
         yield nest("bucket", mix(settled.doc ^ settled.version) % self.buckets, {"settled": True}, **settled._asdict())
 
 
