@@ -59,19 +59,19 @@ def prune(nodes: DataFrame, complexity: float) -> DataFrame:
     return keep_splits(nodes, paying_splits(nodes, complexity))
 
 
-def complexity_table(nodes: DataFrame, layer_depth: int = LAYER_DEPTH) -> DataFrame:
-    """Each tree's nested pruned subtrees, with ``cp``, the least complexity that gives one, down to 0.
+def complexity_table(nodes: DataFrame, lowest: float = 0.0, layer_depth: int = LAYER_DEPTH) -> DataFrame:
+    """Each tree's nested pruned subtrees, with ``cp``, the least complexity from ``lowest`` up that gives one.
 
     The weakest links are found per subtree, from the deepest layer up. A subtree hands on one row for each
     distinct worth of its links, so no group holds more of a large tree than its own layer and those sums.
     """
-    splits = checkpoint(_savings(nodes, 0).selectExpr(*NODE_KEY, "saved", "bigint(NULL) AS splits"))
+    splits = checkpoint(_savings(nodes, lowest).selectExpr(*NODE_KEY, "saved", "bigint(NULL) AS splits"))
     branches, roots = splits.limit(0), _root_errors(nodes)
     for top in reversed(range(0, MAX_DEPTH, layer_depth)):
         layer = splits.where(depth().between(top, top + layer_depth - 1)).union(branches)
         subtrees = layer.groupBy("tree_id", F.expr(f"shiftright(node, length(bin(node)) - {top + 1})"))
         branches = subtrees.applyInArrow(_links_of_subtree, "tree_id long, node long, saved long, splits long")
-    worth = F.expr("coalesce(saved / (double(splits) * root_errors), 0D)")
+    worth = F.expr(f"greatest(saved / (double(splits) * root_errors), {lowest}D)")
     steps = (
         branches.join(roots, "tree_id")
         .unionByName(roots, allowMissingColumns=True)
