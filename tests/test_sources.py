@@ -1,5 +1,6 @@
 import csv
 import random
+import re
 from datetime import UTC, datetime
 
 import pandas as pd
@@ -18,7 +19,7 @@ from spinney.sources.csv_lines import CsvLayout, parse_lines
 from spinney.sources.merge_table import MergeTable
 from spinney.sources.output import Output
 from spinney.sources.tables import conform, load_labelled
-from tests.helpers import assert_same_rows, collected, copy_tables, frame
+from tests.helpers import assert_same_rows, collected, copy_tables, frame, records
 
 
 def awkward_rows(n):
@@ -115,6 +116,22 @@ def test_an_inferred_load_by_hand(spark, tiny_dir, tmp_path):
     assert sorted(quarantine.collect()) == [(3, "malformed"), (4, "wrong_width")]
 
 
+def test_an_inferred_load_of_the_delivered_plays_agrees_with_the_csv_module(spark, small_dir):
+    lines = sorted(records(small_dir, "play_csv"), key=lambda line: (line["file_name"], line["line_no"]))
+    header = min((line["record_id"], line["line"]) for line in lines if line["line_no"] == 1)[1]
+    field = r'(?:"(?:[^"]|"")*"|[^",]*)'
+    expected = [
+        (line["record_id"], [None if text in ("", *NULL_TOKENS) else text for text in next(csv.reader([line["line"]]))])
+        for line in lines
+        if line["line_no"] > 1 and line["line"] != header and re.fullmatch(f"{field}(?:,{field}){{12}}", line["line"])
+    ]
+    loaded = ingest.csv_inferred_load(spark, small_dir).where("source = 'play_csv'").sort("row_no").collect()
+    assert loaded[-1].column_types == ["string"] * 12 + ["boolean"] and loaded[-1].row_no == len(expected)
+    assert [(row.record_id, row.texts, *row.booleans) for row in loaded] == [
+        (record_id, texts, label and label.lower() == "true") for record_id, (*texts, label) in expected
+    ]
+
+
 def test_files_without_an_id_are_numbered_in_file_order(spark, tmp_path):
     (tmp_path / "b.csv").write_text("x\n" + "".join(f"{value}\n" for value in range(3, 3_000)))
     (tmp_path / "a.csv").write_text("x\n1\n2\n")
