@@ -13,7 +13,6 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import cache, lru_cache, partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -162,14 +161,16 @@ class LanguageModel:
         mapped = cache(Shard.open)
 
         def fetch(table: Table, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
-            order, distinct, offsets = group_order(shards)
-            found = [
-                mapped(self.layout.location(table, shard)).look_up(keys[order[start:end]])
-                for shard, (start, end) in zip(distinct.tolist(), pairwise(offsets.tolist()))
-            ]
+            # Single words recur so often that each is looked up once.
+            codes = pa.array(keys).dictionary_encode().indices.to_numpy() if table.width == 1 else np.arange(len(keys))
+            asked = np.empty(codes.max() + 1, np.intp)
+            asked[codes] = np.arange(len(keys))
+            order, distinct, offsets = group_order(shards.take(asked))
+            probes = np.split(keys.take(asked.take(order)), offsets[1:-1])
+            found = [mapped(self.layout.location(table, shard)).look_up(own) for shard, own in zip(distinct, probes)]
             place = np.empty_like(order)
             place[order] = np.arange(len(order))
-            return np.concatenate(found).take(place, axis=0)
+            return np.concatenate(found).take(place.take(codes), axis=0)
 
         return map(partial(self._scores, fetch), chunks)
 

@@ -45,8 +45,8 @@ def count_ngrams(texts: DataFrame, layout: Layout) -> None:
 def _longest_ngrams(texts: DataFrame, layout: Layout, part: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_chunks(batches, layout.parts * _CHUNK_BYTES):
-            lines = (ngrams_of(chunk["text"], layout.order)[0] for chunk in row_chunks([rows]))
-            ngrams = np.concatenate([found.compress(layout.part_of(found) == part, axis=0) for found in lines])
+            found = (ngrams_of(chunk["text"], layout.order, part, layout.parts) for chunk in row_chunks([rows]))
+            ngrams = np.concatenate([lines for lines, _ in found])
             _, firsts, counts = _add_up(keys_of(ngrams), np.ones((len(ngrams), 1), np.int64))
             yield _to_shards(layout, False, ngrams.take(firsts, axis=0), counts)
 

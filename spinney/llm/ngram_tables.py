@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from spinney.arrays import list_column, mix, odd_multipliers, offsets_of, ranges, struct_column
+from spinney.arrays import list_column, mix, odd_multipliers, offsets_of, struct_column
 from spinney.llm.files import is_mounted, locate, new_file, open_file
 from spinney.llm.words import Words
 
@@ -16,22 +16,29 @@ from spinney.llm.words import Words
 START, END = 0, 1
 
 
-def ngrams_of(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """A line of word hashes for each token, ending in that token, and the offsets of the texts' lines.
+def ngrams_of(texts: pa.Array, order: int, part: int = 0, parts: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """A line of word hashes for each token of a part, ending in that token, and the offsets of the texts' lines.
 
-    The tokens are the words, with A to Z in lower case, and one end mark.
+    The tokens are the words, with A to Z in lower case, and one end mark. The word before a token sets its part.
     """
     words = Words.of(pc.ascii_lower(texts))
     padded = offsets_of(words.counts + order)
-    stream = np.full(padded[-1], START, np.uint64)
-    stream[ranges(padded[:-1] + order - 1, words.counts)] = words.hashes()
-    stream[padded[1:] - 1] = END
-    firsts = ranges(padded[:-1], words.counts + 1)
-    return np.column_stack([stream[step:][firsts] for step in range(order)]), offsets_of(words.counts + 1)
+    marks = np.tile(np.array([START] * (order - 1) + [END], np.uint64), len(texts))
+    places = np.column_stack([*[words.offsets[:-1]] * (order - 1), words.offsets[1:]]).ravel()
+    stream = np.insert(words.hashes(), places, marks)
+    is_first = _modulo(stream[order - 2 :], parts) == part
+    is_first[np.minimum(padded[1:, None] - np.arange(1, order), len(is_first) - 1)] = False
+    firsts = np.flatnonzero(is_first)
+    return np.column_stack([stream[step:].take(firsts) for step in range(order)]), firsts.searchsorted(padded)
 
 
 def keys_of(ngrams: np.ndarray) -> np.ndarray:
-    return mix(ngrams @ odd_multipliers(ngrams.shape[1], seed=0))
+    return mix(sum(words * factor for words, factor in zip(ngrams.T, odd_multipliers(ngrams.shape[1], seed=0))))
+
+
+def _modulo(hashes: np.ndarray, divisor: int) -> np.ndarray:
+    """NumPy divides by one number several times faster than it takes the remainder."""
+    return hashes - hashes // divisor * divisor
 
 
 class Table(NamedTuple):
@@ -66,14 +73,12 @@ class Layout(NamedTuple):
     def shard_count(self, table: Table) -> int:
         return self.shards * (self.parts if table.width > 1 else 1)
 
-    def part_of(self, ngrams: np.ndarray) -> np.ndarray:
-        return ngrams[:, -2] % self.parts
-
     def address(self, table: Table, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The shard and the key under which a table holds what it knows of each n-gram of the full order."""
         end = self.order - table.is_context
         keys = keys_of(ngrams[:, end - table.width : end])
-        return keys % self.shards + (self.part_of(ngrams) * self.shards if table.width > 1 else 0), keys
+        part = _modulo(ngrams[:, -2], self.parts) if table.width > 1 else 0
+        return part * self.shards + _modulo(keys, self.shards), keys
 
     def location(self, table: Table, shard: int) -> str:
         return f"{self.folder}/{'contexts' if table.is_context else 'ngrams'}-{table.width}/{shard}.arrow"
