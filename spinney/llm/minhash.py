@@ -1,4 +1,4 @@
-"""The settings of a similarity join, and what its tasks compute: sketches, their comparison, exact similarity."""
+"""The settings of a similarity join, and what its tasks compute: sketches, branches, suspects and exact links."""
 
 from __future__ import annotations
 
@@ -20,10 +20,12 @@ from spinney.llm.words import ShingleSets, shared_count
 # A sketch has the low byte of this many minwise hashes.
 SKETCH_BYTES = 256
 SKETCHES = "id long, n_shingles long, fingerprint binary, roots array<long>, sketch binary"
+MEMBERS = "id long, component long, node long"
 SUSPECTS, LINKS = "ids array<long>", "a long, b long"
 # The share of the permitted misses that the comparison of sketches may cause; the trees have the rest.
 _FILTER_SHARE = 0.01
-_PAIRS_AT_ONCE, _MEMBERS_AT_ONCE = 2**14, 2**11
+# How many members are read and pairs of sketches compared at a time, and how many likely pairs are held.
+_MEMBERS_AT_ONCE, _PAIRS_AT_ONCE, _PAIRS_HELD = 2**11, 2**14, 2**20
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,8 @@ class Similarity:
         recall: The chance to find a pair right at the threshold, even in nodes that branch to ``max_depth``.
             It sets the number of trees. More similar pairs, and pairs in shallow nodes, are found more surely.
         leaf_size: A node branches while more documents than this lie outside its largest known component.
+        max_depth: Nodes at this depth are compared exhaustively however large they are.
+        task_members: A node with at most this many such documents is finished inside tasks.
         block_shingles: A task compares at most two blocks of texts at a time, each of this size besides its last.
     """
 
@@ -42,13 +46,14 @@ class Similarity:
     recall: float = 0.9999
     leaf_size: int = 1024
     max_depth: int = 8
+    task_members: int = 2**14
     block_shingles: int = 2**19
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not (0 < self.percent <= 100 and 0 < self.recall < 1):
             raise ValueError("percent must be from 1 to 100, and recall between 0 and 1")
-        if min(self.shingle_words, self.leaf_size, self.max_depth, self.block_shingles) < 1:
+        if min(self.shingle_words, self.leaf_size, self.max_depth, self.task_members, self.block_shingles) < 1:
             raise ValueError("all sizes must be positive")
 
     @property
@@ -104,48 +109,93 @@ def _minima(sets: ShingleSets, multipliers: np.ndarray) -> np.ndarray:
     return minima
 
 
+def branch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Moves members, with their sketches, from their ``node`` to its children."""
+    for members in batches:
+        rows, node = _children(similarity, _sketch_matrix(members), np.arange(len(members)), members["node"].to_numpy())
+        yield members.select(["id", "component"]).take(rows).append_column("node", pa.array(node))
+
+
+def _children(
+    similarity: Similarity, sketches: np.ndarray, member: np.ndarray, node: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A node's name selects its minwise hashes. Under each, a member goes to the child for its token."""
+    luck, members, nodes = mix(node), [], []
+    for number in range(math.ceil(similarity.branching)):
+        selects = np.flatnonzero(number + luck / 2**64 < similarity.branching)
+        choice = mix(luck[selects] + number)
+        members.append(member[selects])
+        nodes.append(mix(choice + sketches[member[selects], choice % SKETCH_BYTES]).view(np.int64))
+    return np.concatenate(members), np.concatenate(nodes)
+
+
+def _sketch_matrix(members: pa.RecordBatch) -> np.ndarray:
+    return bytes_of(members["sketch"])[0].reshape(-1, SKETCH_BYTES)
+
+
 def find_suspects(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sets of ``ids`` that hold every pair of a tile's members that sizes and sketches cannot rule out.
+    """Grows the trees on from each ``tile``, by which the members must be sorted, and compares the leaves.
 
-    Such pairs join members into clusters. One whose texts are too long for a task is cut into blocks, and gives a
-    set for any two blocks that a pair joins. The members must be sorted by ``tile`` and ``component``.
+    Gives sets of ``ids`` that hold every pair of a leaf that components, sizes and sketches cannot rule out.
     """
     pieces = (batch[at : at + _MEMBERS_AT_ONCE] for batch in batches for at in range(0, len(batch), _MEMBERS_AT_ONCE))
     least = similarity.least_agreement()
     for members in _whole_groups(pieces, "tile"):
-        ids, sizes = members["id"].to_numpy(), members["n_shingles"].to_numpy()
-        pairs = _likely_pairs(members, similarity.percent, least)
-        cluster = roots_of(len(ids), *pairs)
-        order, block = np.lexsort((ids, cluster)), np.empty(len(ids), np.int64)
-        before = sizes[order].cumsum() - sizes[order]
-        within = before - np.maximum.accumulate(before * opens_run(cluster[order]))
-        block[order] = opens_run(cluster[order], within // similarity.block_shingles).cumsum()
-
-        # Within a block it is enough to know who has a partner at all.
-        partnered = np.flatnonzero(np.bincount(cluster)[cluster] > 1)
-        pairs = np.hstack([[partnered, partnered], pairs[:, block[pairs[0]] != block[pairs[1]]]])
-        sets = np.tile(block[pairs].min(axis=0) * (len(ids) + 1) + block[pairs].max(axis=0), 2)
-        found = pa.table({"set": sets, "id": ids[pairs].ravel()}).group_by(["set", "id"], use_threads=False)
-        found = found.aggregate([]).sort_by([("set", "ascending"), ("id", "ascending")])
-        offsets = np.r_[np.flatnonzero(opens_run(found["set"].to_numpy())), len(found)]
-        yield pa.record_batch({"ids": list_column(offsets, found["id"].to_numpy())})
-
-
-def _likely_pairs(members: pa.RecordBatch, percent: int, least: int) -> np.ndarray:
-    sizes, tile, component = (members[name].to_numpy() for name in ("n_shingles", "tile", "component"))
-    sketches = bytes_of(members["sketch"])[0].reshape(-1, SKETCH_BYTES)
-    first_partner = _run_ends(opens_run(tile, component))
-    partners = _run_ends(opens_run(tile)) - first_partner
-
-    found = []
-    for run in runs_within(partners, _PAIRS_AT_ONCE):
-        own = np.repeat(np.arange(run.start, run.stop), partners[run])
-        pairs = np.array([own, ranges(first_partner[run], partners[run])])
-        a, b = sizes.take(pairs)
-        pairs = pairs.compress(100 * np.minimum(a, b) >= percent * np.maximum(a, b), axis=1)
-        equal = np.equal(*sketches.take(pairs, axis=0))
-        found.append(pairs.compress(np.bitwise_count(equal.view(np.uint64)).sum(axis=1) >= least, axis=1))
-    return np.hstack(found)
+        ids, sizes, sketches = members["id"].to_numpy(), members["n_shingles"].to_numpy(), _sketch_matrix(members)
+        for member, first_partner, partners in _levels(similarity, members, sketches):
+            likely, waiting = [], 0
+            for run in runs_within(partners, _PAIRS_AT_ONCE):
+                own = np.arange(run.start, run.stop).repeat(partners[run])
+                pairs = np.array([own, ranges(first_partner[run], partners[run])], np.int32)
+                a, b = sizes.take(member.take(pairs))
+                pairs = pairs.compress(100 * np.minimum(a, b) >= similarity.percent * np.maximum(a, b), axis=1)
+                equal = np.equal(*sketches.take(member.take(pairs), axis=0))
+                likely.append(pairs.compress(np.bitwise_count(equal.view(np.uint64)).sum(axis=1) >= least, axis=1))
+                if (waiting := waiting + likely[-1].shape[1]) > _PAIRS_HELD or run.stop == len(member):
+                    yield _as_sets(similarity, ids[member], sizes[member], np.hstack(likely))
+                    likely, waiting = [], 0
+
+
+def _levels(
+    similarity: Similarity, members: pa.RecordBatch, sketches: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each level's members by node and component, with the first place and the number of their partners.
+
+    A member's partners are the later members of other components in its node, if that is a leaf.
+    """
+    component, depth, node = (members[name].to_numpy() for name in ("component", "depth", "tile"))
+    member = np.arange(len(members))
+    while len(member):
+        order = np.lexsort((component[member], node))
+        member, node = member[order], node[order]
+        opens, first_partner = opens_run(node), _run_ends(opens_run(node, component[member]))
+        firsts = np.flatnonzero(opens)
+        node_sizes = np.diff(firsts, append=len(member))
+        outsiders = node_sizes - np.maximum.reduceat(first_partner - np.arange(len(member)), firsts)
+        is_crowded = (outsiders > similarity.leaf_size).repeat(node_sizes) & (depth[member] < similarity.max_depth)
+        yield member, first_partner, np.where(is_crowded, 0, _run_ends(opens) - first_partner)
+        member, node = _children(similarity, sketches, member[is_crowded], node[is_crowded])
+        depth = depth + 1
+
+
+def _as_sets(similarity: Similarity, ids: np.ndarray, sizes: np.ndarray, pairs: np.ndarray) -> pa.RecordBatch:
+    """The clusters that pairs form. A large one is cut into blocks, and gives a set for any two that a pair joins."""
+    cluster = roots_of(len(ids), *pairs)
+    order, block = np.lexsort((ids, cluster)), np.empty(len(ids), np.int64)
+    weights = np.maximum(sizes[order], similarity.block_shingles // similarity.leaf_size)
+    before = weights.cumsum() - weights
+    within = before - np.maximum.accumulate(before * opens_run(cluster[order]))
+    within[np.bincount(cluster[order], weights)[cluster[order]] <= 2 * similarity.block_shingles] = 0
+    block[order] = opens_run(cluster[order], within // similarity.block_shingles).cumsum()
+
+    # Within a block it is enough to know who has a partner at all.
+    partnered = np.flatnonzero(np.bincount(cluster)[cluster] > 1)
+    pairs = np.hstack([[partnered, partnered], pairs[:, block[pairs[0]] != block[pairs[1]]]])
+    sets = np.tile(block[pairs].min(axis=0) * (len(ids) + 1) + block[pairs].max(axis=0), 2)
+    found = pa.table({"set": sets, "id": ids[pairs].ravel()}).group_by(["set", "id"], use_threads=False)
+    found = found.aggregate([]).sort_by([("set", "ascending"), ("id", "ascending")])
+    offsets = np.r_[np.flatnonzero(opens_run(found["set"].to_numpy())), len(found)]
+    return pa.record_batch({"ids": list_column(offsets, found["id"].to_numpy())})
 
 
 def _run_ends(opens: np.ndarray) -> np.ndarray:

@@ -3,7 +3,8 @@
 Each node of a tree selects a few minwise hashes at random, and its documents branch by their tokens under them.
 Similar documents keep meeting in some child, while others soon part. Small nodes are compared exhaustively, first
 by sketch and then on the full shingle sets. Pairs never leave the task that compares them, so a family of
-similar documents adds rows only in proportion to its size. All trees are grown together, level by level.
+similar documents adds rows only in proportion to its size. All trees are grown together: by a shuffle per level
+while a node is too large for a task, and inside that task from then on.
 
 Copies would never part, so they are merged before they cost anything. Equal sets enter the trees once. Each
 document is also tried against the pivot that it meets in most nodes, which joins a group of near copies with one
@@ -12,19 +13,19 @@ comparison per member. Documents of one known component are not compared again.
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinney.llm.components import connected_components
 from spinney.llm.minhash import (
     LINKS,
-    SKETCH_BYTES,
+    MEMBERS,
     SKETCHES,
     SUSPECTS,
     Similarity,
+    branch,
     confirm_links,
     find_suspects,
     sketch_texts,
@@ -102,16 +103,17 @@ class _ChosenPathJoin:
         self.confirmed = literal_table(texts.sparkSession, [], LINKS)
 
     def links(self) -> DataFrame:
-        members, leaves = self.sketched.selectExpr("id", "id AS component", "explode(roots) AS node"), []
-        for depth in range(1, self.similarity.max_depth + 1):
+        similarity, handed_over = self.similarity, []
+        members = self.sketched.selectExpr("id", "id AS component", "explode(roots) AS node")
+        for depth in range(1, similarity.max_depth + 1):
             members = self._merged_with_pivots(members, depth) if depth % _PIVOT_INTERVAL == 1 else members
-            placed = _with_node_sizes(checkpoint(members))
-            is_leaf = (F.col("outsiders") <= self.similarity.leaf_size) | F.lit(depth == self.similarity.max_depth)
-            leaves.append(placed.where(is_leaf))
-            if placed.where(~is_leaf).isEmpty():
+            placed = _with_node_sizes(checkpoint(members)).withColumn("depth", F.lit(depth))
+            is_crowded = (F.col("outsiders") > similarity.task_members) & (F.col("depth") < similarity.max_depth)
+            handed_over.append(placed.where(~is_crowded))
+            if (crowded := placed.where(is_crowded)).isEmpty():
                 break
-            members = self._children(placed.where(~is_leaf))
-        self._confirm(self._suspects(self._tiles(union_rows(leaves))))
+            members = crowded.join(self.sketches, "id").mapInArrow(partial(branch, similarity), MEMBERS)
+        self._confirm(self._suspects(self._tiles(union_rows(handed_over))))
         return self.confirmed
 
     def _merged_with_pivots(self, members: DataFrame, depth: int) -> DataFrame:
@@ -128,31 +130,19 @@ class _ChosenPathJoin:
         labelled = met.select("id", "node").join(connected_components(self.confirmed), "id", "left")
         return labelled.withColumn("component", F.coalesce("component", "id"))
 
-    def _children(self, members: DataFrame) -> DataFrame:
-        def draw(purpose: int, below: int) -> Column:
-            return F.pmod(F.xxhash64("node", F.lit(purpose)), F.lit(below)).cast("int")
-
-        def child(number: int) -> Column:
-            token = F.col("sketch").substr(draw(number, SKETCH_BYTES) + 1, F.lit(1))
-            is_selected = number + draw(-1, 2**20) / 2**20 < self.similarity.branching
-            return F.when(is_selected, F.xxhash64("node", F.lit(number), token))
-
-        children = F.array_compact(F.array(*map(child, range(math.ceil(self.similarity.branching)))))
-        return members.join(self.sketches, "id").select("id", "component", F.explode(children).alias("node"))
-
-    def _tiles(self, leaves: DataFrame) -> DataFrame:
-        """Cuts leaves into blocks of bounded size, outsiders apart, and pairs each block with those of outsiders."""
-        size, is_outsider = self.similarity.leaf_size, F.col("component") != F.col("largest")
+    def _tiles(self, members: DataFrame) -> DataFrame:
+        """Cuts nodes into blocks of bounded size, outsiders apart, and pairs each block with those of outsiders."""
+        size, is_outsider = self.similarity.task_members, F.col("component") != F.col("largest")
         outer, inner = F.ceil(F.col("outsiders") / size), F.ceil(F.col("insiders") / size)
         block = F.when(is_outsider, F.pmod(F.xxhash64("id"), outer)).otherwise(outer + F.pmod(F.xxhash64("id"), inner))
         partners = F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
         tiles = F.transform(partners, lambda other: F.xxhash64("node", F.least(block, other), F.greatest(block, other)))
         is_small = F.col("outsiders") + F.col("insiders") <= 2 * size
         tile = F.explode(F.when(is_small, F.array("node")).otherwise(tiles))
-        return leaves.select("id", "component", tile.alias("tile"))
+        return members.select("id", "component", "depth", tile.alias("tile"))
 
     def _suspects(self, tiles: DataFrame) -> DataFrame:
-        members = tiles.join(self.sketches, "id").repartition("tile").sortWithinPartitions("tile", "component")
+        members = tiles.join(self.sketches, "id").repartition("tile").sortWithinPartitions("tile")
         return members.mapInArrow(partial(find_suspects, self.similarity), SUSPECTS).distinct()
 
     def _confirm(self, suspects: DataFrame) -> None:

@@ -38,11 +38,13 @@ def test_pairs_at_the_threshold_chains_and_odd_texts_match_brute_force(spark):
     assert ordered(find_near_duplicates(documents(spark, rows)).collect()) == brute_force(rows)
 
 
-def test_crowded_nodes_branch_and_are_finished_in_tiles(spark, monkeypatch):
+@pytest.mark.parametrize("task_members", [8, 1_000], ids=["by shuffles", "inside tasks"])
+def test_crowded_nodes_branch_and_are_finished_in_blocks(spark, monkeypatch, task_members):
     monkeypatch.setattr(near_dedup, "_PIVOT_INTERVAL", 2)
     shared = [f"{text(60, 'passage')} {text(4 + seed % 30, seed)}" for seed in range(150)]
     rows = list(enumerate([*shared, *(f"{content} {text(20, content)}" for content in shared[::3])]))
-    found = find_near_duplicates(documents(spark, rows), Similarity(leaf_size=8, max_depth=3, block_shingles=300))
+    similarity = Similarity(leaf_size=8, max_depth=3, task_members=task_members, block_shingles=300)
+    found = find_near_duplicates(documents(spark, rows), similarity)
     assert ordered(found.collect()) == brute_force(rows)
 
 
