@@ -14,6 +14,8 @@ from spinney.llm.words import Words
 
 # What stands in for the hash of a word before and after a text.
 START, END = 0, 1
+# The size of a part against the one before it, whose finished tables take up some of the room for shuffles.
+_PART_RATIO = 0.8
 
 
 def ngrams_of(texts: pa.Array, order: int, part: int = 0, parts: int = 1) -> tuple[np.ndarray, np.ndarray]:
@@ -26,7 +28,7 @@ def ngrams_of(texts: pa.Array, order: int, part: int = 0, parts: int = 1) -> tup
     marks = np.tile(np.array([START] * (order - 1) + [END], np.uint64), len(texts))
     places = np.column_stack([*[words.offsets[:-1]] * (order - 1), words.offsets[1:]]).ravel()
     stream = np.insert(words.hashes(), places, marks)
-    is_first = _modulo(stream[order - 2 :], parts) == part
+    is_first = _part_of(stream[order - 2 :], parts) == part
     is_first[np.minimum(padded[1:, None] - np.arange(1, order), len(is_first) - 1)] = False
     firsts = np.flatnonzero(is_first)
     return np.column_stack([stream[step:].take(firsts) for step in range(order)]), firsts.searchsorted(padded)
@@ -36,9 +38,10 @@ def keys_of(ngrams: np.ndarray) -> np.ndarray:
     return mix(sum(words * factor for words, factor in zip(ngrams.T, odd_multipliers(ngrams.shape[1], seed=0))))
 
 
-def _modulo(hashes: np.ndarray, divisor: int) -> np.ndarray:
-    """NumPy divides by one number several times faster than it takes the remainder."""
-    return hashes - hashes // divisor * divisor
+def _part_of(words: np.ndarray, parts: int) -> np.ndarray:
+    ends = np.cumsum(_PART_RATIO ** np.arange(parts))
+    by_leading_bits = ends.searchsorted(np.linspace(0, ends[-1], 2**12, endpoint=False)).astype(np.uint64)
+    return by_leading_bits.take((words >> 52).view(np.int64))
 
 
 class Table(NamedTuple):
@@ -77,8 +80,8 @@ class Layout(NamedTuple):
         """The shard and the key under which a table holds what it knows of each n-gram of the full order."""
         end = self.order - table.is_context
         keys = keys_of(ngrams[:, end - table.width : end])
-        part = _modulo(ngrams[:, -2], self.parts) if table.width > 1 else 0
-        return part * self.shards + _modulo(keys, self.shards), keys
+        part = _part_of(ngrams[:, -2], self.parts) if table.width > 1 else 0
+        return part * self.shards + keys % self.shards, keys
 
     def location(self, table: Table, shard: int) -> str:
         return f"{self.folder}/{'contexts' if table.is_context else 'ngrams'}-{table.width}/{shard}.arrow"
