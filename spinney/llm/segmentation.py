@@ -25,7 +25,6 @@ from spinney.llm.texts import column, map_texts, runs_within
 from spinney.parallel import share
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-_CHUNK_BYTES = 2 * 2**20
 _EDIT = pa.struct({"start": pa.int32(), "end": pa.int32(), "ids": pa.list_(pa.int32())})
 _ALTERNATIVE = pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)})
 _ENCODING = """
@@ -58,7 +57,7 @@ def encode_pieces(
     def encode(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (segment(texts, pieces.value, n_best) for texts in chunks)
 
-    encoding = map_texts(text_column, encode, _ENCODING, _CHUNK_BYTES)
+    encoding = map_texts(text_column, encode, _ENCODING)
     encoded = docs.select(column(id_column).alias("id"), encoding.alias("encoding"))
     return encoded.select(F.col("id").alias(id_column), "encoding.*")
 
