@@ -146,10 +146,21 @@ def _match(bucketed: DataFrame, buckets: int, with_earliest: bool) -> DataFrame:
 
 
 def _in_order(doc: np.ndarray, version: np.ndarray, start: np.ndarray) -> list[np.ndarray]:
-    order = np.lexsort((version, doc))
+    """The distinct places in order, so that no document gets more of them than it has words."""
+    within = version.astype(np.int64) << 32 | start
+    order = np.lexsort((within, doc))
+    order = order[opens_run(doc[order], within[order])]
     return [doc[order], version[order], start[order]]
 
 
+def _document_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks with one row for each document, however often that row is repeated."""
+    for rows in row_chunks(batches, _CHUNK_BYTES):
+        doc, version = (rows[name].to_numpy() for name in _DOCUMENT)
+        order = np.lexsort((version, doc))
+        yield rows.take(order[opens_run(doc[order], version[order])])
+
+
 @dataclass(frozen=True)
 class _Search:
     """What the tasks do with the texts in each step."""
@@ -163,7 +174,7 @@ class _Search:
 
     def anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width, in_cover = self.window - self.period + 1, np.isin(np.arange(self.period), COVERS[self.period])
-        for rows in row_chunks(batches, _CHUNK_BYTES):
+        for rows in _document_chunks(batches):
             words = Words.of(rows["text"])
             room = np.where(words.counts >= self.window, words.counts - width + 1, 0)
             text, start = np.repeat(np.arange(len(rows)), room), ranges(np.zeros_like(room), room)
@@ -174,7 +185,7 @@ class _Search:
             yield from self._send(rows, text, start, key, np.zeros_like(key), with_earliest=True)
 
     def windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in row_chunks(batches, _CHUNK_BYTES):
+        for rows in _document_chunks(batches):
             words = Words.of(rows["text"])
             text, anchor = _listed_starts(rows, words)
             begins, ends = union_of_spans(

@@ -2,9 +2,11 @@ import random
 
 import pytest
 
+from spinney.llm import substring_dedup
 from spinney.llm.queries import repeated_passage_report
 from spinney.llm.sql import REPEATED_PASSAGE_REPORT_SQL
 from spinney.llm.substring_dedup import COVERS, remove_repeated_passages
+from spinney.storage import checkpoint
 from tests.helpers import assert_same_rows, collected, run_sql
 from tests.llm.corpora import ODD_TEXTS, documents, ordered, prose, text, words_of
 
@@ -63,6 +65,20 @@ def test_repeated_rows_and_odd_ids(spark):
     assert sorted(row[2] for row in found if row[0] == 2) == [0, 30]
 
 
+def test_a_row_that_is_often_repeated_gets_each_of_its_anchors_once(spark, monkeypatch):
+    anchors = []
+
+    def counting(rows, **options):
+        kept = checkpoint(rows, **options)
+        anchors.extend(len(row.starts) for row in kept.collect())
+        return kept
+
+    monkeypatch.setattr(substring_dedup, "checkpoint", counting)
+    first, second = (1, text(100, 1)), (2, f"{text(60, 1)} {text(40, 2)}")
+    assert cleaned(spark, [first, second] * 300) == ordered([*brute_force([first, second], 20)] * 300)
+    assert len(anchors) == 2 and max(anchors) < 60
+
+
 def test_an_empty_table(spark):
     assert cleaned(spark, []) == []
 
