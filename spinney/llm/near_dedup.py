@@ -52,6 +52,9 @@ def find_near_duplicates(
     texts = docs.select(column(id_column).cast("long").alias("id"), text_of(text_column).alias("text"))
     sketched = checkpoint(texts.mapInArrow(partial(sketch_texts, similarity), SKETCHES))
     linkable = sketched.where("n_shingles > 0 AND id IS NOT NULL")
+    if not linkable.groupBy("id").count().where("count > 1").isEmpty():
+        # The joins by id would multiply repeated rows with each other.
+        texts, linkable = texts.distinct(), linkable.dropDuplicates(["id", "fingerprint"])
     copied = linkable.groupBy("fingerprint").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     marked = linkable.join(checkpoint(copied.where("first < last")), "fingerprint", "left")
     marked = checkpoint(marked.withColumn("first", F.coalesce("first", "id")), release_shuffles=True)

@@ -89,6 +89,19 @@ def test_repeated_rows_and_odd_ids_leave_one_row_of_each_group(spark):
     assert ordered(drop_near_duplicates(documents(spark, rows)).collect()) == ordered(row + CLASHING for row in stay)
 
 
+def test_rows_that_are_often_repeated_enter_the_join_once(spark, monkeypatch):
+    entered, join = [], near_dedup._ChosenPathJoin
+
+    def counting(texts, sketched, similarity):
+        entered.extend([texts.count(), sketched.count()])
+        return join(texts, sketched, similarity)
+
+    monkeypatch.setattr(near_dedup, "_ChosenPathJoin", counting)
+    rows = [(1, text(100, 1)), (2, text(95, 1)), (3, text(100, 3))]
+    assert ordered(find_near_duplicates(documents(spark, rows * 500)).collect()) == ordered(brute_force(rows) * 500)
+    assert entered == [3, 3]
+
+
 def test_an_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).count() == 0
 
