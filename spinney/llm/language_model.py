@@ -25,7 +25,8 @@ from spinney.llm.files import is_mounted, new_file, open_file
 from spinney.llm.ngram_counts import count_ngrams
 from spinney.llm.ngram_tables import Layout, Shard, Table, ngrams_of
 from spinney.llm.texts import column, map_texts, text_of
-from spinney.storage import fresh_folder, list_folder, qualified
+from spinney.operators.joins import union_rows
+from spinney.storage import checkpoint, fresh_folder, list_folder, qualified
 
 # The discounts of an order whose counts are too few or too odd to estimate them.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -37,6 +38,7 @@ _CHUNK_BYTES = 4 * 2**20
 _DESCRIPTION = "model.json"
 _SCORES = "n_tokens long, n_known long, base_score double, score double, perplexity double"
 _PROBES = "shard int, group long, table long, keys array<long>"
+_ANSWERS = "shard int, group long, table long, statistics array<long>"
 _TOTALS = ("width", "bytes", "types", "count", "occurrences", "n1", "n2", "n3", "n4")
 
 # Gives a table's statistics for each of some keys, from their shards.
@@ -117,7 +119,13 @@ class LanguageModel:
         return cls(**fields | {"layout": Layout(*fields["layout"])._replace(folder=folder)})
 
     def score(
-        self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", mapped_bytes: int = MAPPED_BYTES
+        self,
+        docs: DataFrame,
+        id_column: str = "doc_id",
+        text_column: str = "text",
+        mapped_bytes: int = MAPPED_BYTES,
+        max_parts: int = 8,
+        part_bytes: int = PART_BYTES,
     ) -> DataFrame:
         """For each row, its id, the log10 probability ``score`` of its whole text, and its ``perplexity``.
 
@@ -126,13 +134,14 @@ class LanguageModel:
         repeated ids and repeated rows pass through.
 
         Workers map a model of up to ``mapped_bytes`` whole, and nothing is shuffled. For a larger one, or one in a
-        remote store, the lookups are shuffled to the shards, and a task opens one shard at a time.
+        remote store, the lookups are shuffled to the shards, and a task opens one shard at a time. The texts then
+        go in up to ``max_parts`` parts, each of which frees its shuffles before the next begins.
         """
         texts = docs.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
         if self.stored_bytes <= mapped_bytes and is_mounted(self.layout.folder):
             scored = texts.withColumn("scores", map_texts("text", self._score_mapped, _SCORES, _CHUNK_BYTES))
         else:
-            scored = self._score_at_shards(texts)
+            scored = self._score_in_parts(texts, max_parts, part_bytes)
         return scored.select(F.col("id").alias(id_column), "scores.*")
 
     def _scores(self, fetch: Fetch, texts: pa.Array) -> pa.Array:
@@ -174,17 +183,26 @@ class LanguageModel:
 
         return map(partial(self._scores, fetch), chunks)
 
-    def _score_at_shards(self, texts: DataFrame) -> DataFrame:
-        """Groups of texts ask the shards for their distinct keys, and are scored from the answers."""
-        layout, groups = self.layout, math.ceil(_size_of(texts) / _CHUNK_BYTES)
-        grouped = texts.withColumn("group", F.pmod(F.xxhash64("id", "text"), F.lit(groups)))
+    def _score_in_parts(self, texts: DataFrame, max_parts: int, part_bytes: int) -> DataFrame:
+        size = _size_of(texts)
+        n_parts = min(max_parts, math.ceil(size / part_bytes))
+        n_groups = n_parts * math.ceil(size / n_parts / _CHUNK_BYTES)
+        grouped = texts.withColumn("group", F.pmod(F.xxhash64("id", "text"), F.lit(n_groups)))
+        parts = (grouped.where(F.col("group") % n_parts == part) for part in range(n_parts))
+        return union_rows([checkpoint(self._score_at_shards(part), release_shuffles=True) for part in parts])
+
+    def _score_at_shards(self, grouped: DataFrame) -> DataFrame:
+        """Groups of texts ask the shards for their distinct keys, and are scored from the answers.
+
+        An answer carries no keys, since a group can work out again in which order it asked.
+        """
+        layout = self.layout
 
         def ask(rows: pa.Table) -> pa.Table:
             ngrams, probes = ngrams_of(rows["text"].combine_chunks(), layout.order)[0], []
             for number, table in enumerate(layout.tables):
-                shards, keys = layout.address(table, ngrams)
-                keys, firsts = np.unique(keys, return_index=True)
-                probes.append(nest("shard", shards[firsts], {"group": rows["group"][0], "table": number}, keys=keys))
+                shards, keys, _ = _distinct_probes(*layout.address(table, ngrams))
+                probes.append(nest("shard", shards, {"group": rows["group"][0], "table": number}, keys=keys))
             return pa.Table.from_batches(probes)
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,24 +213,34 @@ class LanguageModel:
                     location = layout.location(layout.tables[table], shard)
                     found.append(opened(location).look_up(keys.values.to_numpy().view(np.uint64)).ravel())
                 offsets = offsets_of([len(values) for values in found])
-                yield probes.append_column("statistics", list_column(offsets, np.concatenate(found)))
+                statistics = list_column(offsets, np.concatenate(found))
+                yield probes.drop_columns("keys").append_column("statistics", statistics)
 
         def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            def fetch(table: Table, _shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
-                found = answers.filter(pc.field("table") == layout.tables.index(table))
-                asked = flat_values(found["keys"])
-                place = pc.index_in(keys.view(np.int64), value_set=pa.array(asked)).to_numpy()
-                return flat_values(found["statistics"]).reshape(len(asked), -1)[place]
+            def fetch(table: Table, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
+                found = answers.filter(pc.field("table") == layout.tables.index(table)).sort_by("shard")
+                shards, _, probe_of_key = _distinct_probes(shards, keys)
+                place = np.empty(len(shards), np.intp)
+                place[group_order(shards)[0]] = np.arange(len(shards))
+                return flat_values(found["statistics"]).reshape(len(shards), -1).take(place[probe_of_key], axis=0)
 
             return pa.table({"id": rows["id"], "scores": self._scores(fetch, rows["text"].combine_chunks())})
 
         probes = grouped.select("group", "text").groupBy("group").applyInArrow(ask, _PROBES)
         at_shards = probes.repartition("table", "shard").sortWithinPartitions("table", "shard")
-        answers = at_shards.mapInArrow(answer, f"{_PROBES}, statistics array<long>")
-        schema = f"id {texts.schema['id'].dataType.simpleString()}, scores struct<{_SCORES}>"
+        answers = at_shards.mapInArrow(answer, _ANSWERS)
+        schema = f"id {grouped.schema['id'].dataType.simpleString()}, scores struct<{_SCORES}>"
         return grouped.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(score, schema)
 
 
+def _distinct_probes(shards: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shards of the distinct keys, these keys in rising order, and each key's place among them."""
+    distinct, place = np.unique(keys, return_inverse=True)
+    homes = np.zeros(len(distinct), shards.dtype)
+    np.maximum.at(homes, place, shards)
+    return homes, distinct, place
+
+
 def _interpolate(
     counts: np.ndarray, contexts: np.ndarray, discounts: tuple[float, ...], lower: np.ndarray | float
 ) -> np.ndarray:

@@ -88,7 +88,8 @@ def test_both_scoring_plans_match_the_plain_model(spark, tmp_path, order, parts)
     assert (model.layout.parts, model.train_tokens) == (parts, plain.words.total())
     expected = [plain.scores(*row) for row in rows]
     assert_same_rows(collected(model.score(documents(spark, rows))), expected)
-    assert_same_rows(collected(model.score(documents(spark, rows), mapped_bytes=0)), expected)
+    at_shards = model.score(documents(spark, rows), mapped_bytes=0, max_parts=parts, part_bytes=1)
+    assert_same_rows(collected(at_shards), expected)
     assert "Exchange" not in plan_of(model.score(spark.createDataFrame(rows[:2], "doc_id long, text string")))
     with pytest.raises(FileExistsError):
         fit_language_model(docs, f"{tmp_path}/model")
