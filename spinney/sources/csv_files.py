@@ -89,11 +89,9 @@ def _in_file_order(scan: DataFrame, name: str) -> DataFrame:
     return number_rows(checkpoint(scan.withColumns(order)), name, list(order))
 
 
-def write_csv(
-    rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = (), single_file: bool = False
-) -> None:
-    """Writes UTF-8 files with a header and no index; null and empty text both become an empty field."""
-    writer = (rows.repartition(1) if single_file else rows).write.mode(mode).partitionBy(*partition_by)
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), single_file: bool = False) -> None:
+    """Writes a new folder of UTF-8 files with a header and no index; null and empty text both become an empty field."""
+    writer = (rows.repartition(1) if single_file else rows).write.partitionBy(*partition_by)
     writer.options(**QUOTING).csv(
         path, header=True, emptyValue="", lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

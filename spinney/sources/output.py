@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spinney.parallel import side_by_side
 from spinney.sources.csv_files import write_csv
-from spinney.storage import fresh_folder, list_folder
+from spinney.storage import exists, fresh_folder, list_folder, move_folder
 
 LOG = logging.getLogger("spinney")
+EARLIER = "_earlier"
 _SPARK_FILE_PREFIXES = ("part-", "_", ".")
 
 
 class Output:
     """Each result has a subfolder of its own, which a rerun replaces; nothing else is touched.
 
+    No file is ever deleted: a replaced result is kept as ``_earlier/<name>/<time>``, and so survives a failed rerun.
     Without a ``folder``, a new one is taken in the cluster's shared folder.
     """
 
@@ -32,8 +35,8 @@ class Output:
 
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: int | str) -> DataFrame:
         """Writes a Parquet table and returns it as read back, so that later steps reuse the work."""
-        path = self._replaceable(name, partition_by)
-        rows.write.mode("overwrite").options(**options).parquet(path, partitionBy=list(partition_by) or None)
+        path = self._vacated(name, partition_by)
+        rows.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def tables(self, **named: DataFrame) -> dict[str, DataFrame]:
@@ -42,13 +45,17 @@ class Output:
         return dict(zip(named, side_by_side(self.spark, *writes)))
 
     def csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        path = self._replaceable(name, partition_by)
-        write_csv(rows, path, "overwrite", partition_by)
+        path = self._vacated(name, partition_by)
+        write_csv(rows, path, partition_by)
         return path
 
-    def _replaceable(self, name: str, partition_by: Sequence[str] = ()) -> str:
-        """The path of a result, provided that it holds nothing but an earlier Spark write."""
+    def _vacated(self, name: str, partition_by: Sequence[str] = ()) -> str:
+        """The free path of a result. An earlier Spark write there is set aside, and any other file is an error."""
         own = (*_SPARK_FILE_PREFIXES, *(f"{column}=" for column in partition_by))
         if foreign := [entry for entry in list_folder(self.spark, self.path(name)) if not entry.startswith(own)]:
             raise FileExistsError(f"{self.path(name)} holds {foreign[0]}, which is no output of this job")
+        if exists(self.spark, self.path(name)):
+            kept = self.path(f"{EARLIER}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+            move_folder(self.spark, self.path(name), kept)
+            LOG.info("the earlier %s is kept in %s", name, kept)
         return self.path(name)

@@ -87,6 +87,13 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return files.getContentSummary(path).getLength()
 
 
+def move_folder(spark: SparkSession, folder: str, destination: str) -> None:
+    """Gives a folder a name that is not yet taken, on the same file system."""
+    (files, source), (_, target) = _resolve(spark, folder), _resolve(spark, destination)
+    if files.exists(target) or not (files.mkdirs(target.getParent()) and files.rename(source, target)):
+        raise OSError(f"cannot move {folder} to {destination}")
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location with the scheme and host that Spark would assume, so that tasks find the same place."""
     files, path = _resolve(spark, location)

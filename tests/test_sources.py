@@ -201,6 +201,15 @@ def test_output_never_replaces_a_folder_that_holds_other_files(spark, tmp_path):
     assert (tmp_path / "notes" / "mine.txt").read_text() == "keep"
 
 
+def test_a_rerun_replaces_a_result_and_keeps_the_earlier_one_even_if_it_fails(spark, tmp_path):
+    output = Output(spark, tmp_path, "test")
+    assert [output.table("daily/ids", spark.range(n)).count() for n in (1, 2)] == [1, 2]
+    with pytest.raises(Exception, match="stopped"):
+        output.table("daily/ids", spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), id) AS id"))
+    assert [len(pd.read_parquet(path)) for path in sorted(tmp_path.glob("_earlier/daily/ids/*"))] == [1, 2]
+    assert output.table("daily/ids", spark.range(3)).count() == 3
+
+
 @pytest.mark.parametrize("max_changes", [0, 2, 16])
 def test_merge_table_takes_each_delivery_once_and_survives_a_failed_merge(spark, tmp_path, max_changes):
     counts = MergeTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), max_changes)
