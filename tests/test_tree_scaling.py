@@ -1,5 +1,7 @@
 """What growing and scoring trees may cost in disk, memory and repeated work, on small made-up rows."""
 
+from dataclasses import replace
+
 import pytest
 
 from spinney.storage import checkpoint
@@ -38,3 +40,11 @@ def test_only_a_few_trees_have_their_rows_in_shuffle_files_at_a_time(table, fore
     assert len(instalments) >= 3
     assert all(parcels.selectExpr("explode(tree)").distinct().count() <= 11 for parcels in instalments)
     assert_same_rows(collected(grown.nodes()), collected(forest.nodes()))
+
+
+def test_a_large_forest_scores_in_instalments_like_a_broadcast_one(table, forest, monkeypatch):
+    instalments = released_results(monkeypatch, "scoring")
+    monkeypatch.setattr("spinney.trees.scoring.BUNDLE_BYTES", 30_000)
+    scored = replace(forest, broadcast_bytes=0).predict_proba(table, out_of_bag=True)
+    assert len(instalments) > 1
+    assert sorted(scored.collect()) == sorted(forest.predict_proba(table, out_of_bag=True).collect())
