@@ -82,12 +82,20 @@ def attach_columns(rows: DataFrame, other: DataFrame, id_column: str) -> DataFra
     return rows.join(other, id_column, "full")
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Marks one side of a join of two tables that grow with the data, so that neither passes through the driver.
+
+    Spark would choose a broadcast by the size of the source files, which can be a tiny share of that in memory.
+    """
+    return table.hint("merge")
+
+
 def subset_by_ids(rows: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
-    return rows.join(ids.select(id_column), id_column, "left_semi")
+    return rows.join(shuffled(ids.select(id_column)), id_column, "left_semi")
 
 
 def except_ids(rows: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
-    return rows.join(ids.select(id_column), id_column, "left_anti")
+    return rows.join(shuffled(ids.select(id_column)), id_column, "left_anti")
 
 
 def distinct_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -188,3 +188,10 @@ def test_missing_cells_and_shares(spark):
     counts = table(spark, [1, 3, 12], "int")
     assert column(counts.withColumn("p", profiling.share_of_total("x")), "p") == [6.2, 18.8, 75.0]
     assert column(counts.withColumn("p", profiling.scale_to_max("x")), "p") == pytest.approx([100 / 12, 25, 100])
+
+
+@pytest.mark.parametrize(("select", "expected"), [(joins.subset_by_ids, [2, 2]), (joins.except_ids, [1, None])])
+def test_id_sets_are_never_broadcast(spark, select, expected):
+    selected = select(table(spark, [1, 2, 2, None], "long"), table(spark, [2, 2, 3, None], "long"), "x")
+    assert column(selected, "x") == expected
+    assert "Broadcast" not in plan_of(selected)
