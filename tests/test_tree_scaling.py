@@ -5,8 +5,10 @@ from dataclasses import replace
 import pytest
 
 from spinney.storage import checkpoint
-from spinney.trees.fitting import fit_forest
-from tests.helpers import assert_same_rows, collected
+from spinney.trees.fitting import fit_forest, oob_scores
+from spinney.trees.guided_search import _with_path_limits
+from spinney.trees.node_tables import with_held_out_counts
+from tests.helpers import assert_same_rows, collected, plan_of
 from tests.test_forest import FORMULA, ROWS, SCHEMA
 
 
@@ -48,3 +50,17 @@ def test_a_large_forest_scores_in_instalments_like_a_broadcast_one(table, forest
     scored = replace(forest, broadcast_bytes=0).predict_proba(table, out_of_bag=True)
     assert len(instalments) > 1
     assert sorted(scored.collect()) == sorted(forest.predict_proba(table, out_of_bag=True).collect())
+
+
+def test_node_tables_and_scores_are_never_broadcast(table, forest):
+    joined = with_held_out_counts(_with_path_limits(forest.nodes()), forest.leaf_counts(table))
+    for rows in (joined, forest.tree(0, max_depth=4).nodes(), oob_scores(forest, table)):
+        assert "Broadcast" not in plan_of(rows)
+
+    nodes = {(node.tree_id, node.node): node for node in joined.collect()}
+    assert len(nodes) == forest.nodes().count() and max(node.depth for node in nodes.values()) > 11
+    for (tree, number), node in nodes.items():
+        above = [nodes[tree, number >> up] for up in range(1, node.depth + 1)]
+        assert node.path_gain == min((split.gain for split in above), default=None)
+        assert node.path_rows == min((split.n_rows for split in above), default=None)
+        assert node.root_rows == nodes[tree, 1].n_rows
