@@ -2,12 +2,18 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from spinney.storage import checkpoint
+from spinney.trees import histograms, subtrees
+from spinney.trees.binning import Binning
 from spinney.trees.fitting import fit_forest, oob_scores
 from spinney.trees.guided_search import _with_path_limits
 from spinney.trees.node_tables import with_held_out_counts
+from spinney.trees.recipe import Recipe
+from spinney.trees.routing import new_leaves
+from spinney.trees.spec import TreeSpec
 from tests.helpers import assert_same_rows, collected, plan_of
 from tests.test_forest import FORMULA, ROWS, SCHEMA
 
@@ -64,3 +70,41 @@ def test_node_tables_and_scores_are_never_broadcast(table, forest):
         assert node.path_gain == min((split.gain for split in above), default=None)
         assert node.path_rows == min((split.n_rows for split in above), default=None)
         assert node.root_rows == nodes[tree, 1].n_rows
+
+
+def coded_rows(n_rows, missing=0.1):
+    """Bins, codes and labels of two related numbers and a category."""
+    rng = np.random.default_rng(1)
+    a, kind = rng.integers(1, 17, n_rows), rng.integers(1, 13, n_rows)
+    codes = np.array([a, np.clip(17 - a + rng.integers(-2, 3, n_rows), 1, 16), kind], np.uint8)
+    label = rng.random(n_rows) < 0.6 * (a > 12) + 0.3 * (kind % 4 == 2)
+    edges, centres = ({name: np.arange(size) for name in ("a", "echo")} for size in (15, 16))
+    binning = Binning(["a", "echo", "kind"], edges, {"kind": "abcdefghijk"}, centres)
+    return binning, codes * (rng.random(codes.shape) >= missing), label
+
+
+def grow_in_task(binning, codes, label, spec=TreeSpec(), surrogates=0):
+    recipe = Recipe([spec], binning, {0: (len(label), label.sum())}, False, None, surrogates)
+    root, slot = new_leaves(recipe.layout, np.arange(1), 1), np.zeros(len(label), np.intp)
+    return subtrees.finish_subtrees(root, codes, slot, histograms.tally(1, label), recipe)
+
+
+def argument_sizes(monkeypatch, owner, name, position):
+    """Lists the length of one argument in each later call of a function."""
+    sizes, function = [], getattr(owner, name)
+
+    def recording(*arguments):
+        sizes.append(len(arguments[position]))
+        return function(*arguments)
+
+    monkeypatch.setattr(owner, name, recording)
+    return sizes
+
+
+@pytest.mark.parametrize("splitter", ["best", "random"])
+def test_the_rows_of_larger_children_are_not_counted_again(monkeypatch, splitter):
+    rows, counted = coded_rows(5_000), argument_sizes(monkeypatch, subtrees, "count_cells", 1)
+    nodes, by_difference = grow_in_task(*rows, TreeSpec(splitter=splitter)), sum(counted)
+    assert by_difference < 0.6 * nodes["n_rows"][nodes["left"] > 0].sum()
+    monkeypatch.setattr(subtrees, "_ROWS_PER_BIN", 10_000)
+    assert nodes.tobytes() == grow_in_task(*rows, TreeSpec(splitter=splitter)).tobytes()
