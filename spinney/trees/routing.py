@@ -12,11 +12,14 @@ from typing import NamedTuple
 
 import numpy as np
 
+from spinney.arrays import opens_run
 from spinney.trees.binning import MISSING, Binning
 
 NO_FEATURE = -1
 # Pairs of a row and a tree that a task routes at a time.
 PAIRS = 2**16
+# So many rows in one node are routed together, without looking up a rule for each.
+CROWD_ROWS = 2**11
 
 
 def node_layout(binning: Binning, surrogates: int, count_type: str = "i4") -> np.dtype:
@@ -112,6 +115,36 @@ class Router:
     def descend(self, codes: np.ndarray, rows: np.ndarray, start: np.ndarray) -> np.ndarray:
         """The position of the leaf that each row reaches from its starting node."""
         at = start.astype(np.intp)
+        bounds = np.r_[np.flatnonzero(opens_run(at)), len(at)]
+        for run in np.flatnonzero(np.diff(bounds) >= CROWD_ROWS):
+            first, end = bounds[run : run + 2]
+            if self.left[at[first]]:
+                at[first:end] = self._thin_out(codes, rows[first:end], at[first])
         for _ in self.walk(codes, rows, at):
             pass
         return at
+
+    def _thin_out(self, codes: np.ndarray, rows: np.ndarray, start: int) -> np.ndarray:
+        """For rows that start in one node: the first node of each that is a leaf or holds no crowd."""
+        reached, waiting = np.empty(codes.shape[1], np.int32), [(start, rows)]
+        while waiting:
+            node, own = waiting.pop()
+            if self.left[node] and len(own) >= CROWD_ROWS:
+                left = self._turn_together(codes, own, node)
+                waiting += [(self.left[node], own.compress(left)), (self.left[node] + 1, own.compress(~left))]
+            else:
+                reached[own] = node
+        return reached.take(rows)
+
+    def _turn_together(self, codes: np.ndarray, rows: np.ndarray, node: int) -> np.ndarray:
+        """The sides that ``turn`` gives rows that are all in one node."""
+        left, waiting = np.zeros(len(rows), bool), np.ones(len(rows), bool)
+        for place, feature in enumerate(self.feature[:, node]):
+            if feature != NO_FEATURE and waiting.any():
+                code = codes[feature].take(rows)
+                side, answered = code <= self.cut[place, node], waiting & (code != MISSING)
+                if (levels := self.levels[place, node]).any():
+                    side |= np.unpackbits(levels, bitorder="little").view(bool).take(code)
+                left |= answered & (~side if place and self.flip[place, node] else side)
+                waiting ^= answered
+        return left | waiting if self.missing_left[node] else left

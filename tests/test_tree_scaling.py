@@ -12,7 +12,7 @@ from spinney.trees.fitting import fit_forest, oob_scores
 from spinney.trees.guided_search import _with_path_limits
 from spinney.trees.node_tables import with_held_out_counts
 from spinney.trees.recipe import Recipe
-from spinney.trees.routing import new_leaves
+from spinney.trees.routing import Router, new_leaves
 from spinney.trees.spec import TreeSpec
 from tests.helpers import assert_same_rows, collected, plan_of
 from tests.test_forest import FORMULA, ROWS, SCHEMA
@@ -108,3 +108,14 @@ def test_the_rows_of_larger_children_are_not_counted_again(monkeypatch, splitter
     assert by_difference < 0.6 * nodes["n_rows"][nodes["left"] > 0].sum()
     monkeypatch.setattr(subtrees, "_ROWS_PER_BIN", 10_000)
     assert nodes.tobytes() == grow_in_task(*rows, TreeSpec(splitter=splitter)).tobytes()
+
+
+@pytest.mark.parametrize("missing", [0, 0.2, 0.75])
+def test_crowded_nodes_route_their_rows_together_to_the_same_leaves(monkeypatch, missing):
+    binning, codes, label = coded_rows(100_000, missing)
+    router = Router(grow_in_task(binning, codes, label, TreeSpec(max_depth=8), surrogates=2))
+    rows, one_by_one = np.arange(len(label)), np.zeros(len(label), np.intp)
+    moves = sum(len(moving) for moving, _ in router.walk(codes, rows, one_by_one))
+    looked_up = argument_sizes(monkeypatch, router, "turn", 1)
+    assert router.descend(codes, rows, np.zeros_like(rows)).tolist() == one_by_one.tolist()
+    assert sum(looked_up) < moves / 5
