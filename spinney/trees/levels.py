@@ -2,6 +2,8 @@
 
 Every partition counts its rows by node, feature and bin, and Spark adds up those counts. The sums of
 a few nodes at a time then give their rules, and only these are collected.
+
+Trees that differ only in their limits mostly agree at the top. Nodes that hold the same rows are counted once.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinney.arrays import flat_values, list_lengths
+from spinney.arrays import flat_values, group_order, list_lengths, ranges
 from spinney.parallel import share
 from spinney.trees.columns import block_of, by_address, node_row, node_schema, records_of
 from spinney.trees.crown import Block, route_pairs, tree_chunks
@@ -36,12 +38,14 @@ def find_splits(
     binned: DataFrame, nodes: np.ndarray, frontier: np.ndarray, draws: np.ndarray, recipe: Recipe
 ) -> tuple[np.ndarray, np.ndarray]:
     """The frontier's nodes with their counts and splits, and the most rows that each child can receive."""
-    return _Level(share(binned.sparkSession, (nodes, frontier, draws)), recipe, for_splits=True).run(binned)
+    shared = share(binned.sparkSession, (nodes, frontier, draws, _Sources.of(nodes, frontier, recipe)))
+    return _Level(shared, recipe, for_splits=True).run(binned)
 
 
 def find_surrogates(binned: DataFrame, nodes: np.ndarray, splits: np.ndarray, recipe: Recipe) -> np.ndarray:
     """The nodes at the positions ``splits``, with their surrogates."""
-    return _Level(share(binned.sparkSession, (nodes, splits, None)), recipe, for_splits=False).run(binned)[0]
+    shared = share(binned.sparkSession, (nodes, splits, None, _Sources.of(nodes, splits, recipe)))
+    return _Level(shared, recipe, for_splits=False).run(binned)[0]
 
 
 def sampled_rows(
@@ -67,6 +71,37 @@ def _blocks(batches: Iterator[pa.RecordBatch], recipe: Recipe) -> Iterator[Block
         yield block_of(pa.Table.from_batches(waiting), recipe.binning)
 
 
+def _first_twins(nodes: np.ndarray, recipe: Recipe) -> np.ndarray:
+    """For each node, the first one that has the same rows, candidate features and rules."""
+    first = np.arange(len(nodes))
+    if recipe.bootstrap or recipe.width < recipe.n_features:
+        return first
+    rules = nodes["rules"].copy()
+    rules["gain"] = 0
+    _, way = np.unique(np.c_[rules.view(np.uint8), nodes["missing_left"]], axis=0, return_inverse=True)
+    level = np.flatnonzero(nodes["node"] == 1)
+    origin = recipe.part[nodes["tree"][level]]
+    while level.size:
+        _, earliest, kind = np.unique(origin * len(nodes) + way.take(level), return_index=True, return_inverse=True)
+        first[level] = level[earliest[kind]]
+        splits = level[nodes["left"][level] > 0]
+        level, origin = (nodes["left"][splits, None] + (0, 1)).ravel(), (2 * first[splits, None] + (0, 1)).ravel()
+    return first
+
+
+class _Sources(NamedTuple):
+    """The ``slots`` that are counted; source i serves the slots ``served[bounds[i]:bounds[i + 1]]``."""
+
+    slots: np.ndarray
+    served: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: np.ndarray, frontier: np.ndarray, recipe: Recipe) -> _Sources:
+        served, _, bounds = group_order(_first_twins(nodes, recipe)[frontier])
+        return cls(served[bounds[:-1]], served, bounds)
+
+
 class _Level(NamedTuple):
     """A slot is a place in the frontier, and a candidate one of the features that its node tries."""
 
@@ -75,7 +110,7 @@ class _Level(NamedTuple):
     for_splits: bool
 
     def run(self, binned: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        (nodes, frontier, _), recipe = self.frontier.value, self.recipe
+        (nodes, frontier, _, sources), recipe = self.frontier.value, self.recipe
         width = recipe.width if self.for_splits else recipe.n_features
         group_size = max(1, GROUP_CELLS // (width * recipe.binning.n_codes))
         sums = (
@@ -85,7 +120,7 @@ class _Level(NamedTuple):
             .withColumn("address", F.expr(f"int(slot DIV {group_size})"))
         )
         schema = node_schema(recipe.layout, "slots array<long>, ceilings array<long>")
-        groups = by_address(sums, math.ceil(len(frontier) / group_size))
+        groups = by_address(sums, math.ceil(len(sources.slots) / group_size))
         chosen = groups.applyInArrow(lambda group: self._choose(group), schema).toArrow()
         self.frontier.destroy()
 
@@ -96,26 +131,33 @@ class _Level(NamedTuple):
         return found, ceilings
 
     def _count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, frontier, _ = self.frontier.value
-        router, slot_at = Router(nodes), np.full(len(nodes), len(frontier))
-        slot_at[frontier] = np.arange(len(frontier))
-        for block, rows, at, weight in sampled_rows(batches, nodes, np.unique(nodes["tree"][frontier]), self.recipe):
+        nodes, frontier, _, sources = self.frontier.value
+        counted = frontier[sources.slots]
+        router, source_at = Router(nodes), np.full(len(nodes), len(counted))
+        source_at[counted] = np.arange(len(counted))
+        for block, rows, at, weight in sampled_rows(batches, nodes, np.unique(nodes["tree"][counted]), self.recipe):
             outcome, known = (block.label.take(rows), True) if self.for_splits else router.ask(0, block.codes, rows, at)
-            slot, reached = np.where(known, slot_at.take(at), len(frontier)), np.zeros(len(frontier) + 1, bool)
-            reached[slot], reached[-1] = True, False
-            if (slots := np.flatnonzero(reached)).size:
-                slot, rows, tallies = within(reached, slot, rows, tally(weight, outcome))
-                features = self._features(slots)
-                series, code, n, ones = count_cells(block.codes, rows, slot, tallies, features, self.recipe)
-                candidate, slot = np.divmod(series, len(slots))
-                yield pa.record_batch({"slot": slots[slot], "candidate": candidate, "code": code, "n": n, "ones": ones})
+            source, reached = np.where(known, source_at.take(at), len(counted)), np.zeros(len(counted) + 1, bool)
+            reached[source], reached[-1] = True, False
+            if (found := np.flatnonzero(reached)).size:
+                source, rows, tallies = within(reached, source, rows, tally(weight, outcome))
+                features = self._features(sources.slots[found])
+                series, code, n, ones = count_cells(block.codes, rows, source, tallies, features, self.recipe)
+                candidate, source = np.divmod(series, len(found))
+                cells = {"slot": found[source], "candidate": candidate, "code": code}
+                yield pa.record_batch({**cells, "n": n, "ones": ones})
 
     def _choose(self, sums: pa.Table) -> pa.Table:
-        nodes, frontier, _ = self.frontier.value
-        slots, place = np.unique(sums["slot"], return_inverse=True)
-        series = sums["candidate"].to_numpy() * len(slots) + place
-        order = np.argsort(series * self.recipe.binning.n_codes + sums["code"].to_numpy())
-        cells = Cells(series[order], *(sums[name].to_numpy()[order] for name in ("code", "n", "ones")))
+        sums = sums.sort_by([(name, "ascending") for name in ("slot", "candidate", "code")])
+        source, candidate, *counts = (sums[name].to_numpy() for name in ("slot", "candidate", "code", "n", "ones"))
+        nodes, frontier, _, sources = self.frontier.value
+        found, first, sizes = np.unique(source, return_index=True, return_counts=True)
+        copies = sources.bounds[found + 1] - sources.bounds[found]
+        slots, sizes = sources.served[ranges(sources.bounds[found], copies)], sizes.repeat(copies)
+        own = ranges(first.repeat(copies), sizes)
+        series = candidate[own] * len(slots) + np.arange(len(slots)).repeat(sizes)
+        order = np.argsort(series, kind="stable")
+        cells = Cells(series[order], *(column[own[order]] for column in counts))
 
         level, ceilings = nodes[frontier[slots]], np.zeros((len(slots), 2), np.int64)
         if self.for_splits:
@@ -126,6 +168,6 @@ class _Level(NamedTuple):
         return node_row(level, slots=slots, ceilings=ceilings)
 
     def _features(self, slots: np.ndarray) -> np.ndarray:
-        nodes, frontier, draws = self.frontier.value
+        nodes, frontier, draws, _ = self.frontier.value
         level = nodes[frontier[slots]]
         return self.recipe.candidates(level, draws[slots]) if self.for_splits else self.recipe.all_features(level)

@@ -1,14 +1,18 @@
 """What growing and scoring trees may cost in disk, memory and repeated work, on small made-up rows."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from spinney.arrays import nest
 from spinney.storage import checkpoint
-from spinney.trees import histograms, subtrees
+from spinney.trees import histograms, levels, subtrees
 from spinney.trees.binning import Binning
 from spinney.trees.fitting import fit_forest, oob_scores
+from spinney.trees.growth import grow_forest
 from spinney.trees.guided_search import _with_path_limits
 from spinney.trees.node_tables import with_held_out_counts
 from spinney.trees.recipe import Recipe
@@ -119,3 +123,28 @@ def test_crowded_nodes_route_their_rows_together_to_the_same_leaves(monkeypatch,
     looked_up = argument_sizes(monkeypatch, router, "turn", 1)
     assert router.descend(codes, rows, np.zeros_like(rows)).tolist() == one_by_one.tolist()
     assert sum(looked_up) < moves / 5
+
+
+def count_roots(specs, bootstrap):
+    """What a task with 1,000 rows reports for the roots of some trees."""
+    (binning, codes, label), zeros = coded_rows(1_000), np.zeros(1_000, np.int32)
+    recipe, roots = Recipe(specs, binning, {0: (1_000, label.sum())}, bootstrap, None, 0), np.arange(len(specs))
+    nodes = new_leaves(recipe.layout, roots, 1)
+    frontier = SimpleNamespace(value=(nodes, roots, 0 * roots, levels._Sources.of(nodes, roots, recipe)))
+    rows = nest("address", zeros, {}, id=np.arange(1_000), part=zeros, label=label, codes=codes.T)
+    return pa.Table.from_batches(levels._Level(frontier, recipe, for_splits=True)._count([rows]))
+
+
+def test_nodes_with_the_same_rows_are_counted_once(monkeypatch):
+    counted = argument_sizes(monkeypatch, levels, "count_cells", 1)
+    count_roots([TreeSpec(min_leaf=size) for size in range(1, 11)], bootstrap=False)
+    assert sum(counted) == 1_000
+
+
+def test_trees_that_share_counts_part_ways_where_their_limits_differ(table, forest):
+    rows = table.selectExpr("*", "int(id % 5 = 0) AS copy")
+    limits = [{}, {"min_leaf": 2}, {"min_leaf": 40}, {"min_leaf": 120}, {"criterion": "entropy"}]
+    specs = [TreeSpec(max_depth=4, part=part, **own) for part in (0, 1) for own in limits]
+    options = {"surrogates": 2, "part_column": "copy", "bins": forest.recipe.binning}
+    by_levels, in_tasks = (grow_forest(rows, FORMULA, specs, task_rows=size, **options) for size in (100, 1_000))
+    assert_same_rows(collected(by_levels.nodes()), collected(in_tasks.nodes()))
