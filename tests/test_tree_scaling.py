@@ -148,3 +148,9 @@ def test_trees_that_share_counts_part_ways_where_their_limits_differ(table, fore
     options = {"surrogates": 2, "part_column": "copy", "bins": forest.recipe.binning}
     by_levels, in_tasks = (grow_forest(rows, FORMULA, specs, task_rows=size, **options) for size in (100, 1_000))
     assert_same_rows(collected(by_levels.nodes()), collected(in_tasks.nodes()))
+
+
+def test_bin_counts_leave_a_task_as_a_few_lists():
+    counts = count_roots([TreeSpec(seed=seed) for seed in range(20)], bootstrap=True)
+    assert counts.num_rows == 1
+    assert sum(counts["n"][0].as_py()) == pytest.approx(20 * 3 * 1_000, rel=0.05)
