@@ -131,7 +131,7 @@ def count_roots(specs, bootstrap):
     recipe, roots = Recipe(specs, binning, {0: (1_000, label.sum())}, bootstrap, None, 0), np.arange(len(specs))
     nodes = new_leaves(recipe.layout, roots, 1)
     frontier = SimpleNamespace(value=(nodes, roots, 0 * roots, levels._Sources.of(nodes, roots, recipe)))
-    rows = nest("address", zeros, {}, id=np.arange(1_000), part=zeros, label=label, codes=codes.T)
+    rows = nest("address", zeros, {}, id=np.arange(1_000), part=zeros, label=label, codes=binning.pack(codes))
     return pa.Table.from_batches(levels._Level(frontier, recipe, for_splits=True)._count([rows]))
 
 
@@ -154,3 +154,17 @@ def test_bin_counts_leave_a_task_as_a_few_lists():
     counts = count_roots([TreeSpec(seed=seed) for seed in range(20)], bootstrap=True)
     assert counts.num_rows == 1
     assert sum(counts["n"][0].as_py()) == pytest.approx(20 * 3 * 1_000, rel=0.05)
+
+
+@pytest.mark.parametrize(
+    ("n_features", "n_codes", "row_bytes"),
+    [(64, 64, 48), (21, 64, 17), (7, 64, 7), (17, 2, 3), (9, 100, 8), (13, 256, 13), (9, 1_000, 18)],
+)
+def test_rows_travel_without_the_unused_bits_of_their_codes(n_features, n_codes, row_bytes):
+    names = [f"x{number}" for number in range(n_features)]
+    binning = Binning(names, dict.fromkeys(names, range(n_codes - 2)), {})
+    for n_rows in (0, 1, 5_000):
+        codes = np.random.default_rng(1).integers(n_codes, size=(n_features, n_rows)).astype(binning.code_type)
+        packed = binning.pack(codes)
+        assert packed.shape == (n_rows, row_bytes)
+        assert np.array_equal(binning.unpack(packed.ravel()), codes)
