@@ -144,9 +144,10 @@ def choose_splits(nodes: np.ndarray, features: np.ndarray, cells: Cells, recipe:
         drawn = _random_cuts(sweep, recipe.uniform(nodes, features).T.ravel(), recipe)
         gain *= drawn | ~recipe.random_cut[tree].take(slot)
     if recipe.entropy[tree].any():
-        cuts = np.flatnonzero(recipe.entropy[tree].take(slot) & (gain > 0))
-        n, ones, total_n, total_ones = left[cuts], sweep.ones[cuts], sweep.total_n[cuts], sweep.total_ones[cuts]
-        gain[cuts] = _entropy(total_n, total_ones) - (_entropy(n, ones) + _entropy(total_n - n, total_ones - ones))
+        by_entropy = recipe.entropy[tree].take(slot)
+        cuts = _entropy_contenders(sweep, gain * by_entropy, slot, nodes["n_rows"])
+        gain *= ~by_entropy
+        gain[cuts] = _entropy_gain(sweep, cuts)
     if recipe.random_ties:
         # Bagged trees would otherwise all favour the earliest of several equally good features.
         gain *= sweep.per_cell(1 + 1e-12 * recipe.uniform(nodes, features).T.ravel())
@@ -202,6 +203,24 @@ def _random_cuts(sweep: _Sweep, draws: np.ndarray, recipe: Recipe) -> np.ndarray
     return (value <= threshold) & (threshold < np.roll(value, -1))
 
 
+def _entropy_contenders(sweep: _Sweep, gini: np.ndarray, slot: np.ndarray, n_rows: np.ndarray) -> np.ndarray:
+    """The cuts with a positive Gini gain that may have the greatest entropy gain of their node.
+
+    In nats, that gain is at most the cut's chi-squared statistic, which follows from its Gini gain without
+    logarithms. A cut whose bound is below the entropy gain of the best Gini cut, less rounding, cannot win.
+    """
+    node, best = _first_greatest(gini, slot, len(n_rows))
+    bar = np.zeros(len(n_rows))
+    bar[node] = np.maximum(np.log(2) * _entropy_gain(sweep, best) - 1e-10 * n_rows[node], 0)
+    n, ones, least = np.maximum(sweep.total_n[sweep.first], 1), sweep.total_ones[sweep.first], bar[slot[sweep.first]]
+    return np.flatnonzero(gini > (2 * ones * (n - ones) / n**2 * least).repeat(sweep.sizes))
+
+
+def _entropy_gain(sweep: _Sweep, cuts: np.ndarray) -> np.ndarray:
+    n, ones, total_n, total_ones = sweep.n[cuts], sweep.ones[cuts], sweep.total_n[cuts], sweep.total_ones[cuts]
+    return _entropy(total_n, total_ones) - (_entropy(n, ones) + _entropy(total_n - n, total_ones - ones))
+
+
 def _entropy(n: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """The label entropy in bits, times the number of rows."""
     whole, positive, negative = (count * np.log2(np.maximum(count, 1)) for count in (n, ones, n - ones))

@@ -168,3 +168,13 @@ def test_rows_travel_without_the_unused_bits_of_their_codes(n_features, n_codes,
         packed = binning.pack(codes)
         assert packed.shape == (n_rows, row_bytes)
         assert np.array_equal(binning.unpack(packed.ravel()), codes)
+
+
+def test_entropy_is_worked_out_only_for_cuts_that_can_win(monkeypatch):
+    rows, spec = coded_rows(5_000), TreeSpec(criterion="entropy", min_leaf=3)
+    worked_out = argument_sizes(monkeypatch, histograms, "_entropy", 0)
+    nodes, screened = grow_in_task(*rows, spec), sum(worked_out)
+    worked_out.clear()
+    monkeypatch.setattr(histograms, "_entropy_contenders", lambda sweep, gini, *_: np.flatnonzero(gini > 0))
+    assert nodes.tobytes() == grow_in_task(*rows, spec).tobytes()
+    assert screened < 0.7 * sum(worked_out)
