@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from spinney.arrays import nest
+from spinney.arrays import mix, nest
 from spinney.storage import checkpoint
 from spinney.trees import histograms, levels, subtrees
 from spinney.trees.binning import Binning
@@ -178,3 +178,29 @@ def test_entropy_is_worked_out_only_for_cuts_that_can_win(monkeypatch):
     monkeypatch.setattr(histograms, "_entropy_contenders", lambda sweep, gini, *_: np.flatnonzero(gini > 0))
     assert nodes.tobytes() == grow_in_task(*rows, spec).tobytes()
     assert screened < 0.7 * sum(worked_out)
+
+
+@pytest.mark.parametrize("n_rows", [3_000, 100_000])
+def test_a_pass_follows_only_the_rows_that_can_reach_its_nodes(monkeypatch, n_rows):
+    (binning, codes, label), zeros, ids = coded_rows(n_rows), np.zeros(n_rows, np.int32), np.arange(n_rows)
+    nodes = grow_in_task(binning, codes, label, TreeSpec(max_depth=8), surrogates=2)
+    recipe = Recipe([TreeSpec()], binning, {0: (n_rows, label.sum())}, True, None, 2)
+    leaf, [weights] = Router(nodes).descend(codes, ids, zeros), recipe.weights(np.arange(1), mix(ids), zeros)
+    wanted = np.isin(np.arange(len(nodes)), leaf[:2])
+    rows = nest("address", zeros, {}, id=ids, part=zeros, label=label, codes=binning.pack(codes))
+
+    turns = [argument_sizes(monkeypatch, Router, name, 2) for name in ("turn", "_turn_together")]
+    [(_, *found)] = levels.sampled_rows([rows], nodes, wanted, recipe)
+    assert sorted(zip(*found)) == [(row, leaf[row], weights[row]) for row in ids[wanted[leaf] & (weights > 0)]]
+    above = nodes["node"][:, None] >> np.arange(1, 9)
+    assert sum(map(sum, turns)) == np.isin(above[leaf[weights > 0]], np.setdiff1d(above[wanted], 0)).sum()
+
+
+def test_rows_that_lie_together_are_counted_without_looking_up_their_features(monkeypatch):
+    binning, codes, label = coded_rows(30_000)
+    recipe = Recipe([TreeSpec()], binning, {0: (len(label), label.sum())}, False, 2, 0)
+    rows, tallies, features = np.arange(len(label)), histograms.tally(1, label), np.array([[2, 0], [1, 2], [0, 1]])
+    scattered = histograms.count_cells(codes, rows, rows % 3, tallies, features, recipe)
+    looked_up, rows = argument_sizes(monkeypatch, histograms, "_sum_by_cell", 0), np.argsort(-(rows % 3))
+    assert np.array_equal(histograms.count_cells(codes, rows, rows % 3, tallies[rows], features, recipe), scattered)
+    assert not looked_up
