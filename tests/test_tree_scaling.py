@@ -8,16 +8,19 @@ import pyarrow as pa
 import pytest
 
 from spinney.arrays import mix, nest
+from spinney.sources.output import Output
 from spinney.storage import checkpoint
 from spinney.trees import histograms, levels, subtrees
 from spinney.trees.binning import Binning
 from spinney.trees.fitting import fit_forest, oob_scores
+from spinney.trees.forest import Stand
 from spinney.trees.growth import grow_forest
 from spinney.trees.guided_search import _with_path_limits
 from spinney.trees.node_tables import with_held_out_counts
 from spinney.trees.recipe import Recipe
 from spinney.trees.routing import Router, new_leaves
 from spinney.trees.spec import TreeSpec
+from spinney.trees.store import load_forest, save_forest
 from tests.helpers import assert_same_rows, collected, plan_of
 from tests.test_forest import FORMULA, ROWS, SCHEMA
 
@@ -204,3 +207,23 @@ def test_rows_that_lie_together_are_counted_without_looking_up_their_features(mo
     looked_up, rows = argument_sizes(monkeypatch, histograms, "_sum_by_cell", 0), np.argsort(-(rows % 3))
     assert np.array_equal(histograms.count_cells(codes, rows, rows % 3, tallies[rows], features, recipe), scattered)
     assert not looked_up
+
+
+def test_an_instalment_reads_only_its_own_part_of_a_saved_forest(spark, table, forest, monkeypatch, tmp_path, capsys):
+    save_forest(forest, Output(spark, str(tmp_path), "model"), "forest")
+    saved = replace(load_forest(spark, f"{tmp_path}/forest"), broadcast_bytes=0)
+    released_results(monkeypatch, "scoring")
+    monkeypatch.setattr("spinney.trees.scoring.BUNDLE_BYTES", 30_000)
+    asked, [stand] = argument_sizes(monkeypatch, Stand, "parcels_in", 1), saved.stands
+    assert sorted(saved.predict_proba(table).collect()) == sorted(forest.predict_proba(table).collect())
+    assert len(asked) > 1 and sum(asked) == len(stand.parcel_nodes)
+    stand.parcels_in(range(2, 4)).explain("formatted")
+    assert "GreaterThanOrEqual(parcel,2), LessThanOrEqual(parcel,3)" in capsys.readouterr().out
+
+
+def test_lots_without_a_wanted_parcel_are_not_read(spark, forest):
+    lots = [(range(first, first + 3), spark.range(first, first + 3).toDF("parcel")) for first in (0, 3, 6, 9)]
+    parcels = replace(forest.stands[0], lots=lots).parcels_in(range(3, 8))
+    assert sorted(row.parcel for row in parcels.collect()) == [3, 4, 5, 6, 7]
+    assert "Range (0, 3" not in plan_of(parcels) and "Range (9, 12" not in plan_of(parcels)
+    assert "Range (3, 6" in plan_of(parcels)
