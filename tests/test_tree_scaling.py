@@ -10,7 +10,7 @@ import pytest
 from spinney.arrays import mix, nest
 from spinney.sources.output import Output
 from spinney.storage import checkpoint
-from spinney.trees import histograms, levels, subtrees
+from spinney.trees import histograms, levels, scoring, subtrees
 from spinney.trees.binning import Binning
 from spinney.trees.fitting import fit_forest, oob_scores
 from spinney.trees.forest import Stand
@@ -227,3 +227,18 @@ def test_lots_without_a_wanted_parcel_are_not_read(spark, forest):
     assert sorted(row.parcel for row in parcels.collect()) == [3, 4, 5, 6, 7]
     assert "Range (0, 3" not in plan_of(parcels) and "Range (9, 12" not in plan_of(parcels)
     assert "Range (3, 6" in plan_of(parcels)
+
+
+def test_large_trees_are_scored_without_copies_of_their_nodes_and_small_ones_with_few_copies_of_the_rows():
+    parcel_bytes, sizes, options = np.full(320, 2**20), [2**21, 2**23, 2**25], {"row_bytes": 31, "shard_rows": 2**18}
+    large = scoring._plan_bundles(parcel_bytes, np.full(320, 100_000), 8_000_000, sizes=sizes, **options)
+    assert large.shards.tolist() == [1] * 160
+    small = scoring._plan_bundles(parcel_bytes, np.full(320, 300_000), 300_000, sizes=sizes, **options)
+    assert small.shards.tolist() == [2] * 10
+
+
+@pytest.mark.parametrize("n_rows", [0, 6])
+def test_shards_that_no_row_reaches_add_no_votes(table, forest, n_rows):
+    rows = table.sort("id").limit(n_rows)
+    scored = replace(forest, broadcast_bytes=0, shard_rows=1).predict_proba(rows)
+    assert sorted(scored.collect()) == sorted(forest.predict_proba(rows).collect())
