@@ -154,11 +154,7 @@ def choose_splits(nodes: np.ndarray, features: np.ndarray, cells: Cells, recipe:
     sweep, tree, width = _Sweep(cells, features, recipe), nodes["tree"], features.shape[1]
     slot = sweep.per_cell(np.tile(np.arange(len(nodes)), width))
     left, right = sweep.n, sweep.total_n - sweep.n
-    # The Gini gain, in the form of ``functions.impurity`` that is exactly 0 for a useless cut.
-    gain = sweep.ones * sweep.total_n
-    gain -= sweep.total_ones * left
-    gain *= 2 * gain
-    gain /= np.maximum(left * right * sweep.total_n, 1)
+    gain = gini_gain(sweep.n, sweep.ones, sweep.total_n, sweep.total_ones)
     if recipe.min_leaf.max() > 1:
         gain *= np.minimum(left, right) >= recipe.min_leaf[tree].take(slot)
     if recipe.random_cut[tree].any():
@@ -170,8 +166,7 @@ def choose_splits(nodes: np.ndarray, features: np.ndarray, cells: Cells, recipe:
         gain *= ~by_entropy
         gain[cuts] = _entropy_gain(sweep, cuts)
     if recipe.random_ties:
-        # Bagged trees would otherwise all favour the earliest of several equally good features.
-        gain *= sweep.per_cell(1 + 1e-12 * recipe.uniform(nodes, features).T.ravel())
+        gain *= sweep.per_cell(tie_breaks(nodes, features, recipe).T.ravel())
 
     node, cut = _first_greatest(gain, slot, len(nodes))
     wanted = recipe.may_split(nodes)[node] & (gain[cut].astype("f4") >= recipe.min_gain[tree[node]])
@@ -215,6 +210,24 @@ def node_totals(cells: Cells, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
     return np.bincount(series, n, n_nodes), np.bincount(series, ones, n_nodes)
 
 
+def gini_gain(n: np.ndarray, ones: np.ndarray, total_n: np.ndarray, total_ones: np.ndarray) -> np.ndarray:
+    """In the form of ``functions.impurity`` that is exactly 0 for a useless cut."""
+    gain = ones * total_n
+    gain -= total_ones * n
+    gain *= 2 * gain
+    gain /= np.maximum(n * (total_n - n) * total_n, 1)
+    return gain
+
+
+def entropy_gain(n: np.ndarray, ones: np.ndarray, total_n: np.ndarray, total_ones: np.ndarray) -> np.ndarray:
+    return _entropy(total_n, total_ones) - (_entropy(n, ones) + _entropy(total_n - n, total_ones - ones))
+
+
+def tie_breaks(nodes: np.ndarray, features: np.ndarray, recipe: Recipe) -> np.ndarray:
+    """Factors without which bagged trees would all favour the earliest of several equally good features."""
+    return 1 + 1e-12 * recipe.uniform(nodes, features)
+
+
 def _random_cuts(sweep: _Sweep, draws: np.ndarray, recipe: Recipe) -> np.ndarray:
     """Marks, per series, the last cell below a uniform draw between its least and its greatest value."""
     centre = recipe.binning.centres[sweep.per_cell(sweep.feature), sweep.code]
@@ -238,8 +251,7 @@ def _entropy_contenders(sweep: _Sweep, gini: np.ndarray, slot: np.ndarray, n_row
 
 
 def _entropy_gain(sweep: _Sweep, cuts: np.ndarray) -> np.ndarray:
-    n, ones, total_n, total_ones = sweep.n[cuts], sweep.ones[cuts], sweep.total_n[cuts], sweep.total_ones[cuts]
-    return _entropy(total_n, total_ones) - (_entropy(n, ones) + _entropy(total_n - n, total_ones - ones))
+    return entropy_gain(sweep.n[cuts], sweep.ones[cuts], sweep.total_n[cuts], sweep.total_ones[cuts])
 
 
 def _entropy(n: np.ndarray, ones: np.ndarray) -> np.ndarray:

@@ -9,9 +9,12 @@ import numpy as np
 from spinney.trees.histograms import cells_of, choose_splits, choose_surrogates, count_cells, tables_of, tally, untally
 from spinney.trees.recipe import Recipe
 from spinney.trees.routing import Router, children_of, has_split
+from spinney.trees.wide import count_tables, is_wide, with_splits
 
 # A split keeps its counts for its children if it has this many rows per bin.
 _ROWS_PER_BIN = 4
+# A node with more bins than this per row is too empty to be swept as a whole table.
+_BINS_PER_ROW = 12
 
 
 class _Legacy(NamedTuple):
@@ -30,6 +33,7 @@ def finish_subtrees(
     nodes[: len(roots)], size = roots, len(roots)
     rows, frontier, draws = np.arange(len(slot)), np.arange(size), np.zeros(size, np.intp)
     tables, lefts = np.zeros((recipe.n_features, 0, recipe.binning.n_codes), np.int64), np.zeros(0, np.intp)
+    by_row = np.ascontiguousarray(codes.T) if is_wide(recipe) else None
     while True:
         sums = np.zeros(len(frontier), np.int64)
         np.add.at(sums, slot, tallies)
@@ -47,7 +51,9 @@ def finish_subtrees(
         slot, rows, tallies = within(is_open, slot, rows, tallies)
 
         level = nodes.take(frontier)
-        if recipe.width == recipe.n_features:
+        if by_row is not None:
+            tables, parents = _split_by_tables(level, legacy, codes, by_row, rows, slot, tallies, recipe)
+        elif recipe.width == recipe.n_features:
             tables, parents = _split_by_difference(level, legacy, codes, rows, slot, tallies, recipe)
         else:
             features, parents = recipe.candidates(level, draws), []
@@ -103,6 +109,44 @@ def _split_by_difference(
     return np.concatenate([fresh, inherited], axis=1).compress(kept, axis=1), places[kept]
 
 
+def _split_by_tables(
+    level: np.ndarray,
+    legacy: _Legacy,
+    codes: np.ndarray,
+    by_row: np.ndarray,
+    rows: np.ndarray,
+    slot: np.ndarray,
+    tallies: np.ndarray,
+    recipe: Recipe,
+) -> tuple[np.ndarray, np.ndarray]:
+    """``_split_by_difference`` for many numeric features; the counts are kept by code, node and feature."""
+    n_codes, split_of = recipe.binning.n_codes, np.full(len(level), -1)
+    split_of[legacy.siblings] = np.arange(len(legacy.siblings))
+    counted = (level["n_rows"] >= n_codes / _BINS_PER_ROW) | (split_of >= 0)
+    is_tiny = ~counted
+    counted[legacy.heirs] = is_tiny[legacy.heirs] = False
+    if (tiny := level[is_tiny]).size:
+        (own_slot, own_rows, own_tallies), features = within(is_tiny, slot, rows, tallies), recipe.all_features(tiny)
+        choose_splits(tiny, features, count_cells(codes, own_rows, own_slot, own_tallies, features, recipe), recipe)
+        level[is_tiny] = tiny
+
+    kept, parents = [np.zeros((n_codes, 0, recipe.n_features), np.int64)], [np.zeros(0, np.intp)]
+
+    def settle(places: np.ndarray, tables: np.ndarray) -> None:
+        level[places] = nodes = with_splits(level[places], tables, recipe)
+        is_large = has_split(nodes) & (nodes["n_rows"] >= _ROWS_PER_BIN * n_codes)
+        kept.append(tables.compress(is_large, axis=1))
+        parents.append(places[is_large])
+
+    own = np.flatnonzero(counted.take(slot))
+    for places, tables in count_tables(by_row, rows.take(own), slot.take(own), tallies.take(own), recipe):
+        settle(places, tables)
+        if (siblings := np.flatnonzero(split_of[places] >= 0)).size:
+            splits = split_of[places[siblings]]
+            settle(legacy.heirs[splits], legacy.tables.take(splits, axis=1) - tables.take(siblings, axis=1))
+    return np.concatenate(kept, axis=1), np.concatenate(parents)
+
+
 def _with_surrogates(
     splits: np.ndarray, codes: np.ndarray, slot: np.ndarray, rows: np.ndarray, tallies: np.ndarray, recipe: Recipe
 ) -> np.ndarray:

@@ -1,5 +1,6 @@
 """What growing and scoring trees may cost in disk, memory and repeated work, on small made-up rows."""
 
+import itertools
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -10,7 +11,7 @@ import pytest
 from spinney.arrays import mix, nest
 from spinney.sources.output import Output
 from spinney.storage import checkpoint
-from spinney.trees import histograms, levels, scoring, subtrees
+from spinney.trees import histograms, levels, scoring, subtrees, wide
 from spinney.trees.binning import Binning
 from spinney.trees.fitting import fit_forest, oob_scores
 from spinney.trees.forest import Stand
@@ -242,3 +243,25 @@ def test_shards_that_no_row_reaches_add_no_votes(table, forest, n_rows):
     rows = table.sort("id").limit(n_rows)
     scored = replace(forest, broadcast_bytes=0, shard_rows=1).predict_proba(rows)
     assert sorted(scored.collect()) == sorted(forest.predict_proba(rows).collect())
+
+
+@pytest.mark.parametrize("missing", [0, 0.3])
+@pytest.mark.parametrize(("features_per_node", "surrogates"), [(None, 0), (None, 2), (20, 0)])
+def test_wide_tables_sweep_few_cells_and_give_the_same_trees(monkeypatch, missing, features_per_node, surrogates):
+    rng, names = np.random.default_rng(2), [f"x{number}" for number in range(20)]
+    codes = rng.integers(1, 32, (20, 16_000)).astype(np.uint8)
+    label, weight = rng.random(16_000) < 0.05 + 0.9 * (codes[3] > 24), rng.integers(1, 4, 16_000)
+    codes *= rng.random(codes.shape) >= missing
+    codes[7], codes[8], codes[9], codes[10] = codes[3], 0, 5, codes[10] % 3
+    binning = Binning(names, dict.fromkeys(names, range(30)), {}, dict.fromkeys(names, np.arange(31) ** 2))
+    kinds = itertools.product(["gini", "entropy"], ["best", "random"], [1, 9])
+    specs = [TreeSpec(criterion=criterion, splitter=splitter, min_leaf=size) for criterion, splitter, size in kinds]
+    recipe = Recipe(specs, binning, {0: (16_000, label.sum())}, False, features_per_node, surrogates)
+    rows = new_leaves(recipe.layout, np.arange(8), 1), codes, np.arange(16_000) % 8, histograms.tally(weight, label)
+
+    swept = argument_sizes(monkeypatch, histograms, "gini_gain", 0)
+    nodes, by_tables = subtrees.finish_subtrees(*rows, recipe), sum(swept)
+    swept.clear()
+    monkeypatch.setattr(wide, "LEAST_FEATURES", 21)
+    assert nodes.tobytes() == subtrees.finish_subtrees(*rows, recipe).tobytes()
+    assert by_tables < 0.1 * sum(swept)
