@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from spinney.trees.histograms import cells_of, choose_splits, choose_surrogates, count_cells, tables_of, tally, untally
+from spinney.trees.histograms import (
+    Cells,
+    cells_of,
+    choose_splits,
+    choose_surrogates,
+    count_cells,
+    tables_of,
+    tally,
+    untally,
+)
 from spinney.trees.recipe import Recipe
 from spinney.trees.routing import Router, children_of, has_split
 from spinney.trees.wide import count_tables, is_wide, with_splits
@@ -15,6 +25,8 @@ from spinney.trees.wide import count_tables, is_wide, with_splits
 _ROWS_PER_BIN = 4
 # A node with more bins than this per row is too empty to be swept as a whole table.
 _BINS_PER_ROW = 12
+# The cells of a level that are held at a time; a sweep takes over a hundred bytes for each.
+LEVEL_CELLS = 2**18
 
 
 class _Legacy(NamedTuple):
@@ -24,6 +36,12 @@ class _Legacy(NamedTuple):
     heirs: np.ndarray
     siblings: np.ndarray
 
+    def split_of_sibling(self, n_nodes: int) -> np.ndarray:
+        """For each node of a level, the split whose smaller child it is, or -1."""
+        splits = np.full(n_nodes, -1)
+        splits[self.siblings] = np.arange(len(self.siblings))
+        return splits
+
 
 def finish_subtrees(
     roots: np.ndarray, codes: np.ndarray, slot: np.ndarray, tallies: np.ndarray, recipe: Recipe
@@ -93,20 +111,45 @@ def _split_by_difference(
     """Writes splits into ``level`` without counting the heirs' rows; returns the large splits' counts and places."""
     counted, is_large = np.ones(len(level), bool), level["n_rows"] >= _ROWS_PER_BIN * recipe.binning.n_codes
     counted[legacy.heirs] = False
-    others, place, large = level[counted], counted.cumsum() - 1, np.flatnonzero(counted & is_large)
-    slot, rows, tallies = within(counted, slot, rows, tallies)
-    cells = count_cells(codes, rows, slot, tallies, recipe.all_features(others), recipe)
-    fresh = tables_of(cells, place[large], len(others), recipe)
-    inherited = legacy.tables - tables_of(cells, place[legacy.siblings], len(others), recipe)
-
-    choose_splits(others, recipe.all_features(others), cells, recipe)
-    level[counted] = others
-    if (heirs := level[legacy.heirs]).size:
-        choose_splits(heirs, recipe.all_features(heirs), cells_of(inherited), recipe)
-        level[legacy.heirs] = heirs
-    places = np.r_[large, legacy.heirs]
-    kept = (is_large & has_split(level))[places]
-    return np.concatenate([fresh, inherited], axis=1).compress(kept, axis=1), places[kept]
+    split_of = legacy.split_of_sibling(len(level))
+    kept, parents = [], []
+
+    def settle(places: np.ndarray, cells: Cells) -> None:
+        nodes, large = level[places], np.flatnonzero(is_large[places])
+        tables = tables_of(cells, large, len(places), recipe)
+        choose_splits(nodes, recipe.all_features(nodes), cells, recipe)
+        level[places] = nodes
+        kept.append(tables.compress(has_split(nodes)[large], axis=1))
+        parents.append(places[large][has_split(nodes)[large]])
+
+    # A smaller child brings its heir into its group.
+    sizes = level["n_rows"].copy()
+    sizes[legacy.siblings] = sizes[legacy.heirs]
+    for places, cells in _count_in_groups(sizes, counted, codes, rows, slot, tallies, recipe):
+        if (siblings := np.flatnonzero(split_of[places] >= 0)).size:
+            splits = split_of[places[siblings]]
+            inherited = legacy.tables.take(splits, axis=1) - tables_of(cells, siblings, len(places), recipe)
+            settle(legacy.heirs[splits], cells_of(inherited))
+        settle(places, cells)
+    return np.concatenate(kept, axis=1), np.concatenate(parents)
+
+
+def _count_in_groups(
+    sizes: np.ndarray,
+    chosen: np.ndarray,
+    codes: np.ndarray,
+    rows: np.ndarray,
+    slot: np.ndarray,
+    tallies: np.ndarray,
+    recipe: Recipe,
+) -> Iterator[tuple[np.ndarray, Cells]]:
+    """The places of the chosen nodes and their cells of all features, about ``LEVEL_CELLS`` at most at a time."""
+    most = np.minimum(sizes, recipe.binning.n_codes).astype(np.int64) * recipe.n_features * chosen
+    group = (most.cumsum() - most) // LEVEL_CELLS
+    for number in np.unique(group[chosen]):
+        own = chosen & (group == number)
+        (own_slot, own_rows, own_tallies), features = within(own, slot, rows, tallies), recipe.all_features(sizes[own])
+        yield np.flatnonzero(own), count_cells(codes, own_rows, own_slot, own_tallies, features, recipe)
 
 
 def _split_by_tables(
@@ -120,15 +163,14 @@ def _split_by_tables(
     recipe: Recipe,
 ) -> tuple[np.ndarray, np.ndarray]:
     """``_split_by_difference`` for many numeric features; the counts are kept by code, node and feature."""
-    n_codes, split_of = recipe.binning.n_codes, np.full(len(level), -1)
-    split_of[legacy.siblings] = np.arange(len(legacy.siblings))
+    n_codes, split_of = recipe.binning.n_codes, legacy.split_of_sibling(len(level))
     counted = (level["n_rows"] >= n_codes / _BINS_PER_ROW) | (split_of >= 0)
     is_tiny = ~counted
     counted[legacy.heirs] = is_tiny[legacy.heirs] = False
-    if (tiny := level[is_tiny]).size:
-        (own_slot, own_rows, own_tallies), features = within(is_tiny, slot, rows, tallies), recipe.all_features(tiny)
-        choose_splits(tiny, features, count_cells(codes, own_rows, own_slot, own_tallies, features, recipe), recipe)
-        level[is_tiny] = tiny
+    for places, cells in _count_in_groups(level["n_rows"], is_tiny, codes, rows, slot, tallies, recipe):
+        tiny = level[places]
+        choose_splits(tiny, recipe.all_features(tiny), cells, recipe)
+        level[places] = tiny
 
     kept, parents = [np.zeros((n_codes, 0, recipe.n_features), np.int64)], [np.zeros(0, np.intp)]
 
@@ -151,6 +193,9 @@ def _with_surrogates(
     splits: np.ndarray, codes: np.ndarray, slot: np.ndarray, rows: np.ndarray, tallies: np.ndarray, recipe: Recipe
 ) -> np.ndarray:
     left, known = Router(splits).ask(0, codes, rows, slot)
-    sides = tally(untally(tallies)[0] * known, left)
-    choose_surrogates(splits, count_cells(codes, rows, slot, sides, recipe.all_features(splits), recipe), recipe)
+    sides, every = tally(untally(tallies)[0] * known, left), np.ones(len(splits), bool)
+    for places, cells in _count_in_groups(splits["n_rows"], every, codes, rows, slot, sides, recipe):
+        nodes = splits[places]
+        choose_surrogates(nodes, cells, recipe)
+        splits[places] = nodes
     return splits

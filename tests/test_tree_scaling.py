@@ -265,3 +265,14 @@ def test_wide_tables_sweep_few_cells_and_give_the_same_trees(monkeypatch, missin
     monkeypatch.setattr(wide, "LEAST_FEATURES", 21)
     assert nodes.tobytes() == subtrees.finish_subtrees(*rows, recipe).tobytes()
     assert by_tables < 0.1 * sum(swept)
+
+
+@pytest.mark.parametrize("splitter", ["best", "random"])
+def test_a_task_sweeps_a_bounded_number_of_cells_however_many_nodes_a_level_has(monkeypatch, splitter):
+    rows = *coded_rows(20_000)[:2], np.arange(20_000) % 2 == 0
+    swept = argument_sizes(monkeypatch, histograms._Sweep, "_running", 1)
+    nodes, whole_levels = grow_in_task(*rows, TreeSpec(splitter=splitter), surrogates=2), max(swept)
+    swept.clear()
+    monkeypatch.setattr(subtrees, "LEVEL_CELLS", 50)
+    assert nodes.tobytes() == grow_in_task(*rows, TreeSpec(splitter=splitter), surrogates=2).tobytes()
+    assert max(swept) <= 50 + 3 * 17 < whole_levels / 4
